@@ -29,5 +29,9 @@ class SavedTableError(LoadError):
     """A table that an earlier job should have saved is missing or unsound."""
 
 
+class SourceChangedError(LoadError):
+    """An interrupted load cannot be resumed, because its finished tables no longer describe the source."""
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the same place first; nothing of this job's work became visible."""

@@ -21,7 +21,6 @@ SKETCH_BITS = 14
 QUANTILE_RANK_ERROR = 0.001
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-HEAVY_SHARE = 0.01
 COUNTER_BUCKETS = 4096
 
 
@@ -59,8 +58,8 @@ def delay_quantiles(claims: DataFrame) -> DataFrame:
     )
 
 
-def heavy_values(values: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """The values of a one-column table that hold at least ``share`` of its non-null rows.
+def heavy_values(values: DataFrame, one_in: int = 100) -> DataFrame:
+    """The values of a one-column table that hold at least one in ``one_in`` of its non-null rows.
 
     A first pass counts hash buckets. A heavy value makes its bucket heavy, so the second pass counts only the
     values in heavy buckets, and the long tail is never shuffled. None is missed and the counts come out exact.
@@ -73,15 +72,15 @@ def heavy_values(values: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .agg(F.count("bucket").alias("rows"))
         .agg(F.sum("rows").alias("total_rows"), F.collect_list(F.struct("bucket", "rows")).alias("counters"))
         .select("total_rows", F.inline("counters"))
-        .where((F.col("rows") > 0) & (F.col("rows") >= share * F.col("total_rows")))
+        .where((F.col("rows") > 0) & (F.col("rows") * one_in >= F.col("total_rows")))
     )
 
-    # No more than 1 / share buckets can be heavy, which bounds the broadcast.
+    # No more than one_in buckets can be heavy, which bounds the broadcast.
     return (
         equi_join(bucketed, F.broadcast(heavy_buckets), ["bucket"], null_safe=True)
         .groupBy("value", "total_rows")
         .agg(F.count("*").alias("approx_rows"))
-        .where(F.col("approx_rows") >= share * F.col("total_rows"))
+        .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
         .select(F.col("value").cast("string").alias("key_value"), "approx_rows", "total_rows")
     )
 

@@ -45,11 +45,9 @@ def resolve_vehicles(cars: DataFrame) -> DataFrame:
     """
     ids = cars.where(all_present("id")).withColumnRenamed("id", "id_carro")
     length = F.length("code")
-    codes = reusable(
-        ids.select("id_carro", F.explode(F.array(letters_and_digits("chassi"), letters_and_digits("placa"))).alias("code"))
-        .where(length.isin(CHASSIS_LENGTH, PLATE_LENGTH))
-        .distinct()
-    )
+    by_length = F.create_map(F.lit(CHASSIS_LENGTH), letters_and_digits("chassi"), F.lit(PLATE_LENGTH), letters_and_digits("placa"))
+    typed = ids.select("id_carro", F.explode(by_length).alias("due_length", "code"))
+    codes = reusable(typed.where(length == F.col("due_length")).select("id_carro", "code").distinct())
 
     # All holders of a code end up in one group, so counting it for its smallest holder counts it once per group.
     owned_codes = codes.groupBy("code").agg(F.min("id_carro").alias("id_carro"))

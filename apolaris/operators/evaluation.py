@@ -11,6 +11,9 @@ ROWS_PER_KEY_SETTING = "spark.apolaris.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
 STORED_BYTES_PER_ROW = 64
 
+# Below this stored size, one core parses a table faster than it can be handed out to several.
+BYTES_WORTH_SHARING = 512 * 1024
+
 
 def rows_per_key(spark: SparkSession) -> int:
     """The number of rows up to which one key is always left to one task."""
@@ -25,7 +28,18 @@ def source_sizes(rows: DataFrame) -> list[int]:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the DataFrame reads only tables of a few megabytes, for which precautions cost more than they save."""
-    return max(source_sizes(rows)) <= rows_per_key(rows.sparkSession) * STORED_BYTES_PER_ROW
+    return max(source_sizes(rows)) <= _small_bytes(rows.sparkSession)
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt to all cores ahead of costly per-row work if their table is too small to be split."""
+    if rows.isStreaming or not BYTES_WORTH_SHARING < max(source_sizes(rows)) <= _small_bytes(rows.sparkSession):
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 16))
+
+
+def _small_bytes(spark: SparkSession) -> int:
+    return rows_per_key(spark) * STORED_BYTES_PER_ROW
 
 
 def materialise(rows: DataFrame) -> DataFrame:

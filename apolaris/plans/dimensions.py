@@ -32,10 +32,16 @@ class ValueDimension:
     id_column: str
     fact_key: str
 
+    def spellings(self, source: DataFrame) -> DataFrame:
+        """Each raw value with its first position and its member. Cleaning these costs far less than cleaning rows."""
+        distinct = source.groupBy(self.source_column).agg(F.min("linha").alias("linha"))
+        return distinct.withColumn(self.member, clean(self.source_column))
+
     def build(self, source: DataFrame, load_date: date) -> DataFrame:
         """The dimension of the ``source`` rows."""
         return (
-            source.groupBy(clean(self.source_column).alias(self.member))
+            self.spellings(source)
+            .groupBy(self.member)
             .agg(F.min("linha").alias(self.id_column))
             .select(self.member, day_literal(load_date).alias("data_criacao"), self.id_column)
         )
@@ -48,6 +54,11 @@ class ValueDimension:
         """Look up the key of the cleaned member that each row holds."""
         return lookup_join(rows, self.keys(dimension), [self.member], how)
 
+    def add_key_by_spelling(self, rows: DataFrame, source: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """``add_key`` for rows drawn from ``source`` that still hold the raw value, which spares cleaning each."""
+        keys = self.add_key(self.spellings(source), dimension).select(self.source_column, self.fact_key)
+        return lookup_join(rows, keys, [self.source_column], how)
+
     def add_member(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Look up the member that each row's key, if it has one, points to."""
         return lookup_join(rows, self.keys(dimension), [self.fact_key], "left")

@@ -13,13 +13,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from apolaris.errors import SourceChangedError
 from apolaris.plans.claims_fact import CLAIMS_FACT, build_claims_fact, quarantine_claims
 from apolaris.plans.dimensions import DIMENSIONS, VALUE_DIMENSIONS, build_dimension, require_rows
 from apolaris.plans.policy_fact import POLICY_FACT, build_policy_fact, quarantine_policies
 from apolaris.plans.star import FACTS
 from apolaris.session import side_by_side
 from apolaris.sources.deliveries import Delivery
-from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, Extracts
+from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, EXTRACTS, Extracts
+from apolaris.sources.filesystem import stored_bytes
 from apolaris.sources.lines import read_file_lines
 from apolaris.sources.quarantine import Quarantine
 from apolaris.sources.warehouse import Release, Run, Warehouse
@@ -63,24 +65,37 @@ def run_fact_stage(
 
 
 def resume_load(spark: SparkSession, source: Source, output: str | Warehouse) -> Release:
-    """Finish the last load with its original settings and source, keeping the tables that it completed.
+    """Finish an interrupted load with its original time and settings, keeping the tables that it completed.
 
-    If that load was published there is nothing to do, and the current release is returned.
+    If the last load was published there is nothing to do, and the current release is returned.
     """
     warehouse = _warehouse(spark, output)
     run = warehouse.reopen_run()
-    return warehouse.current() if run is None else _finish(spark, source, run)
+    if run is None:
+        return warehouse.current()
+    for name, size in _measure(spark, source).items():
+        if run.finished and run.settings["source_bytes"].get(name) != size:
+            raise SourceChangedError(name, "has changed since the load began; start a new one")
+    return _finish(spark, source, run)
 
 
 def _warehouse(spark: SparkSession, output: str | Warehouse) -> Warehouse:
     return output if isinstance(output, Warehouse) else Warehouse(spark, output)
 
 
+def _measure(spark: SparkSession, source: Source) -> dict[str, int]:
+    """The stored sizes of a source, by which a restart notices that rows have come or gone."""
+    if isinstance(source, RawFiles):
+        return {"raw files": stored_bytes(spark, source.folder)}
+    if isinstance(source, Extracts):
+        return {}
+    return {extract.table: stored_bytes(spark, extract.location(source)) for extract in EXTRACTS}
+
+
 def _open(spark: SparkSession, source: Source, quarantine: Quarantine) -> Extracts:
     if isinstance(source, RawFiles):
         delivery = Delivery(read_file_lines(spark, source.folder))
-        delivery.quarantine_rejected(quarantine)
-        return delivery.extracts()
+        return side_by_side(spark, partial(delivery.quarantine_rejected, quarantine), delivery.extracts)[-1]
     return source if isinstance(source, Extracts) else Extracts.read(spark, source)
 
 
@@ -92,25 +107,27 @@ def _start(
     as_of: datetime | None,
     strict: bool,
 ) -> Release:
-    as_of = as_of or datetime.now()
-    run = _warehouse(spark, output).begin_run(tables=list(tables), as_of=as_of.isoformat(), strict=strict)
+    run = _warehouse(spark, output).begin_run(
+        tables=tables, as_of=(as_of or datetime.now()).isoformat(), strict=strict, source_bytes=_measure(spark, source)
+    )
     return _finish(spark, source, run)
 
 
 def _finish(spark: SparkSession, source: Source, run: Run) -> Release:
+    """Check the source, save the run's missing dimensions, then its missing facts, and publish."""
     tables, as_of = run.settings["tables"], datetime.fromisoformat(run.settings["as_of"])
+    kept = {name: run.base[name] for name in DIMENSIONS if name not in tables}
     quarantine = Quarantine(run.quarantine_folder, run.settings["strict"])
     extracts = _open(spark, source, quarantine)
-    kept = {name: run.base[name] for name in DIMENSIONS if name not in tables}
 
     if kept:
-        guards = [partial(each.require_unique, kept[each.name]) for each in VALUE_DIMENSIONS]
+        checks = [partial(each.require_unique, kept[each.name]) for each in VALUE_DIMENSIONS]
     else:
-        guards = [partial(require_rows, extracts.open(each), each) for each in (CARS, CLIENTS, CLAIMS)]
+        checks = [partial(require_rows, extracts.open(each), each) for each in (CARS, CLIENTS, CLAIMS)]
     if CLAIMS_FACT in tables:
-        guards.append(partial(quarantine_claims, extracts.claims, quarantine))
-        guards.append(partial(quarantine_policies, extracts.policies, quarantine))
-    side_by_side(spark, *guards)
+        checks.append(partial(quarantine_claims, extracts.claims, quarantine))
+        checks.append(partial(quarantine_policies, extracts.policies, quarantine))
+    side_by_side(spark, *checks)
 
     def save(name: str) -> None:
         if name == CLAIMS_FACT:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal, has_expired, parse_date
 from apolaris.functions.text import clean
-from apolaris.operators.evaluation import with_columns_once
+from apolaris.operators.evaluation import across_cores, with_columns_once
 from apolaris.operators.intervals import forever
 from apolaris.periods import AS_OF, AS_OF_DAY
 from apolaris.sources.extracts import CAR, CARS, CLIENT, POLICIES
@@ -29,7 +29,7 @@ def with_city(claims: DataFrame) -> DataFrame:
 
 def stage_claims(claims: DataFrame) -> DataFrame:
     """Every claim row with ``cidade`` and ``claim_date``, which is null unless the date is valid."""
-    return with_city(with_columns_once(claims, claim_date=parse_date("data_sinistro")))
+    return with_city(with_columns_once(across_cores(claims), claim_date=parse_date("data_sinistro")))
 
 
 def dated_claims(claims: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def undated_claims(claims: DataFrame) -> DataFrame:
 def stage_policies(policies: DataFrame) -> DataFrame:
     """Every policy row with ``start_date`` and ``end_date``, each null unless valid."""
     return with_columns_once(
-        policies, start_date=parse_date("data_inicio_vigencia"), end_date=parse_date("data_fim_vigencia")
+        across_cores(policies), start_date=parse_date("data_inicio_vigencia"), end_date=parse_date("data_fim_vigencia")
     )
 
 

@@ -7,7 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-DIALECT = {"sep": ";", "header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+DIALECT = {
+    "sep": ";",
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # A file whose values may hold line breaks cannot be split, so no file grows beyond what one task reads well.
 ROWS_PER_FILE = 5_000_000

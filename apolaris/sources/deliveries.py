@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.errors import RejectedLinesError
-from apolaris.operators.evaluation import materialise, with_columns_once
+from apolaris.operators.evaluation import across_cores, materialise, with_columns_once
 from apolaris.operators.joins import lookup_join
 from apolaris.operators.ordering import number_rows, number_within
 from apolaris.operators.rows import first_per_key
@@ -50,7 +50,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     kinds = F.create_map(*[F.lit(text) for extract in EXTRACTS for text in (f"{extract.kind}.csv", extract.kind)])
     decoded = with_columns_once(
-        lines,
+        across_cores(lines),
         kind=F.try_element_at(kinds, F.substring_index("arquivo", "/", -1)),
         text=F.decode("conteudo", "ISO-8859-1"),
     ).where(F.col("kind").isNotNull())
@@ -61,8 +61,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     picked = with_columns_once(
         split, **{name: unquote(F.get("fields", F.col("header_places")[name])) for name in RECORD_COLUMNS}
     )
+    tokens = F.lit(NULL_TOKENS)
     valued = picked.withColumns(
-        {name: F.when(~F.col(name).isin(NULL_TOKENS), F.col(name)) for name in RECORD_COLUMNS}
+        {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in RECORD_COLUMNS}
     )
 
     ids = {name: F.when(F.col(name).rlike(INTEGER_PATTERN), F.col(name).try_cast("bigint")) for name in ID_COLUMNS}

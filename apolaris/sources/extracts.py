@@ -54,9 +54,13 @@ class Extract:
     def schema(self) -> str:
         return f"{'linha bigint, ' if self.positioned else ''}{self.field_schema}, recebido_em timestamp_ntz"
 
+    def location(self, data_dir: str) -> str:
+        """The extract's Parquet table in ``data_dir``: one file, or a folder of them."""
+        return f"{data_dir}/{self.table}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The extract's Parquet table in ``data_dir``, with the declared types and columns bound by name."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.table}.parquet")
+        """The extract's table in ``data_dir``, with the declared types and columns bound by name."""
+        return spark.read.schema(self.schema).parquet(self.location(data_dir))
 
 
 CARS = Extract(

@@ -34,10 +34,10 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     files.deleteOnExit(path)
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below a folder."""
-    files, path = _locate(spark, folder)
-    return files.getContentSummary(path).getLength()
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is none."""
+    files, path = _locate(spark, location)
+    return files.getContentSummary(path).getLength() if files.exists(path) else 0
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

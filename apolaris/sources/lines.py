@@ -15,9 +15,9 @@ ARCHIVE_TABLE = "linhas_csv"
 LINE_SCHEMA = "linha bigint, arquivo string, conteudo binary"
 
 
-def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of deliveries that were archived as a Parquet table in ``data_dir``."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/{ARCHIVE_TABLE}.parquet")
+def read_archived_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of deliveries that were archived as a Parquet table in ``folder``."""
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{ARCHIVE_TABLE}.parquet")
 
 
 def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:

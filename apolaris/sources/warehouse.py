@@ -38,7 +38,8 @@ class Warehouse:
 
     def release(self, number: int) -> Release:
         """A release, current or past. Release 0 has no tables."""
-        return Release(self, number, self.releases.read(number).get("tables", {}))
+        record = self.releases.read(number)
+        return Release(self, number, record.get("tables", {}), record.get("quarantine"))
 
     def current(self) -> Release:
         """What a reader sees now."""
@@ -77,6 +78,11 @@ class Release:
     warehouse: Warehouse
     number: int
     tables: Mapping[str, Record]
+    quarantine_folder: str | None
+
+    def quarantined(self, table: str) -> DataFrame:
+        """The rows of a source table that the release's run set aside."""
+        return self.warehouse.spark.read.parquet(f"{self.warehouse.root}/{self.quarantine_folder}/{table}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -125,4 +131,4 @@ class Run:
         """
         tables = {name: self.base.tables[name] for name in keep} | {name: self.finished[name] for name in names}
         record = {"tables": tables, "quarantine": f"{self._folder}/quarantine"}
-        return Release(self.warehouse, self.warehouse.releases.append(record, after=self.base.number), tables)
+        return self.warehouse.release(self.warehouse.releases.append(record, after=self.base.number))

@@ -42,6 +42,31 @@ def write_extracts(folder: Path, cars=(), clients=(), policies=(), claims=(), li
     return str(folder)
 
 
+def write_files(folder: Path, lines: Iterable[tuple], ending: bytes = b"\n") -> str:
+    """Write rows of ``(linha, arquivo, conteudo)`` as real files, and return their folder."""
+    for _, name, content in sorted(lines):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        with (folder / name).open("ab") as file:
+            file.write(content + ending)
+    return str(folder)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan as text."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def connected_groups(holdings: Iterable[tuple]) -> list[set]:
+    """The sets of nodes that are connected by sharing non-null values, from ``(node, value)`` pairs."""
+    group_of, holder_of = {}, {}
+    for node, value in holdings:
+        group = group_of.setdefault(node, {node})
+        if value is not None:
+            group |= group_of[holder_of.setdefault(value, node)]
+            group_of |= dict.fromkeys(group, group)
+    return list({min(group): group for group in group_of.values()}.values())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the source tables in ``data_dir``."""
     with duckdb.connect() as connection:
