@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from apolaris.coverage.spells import car_spells
 from apolaris.operators.evaluation import reusable
 from apolaris.operators.intervals import clip, length_in_days, split_by_year
-from apolaris.operators.joins import as_of_join, equi_join, spread_join
+from apolaris.operators.joins import as_of_join, equi_join
 from apolaris.operators.rows import all_present, last_per_key
 from apolaris.operators.skew import HotKeys
 from apolaris.periods import AS_OF_DAY, CALENDAR_START, LAST_FULL_YEAR
@@ -36,7 +36,7 @@ def car_years(claims: DataFrame, policies: DataFrame, last_day: date) -> DataFra
     """Each car's ``covered_days`` in each year ``ano``, and the distinct ``claims`` dated on those days."""
     spells = reusable(clip(car_spells(policies), CALENDAR_START, last_day).drop("spell_no"))
     exposure = split_by_year(spells).groupBy(CAR, "ano").agg(F.sum(length_in_days()).alias("covered_days"))
-    rows = dated_claims(claims.where(all_present(CAR, "cod_sinistro"))).select("linha", CAR, "cod_sinistro", "claim_date")
+    rows = dated_claims(claims.where(all_present(CAR, "cod_sinistro"))).select(CAR, "cod_sinistro", "claim_date")
     counts = (
         as_of_join(rows, spells, [CAR], "claim_date", "start_date", HotKeys.of(claims, CAR))
         .where(F.col("claim_date") < F.col("end_date"))
@@ -62,7 +62,8 @@ def bonus_classes(claims: DataFrame, policies: DataFrame, last_year: int) -> Dat
 
     def after_year(bonus_class: Column, claims_in_year: Column) -> Column:
         raised = F.least(bonus_class + 1, F.lit(TOP_BONUS_CLASS))
-        return F.when(claims_in_year == 0, raised).otherwise(F.greatest(bonus_class - claims_in_year, F.lit(0))).cast("int")
+        lowered = F.greatest(bonus_class - claims_in_year, F.lit(0)).cast("int")
+        return F.when(claims_in_year == 0, raised).otherwise(lowered)
 
     yearly_claims_so_far = F.collect_list("claims").over(Window.partitionBy(CAR).orderBy("ano"))
     return (

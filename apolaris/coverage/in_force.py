@@ -26,7 +26,8 @@ COUNTED = {"policies": "cod_apolice", "cars": CAR, "clients": CLIENT}
 def _start_and_end() -> Column:
     """Two rows of ``day`` and ``change`` for a spell."""
     ends = [("start_date", 1), ("end_date", -1)]
-    return F.inline(F.array(*[F.struct(F.col(day).alias("day"), F.lit(change).alias("change")) for day, change in ends]))
+    events = [F.struct(F.col(day).alias("day"), F.lit(change).alias("change")) for day, change in ends]
+    return F.inline(F.array(*events))
 
 
 def count_in_force(policies: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -60,7 +61,10 @@ def measure_fleets(policies: DataFrame, as_of: date) -> DataFrame:
         .select(CLIENT, "spell_no", _start_and_end())
         .where(F.col("day") <= day_literal(as_of))
         .groupBy(CLIENT, "day")
-        .agg(F.sum("change").alias("change"), F.count_if((F.col("spell_no") == 1) & (F.col("change") > 0)).alias("new_cars"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.count_if((F.col("spell_no") == 1) & (F.col("change") > 0)).alias("new_cars"),
+        )
     )
     return (
         daily.withColumn("fleet", F.sum("change").over(Window.partitionBy(CLIENT).orderBy("day")))

@@ -6,7 +6,8 @@ WITH daily AS (
 ), starts AS (
     SELECT a.start_date AS data, count(DISTINCT a.cod_apolice) AS started
     FROM policy_cover a
-    ANTI JOIN policy_cover b ON b.cod_apolice = a.cod_apolice AND b.start_date < a.start_date AND a.start_date <= b.end_date
+    ANTI JOIN policy_cover b
+           ON b.cod_apolice = a.cod_apolice AND b.start_date < a.start_date AND a.start_date <= b.end_date
     GROUP BY ALL
 ), ends AS (
     SELECT a.end_date AS data, count(DISTINCT a.cod_apolice) AS ended

@@ -1,5 +1,6 @@
 -- uses: term_outcomes
-SELECT strftime(end_date, '%Y%m')::INT AS end_month, count(*) AS terms, count(*) FILTER (outcome = 'renewed') AS renewed,
+SELECT strftime(end_date, '%Y%m')::INT AS end_month, count(*) AS terms,
+       count(*) FILTER (outcome = 'renewed') AS renewed,
        count(*) FILTER (outcome = 'transferred') AS transferred, count(*) FILTER (outcome = 'lapsed') AS lapsed,
        renewed / terms AS renewal_rate
 FROM term_outcomes

@@ -10,7 +10,8 @@ WITH watched AS (
     GROUP BY w.carro_cod_carro, start_date, last_day
 ), events AS (
     SELECT entry_year, duration_days,
-           (SELECT count(*) FROM cars c WHERE c.entry_year = e.entry_year AND c.duration_days >= e.duration_days) AS at_risk,
+           (SELECT count(*) FROM cars c WHERE c.entry_year = e.entry_year AND c.duration_days >= e.duration_days)
+               AS at_risk,
            count(*) AS event_cars
     FROM cars e WHERE had_event GROUP BY entry_year, duration_days
 )

@@ -43,4 +43,5 @@ def statement(sql: str, *more_folders: Path) -> str:
 
     gather("result", sql)
     whole = "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in tables.items()) + "\nSELECT * FROM result"
-    return re.sub(rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)", lambda call: SHORTHANDS[call[1]].replace("@", call[2]), whole)
+    shorthand = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)")
+    return shorthand.sub(lambda call: SHORTHANDS[call[1]].replace("@", call[2]), whole)

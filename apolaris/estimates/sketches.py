@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.text import clean
 from apolaris.operators.joins import equi_join
-from apolaris.operators.rows import all_present, union_all
+from apolaris.operators.rows import all_present, union_labelled
 from apolaris.plans.staging import dated_claims
 from apolaris.session import scratch_folder
 from apolaris.sources.extracts import CAR, CLAIMS, CLIENT, Extracts
@@ -101,10 +99,10 @@ def approx_reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> Data
 def approx_heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cars, cities, clients and models that dominate the extracts in ``data_dir`` and so skew a load."""
     extracts = Extracts.read(spark, data_dir)
-    columns: Mapping[str, DataFrame] = {
+    columns = {
         "claim_car": extracts.claims.select(CAR),
         "claim_city": extracts.claims.select(clean("local_sinistro")),
         "policy_client": extracts.policies.select(CLIENT),
         "car_model": extracts.cars.select(clean("modelo")),
     }
-    return union_all(heavy_values(values).select(F.lit(name).alias("key_column"), "*") for name, values in columns.items())
+    return union_labelled("key_column", {name: heavy_values(values) for name, values in columns.items()})

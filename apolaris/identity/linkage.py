@@ -1,7 +1,8 @@
 """Probabilistic matching of the clients whose taxpayer number is missing or wrong.
 
 Clients with a valid CPF are trusted, and those with the same one are one person. They also teach the matcher, in
-the manner of Fellegi and Sunter: how alike are two records of one person, and how often do strangers look alike?
+the manner of Fellegi and Sunter: evidence counts by how much likelier it is for one person than for two strangers.
+A rare name therefore weighs more than a common one.
 
 No block is expanded into pairs. Each blocking signature is represented by its most trusted holder, and a doubtful
 client is compared with the representatives of its own signatures. Where several persons hold even the most
@@ -10,16 +11,18 @@ telling signature that two clients share, the evidence cannot choose among them,
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.cpf import with_one_digit_masked
 from apolaris.functions.text import letters_and_digits, normalise_name, one_edit_signatures
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import across_cores, materialise, reusable, with_columns_once
 from apolaris.operators.graph import link_by_shared, with_components
-from apolaris.operators.joins import equi_join, lookup_join, spread_join
+from apolaris.operators.joins import equi_join, fan_out_join, lookup_join, spread_join
 from apolaris.operators.rows import all_present, last_per_key, union_all
 from apolaris.operators.skew import HotKeys
 from apolaris.plans.claims_fact import insured_links
@@ -31,6 +34,12 @@ ID = "cod_cliente"
 NAME_LEVELS = ["same_name", "similar_name", "other_name"]
 SIMILAR_NAME_EDITS = 2
 
+# The best of several rows has a valid CPF if any does, then a name, and then came last.
+BEST_ROW = ["trusted", "named", "recebido_em"]
+
+# However rare its words, a name is expected to have this many namesakes, since relatives share names.
+FEWEST_NAMESAKES = 1e-4
+
 # Two strangers' nine free digits agree in all but one place about this often.
 CHANCE_OF_CLOSE_CPF = 1e-7
 
@@ -43,28 +52,35 @@ SHARED_CAR_SHARE = 0.05
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The odds that a doubtful client and a given other are one person, and how evidence multiplies them."""
+    """What the trusted clients show: how often a person has a second id, and how its name then compares."""
 
     people: int
     prior_odds: float
-    name_ratios: dict[str, float]
+    name_shares: dict[str, float]
 
     def probability(self) -> Column:
-        """The match probability of a compared pair."""
-        name = F.coalesce(*[F.when(F.col("name_level") == level, ratio) for level, ratio in self.name_ratios.items()])
-        cpf = F.when(F.col("close_cpf"), 1 / CHANCE_OF_CLOSE_CPF).when(~F.col("close_cpf"), OTHER_CPF_RATIO)
-        car = F.when(F.col("shared_car"), max(1.0, SHARED_CAR_SHARE * self.people))
-        odds = F.lit(self.prior_odds)
-        for ratio in (name, cpf, car):
-            odds = odds * F.coalesce(ratio, F.lit(1.0))
+        """The probability that a compared pair is one person."""
+        level = F.col("name_level")
+        among_matches = F.coalesce(*[F.when(level == name, share) for name, share in self.name_shares.items()])
+        among_strangers = F.greatest("name_chance_a", "name_chance_b", F.lit(FEWEST_NAMESAKES / self.people))
+        ratios = [
+            among_matches / F.when(level == "other_name", 1).otherwise(among_strangers),
+            F.when(F.col("close_cpf"), 1 / CHANCE_OF_CLOSE_CPF).when(~F.col("close_cpf"), OTHER_CPF_RATIO),
+            F.when(F.col("shared_car"), max(1.0, SHARED_CAR_SHARE * self.people)),
+        ]
+        odds = math.prod((F.coalesce(ratio, F.lit(1.0)) for ratio in ratios), start=F.lit(self.prior_odds))
         return odds / (1 + odds * F.greatest("rivals", F.lit(1)))
 
 
-def client_profiles(clients: DataFrame) -> DataFrame:
-    """Each client id's best row: one with a valid CPF if any, then one with a name, then the last received."""
-    rows = with_cpf_status(clients.where(all_present(ID))).withColumn("nome", normalise_name("nome"))
-    spelled = rows.withColumn("spelling", F.nullif(letters_and_digits("nome"), F.lit("")))
-    ranked = spelled.select(
+def _name_words() -> Column:
+    """The words of a name, without particles such as DE."""
+    return F.regexp_extract_all("nome", F.lit("[A-Z]{3,}"), 0)
+
+
+def client_rows(clients: DataFrame) -> DataFrame:
+    """The rows that have an id, with the name's ``spelling`` and the CPF's ``number`` as they are compared."""
+    rows = with_cpf_status(across_cores(clients.where(all_present(ID)))).withColumn("nome", normalise_name("nome"))
+    return rows.withColumn("spelling", F.nullif(letters_and_digits("nome"), F.lit(""))).select(
         ID,
         (F.col("status") == "valid").alias("trusted"),
         F.col("spelling").isNotNull().alias("named"),
@@ -73,111 +89,138 @@ def client_profiles(clients: DataFrame) -> DataFrame:
         "spelling",
         F.when(F.col("status").isin("valid", "bad_check"), F.col("cpf_digits")).alias("number"),
     )
-    return last_per_key(ranked, [ID], ["trusted", "named", "recebido_em"])
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``name_level`` and ``close_cpf`` to pairs of ids ``a`` and ``b``. Each is null where a side has none."""
-    for side in ("b", "a"):
-        details = profiles.select(ID, "spelling", "number").toDF(side, f"spelling_{side}", f"number_{side}")
-        pairs = spread_join(pairs, details, [side])
+def client_aliases(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every name that an id has come with, as an ``alias`` with the id's best CPF and the name's rarity."""
+    names = rows.groupBy(ID, "spelling").agg(F.min("nome").alias("nome"))
+    names = reusable(names.withColumn("alias", F.xxhash64(ID, "spelling")))
+    with_cpf = spread_join(names, profiles.select(ID, "trusted", "number"), [ID])
+    return equi_join(with_cpf, _name_chances(names), ["alias"], "left")
+
+
+def _name_chances(names: DataFrame) -> DataFrame:
+    """The chance that a stranger has each alias's name, from how common its length, first and later words are."""
+    length_and_words = F.array_prepend(_name_words(), F.array_size(_name_words()).cast("string"))
+    parts = names.select("alias", F.posexplode(length_and_words).alias("role", "part"))
+    parts = parts.withColumn("role", F.least("role", F.lit(2)))
+    counts = reusable(parts.groupBy("role", "part").count())
+    shares = lookup_join(counts, counts.groupBy("role").agg(F.sum("count").alias("total")), ["role"])
+    chance = F.product(F.col("count") / F.col("total")).alias("name_chance")
+    return lookup_join(parts, shares, ["role", "part"]).groupBy("alias").agg(chance)
+
+
+def _with_both_sides(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Add the details of both members of each pair, suffixed ``_a`` and ``_b``."""
+    joined = pairs
+    for side in ("a", "b"):
+        suffixed = details.toDF(*[side if name == key else f"{name}_{side}" for name in details.columns])
+        joined = spread_join(joined, suffixed, [side], hot=HotKeys.of(pairs, side))
+    return joined
+
+
+def _name_level() -> Column:
     edits = F.levenshtein("spelling_a", "spelling_b", SIMILAR_NAME_EDITS)
-    name_level = F.when(edits == 0, "same_name").when(edits > 0, "similar_name").when(edits < 0, "other_name")
-    return pairs.withColumns({"name_level": name_level, "close_cpf": F.levenshtein("number_a", "number_b", 1) >= 0})
+    return F.when(edits == 0, "same_name").when(edits > 0, "similar_name").when(edits < 0, "other_name")
 
 
 def learn_match_model(profiles: DataFrame, known_links: DataFrame) -> MatchModel:
     """Estimate the model from the trusted clients. Every count starts at one, so few of them do no harm."""
-    people = profiles.where("trusted").groupBy("number").agg(F.min("spelling").alias("spelling"), F.count("*").alias("ids"))
-    names = people.groupBy("spelling").agg(
-        F.count("*").alias("people"), F.count("spelling").alias("namesakes"), F.count_if(F.col("ids") > 1).alias("repeated")
-    )
-    namesake_pairs = F.col("namesakes").cast("double") * (F.col("namesakes") - 1)
-    totals = names.agg(F.sum("people"), F.sum("repeated"), F.sum(namesake_pairs))
-    found, levels = side_by_side(
-        profiles.sparkSession, totals.first, _compare(known_links, profiles).groupBy("name_level").count().collect
-    )
-    population, repeated, namesakes = (1 + (count or 0) for count in found)
-    among_matches = {level: 1 + dict(levels).get(level, 0) for level in NAME_LEVELS}
-
-    # Strangers are taken to have similar names about as often as the very same name.
-    alike = min(0.25, namesakes / population**2)
-    among_strangers = {"same_name": alike, "similar_name": alike, "other_name": 1 - 2 * alike}
+    ids = F.col("count")
+    people = profiles.where("trusted").groupBy("number").count()
+    single, repeated = people.agg(F.count_if(ids == 1), F.sum(F.when(ids > 1, ids))).first()
+    known_pairs = _with_both_sides(known_links, profiles.select(ID, "spelling"), ID)
+    levels = dict(known_pairs.groupBy(_name_level()).count().collect())
+
+    single, repeated = 1 + single, 1 + (repeated or 0)
+    matches = {level: 1 + levels.get(level, 0) for level in NAME_LEVELS}
     return MatchModel(
-        people=population,
-        prior_odds=2 * repeated / max(1, population - repeated) / population,
-        name_ratios={
-            level: among_matches[level] / sum(among_matches.values()) / among_strangers[level] for level in NAME_LEVELS
-        },
+        people=single + repeated,
+        prior_odds=repeated / single / (single + repeated),
+        name_shares={level: count / sum(matches.values()) for level, count in matches.items()},
     )
 
 
-def _signatures(profiles: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each client's blocking signatures: its name, near names, near CPFs, and its name's words on each of its cars."""
+def _signatures(aliases: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each alias's blocking signatures: its name, near names, near CPFs, and its words on each of the id's cars."""
     spelling, number = F.col("spelling"), F.col("number")
-    near_numbers = F.when(number.isNotNull(), with_one_digit_masked(number))
-    cars = spread_join(
-        insured_links(policies), profiles.withColumn(CLIENT, F.col(ID)), [CLIENT], hot=HotKeys.of(policies, CLIENT)
+    named = aliases.where(spelling.isNotNull())
+    cars = fan_out_join(
+        insured_links(policies), named.withColumn(CLIENT, F.col(ID)), [CLIENT], hot_left=HotKeys.of(policies, CLIENT)
     )
 
     def signed(rows: DataFrame, kind: str, values: Column, *context: str) -> DataFrame:
-        exploded = rows.select(ID, "trusted", "number", *context, F.explode(values).alias("value"))
+        exploded = rows.select(ID, "alias", "trusted", number, *context, F.explode(values).alias("value"))
         return exploded.select(
             F.xxhash64(F.lit(kind), "value", *context).alias("signature"),
             F.lit(kind == "car").alias("shared_car"),
             ID,
-            F.when(F.col("trusted"), F.col("number").cast("bigint")).alias("person"),
+            "alias",
+            F.when(F.col("trusted"), number.cast("bigint")).alias("person"),
         )
 
-    named = profiles.where("named")
     return union_all(
         [
             signed(named, "name", F.array(spelling)),
             signed(named, "near name", one_edit_signatures(spelling)),
-            signed(profiles, "near CPF", near_numbers),
-            signed(cars, "car", F.regexp_extract_all("nome", F.lit("[A-Z]{3,}"), 0), CAR),
+            signed(aliases.where(number.isNotNull()), "near CPF", with_one_digit_masked(number)),
+            signed(cars, "car", _name_words(), CAR),
         ]
     )
 
 
-def candidate_pairs(profiles: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each doubtful client ``a`` with the representatives ``b`` of its signatures, and the fewest ``rivals`` to each."""
-    sought = reusable(_signatures(profiles.where("NOT trusted"), policies))
-    held = lookup_join(_signatures(profiles, policies), sought.select("signature").distinct(), ["signature"], "left_semi")
-    representatives = held.groupBy("signature").agg(
-        F.coalesce(F.min(F.when(all_present("person"), F.col(ID))), F.min(ID)).alias("b"),
-        F.count_distinct("person").alias("rivals"),
+def candidate_pairs(aliases: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each doubtful alias ``a`` with the representatives ``b`` of its signatures, and their fewest ``rivals``."""
+    sought = materialise(_signatures(aliases.where("NOT trusted"), policies))
+    wanted = sought.select("signature").distinct()
+    trusted_first = F.struct(F.col("person").isNull(), ID, "alias")
+    representatives = (
+        lookup_join(_signatures(aliases, policies), wanted, ["signature"], "left_semi")
+        .groupBy("signature")
+        .agg(F.min(trusted_first).alias("best"), F.count_distinct("person").alias("rivals"))
     )
-    return (
-        spread_join(sought, representatives, ["signature"], where=F.col(ID) != F.col("b"))
-        .groupBy(F.col(ID).alias("a"), "b")
+    return materialise(
+        spread_join(sought, representatives, ["signature"], where=F.col(ID) != F.col("best")[ID])
+        .groupBy(F.col("alias").alias("a"), F.col("best.alias").alias("b"))
         .agg(F.min("rivals").alias("rivals"), F.max("shared_car").alias("shared_car"))
     )
 
 
+def best_matches(pairs: DataFrame, aliases: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    """Each doubtful client's likeliest candidate, if its probability is above the threshold, and the evidence."""
+    details = aliases.select("alias", ID, "spelling", "number", "name_chance")
+    compared = _with_both_sides(pairs, details, "alias").withColumns(
+        {"name_level": _name_level(), "close_cpf": F.levenshtein("number_a", "number_b", 1) >= 0}
+    )
+    evidence = F.concat_ws(",", "name_level", *[F.when(F.col(name), name) for name in ("close_cpf", "shared_car")])
+    scored = with_columns_once(compared, match_probability=model.probability()).select(
+        F.col(f"{ID}_a").alias(ID),
+        F.col(f"{ID}_b").alias("matched_to"),
+        "match_probability",
+        evidence.alias("evidence"),
+    )
+    return last_per_key(scored.where(F.col("match_probability") > threshold), [ID], ["match_probability"])
+
+
 def link_clients(clients: DataFrame, policies: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each client id with its master record and, if it was matched on evidence, to whom, how surely and why.
 
     A doubtful client joins only its one likeliest candidate, so two valid CPFs never end up in one person. The
-    master is the person's last received record among those with a valid CPF and a name, if there are any.
+    master is the best row of all the person's ids.
     """
-    profiles = materialise(client_profiles(clients))
-    known_links = link_by_shared(profiles.where("trusted"), ID, ["number"])
-    model = learn_match_model(profiles, known_links)
-
-    evidence = F.concat_ws(
-        ",", "name_level", F.when(F.col("close_cpf"), "close_cpf"), F.when(F.col("shared_car"), "shared_car")
-    )
-    scored = _compare(reusable(candidate_pairs(profiles, policies)), profiles).select(
-        F.col("a").alias(ID),
-        model.probability().alias("match_probability"),
-        F.col("b").alias("matched_to"),
-        evidence.alias("evidence"),
+    rows = reusable(client_rows(clients))
+    profiles = materialise(last_per_key(rows, [ID], BEST_ROW))
+    aliases = materialise(client_aliases(rows, profiles))
+    known_links = reusable(link_by_shared(profiles.where("trusted"), ID, ["number"]))
+    model, pairs = side_by_side(
+        clients.sparkSession,
+        partial(learn_match_model, profiles, known_links),
+        partial(candidate_pairs, aliases, policies),
     )
-    matches = materialise(last_per_key(scored.where(F.col("match_probability") > threshold), [ID], ["match_probability"]))
+    matches = materialise(best_matches(pairs, aliases, model, threshold))
 
     edges = known_links.union(matches.select(ID, "matched_to"))
-    master = F.max(F.struct("trusted", "named", "recebido_em", ID, "nome", "number")).alias("master")
+    master = F.max(F.struct(*BEST_ROW, ID, "nome", "number")).alias("master")
     return equi_join(with_components(profiles, ID, edges, master), matches, [ID], "left").select(
         ID,
         F.col("trusted").alias("has_valid_cpf"),

@@ -46,7 +46,8 @@ def propagate_risk(policies: DataFrame, claims: DataFrame, steps: int = PROPAGAT
     In each step a client takes the mean score of its cars, and a car then mixes its own score with the mean of
     its clients. A fleet's links are salted, and its mean is combined from partial sums.
     """
-    claimed = claims.where(all_present(CAR)).groupBy(CAR).agg(F.log1p(F.count_distinct("cod_sinistro")).alias("own_score"))
+    own_score = F.log1p(F.count_distinct("cod_sinistro")).alias("own_score")
+    claimed = claims.where(all_present(CAR)).groupBy(CAR).agg(own_score)
     linked = spread_join(insured_links(policies), claimed, [CAR], "left", hot=HotKeys.of(policies, CAR))
     links = materialise(linked.fillna(0.0, ["own_score"]))
     hot_cars, hot_clients = HotKeys.of(links, CAR), HotKeys.of(links, CLIENT)

@@ -25,7 +25,8 @@ def resolve_people(clients: DataFrame) -> DataFrame:
     """
     identified = clients.where(all_present("cod_cliente"))
     records = with_columns_once(identified, number=cpf_digits("cpf"), name=normalise_name("nome"))
-    records = reusable(records.where(~is_placeholder(F.col("number"))).select("cod_cliente", "number", "name").distinct())
+    numbered = records.where(~is_placeholder(F.col("number")))
+    records = reusable(numbered.select("cod_cliente", "number", "name").distinct())
 
     # Only a name that comes with several numbers can hide a slip, and few do.
     named = records.where(F.col("name") != "")
@@ -33,7 +34,8 @@ def resolve_people(clients: DataFrame) -> DataFrame:
     masked = spread_join(named, doubtful_names, ["name"], "left_semi").select(
         "cod_cliente", "name", F.explode(with_one_digit_masked(F.col("number"))).alias("masked")
     )
-    edges = link_by_shared(records, "cod_cliente", ["number"]).union(link_by_shared(masked, "cod_cliente", ["name", "masked"]))
+    by_number = link_by_shared(records, "cod_cliente", ["number"])
+    edges = by_number.union(link_by_shared(masked, "cod_cliente", ["name", "masked"]))
     totals = [F.min("cod_cliente").alias("person_id"), F.count("*").alias("id_count")]
     return with_components(identified.select("cod_cliente").distinct(), "cod_cliente", edges, *totals)
 
@@ -45,7 +47,9 @@ def resolve_vehicles(cars: DataFrame) -> DataFrame:
     """
     ids = cars.where(all_present("id")).withColumnRenamed("id", "id_carro")
     length = F.length("code")
-    by_length = F.create_map(F.lit(CHASSIS_LENGTH), letters_and_digits("chassi"), F.lit(PLATE_LENGTH), letters_and_digits("placa"))
+    by_length = F.create_map(
+        F.lit(CHASSIS_LENGTH), letters_and_digits("chassi"), F.lit(PLATE_LENGTH), letters_and_digits("placa")
+    )
     typed = ids.select("id_carro", F.explode(by_length).alias("due_length", "code"))
     codes = reusable(typed.where(length == F.col("due_length")).select("id_carro", "code").distinct())
 

@@ -40,7 +40,9 @@ def car_sightings(cars: DataFrame) -> DataFrame:
 def build_history(sightings: DataFrame) -> DataFrame:
     """The versions that the sightings describe. Of those received at the same moment, the last row counts."""
     cars = HotKeys.of(sightings, "id_carro")
-    packed = sightings.select("id_carro", F.col("recebido_em").alias("valid_from"), "linha", F.struct(*TRACKED).alias("now"))
+    packed = sightings.select(
+        "id_carro", F.col("recebido_em").alias("valid_from"), "linha", F.struct(*TRACKED).alias("now")
+    )
     moments = last_per_key(packed, ["id_carro", "valid_from"], ["linha"])
     openings = (
         in_sequence(moments, cars, ["valid_from"], previous={"before": "now"})

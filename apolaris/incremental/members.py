@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.text import normalise_name
 from apolaris.operators.joins import equi_join, spread_join
-from apolaris.operators.rows import all_present, compare_states, last_per_key, union_all
+from apolaris.operators.rows import all_present, compare_states, last_per_key, union_all, union_labelled
 from apolaris.periods import AS_OF_DAY, YEAR_START
 from apolaris.plans.dimensions import VALUE_DIMENSIONS, ValueDimension
 from apolaris.session import scratch_folder
@@ -93,7 +93,7 @@ def find_late_members(extracts: Extracts) -> DataFrame:
         ),
         "client": find_early_references(ids(extracts.policies, CLIENT), ids(extracts.clients, "cod_cliente")),
     }
-    return union_all(rows.select(F.lit(entity).alias("entity"), "*") for entity, rows in late.items())
+    return union_labelled("entity", late)
 
 
 def merge_value_dimensions(

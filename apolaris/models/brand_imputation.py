@@ -52,7 +52,8 @@ def impute_brands(cars: DataFrame, cutoff: datetime) -> DataFrame:
     )
     asked = rows.where(~is_example).select("linha", "id", "known_brand", _clues())
     proposals = lookup_join(asked, rules, ["clue_no", "clue"], "left").drop("clue")
-    return last_per_key(proposals, ["linha"], ["reliability", "clue_no"]).select("linha", "id", "known_brand", "predicted_brand")
+    best = last_per_key(proposals, ["linha"], ["reliability", "clue_no"])
+    return best.select("linha", "id", "known_brand", "predicted_brand")
 
 
 def impute_car_brand(spark: SparkSession, data_dir: str, cutoff: datetime = YEAR_START) -> DataFrame:

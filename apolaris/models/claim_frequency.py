@@ -47,7 +47,8 @@ def car_experience(extracts: Extracts, year: int) -> DataFrame:
         .groupBy(CAR)
         .agg(F.count_if(is_past).alias("past_claims"), F.count_if(~is_past).cast("int").alias("claim_days"))
     )
-    described = equi_join(equi_join(exposure, claims, [CAR], "left"), last_brand_and_model(extracts.cars), [CAR], "left")
+    experience = equi_join(exposure, claims, [CAR], "left")
+    described = equi_join(experience, last_brand_and_model(extracts.cars), [CAR], "left")
     return described.fillna(0, ["past_claims", "claim_days"])
 
 
@@ -60,7 +61,8 @@ def _choose_car_prior(cars: DataFrame) -> float:
     """The prior under which the number of claim-free cars is as observed. A few extreme cars cannot sway that."""
     expected = F.col("rate") * F.col("past_days")
     is_claim_free = (F.col("past_claims") == 0).cast("double")
-    misses = cars.agg(*[F.abs(F.sum(F.pow(1 + expected / prior, -prior) - is_claim_free)) for prior in CAR_PRIORS]).first()
+    chances_of_none = [F.pow(1 + expected / prior, -prior) for prior in CAR_PRIORS]
+    misses = cars.agg(*[F.abs(F.sum(chance - is_claim_free)) for chance in chances_of_none]).first()
     return min(zip((miss or 0.0 for miss in misses), CAR_PRIORS))[1]
 
 
@@ -70,7 +72,9 @@ def predict_claim_days(extracts: Extracts, year: int) -> DataFrame:
     claims, days = cars.agg(F.sum("past_claims"), F.sum("past_days")).first()
     rated = cars.withColumn("rate", F.lit(((claims or 0) + 1) / ((days or 0) + DAYS_PER_YEAR)))
     for group in (["marca"], ["marca", "modelo"]):
-        totals = cars.groupBy(*group).agg(F.sum("past_claims").alias("group_claims"), F.sum("past_days").alias("group_days"))
+        totals = cars.groupBy(*group).agg(
+            F.sum("past_claims").alias("group_claims"), F.sum("past_days").alias("group_days")
+        )
         rate = _refined(F.col("rate"), F.col("group_claims"), F.col("group_days"), GROUP_PRIOR)
         rated = lookup_join(rated, totals, group).withColumn("rate", rate).drop("group_claims", "group_days")
 

@@ -45,7 +45,8 @@ def describe_terms(extracts: Extracts) -> DataFrame:
         "claims_so_far", F.row_number().over(Window.partitionBy(CAR).orderBy("claim_date"))
     )
     known = spread_join(term_outcomes(terms), history, [CAR, "start_date"], hot=hot)
-    known = as_of_join(known.withColumn("last_day", F.date_sub("end_date", 1)), claims, [CAR], "last_day", "claim_date", hot)
+    known = known.withColumn("last_day", F.date_sub("end_date", 1))
+    known = as_of_join(known, claims, [CAR], "last_day", "claim_date", hot)
 
     years_insured = F.datediff("end_date", "insured_since") / DAYS_PER_YEAR
     features = {

@@ -33,7 +33,8 @@ def segment_clients(star: Tables, segments: int = 5) -> DataFrame:
 
     features = array_to_vector(F.array(*map(F.log1p, COUNTS))).alias("features")
     points = materialise(clients.groupBy(*COUNTS).count().orderBy(*COUNTS)).select(features, "count")
-    starts = [KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=0.005, seed=seed) for seed in range(RESTARTS)]
+    options = {"k": segments, "weightCol": "count", "solver": "row", "maxIter": 50, "tol": 0.005}
+    starts = [KMeans(seed=seed, **options) for seed in range(RESTARTS)]
     models = side_by_side(clients.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
 

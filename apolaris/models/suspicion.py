@@ -39,6 +39,11 @@ class Signal(NamedTuple):
     aspect: str
     direction: int = 1
 
+    def grade(self) -> Column:
+        """The measure as a small integer on a log scale, higher the more suspect."""
+        doublings = F.log2(1 + F.col(self.name).cast("double"))
+        return self.direction * F.floor(GRADES_PER_DOUBLING * doublings).cast("int")
+
 
 SIGNALS = [
     Signal("late_report", "timing"),
@@ -63,48 +68,46 @@ def claims_with_policy(extracts: Extracts) -> DataFrame:
     return matched.select(*current.columns, f"policy.{CLIENT}", "policy.start_date")
 
 
+def _describe_clients(claims: DataFrame, extracts: Extracts) -> DataFrame:
+    """Per client with a claim: its claims, its cars, and whether it has a valid CPF on file."""
+    claimed = claims.groupBy(CLIENT).agg(F.count("*").alias("client_claims"))
+    cars = extracts.policies.groupBy(CLIENT).agg(F.count_distinct(CAR).alias("client_cars"))
+    verified = (
+        with_cpf_status(extracts.clients)
+        .groupBy(F.col("cod_cliente").alias(CLIENT))
+        .agg(F.max(F.col("status") == "valid").alias("verified"))
+    )
+    return equi_join(equi_join(claimed, cars, [CLIENT]), verified, [CLIENT], "left").fillna(False)
+
+
 def measure_claims(extracts: Extracts) -> DataFrame:
     """Each claim with one column per signal, null where it cannot be measured."""
     claims = materialise(claims_with_policy(extracts))
-    hot_cars = HotKeys.of(claims, CAR)
-
-    def counted(name: str, *keys: str) -> DataFrame:
-        return claims.groupBy(*keys).agg(F.count("*").alias(name))
-
     registered = extracts.cars.select(F.col("id").alias(CAR), F.lit(True).alias("registered")).distinct()
-    year_to_day = Window.partitionBy(CAR).orderBy(F.unix_date("claim_date")).rangeBetween(-364, 0)
-    car_days = counted("day_claims", CAR, "claim_date").select(
-        CAR,
-        "claim_date",
-        F.sum("day_claims").over(year_to_day).alias("recent_claims"),
-        F.sum("day_claims").over(Window.partitionBy(CAR)).alias("car_claims"),
-    )
-    verified = with_cpf_status(extracts.clients).where(F.col("status") == "valid")
-    clients = counted("client_claims", CLIENT)
-    for known in (
-        extracts.policies.groupBy(CLIENT).agg(F.count_distinct(CAR).alias("client_cars")),
-        verified.select(F.col("cod_cliente").alias(CLIENT), F.lit(True).alias("verified")).distinct(),
-    ):
-        clients = equi_join(clients, known, [CLIENT], "left")
-
-    car_days = equi_join(car_days, registered, [CAR], "left")
-    rows = spread_join(claims, car_days, [CAR, "claim_date"], hot=hot_cars, null_safe=True)
-    rows = spread_join(rows, counted("claims_here", CAR, "cidade"), [CAR, "cidade"], "left", hot=HotKeys.of(claims, CAR, "cidade"))
-    rows = spread_join(rows, clients, [CLIENT], "left", hot=HotKeys.of(claims, CLIENT))
-    rows = lookup_join(rows, counted("city_claims", "cidade"), ["cidade"])
-
-    is_one_car = all_present(CAR) & (F.col("car_claims") <= MOST_CLAIMS_OF_A_CAR)
+    cars = equi_join(claims.groupBy(CAR).agg(F.count("*").alias("car_claims")), registered, [CAR], "left")
+    rows = lookup_join(claims, claims.groupBy("cidade").agg(F.count("*").alias("city_claims")), ["cidade"])
+    rows = spread_join(rows, _describe_clients(claims, extracts), [CLIENT], "left", hot=HotKeys.of(claims, CLIENT))
+    rows = spread_join(rows, cars, [CAR], "left", hot=HotKeys.of(claims, CAR))
+
+    # A claim on a catch-all or missing car stands alone, so no window holds more claims than one car can have.
+    is_one_car = F.col("car_claims") <= MOST_CLAIMS_OF_A_CAR
+    car = Window.partitionBy(CAR, "alone")
+    alone = F.when(is_one_car, None).otherwise(F.col("linha"))
+    rows = rows.withColumns({"alone": alone, "day": F.unix_date("claim_date")})
+    rows = rows.withColumn("claims_here", F.count("*").over(Window.partitionBy(CAR, "alone", "cidade")))
+    in_cities_as_rare = F.count("*").over(car.orderBy("claims_here"))
+    in_last_year = F.count("*").over(car.orderBy("day").rangeBetween(-364, 0))
     return rows.select(
         *claims.columns,
         F.abs(F.datediff(F.col("recebido_em").cast("date"), "claim_date")).alias("late_report"),
         F.datediff("claim_date", "start_date").alias("new_policy"),
         F.col("start_date").isNull().alias("no_cover"),
         F.col("city_claims").alias("rare_city"),
-        F.when(is_one_car, F.col("car_claims") / F.col("claims_here")).alias("unusual_city_for_car"),
-        F.when(is_one_car, F.col("recent_claims")).alias("frequent_claims"),
+        F.when(is_one_car, F.col("car_claims") / in_cities_as_rare).alias("unusual_city_for_car"),
+        F.when(is_one_car, in_last_year).alias("frequent_claims"),
         F.col("registered").isNull().alias("unknown_car"),
         F.when(is_one_car, F.col("client_claims") / F.col("client_cars")).alias("claim_prone_client"),
-        F.when(all_present(CLIENT), F.col("verified").isNull()).alias("unverified_client"),
+        (~F.col("verified")).alias("unverified_client"),
     )
 
 
@@ -127,12 +130,9 @@ def surprises(graded: DataFrame) -> dict[str, Column]:
 
 def score_claims(extracts: Extracts) -> DataFrame:
     """Every claim with its score by aspect and in all, the signal that weighs most, and its place in the queue."""
-    grades = {
-        signal.name: (signal.direction * F.floor(GRADES_PER_DOUBLING * F.log2(1 + F.col(signal.name).cast("double")))).cast("int")
-        for signal in SIGNALS
-    }
-    graded = materialise(measure_claims(extracts).withColumns(grades))
-    strongest = F.greatest(*[F.struct(F.col(signal.name).alias("score"), F.lit(signal.name).alias("name")) for signal in SIGNALS])
+    graded = materialise(measure_claims(extracts).withColumns({signal.name: signal.grade() for signal in SIGNALS}))
+    by_aspect = {aspect: sum(F.col(each.name) for each in SIGNALS if each.aspect == aspect) for aspect in ASPECTS}
+    reasons = [F.struct(F.col(signal.name).alias("score"), F.lit(signal.name).alias("name")) for signal in SIGNALS]
     scored = graded.withColumns(surprises(graded)).select(
         "linha",
         "cod_sinistro",
@@ -140,9 +140,9 @@ def score_claims(extracts: Extracts) -> DataFrame:
         CLIENT,
         "claim_date",
         "cidade",
-        *[sum(F.col(each.name) for each in SIGNALS if each.aspect == aspect).alias(f"{aspect}_score") for aspect in ASPECTS],
-        sum(F.col(signal.name) for signal in SIGNALS).alias("score"),
-        strongest["name"].alias("main_reason"),
+        *[score.alias(f"{aspect}_score") for aspect, score in by_aspect.items()],
+        sum(by_aspect.values()).alias("score"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
     )
     return number_rows(scored, [F.desc("score"), "linha"], "review_rank")
 

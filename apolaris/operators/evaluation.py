@@ -21,9 +21,10 @@ def rows_per_key(spark: SparkSession) -> int:
 
 
 def source_sizes(rows: DataFrame) -> list[int]:
-    """The stored bytes of each table that the DataFrame reads. Runs no job; unknown sizes count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size())]
+    """The stored bytes of each distinct table that the DataFrame reads. Runs no job; unknown sizes count as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = {source.semanticHash(): source for source in map(leaves.apply, range(leaves.size()))}
+    return [int(source.computeStats().sizeInBytes()) for source in sources.values()]
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -35,7 +36,7 @@ def across_cores(rows: DataFrame) -> DataFrame:
     """The same rows, dealt to all cores ahead of costly per-row work if their table is too small to be split."""
     if rows.isStreaming or not BYTES_WORTH_SHARING < max(source_sizes(rows)) <= _small_bytes(rows.sparkSession):
         return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 16))
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 16), rows.columns[0])
 
 
 def _small_bytes(spark: SparkSession) -> int:

@@ -35,7 +35,8 @@ def label_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the label of
     the neighbour, or itself, that ranks first in a fresh pseudo-random order. The graph shrinks by a constant
-    factor per pass, so chains of any length need a logarithmic number of ever cheaper passes.
+    factor per pass, so chains of any length need a logarithmic number of ever cheaper passes. The first pass
+    ranks by id instead, which at once collapses the stars that ``link_by_shared`` makes.
     """
     passes = []
     edges = _simplified(edges)
@@ -59,7 +60,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("label"))

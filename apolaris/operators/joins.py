@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import is_small, materialise, source_sizes
+from apolaris.operators.evaluation import materialise, source_sizes
 from apolaris.operators.skew import HotKeys
 
 
@@ -86,11 +86,10 @@ def left_fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ho
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key that is expected, but not known, to be small. Null matches null.
 
-    The lookup is broadcast only if its stored size is within ``spark.sql.autoBroadcastJoinThreshold``, which
-    spares ``rows`` a shuffle. A larger one is joined by ``spread_join``.
+    The lookup is broadcast, which spares ``rows`` a shuffle, only if the tables behind it are together within
+    ``spark.sql.autoBroadcastJoinThreshold``, or it proves to be once it is written down. A larger one is joined by
+    ``spread_join``.
     """
-    if is_small(rows) and is_small(lookup):
-        return equi_join(rows, lookup, keys, how, null_safe=True)
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if 0 <= limit < sum(source_sizes(lookup)):
         lookup = materialise(lookup)

@@ -68,12 +68,13 @@ class HotKeys:
     def salt(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Deal a hot key's ``rows`` into parts, and give each part a copy of the key's ``partners``.
 
-        Returns both sides and the columns to add to the key. A row's part follows from its content, so that a
-        repeated task deals it the same way; count identical rows, or give them a position, beforehand.
+        Returns both sides and the columns to add to the key. A row's part follows from its content and its
+        partition, so identical rows are spread too, and a task that is repeated deals them the same way.
         """
         if not self:
             return rows, partners, []
         salt, ways = f"_salt_{uuid.uuid4().hex[:8]}", self.ways()
-        dealt = rows.withColumn(salt, F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
+        part = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+        dealt = rows.withColumn(salt, F.when(ways > 1, part).otherwise(0))
         copied = partners.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
         return dealt, copied, [salt]

@@ -87,7 +87,8 @@ def credit_claims(counts: DataFrame, pairings: DataFrame, hot: HotKeys | None =
 
 def count_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
     """The fact without its row ids. Cities become keys before the first shuffle, so no text is shuffled."""
-    located = CITIES.add_key_by_spelling(countable_claims(extracts.claims), extracts.claims, dimensions[CITIES.name])
+    claims = countable_claims(extracts.claims).select("sk_data", "local_sinistro", CAR, "cod_sinistro")
+    located = CITIES.add_key_by_spelling(claims, extracts.claims, dimensions[CITIES.name])
     counts = count_per_car_day(located, CITIES.fact_key)
     credited = credit_claims(counts, keyed_pairings(extracts, dimensions), HotKeys.of(extracts.claims, CAR))
     return credited.select(*CLAIMS_GRAIN, "qtde_sinistros")
@@ -126,7 +127,8 @@ def with_clients(claims: DataFrame, policies: DataFrame, hot: HotKeys) -> DataFr
 def drill_through_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
     """The rows behind the fact before they are counted. No claim is dropped; what is not found is null."""
     hot = HotKeys.of(extracts.claims, CAR)
-    located = CITIES.add_key_by_spelling(stage_claims(extracts.claims), extracts.claims, dimensions[CITIES.name], "left")
+    cities = dimensions[CITIES.name]
+    located = CITIES.add_key_by_spelling(stage_claims(extracts.claims), extracts.claims, cities, "left")
     claims = located.select("linha", "cod_sinistro", date_key("claim_date").alias("sk_data"), CITIES.fact_key, CAR)
     detail = with_clients(with_car_rows(claims, extracts.cars, hot), extracts.policies, hot)
     for dimension in (BRANDS, MODELS):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from apolaris.errors import EmptyExtractError, SavedTableError
 from apolaris.functions.dates import date_key, day_literal, month_name, weekday_name
 from apolaris.functions.text import clean, normalise_name
+from apolaris.operators.evaluation import across_cores
 from apolaris.operators.joins import lookup_join
 from apolaris.periods import AS_OF_DAY, CALENDAR_END, CALENDAR_START
 from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, Extract, Extracts
@@ -54,7 +55,9 @@ class ValueDimension:
         """Look up the key of the cleaned member that each row holds."""
         return lookup_join(rows, self.keys(dimension), [self.member], how)
 
-    def add_key_by_spelling(self, rows: DataFrame, source: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+    def add_key_by_spelling(
+        self, rows: DataFrame, source: DataFrame, dimension: DataFrame, how: str = "inner"
+    ) -> DataFrame:
         """``add_key`` for rows drawn from ``source`` that still hold the raw value, which spares cleaning each."""
         keys = self.add_key(self.spellings(source), dimension).select(self.source_column, self.fact_key)
         return lookup_join(rows, keys, [self.source_column], how)
@@ -84,8 +87,9 @@ def build_car_dimension(cars: DataFrame, load_date: date) -> DataFrame:
 
 def build_client_dimension(clients: DataFrame, load_date: date) -> DataFrame:
     """One row per source id, normalised name and CPF. The CPF stays text, so it keeps its leading zeros."""
-    members = clients.select(F.col("cod_cliente").alias("id_cliente"), normalise_name("nome").alias("nome"), "cpf")
-    return members.distinct().withColumn("data_criacao", day_literal(load_date))
+    names = across_cores(clients).withColumn("nome", normalise_name("nome"))
+    members = names.select(F.col("cod_cliente").alias("id_cliente"), "nome", "cpf").distinct()
+    return members.withColumn("data_criacao", day_literal(load_date))
 
 
 def build_calendar(spark: SparkSession, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END) -> DataFrame:

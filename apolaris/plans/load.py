@@ -6,7 +6,7 @@ Each either publishes all its tables or raises and leaves the previous release i
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -120,15 +120,6 @@ def _finish(spark: SparkSession, source: Source, run: Run) -> Release:
     quarantine = Quarantine(run.quarantine_folder, run.settings["strict"])
     extracts = _open(spark, source, quarantine)
 
-    if kept:
-        checks = [partial(each.require_unique, kept[each.name]) for each in VALUE_DIMENSIONS]
-    else:
-        checks = [partial(require_rows, extracts.open(each), each) for each in (CARS, CLIENTS, CLAIMS)]
-    if CLAIMS_FACT in tables:
-        checks.append(partial(quarantine_claims, extracts.claims, quarantine))
-        checks.append(partial(quarantine_policies, extracts.policies, quarantine))
-    side_by_side(spark, *checks)
-
     def save(name: str) -> None:
         if name == CLAIMS_FACT:
             rows = build_claims_fact(extracts, kept or run)
@@ -139,8 +130,26 @@ def _finish(spark: SparkSession, source: Source, run: Run) -> Release:
         run.save(name, rows)
         log.info("saved %s", name)
 
-    for stage in (DIMENSIONS, FACTS):
-        side_by_side(spark, *[partial(save, name) for name in stage if name in tables and name not in run.finished])
+    def saves(stage: Sequence[str]) -> list[Callable[[], None]]:
+        return [partial(save, name) for name in stage if name in tables and name not in run.finished]
+
+    if kept:
+        guards = [partial(each.require_unique, kept[each.name]) for each in VALUE_DIMENSIONS]
+    else:
+        guards = [partial(require_rows, extracts.open(each), each) for each in (CARS, CLIENTS, CLAIMS)]
+    date_checks = _date_checks(extracts, quarantine) if CLAIMS_FACT in tables else []
+
+    # Date checks that can stop the load come first. Otherwise nothing waits for them.
+    side_by_side(spark, *guards, *(date_checks if quarantine.strict else []))
+    side_by_side(spark, *saves(DIMENSIONS))
+    side_by_side(spark, *saves(FACTS), *([] if quarantine.strict else date_checks))
     release = run.publish(tables, keep=kept)
     log.info("published release %d in %s", release.number, run.warehouse.root)
     return release
+
+
+def _date_checks(extracts: Extracts, quarantine: Quarantine) -> list[Callable[[], None]]:
+    return [
+        partial(quarantine_claims, extracts.claims, quarantine),
+        partial(quarantine_policies, extracts.policies, quarantine),
+    ]

@@ -85,19 +85,24 @@ def list_fact_rows(release: Release) -> DataFrame:
 
     def listed(name: str) -> DataFrame:
         table = release[name]
-        return table.withColumns({"table_name": F.lit(name), "fact_id": _id_of(table), "qtde": table[FACT_MEASURES[name]]})
+        measure = F.col(FACT_MEASURES[name])
+        return table.withColumns({"table_name": F.lit(name), "fact_id": _id_of(table), "qtde": measure})
 
     rows = union_all(map(listed, FACT_MEASURES))
     return rows.select("table_name", "fact_id", *CLAIMS_GRAIN, "qtde", "qtde_apolices_vigentes")
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def load_star_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Refresh the whole warehouse, and return the control totals of its eight tables."""
     release = run_full_load(spark, data_dir, output or scratch_folder(spark, "warehouse"), as_of, strict=False)
     return control_totals(release).drop("attempt", "expired_total")
 
 
-def load_dimensions(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def load_dimensions(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run the dimension stage, and return every saved member."""
     output = output or scratch_folder(spark, "warehouse")
     return list_members(run_dimension_stage(spark, data_dir, output, as_of, strict=False))

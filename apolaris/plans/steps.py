@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from apolaris.functions import dates, text
 from apolaris.operators.joins import equi_join
 from apolaris.operators.ordering import number_rows
-from apolaris.operators.rows import all_present, first_per_key, union_all
+from apolaris.operators.rows import all_present, first_per_key, union_labelled
 from apolaris.operators.skew import HotKeys
 from apolaris.periods import AS_OF, AS_OF_DAY
 from apolaris.plans.claims_fact import CLAIMS_FACT, SOURCE_KEYS, insured_links, with_car_rows, with_clients
@@ -30,7 +30,8 @@ from apolaris.sources.warehouse import Warehouse
 
 def stripped_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's city without its outer white space."""
-    return CLAIMS.read(spark, data_dir).select("linha", "local_sinistro", text.strip("local_sinistro").alias("stripped"))
+    stripped = text.strip("local_sinistro").alias("stripped")
+    return CLAIMS.read(spark, data_dir).select("linha", "local_sinistro", stripped)
 
 
 def upper_cased_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpfs_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's CPF as text, and whether it has a leading zero that a numeric type would lose."""
-    return CLIENTS.read(spark, data_dir).select("cod_cliente", "cpf", F.col("cpf").startswith("0").alias("leading_zero"))
+    leading_zero = F.col("cpf").startswith("0").alias("leading_zero")
+    return CLIENTS.read(spark, data_dir).select("cod_cliente", "cpf", leading_zero)
 
 
 def stamped_cars(spark: SparkSession, data_dir: str, load_date: date = AS_OF_DAY) -> DataFrame:
@@ -70,7 +72,8 @@ def parsed_claim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_date_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's date as the eight digits yyyymmdd."""
-    return _from_claim_date(spark, data_dir, F.lpad(dates.date_key("claim_date").cast("string"), 8, "0").alias("digits"))
+    digits = F.lpad(dates.date_key("claim_date").cast("string"), 8, "0")
+    return _from_claim_date(spark, data_dir, digits.alias("digits"))
 
 
 def claim_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +140,9 @@ def policies_with_both_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_extract_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the extracts that feed dimensions. Fails, as a load would, if one is empty."""
-    return union_all(
-        require_rows(each.read(spark, data_dir), each).agg(F.lit(each.table).alias("table_name"), F.count("*").alias("row_count"))
-        for each in (CARS, CLIENTS, CLAIMS)
-    )
+    required = {each.table: require_rows(each.read(spark, data_dir), each) for each in (CARS, CLIENTS, CLAIMS)}
+    row_count = F.count("*").alias("row_count")
+    return union_labelled("table_name", {table: rows.agg(row_count) for table, rows in required.items()})
 
 
 def claims_by_car_row(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.text import as_multibyte_utf8
-from apolaris.sources.deliveries import REJECTIONS, judge_lines, unquote
+from apolaris.sources.deliveries import REJECTIONS, judge_lines
 from apolaris.sources.extracts import EXTRACTS
 from apolaris.sources.lines import read_archived_lines
 
@@ -31,7 +31,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         )
     )
 
-    found = F.transform("header", unquote)
+    found = F.transform("header", lambda name: F.coalesce(name, F.lit("")))
     expected = F.coalesce(
         *[F.when(F.col("kind") == each.kind, F.lit(sorted(field.header for field in each.fields))) for each in EXTRACTS]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.text import clean
-from apolaris.operators.rows import all_present, union_all
+from apolaris.operators.rows import all_present, union_all, union_labelled
 from apolaris.sources.extracts import EXTRACTS, Extract
 
 
@@ -73,15 +73,11 @@ def find_repeated_ids(rows: DataFrame, extract: Extract) -> DataFrame:
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every source column of the four extracts in ``data_dir``."""
-    return union_all(
-        profile_columns(each.read(spark, data_dir), each.columns).select(F.lit(each.table).alias("table_name"), "*")
-        for each in EXTRACTS
-    )
+    profiles = {each.table: profile_columns(each.read(spark, data_dir), each.columns) for each in EXTRACTS}
+    return union_labelled("table_name", profiles)
 
 
 def source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated ids of the four extracts in ``data_dir``. One version is a harmless repeat; more are a conflict."""
-    return union_all(
-        find_repeated_ids(each.read(spark, data_dir), each).select(F.lit(each.table).alias("table_name"), "*")
-        for each in EXTRACTS
-    )
+    repeats = {each.table: find_repeated_ids(each.read(spark, data_dir), each) for each in EXTRACTS}
+    return union_labelled("table_name", repeats)

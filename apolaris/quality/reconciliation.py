@@ -74,7 +74,9 @@ def reconcile_claims(extracts: Extracts, star: Tables) -> DataFrame:
         F.floor(F.col("sk_data") / 100).cast("int").alias("claim_month"), F.col("qtde_sinistros").alias("fact_total")
     )
     both = union_all([from_source, from_fact])
-    return both.groupBy("claim_month").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns[1:]])
+    return both.groupBy("claim_month").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns[1:]]
+    )
 
 
 def find_dangling_keys(star: Tables) -> DataFrame:

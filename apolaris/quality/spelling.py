@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.text import clean, one_edit_signatures, skeleton, ungarble
 from apolaris.operators.evaluation import reusable, with_columns_once
-from apolaris.operators.joins import equi_join, lookup_join
-from apolaris.operators.rows import first_per_key, union_all
+from apolaris.operators.joins import equi_join, lookup_join, spread_join
+from apolaris.operators.ordering import number_rows
+from apolaris.operators.rows import union_all
 from apolaris.plans.dimensions import VALUE_DIMENSIONS
 from apolaris.plans.staging import with_city
 from apolaris.sources.extracts import CLAIMS
@@ -42,39 +43,38 @@ def suggest_city_spellings(claims: DataFrame) -> DataFrame:
     No pairs are compared. If any neighbour is frequent enough then the commonest one is, so each edit signature
     keeps only its commonest city, and each city takes the best over its own signatures.
     """
-    counted = with_city(claims).groupBy("cidade").agg(F.count("*").alias("claim_rows"))
-    cities = with_columns_once(counted, skeleton=skeleton("cidade")).withColumn("length", F.length("skeleton"))
-    cities = reusable(cities.where(F.col("length") >= SHORTEST_SKELETON))
-
-    # Free text typed for a city is long and rare. Where nothing of about its length outnumbers it, it has no
-    # candidate, which saves working out its many signatures.
-    near_lengths = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1))
-    ceilings = cities.withColumn("length", near_lengths).groupBy("length").agg(F.max("claim_rows").alias("ceiling"))
-    outnumbered = lookup_join(cities, ceilings, ["length"]).where(F.col("ceiling") >= DOMINANCE * F.col("claim_rows"))
+    spellings = claims.groupBy("local_sinistro").count()
+    counted = with_city(spellings).groupBy("cidade").agg(F.sum("count").alias("claim_rows"))
+    reduced = with_columns_once(counted, skeleton=skeleton("cidade"))
+    comparable = reduced.where(F.length("skeleton") >= SHORTEST_SKELETON)
+    cities = number_rows(comparable, [F.desc("claim_rows"), "cidade"], "rank")
 
     signature = F.explode(one_edit_signatures(F.col("skeleton"))).alias("signature")
-    offers = cities.where(F.col("claim_rows") >= DOMINANCE).select(
-        signature,
-        (-F.col("claim_rows")).alias("rarity"),
-        F.col("cidade").alias("suggested"),
-        F.col("skeleton").alias("suggested_skeleton"),
-    )
-    best_first = ["rarity", "suggested"]
-    matched = equi_join(
-        outnumbered.select("cidade", "claim_rows", "skeleton", signature),
-        first_per_key(offers, ["signature"], best_first),
-        ["signature"],
-        where=-F.col("rarity") >= DOMINANCE * F.col("claim_rows"),
-    )
-    return first_per_key(matched.drop("signature"), ["cidade"], best_first).select(
-        "cidade",
-        "claim_rows",
-        "suggested",
-        (-F.col("rarity")).alias("suggested_rows"),
-        (F.col("skeleton") != F.col("suggested_skeleton")).cast("int").alias("distance"),
+    signed = reusable(_of_contested_length(cities).select("rank", signature))
+    commonest = signed.groupBy("signature").agg(F.min("rank").alias("best_rank"))
+    choices = spread_join(signed, commonest, ["signature"]).groupBy("rank").agg(F.min("best_rank").alias("best_rank"))
+    chosen = reusable(equi_join(cities, choices, ["rank"]))
+    suggestions = cities.toDF("suggested", "suggested_rows", "suggested_skeleton", "best_rank")
+    distance = (F.col("skeleton") != F.col("suggested_skeleton")).cast("int")
+    return (
+        spread_join(chosen, suggestions, ["best_rank"])
+        .where(F.col("suggested_rows") >= DOMINANCE * F.col("claim_rows"))
+        .select("cidade", "claim_rows", "suggested", "suggested_rows", distance.alias("distance"))
     )
 
 
+def _of_contested_length(cities: DataFrame) -> DataFrame:
+    """The cities that outnumber, or are outnumbered by, one of about their length.
+
+    No other can give or take a suggestion. That spares most long free texts their many signatures.
+    """
+    length, rows = F.length("skeleton"), F.col("claim_rows")
+    nearby = cities.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"), rows)
+    bounds = nearby.groupBy("length").agg(F.min(rows).alias("fewest"), F.max(rows).alias("most"))
+    is_contested = (F.col("most") >= DOMINANCE * rows) | (rows >= DOMINANCE * F.col("fewest"))
+    return lookup_join(cities.withColumn("length", length), bounds, ["length"]).where(is_contested)
+
+
 def repair_garbled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, brands and models in ``data_dir`` that miss their member because of a wrong encoding."""
     return union_all(

@@ -6,7 +6,8 @@ WITH claim_rows AS (
     FROM staged_claims s
 )
 SELECT claim_month, count(*) AS raw_rows, count(*) FILTER (lost) AS lost_rows,
-       sum(if(lost, 0, c - 1))::BIGINT AS added_by_car_repeats, sum(if(lost, 0, c * (k - 1)))::BIGINT AS added_by_clients,
+       sum(if(lost, 0, c - 1))::BIGINT AS added_by_car_repeats,
+       sum(if(lost, 0, c * (k - 1)))::BIGINT AS added_by_clients,
        (SELECT coalesce(sum(qtde_sinistros), 0)::BIGINT FROM fato_sinistros WHERE sk_data // 100 = claim_month)
            AS fact_total
 FROM claim_rows

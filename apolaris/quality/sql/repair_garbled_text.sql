@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT column_name, raw, cleaned, count(*) AS row_count,
            CASE WHEN regexp_full_match(raw, '[\x{0}-\x{ff}]*') AND regexp_matches(raw, '[\x{80}-\x{ff}]')
                 THEN try(decode(unhex(array_to_string(
-                         list_transform(string_split(raw, ''), lambda c: printf('%02x', unicode(c))), '')))) END AS repaired
+                         list_transform(string_split(raw, ''), lambda c: printf('%02x', unicode(c))), ''))))
+                END AS repaired
     FROM source_cells
     WHERE column_name IN ('local_sinistro', 'marca', 'modelo')
     GROUP BY column_name, raw, cleaned

@@ -52,7 +52,13 @@ def roll_up_claims(star: Tables) -> DataFrame:
     parents = totals.where(depth < len(levels)).select(path(depth), F.col("claims").alias("parent_claims"))
     groups = lookup_join(totals.withColumn("path", F.when(depth > 0, path(depth - 1))), parents, ["path"], "left")
     return with_members(groups, star, BRANDS, MODELS).select(
-        "depth", "ano", "marca", "modelo", "claims", "cars", F.try_divide("claims", "parent_claims").alias("share_of_parent")
+        "depth",
+        "ano",
+        "marca",
+        "modelo",
+        "claims",
+        "cars",
+        F.try_divide("claims", "parent_claims").alias("share_of_parent"),
     )
 
 

@@ -37,19 +37,22 @@ def build_triangle(claims: DataFrame, as_of: date) -> DataFrame:
 def chain_ladder(triangle: DataFrame) -> DataFrame:
     """Each month's claims so far, grown by the factors by which older months grew at each further lag.
 
-    Every month stands at a lag of its own, so one row per lag holds both the factor and that month.
+    Every month stands at a lag of its own, so one row per lag holds both the factor and that month. Only those
+    rows, a dozen per year, pass through one task.
     """
-    grown = triangle.withColumn("next", F.lead("cumulative").over(Window.partitionBy("claim_month").orderBy("lag_months")))
+    now = F.col("cumulative")
+    grown = triangle.withColumn("next", F.lead(now).over(Window.partitionBy("claim_month").orderBy("lag_months")))
     is_latest = F.col("next").isNull()
     lags = grown.groupBy("lag_months").agg(
-        F.coalesce(F.try_divide(F.sum("next"), F.sum(F.when(~is_latest, F.col("cumulative")))), F.lit(1.0)).alias("factor"),
+        F.coalesce(F.try_divide(F.sum("next"), F.sum(F.when(~is_latest, now))), F.lit(1.0)).alias("factor"),
         F.max(F.when(is_latest, F.col("claim_month"))).alias("claim_month"),
-        F.max(F.when(is_latest, F.col("cumulative"))).alias("reported"),
+        F.max(F.when(is_latest, now)).alias("reported"),
     )
     return (
         lags.withColumn("development", F.product("factor").over(Window.orderBy(F.desc("lag_months"))))
+        .withColumn("expected_total", F.col("reported") * F.col("development"))
         .where(all_present("claim_month"))
-        .select("claim_month", "reported", "development", (F.col("reported") * F.col("development")).alias("expected_total"))
+        .select("claim_month", "reported", "development", "expected_total")
     )
 
 

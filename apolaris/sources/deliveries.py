@@ -46,7 +46,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Give every line of the four kinds of file its ``outcome`` and its typed record columns.
 
     The outcome is blank, header, accepted or one of ``REJECTIONS``. The lines also gain their file's ``kind``,
-    their raw ``fields`` (null if the quoting is broken) and the ``header_width``.
+    their ``fields`` (null if the quoting is broken) and the ``header_width``.
     """
     kinds = F.create_map(*[F.lit(text) for extract in EXTRACTS for text in (f"{extract.kind}.csv", extract.kind)])
     decoded = with_columns_once(
@@ -57,17 +57,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     is_blank = ~F.col("text").rlike(r"[^ \t]")
 
     bound = lookup_join(decoded, _bind_headers(decoded.where(~is_blank)), ["arquivo"], "left")
-    split = with_columns_once(bound, fields=_split_fields(F.col("text")))
-    picked = with_columns_once(
-        split, **{name: unquote(F.get("fields", F.col("header_places")[name])) for name in RECORD_COLUMNS}
-    )
-    tokens = F.lit(NULL_TOKENS)
-    valued = picked.withColumns(
-        {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in RECORD_COLUMNS}
-    )
+    values = {name: F.get("fields", F.col("header_places")[name]) for name in RECORD_COLUMNS}
+    picked = with_columns_once(bound, fields=_field_values(F.col("text"))).withColumns(values)
 
     ids = {name: F.when(F.col(name).rlike(INTEGER_PATTERN), F.col(name).try_cast("bigint")) for name in ID_COLUMNS}
-    typed = with_columns_once(valued, **{f"typed_{name}": value for name, value in ids.items()})
+    typed = with_columns_once(picked, **{f"typed_{name}": value for name, value in ids.items()})
     has_bad_id = F.greatest(*[F.col(name).isNotNull() & F.col(f"typed_{name}").isNull() for name in ID_COLUMNS])
     outcome = (
         F.when(is_blank, "blank")
@@ -88,15 +82,16 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a well-formed field."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _field_values(line: Column) -> Column:
+    """The line's fields, unquoted and with null tokens as nulls; null if its quoting is broken."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def _split_fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({FIELD_PATTERN});"), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(line.rlike(LINE_PATTERN), quoted)
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({FIELD_PATTERN});"), 1), unquote)
+    fields = F.when(~line.contains('"'), F.split(line, ";")).when(line.rlike(LINE_PATTERN), quoted)
+    return F.transform(fields, lambda field: F.when(~field.isin(NULL_TOKENS), field))
 
 
 def _bind_headers(filled_lines: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def _bind_headers(filled_lines: DataFrame) -> DataFrame:
         for name, pairs in header_by_kind.items()
     ]
     headers = first_per_key(filled_lines.select("arquivo", "linha", "kind", "text"), ["arquivo"], ["linha"])
-    return headers.withColumn("names", F.transform(_split_fields(F.col("text")), unquote)).select(
+    return headers.withColumn("names", _field_values(F.col("text"))).select(
         "arquivo",
         F.col("linha").alias("header_linha"),
         F.array_size("names").alias("header_width"),

@@ -33,7 +33,7 @@ SELECT arquivo, linha, conteudo, kind, id_header, headers, header, fields, recor
             WHEN fields IS NULL OR header IS NULL THEN 'broken_quoting'
             WHEN len(fields) > len(header) THEN 'too_many_fields'
             WHEN len(list_filter(list_transform([id_header] || other_ids, lambda h: record[h]), lambda v:
-                     v IS NOT NULL AND NOT (regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL))) > 0
+                     v IS NOT NULL AND (NOT regexp_full_match(v, '-?[0-9]+') OR try_cast(v AS BIGINT) IS NULL))) > 0
                 THEN 'bad_id'
             ELSE 'accepted' END AS outcome
 FROM bound

@@ -29,7 +29,9 @@ FILES_PER_BATCH = 1000
 BatchChanges = Callable[[DataFrame, Snapshot], Mapping[Table, DataFrame]]
 
 
-def stream_extract(spark: SparkSession, data_dir: str, extract: Extract, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_extract(
+    spark: SparkSession, data_dir: str, extract: Extract, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The extract's Parquet table as a stream of its present and future files, with the declared schema."""
     # As a pattern, the name matches the table whether it is one file or a folder of them.
     table = f"{data_dir}/{{{extract.table}.parquet}}"

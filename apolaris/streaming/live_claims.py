@@ -25,9 +25,13 @@ LATEST_CLAIMS = Table(
     keys=("cod_sinistro",),
 )
 WEEKLY_CLAIMS = Table(
-    "weekly_claims", "week_start date, cidade string, on_time_rows bigint, late_rows bigint", keys=("week_start", "cidade")
+    "weekly_claims",
+    "week_start date, cidade string, on_time_rows bigint, late_rows bigint",
+    keys=("week_start", "cidade"),
+)
+EPISODES = Table(
+    "episodes", f"{CAR} bigint, first_date date, last_date date, claim_rows bigint", keys=(CAR, "first_date")
 )
-EPISODES = Table("episodes", f"{CAR} bigint, first_date date, last_date date, claim_rows bigint", keys=(CAR, "first_date"))
 
 
 def start_latest_claims(job: StreamJob, claims: DataFrame) -> StreamJob:
@@ -63,7 +67,11 @@ def join_episodes(episodes: DataFrame) -> DataFrame:
     return (
         number_spells(episodes.withColumns(reach), [CAR])
         .groupBy(CAR, "spell_no")
-        .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("claim_rows").alias("claim_rows"))
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("claim_rows").alias("claim_rows"),
+        )
     )
 
 

@@ -62,7 +62,11 @@ def start_city_dimension(job: StreamJob, claims: DataFrame) -> StreamJob:
     cities = (
         with_city(claims)
         .groupBy("cidade")
-        .agg(F.min("linha").alias("first_linha"), F.min("recebido_em").alias("first_received"), F.count("*").alias("claim_rows"))
+        .agg(
+            F.min("linha").alias("first_linha"),
+            F.min("recebido_em").alias("first_received"),
+            F.count("*").alias("claim_rows"),
+        )
     )
 
     def changes(changed: DataFrame, saved: Snapshot) -> dict[Table, DataFrame]:
@@ -80,7 +84,9 @@ def stream_claims_fact(spark: SparkSession, data_dir: str, job_dir: str | None =
     return job.wait().read(LIVE_CLAIMS_FACT)
 
 
-def stream_policy_fact(spark: SparkSession, data_dir: str, job_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def stream_policy_fact(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Stream the policies that have arrived in ``data_dir``, and return the stored policy fact."""
     job = start_policy_fact(StreamJob(spark, job_dir), stream_extract(spark, data_dir, POLICIES), as_of)
     return job.wait().read(LIVE_POLICY_FACT)

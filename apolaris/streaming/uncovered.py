@@ -25,7 +25,9 @@ PATIENCE = "INTERVAL 7 DAYS"
 
 COVER = Table("cover", f"{CAR} bigint, start_date date, end_date date, recebido_em timestamp_ntz")
 ALERTS = Table(
-    "alerts", f"linha bigint, cod_sinistro bigint, {CAR} bigint, claim_date date, recebido_em timestamp_ntz", keys=("linha",)
+    "alerts",
+    f"linha bigint, cod_sinistro bigint, {CAR} bigint, claim_date date, recebido_em timestamp_ntz",
+    keys=("linha",),
 )
 
 

@@ -13,23 +13,29 @@ from apolaris.sources.extracts import EXTRACTS
 
 TEXTS = [
     None, "", "  ", "na", "NULL", "São Paulo", " são paulo\t", "SAO PAULO", "SÃ£o Paulo", "Sao Paolo", "Recife",
-    "\xa0recife\x85", "Recif", "Reciife", "Straße", 'a;"b"', "two\r\nlines", "back\\slash\\", "#1", "Ã©", "Ã", "東京", "😀 x",
+    "\xa0recife\x85", "Recif", "Reciife", "Straße", 'a;"b"', "two\r\nlines", "back\\slash\\", "#1", "Ã©", "Ã",
+    "東京", "😀 x",
+]
+NAMES = [
+    None, "", " ", "João D'Ávila", "JOAO DAVILA", "d´Arc", "Æsa Þór", "Mª\xa0Conceição", "' sem nome '", "Weiß", "ÿ",
 ]
-NAMES = [None, "", " ", "João D'Ávila", "JOAO DAVILA", "d´Arc", "Æsa Þór", "Mª\xa0Conceição", "' sem nome '", "Weiß", "ÿ"]
 CPFS = [
     None, "", "isento", "00000000000", "529.982.247-25", "52998224725", "52998224726", "52998224736", "1234567890",
     " 01234567890 ", "123456789012",
 ]
 ODD_DATES = [
     None, "", "31/02/2020", "01/02/20", " 1/2/2020", "1/2/2020\n", "2019-08-14", "01/01/0000", "29/02/1900",
-    "31/12/1999", "1/1/2000", "29/02/2020", "31/12/2020", "30/06/2021", "1/7/2021", "31/12/2030", "01/01/2031", "31/12/9999",
+    "31/12/1999", "1/1/2000", "29/02/2020", "31/12/2020", "30/06/2021", "1/7/2021", "31/12/2030", "01/01/2031",
+    "31/12/9999",
 ]
 ARRIVALS = [
     datetime(2019, 5, 1), datetime(2020, 3, 1, 23, 59, 59), datetime(2020, 12, 31, 23, 59, 59), datetime(2021, 1, 1),
     datetime(2021, 3, 14, 2, 30), datetime(2021, 6, 1), datetime(2021, 6, 30, 11), datetime(2021, 7, 1),
 ]
 ODD_FIELDS = ["", "NA", '"NULL"', '""', "x", " 7", "+7", "-7", "007", "1.0", "9223372036854775808", '"a;""b"""', "São"]
-ODD_LINES = [b"", b" \t", b";", b'"open;1', b'a"b;1', b'"a"b;1', b"1;2;3;4;5;6;7;8;9", b"1", "1;São".encode(), b"2;a\rb"]
+ODD_LINES = [
+    b"", b" \t", b";", b'"open;1', b'a"b;1', b'"a"b;1', b"1;2;3;4;5;6;7;8;9", b"1", "1;São".encode(), b"2;a\rb",
+]
 
 
 def awkward_extracts(seed: int) -> dict[str, list[tuple]]:
@@ -57,10 +63,12 @@ def awkward_extracts(seed: int) -> dict[str, list[tuple]]:
         return key(150), written(start), written(end), key(40), key(60), arrival()
 
     def car() -> tuple:
-        chassis = rng.choice([None, "N/D", f"9bw-zzz377vt{rng.randrange(90):06d}", f"9BWZZZ377VT{rng.randrange(90):06d}"])
+        serials = rng.randrange(90), rng.randrange(90)
+        chassis = rng.choice([None, "N/D", f"9bw-zzz377vt{serials[0]:06d}", f"9BWZZZ377VT{serials[1]:06d}"])
         plate = rng.choice([text(), f"abc-{rng.randrange(200):04d}", "SEM PLACA"])
         steady = rng.random() < 0.4
-        return key(50), *(("Fiat", "Uno", chassis, None, "azul") if steady else (text(), text(), chassis, plate, text())), arrival()
+        details = ("Fiat", "Uno", chassis, None, "azul") if steady else (text(), text(), chassis, plate, text())
+        return key(50), *details, arrival()
 
     def claim() -> tuple:
         claim_date = rng.choice(["1/1/0001", "10/10/1582"]) if rng.random() < 0.01 else written(day())
@@ -88,7 +96,9 @@ def _delivered_lines(rng: random.Random) -> list[tuple]:
             return rng.choice(ODD_FIELDS)
         if header.startswith("Data"):
             return f"{rng.randint(1, 30)}/2/2020"
-        return str(rng.randrange(8)) if header == "ID" or "Cod" in header else rng.choice(["Fiat", " fiat", "Pará", " ", "na"])
+        if header == "ID" or "Cod" in header:
+            return str(rng.randrange(8))
+        return rng.choice(["Fiat", " fiat", "Pará", " ", "na"])
 
     lines = [("filial 1/notes.csv", b"ID"), ("filial 1/notes.csv", b"1"), ("vazia/CargasCarro.csv", b" ")]
     lines += [("torta/CargasCliente.csv", line) for line in (b'CodCliente;"Nome', b"1;a", b"")]

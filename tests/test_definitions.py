@@ -33,7 +33,8 @@ def outcomes(request, spark, crowded_spark, awkward_dir):
     def check(name: str, setting: str) -> None:
         session, data_dir = settings[setting]
         result = QUERIES[name](session, data_dir)
-        assert_matches_sql(result, data_dir, statement(getattr(steps_sql, name.upper())) if name in STEPS else definition(name))
+        sql = statement(getattr(steps_sql, name.upper())) if name in STEPS else definition(name)
+        assert_matches_sql(result, data_dir, sql)
         plan = physical_plan(result)
         assert [node for node in UNSCALABLE_NODES if node in plan] == []
 

@@ -47,7 +47,8 @@ def test_delay_quantiles(spark, data_dir):
         assert (row.claim_rows, row.max_delay) == (len(exact), exact[-1])
         slack = sketches.QUANTILE_RANK_ERROR * len(exact) + 1
         for name, quantile in sketches.QUANTILES.items():
-            assert exact.index(row[name]) + 1 - slack <= quantile * len(exact) <= bisect.bisect(exact, row[name]) + slack
+            first_place, last_place = exact.index(row[name]) + 1, bisect.bisect(exact, row[name])
+            assert first_place - slack <= quantile * len(exact) <= last_place + slack
 
 
 def test_heavy_keys(spark, data_dir):
@@ -60,7 +61,8 @@ def test_heavy_keys(spark, data_dir):
     expected = []
     for name, (table, column) in columns.items():
         counts = Counter(str(row[column]) for row in defined_rows(data_dir, table) if row[column] is not None)
-        expected += [(name, value, rows, counts.total()) for value, rows in counts.items() if 100 * rows >= counts.total()]
+        total = counts.total()
+        expected += [(name, value, rows, total) for value, rows in counts.items() if 100 * rows >= total]
     assert_rows(sketches.approx_heavy_join_keys(spark, data_dir), expected)
 
 

@@ -39,7 +39,7 @@ def test_names_are_folded_last(spark):
 def test_only_utf8_read_as_latin1_is_repaired_and_only_once(spark):
     once = "São".encode().decode("latin-1")
     twice = once.encode().decode("latin-1")
-    expected = {once: "São", twice: once, "São": None, "Sao": None, f"{once}東": None, "\xc0\x80": None, "\xed\xa0\x80": None}
+    expected = {once: "São", twice: once} | dict.fromkeys(["São", "Sao", f"{once}東", "\xc0\x80", "\xed\xa0\x80"])
     assert evaluate(spark, text.ungarble, expected) == list(expected.values())
 
 
@@ -49,7 +49,8 @@ def test_texts_share_a_signature_exactly_when_one_edit_apart(spark):
 
     def within_one_edit(word: str) -> set[str]:
         cuts = range(len(word) + 1)
-        return {word[:cut] + put + word[cut + taken :] for cut in cuts for put in ("", "A", "B", "1") for taken in (0, 1)}
+        edits = itertools.product(cuts, ("", "A", "B", "1"), (0, 1))
+        return {word[:cut] + put + word[cut + taken :] for cut, put, taken in edits}
 
     for word in words:
         assert {other for other in words if signatures[word] & signatures[other]} == within_one_edit(word) & set(words)

@@ -54,12 +54,14 @@ def test_vehicles(case):
     expected = []
     for group in connected_groups(holdings):
         lengths = Counter(map(len, {code for car, code in holdings if car in group and code}))
-        expected += [(car, min(group), len(group), lengths[17], lengths[7], len(group) > 1 < lengths[17]) for car in group]
+        is_clone = len(group) > 1 and lengths[17] > 1
+        expected += [(car, min(group), len(group), lengths[17], lengths[7], is_clone) for car in group]
     assert_rows(vehicle_identity_resolution(*case), expected)
 
 
 def test_a_plate_typed_as_a_chassis_links_nothing(spark, tmp_path):
-    cars = [(1, 1, None, None, "ABC1234", "9BWZZZ377VT000001", None, AS_OF), (2, 2, None, None, "9BWZZZ377VT000001", "ABC1234", None, AS_OF)]
+    chassis, plate = "9BWZZZ377VT000001", "ABC1234"
+    cars = [(1, 1, None, None, plate, chassis, None, AS_OF), (2, 2, None, None, chassis, plate, None, AS_OF)]
     expected = [(1, 1, 1, 0, 0, False), (2, 2, 1, 1, 1, False)]
     assert_rows(vehicle_identity_resolution(spark, write_extracts(tmp_path, cars=cars)), expected)
 
@@ -69,7 +71,8 @@ def test_networks(case):
     claim_rows, expected = Counter(car for car, _ in claims), []
     for group in connected_groups(links):
         cars = {car for client, car in links if client in group}
-        expected += [(client, min(group), len(group), len(cars), sum(claim_rows[car] for car in cars)) for client in group]
+        network = (min(group), len(group), len(cars), sum(claim_rows[car] for car in cars))
+        expected += [(client, *network) for client in group]
     assert_rows(client_car_networks(*case), expected)
 
 
@@ -83,7 +86,7 @@ def test_risk_propagation(case):
     score = own = {car: math.log1p(distinct_claims[car]) for car in clients_of}
     for _ in range(10):
         means = {client: fmean(score[car] for car in cars) for client, cars in cars_of.items()}
-        score = {car: own[car] / 2 + fmean(means[client] for client in clients) / 2 for car, clients in clients_of.items()}
+        score = {car: own[car] / 2 + fmean(map(means.get, clients)) / 2 for car, clients in clients_of.items()}
     assert_rows(claim_risk_propagation(*case), [(car, own[car], score[car]) for car in own])
 
 
@@ -108,7 +111,8 @@ def test_linkage_finds_the_persons_whose_cpf_was_hidden(spark):
 def test_linkage_tells_namesakes_apart_by_cpf_and_car_or_leaves_them(spark, tmp_path):
     people = [
         (1, "Ana Quaresma", "52998224725"), (2, "Ana Quaresma", "00000000191"), (3, "ana quaresma", "52998224726"),
-        (4, "Ana Quarezma", None), (5, "Ana Quaresma", "isento"), (6, None, None), (7, "", "00000000000"), (None, "Ana", None),
+        (4, "Ana Quarezma", None), (5, "Ana Quaresma", "isento"), (6, None, None), (7, "", "00000000000"),
+        (None, "Ana", None),
     ]
     strangers = as_tuples(run_sql(shared_data("sf0.001"), "FROM cargas_cliente WHERE cod_cliente > 10"))
     data_dir = write_extracts(
@@ -118,4 +122,5 @@ def test_linkage_tells_namesakes_apart_by_cpf_and_car_or_leaves_them(spark, tmp_
     )
     linked = probabilistic_client_linkage(spark, data_dir).where("cod_cliente < 10")
     expected = [(1, 1, None), (2, 2, None), (3, 1, "same_name,close_cpf"), (4, 2, "similar_name,shared_car")]
-    assert_rows(linked.select("cod_cliente", "master_id", "evidence"), expected + [(alone, alone, None) for alone in (5, 6, 7)])
+    expected += [(alone, alone, None) for alone in (5, 6, 7)]
+    assert_rows(linked.select("cod_cliente", "master_id", "evidence"), expected)

@@ -33,12 +33,14 @@ def delivery(spark, tmp_path_factory):
 @pytest.fixture
 def deliveries(delivery, awkward_rows) -> list[tuple[str, Extracts]]:
     """The awkward rows dealt into three deliveries regardless of arrival; the second is sent again at the end."""
-    dealt = [(f"part {part}", delivery(**{name: rows[part::3] for name, rows in awkward_rows.items()})) for part in range(3)]
+    parts = [{name: rows[part::3] for name, rows in awkward_rows.items()} for part in range(3)]
+    dealt = [(f"part {number}", delivery(**rows)) for number, rows in enumerate(parts)]
     return [*dealt, dealt[1]]
 
 
 def test_members_keep_their_ids_when_an_earlier_position_comes_later(store, delivery):
-    merge_members(store, "a", delivery(claims=[(5, 1, None, "Natal", 1, AS_OF), (6, 1, None, None, 1, AS_OF)]), date(2020, 1, 1))
+    first = delivery(claims=[(5, 1, None, "Natal", 1, AS_OF), (6, 1, None, None, 1, AS_OF)])
+    merge_members(store, "a", first, date(2020, 1, 1))
     later = delivery(claims=[(place, 1, None, city, 1, AS_OF) for place, city in enumerate([" natal", None, ""], 1)])
     for name in ("b", "b", "b under another name"):
         cities = merge_members(store, name, later, date(2021, 1, 1)).read(MEMBER_TABLES[CITIES])

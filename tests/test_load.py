@@ -195,7 +195,7 @@ def test_a_rerun_replaces_the_tables_and_new_dimensions_retire_the_facts(spark,
         ({"clients": []}, EmptyExtractError, "cargas_cliente"),
         ({"claims": []}, EmptyExtractError, "cargas_sinistro"),
         ({"claims": [*SOUND["claims"], (2, 8, None, "Natal", None, AS_OF)]}, BadDateError, "cargas_sinistro"),
-        ({"policies": [*SOUND["policies"], (1, "31/02/2020", None, None, None, AS_OF)]}, BadDateError, "cargas_apolice"),
+        ({"policies": [*SOUND["policies"], (1, "31/2/2020", None, None, None, AS_OF)]}, BadDateError, "cargas_apolice"),
         ({"policies": [(100, None, None, 10, 2, AS_OF)]}, EmptyFactError, "fato_sinistros"),
     ],
 )
@@ -213,7 +213,8 @@ def test_rejected_lines_stop_a_strict_load_and_are_quarantined_by_a_lenient_one(
         run_full_load(spark, raw, output, AS_OF)
     lenient = run_full_load(spark, raw, output, AS_OF, strict=False)
     assert file_lines(lenient, "fato_sinistros") == EXPECTED["fato_sinistros"].splitlines()
-    assert_rows(lenient.quarantined("linhas_csv").select("arquivo", "linha", "reason"), [("CargasSinistro.csv", 4, "bad_id")])
+    rejected = lenient.quarantined("linhas_csv").select("arquivo", "linha", "reason")
+    assert_rows(rejected, [("CargasSinistro.csv", 4, "bad_id")])
     assert_rows(lenient.quarantined("cargas_sinistro").select("cod_sinistro", "reason"), [(9, "bad_date")])
 
 
@@ -231,7 +232,8 @@ def test_single_tables_have_the_same_guards(spark, tmp_path, awkward_dir, empty_
 def test_the_fact_stage_refuses_a_member_that_is_saved_twice(spark, tmp_path, release):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     cities = release["dim_cidades"]
-    warehouse.publish({name: release[name] for name in DIMENSIONS} | {"dim_cidades": cities.union(cities.where("cidade IS NULL"))})
+    doubled = cities.union(cities.where("cidade IS NULL"))
+    warehouse.publish({name: release[name] for name in DIMENSIONS} | {"dim_cidades": doubled})
     with pytest.raises(SavedTableError, match="dim_cidades"):
         run_fact_stage(spark, write_extracts(tmp_path, **SOUND), warehouse)
 

@@ -20,7 +20,8 @@ from apolaris.sources.extracts import CLAIMS, Extracts
 from tests.support import as_tuples, assert_matches_sql, assert_rows, run_sql, shared_data, write_extracts
 
 CAR_DAYS = """-- uses: car_years
-SELECT carro_cod_carro, covered_days::INT AS covered_days, claim_days::INT AS claim_days FROM car_years WHERE ano = 2020"""
+SELECT carro_cod_carro, covered_days::INT AS covered_days, claim_days::INT AS claim_days
+FROM car_years WHERE ano = 2020"""
 
 ENDING_TERMS = """-- uses: term_outcomes
 SELECT * EXCLUDE outcome, outcome = 'lapsed' AS lapsed FROM term_outcomes WHERE year(end_date) = 2020"""
@@ -46,7 +47,8 @@ def test_claim_days_are_predicted_better_than_by_one_rate(spark):
     def deviance(expected) -> float:
         return 2 * (actual * np.log(actual.clip(lower=1) / expected) - actual + expected).sum()
 
-    assert deviance(cars.expected_claim_days) < 0.8 * deviance(cars.covered_days * actual.sum() / cars.covered_days.sum())
+    at_one_rate = cars.covered_days * actual.sum() / cars.covered_days.sum()
+    assert deviance(cars.expected_claim_days) < 0.8 * deviance(at_one_rate)
     assert cars.expected_claim_days.sum() == pytest.approx(actual.sum(), rel=0.1)
 
 
@@ -74,8 +76,10 @@ def test_every_ending_term_gets_a_lapse_probability(crowded_spark, awkward_dir):
 def test_a_term_is_described_without_its_future_and_scored_without_a_past(spark, tmp_path):
     term, successor = (1, "1/3/2019", "1/3/2020", 10, 1, AS_OF), (2, "2/3/2019", "1/3/2021", 10, 1, AS_OF)
     alone = write_extracts(tmp_path / "alone", policies=[term])
-    followed = write_extracts(tmp_path / "followed", policies=[term, successor], claims=[(1, 1, "1/3/2020", None, 1, AS_OF)])
-    first, second = (as_tuples(describe_terms(Extracts.read(spark, folder)).drop("lapsed"))[0] for folder in (alone, followed))
+    late_claim = (1, 1, "1/3/2020", None, 1, AS_OF)
+    followed = write_extracts(tmp_path / "followed", policies=[term, successor], claims=[late_claim])
+    described = [describe_terms(Extracts.read(spark, folder)).drop("lapsed") for folder in (alone, followed)]
+    first, second = (as_tuples(terms)[0] for terms in described)
     assert first == second
     assert_rows(policy_lapse_model(spark, alone).select("lapsed", "lapse_probability"), [(True, 0.5)])
 
@@ -93,7 +97,8 @@ def test_segments_are_compact_and_ordered_by_size(spark):
 def test_segments_cover_every_client_even_if_there_is_only_one(spark, tmp_path, awkward_dir):
     clients = client_segments(spark, awkward_dir).where(F.col("segment").between(0, 4))
     assert_matches_sql(clients.drop("segment"), awkward_dir, statement(CLIENT_COUNTS))
-    assert_rows(client_segments(spark, write_extracts(tmp_path, policies=[(1, None, None, 10, 1, AS_OF)])), [(10, 1, 1, 0, 0)])
+    one_client = write_extracts(tmp_path, policies=[(1, None, None, 10, 1, AS_OF)])
+    assert_rows(client_segments(spark, one_client), [(10, 1, 1, 0, 0)])
 
 
 def test_the_forecast_beats_each_citys_mean(spark):
@@ -103,7 +108,8 @@ def test_the_forecast_beats_each_citys_mean(spark):
     assert len(months) == len(baseline)
 
     def error_ratio(table) -> float:
-        return (table.forecast_rows - table.actual_rows).abs().sum() / (table.monthly_mean - table.actual_rows).abs().sum()
+        errors = table[["forecast_rows", "monthly_mean"]].sub(table.actual_rows, axis=0).abs().sum()
+        return errors.forecast_rows / errors.monthly_mean
 
     assert error_ratio(months) < 1
     assert error_ratio(months.groupby("mes").sum()) <= 0.5

@@ -62,8 +62,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
 
 def test_as_of_join_takes_the_last_version_not_after_the_row(crowded_spark, rows):
     versions = [(key, value) for key, value in ROWS[::9] if key is not None]
-    joined = as_of_join(rows, crowded_spark.createDataFrame(versions, "key bigint, since int"), ["key"], "value", "since")
-    assert_rows(joined, [(key, at, max((s for k, s in versions if k == key and s <= at), default=None)) for key, at in ROWS])
+    table = crowded_spark.createDataFrame(versions, "key bigint, since int")
+    expected = [(key, at, max((s for k, s in versions if k == key and s <= at), default=None)) for key, at in ROWS]
+    assert_rows(as_of_join(rows, table, ["key"], "value", "since"), expected)
 
 
 @pytest.mark.parametrize("partitions", [1, 15, 40])
@@ -81,7 +82,8 @@ def test_hot_groups_get_the_same_neighbours_as_ordinary_ones(rows):
     for key in {key for key, _ in ROWS}:
         values = [None, *sorted(value for other, value in ROWS if other == key), None]
         expected += [(key, values[at], at, values[at - 1], values[at + 1]) for at in range(1, len(values) - 1)]
-    ordered = in_sequence(rows, HotKeys.of(rows, "key"), ["value"], previous={"before": "value"}, following={"after": "value"})
+    neighbours = {"previous": {"before": "value"}, "following": {"after": "value"}}
+    ordered = in_sequence(rows, HotKeys.of(rows, "key"), ["value"], **neighbours)
     assert_rows(ordered, expected)
 
 
@@ -90,7 +92,8 @@ def test_touching_nested_and_repeated_intervals_merge(spark):
         return date(2020, 1, 1) + timedelta(days=offset)
 
     spans = [(0, 10), (0, 10), (2, 3), (4, 5), (10, 12), (13, 14), (13, 20)]
-    intervals = spark.createDataFrame([(1, day(a), day(b)) for a, b in spans], "key int, start_date date, end_date date")
+    rows = [(1, day(start), day(end)) for start, end in spans]
+    intervals = spark.createDataFrame(rows, "key int, start_date date, end_date date")
     assert_rows(merge_intervals(intervals, ["key"]), [(1, 1, day(0), day(12)), (1, 2, day(13), day(20))])
 
 
@@ -102,7 +105,8 @@ def test_a_running_series_has_no_gaps(spark):
 
 def test_components_follow_a_long_chain_and_a_hub(spark):
     holdings = [(node, node + step) for node in range(600) for step in (0, 1)]
-    holdings += [(node, -1) for node in range(1000, 1400)] + [(-5, -2), (2**62, -2), (2000, -3), (2001, None), (2002, None)]
+    holdings += [(node, -1) for node in range(1000, 1400)]
+    holdings += [(-5, -2), (2**62, -2), (2000, -3), (2001, None), (2002, None)]
     rows = materialise(spark.createDataFrame(holdings, "node bigint, shared bigint"))
     edges = link_by_shared(rows, "node", ["shared"])
     assert edges.count() == 599 + 399 + 1

@@ -1,10 +1,9 @@
-"""Reading delivered files, the CSV round trip, publishing, and the store of incremental tables."""
+"""Reading delivered files, the CSV format, publishing, and the store of incremental tables."""
 
 from __future__ import annotations
 
 import itertools
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +25,8 @@ KEYED = Table("keyed", "key string, value bigint", keys=("key",))
 
 def test_a_folder_of_files_scans_like_its_archive(spark, tmp_path, awkward_rows, awkward_dir):
     folder = write_files(tmp_path / "dia 1+é", awkward_rows["lines"])
-    assert_matches_sql(scan_folder(spark, folder, Quarantine.temporary(spark)), awkward_dir, definition("scan_csv_latin1"))
+    records = scan_folder(spark, folder, Quarantine.temporary(spark))
+    assert_matches_sql(records, awkward_dir, definition("scan_csv_latin1"))
 
 
 @pytest.mark.parametrize("ending", [b"\n", b"\r\n"])
@@ -119,7 +119,7 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
 
 def test_an_increment_changes_all_its_tables_or_none(spark, tmp_path):
     store, log = TableStore(spark, str(tmp_path)), Table("log", "id bigint")
-    failing = spark.range(1).select(F.lit("a").alias("key"), F.raise_error("write failed").cast("bigint").alias("value"))
+    failing = spark.range(1).withColumns({"key": F.lit("a"), "value": F.raise_error("write failed").cast("bigint")})
     with pytest.raises(Exception, match="write failed"):
         store.apply(Increment("june"), lambda _: {log: spark.range(2), KEYED: failing})
     assert store.current().read(log).isEmpty()

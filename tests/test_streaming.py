@@ -108,7 +108,8 @@ def test_alerts_are_withdrawn_when_timely_cover_is_read_later(streamed, awkward_
 
 def test_cover_counts_until_exactly_a_week_after_the_claim(spark, tmp_path):
     write_rows(tmp_path, CLAIMS.table, [(car, car, "5/3/2021", None, car, datetime(2021, 3, 10, 9)) for car in (1, 2)])
-    write_rows(tmp_path, POLICIES.table, [(None, "5/3/2021", None, None, car, datetime(2021, 3, 17, 9, 0, car - 1)) for car in (1, 2)])
+    arrivals = {1: datetime(2021, 3, 17, 9), 2: datetime(2021, 3, 17, 9, 0, 1)}
+    write_rows(tmp_path, POLICIES.table, [(None, "5/3/2021", None, None, *arrival) for arrival in arrivals.items()])
     assert_rows(uncovered.stream_uncovered_claims(spark, str(tmp_path)), [(2, 2, 2, date(2021, 3, 5))])
 
 
