@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         load.add_argument("source", help="folder of extracts")
         load.add_argument("output", help="warehouse folder")
         load.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the extracts (default: csv)")
+        load.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
         if name in LOADS:
             load.add_argument("--as-of", type=datetime.fromisoformat, help="such as 2021-06-30T12:00 (default: now)")
             load.add_argument("--lenient", action="store_true", help="quarantine unusable rows and carry on")
@@ -64,7 +65,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.command == "ingest":
         start_ingest(StreamJob(spark, options.job_dir, options.interval), options.landing_dir).wait()
     else:
-        source = RawFiles(options.source) if options.format == "csv" else options.source
+        source = RawFiles(options.source, options.multiline) if options.format == "csv" else options.source
         if options.command == "resume":
             resume_load(spark, source, options.output)
         else:

@@ -22,7 +22,10 @@ DAILY_CLAIMS = Table(
 
 
 def backfill_claims(store: TableStore, delivery: str, claims: DataFrame) -> Snapshot:
-    """Add a delivery to the summary. Only the months of its claims are read and rewritten."""
+    """Add a delivery to the summary. Only the months of its claims are read and rewritten.
+
+    The list of those months is collected; the calendar bounds it.
+    """
     grain = [month_key("claim_date").alias("claim_month"), "claim_date", "cidade"]
 
     def changes(saved: Snapshot) -> dict[Table, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise
+from apolaris.operators.evaluation import has_rows, materialise
 from apolaris.operators.joins import equi_join
 from apolaris.plans.claims_fact import Tables
 from apolaris.plans.star import Star
@@ -28,7 +28,7 @@ def segment_clients(star: Tables, segments: int = 5) -> DataFrame:
     """
     counts = equi_join(policies_per_client(star), claims_per_client(star), ["sk_cliente"], "left")
     clients = materialise(counts.select("sk_cliente", *COUNTS).fillna(0, ["claims"]))
-    if clients.isEmpty():
+    if not has_rows(clients):
         return clients.withColumn("segment", F.lit(0))
 
     features = array_to_vector(F.array(*map(F.log1p, COUNTS))).alias("features")

@@ -32,6 +32,11 @@ def is_small(rows: DataFrame) -> bool:
     return max(source_sizes(rows)) <= _small_bytes(rows.sparkSession)
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. It stops at the first partition that has one, whereas ``isEmpty`` opens them all."""
+    return bool(rows.select(F.lit(1)).take(1))
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """The same rows, dealt to all cores ahead of costly per-row work if their table is too small to be split."""
     if rows.isStreaming or not BYTES_WORTH_SHARING < max(source_sizes(rows)) <= _small_bytes(rows.sparkSession):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from apolaris.errors import BadDateError, EmptyFactError
 from apolaris.functions.dates import date_key
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import has_rows, reusable
 from apolaris.operators.joins import fan_out_join, left_fan_out_join, spread_join
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import all_present
@@ -97,7 +97,7 @@ def count_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
 def build_claims_fact(extracts: Extracts, dimensions: Tables) -> DataFrame:
     """The fact, numbered from 1 in key order. Fails if no claim can be credited."""
     fact = number_rows(count_claims(extracts, dimensions), CLAIMS_GRAIN, "id_sinistro")
-    if fact.isEmpty():
+    if not has_rows(fact):
         raise EmptyFactError(CLAIMS_FACT, "no dated claim is on an insured car")
     return fact
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from apolaris.errors import EmptyExtractError, SavedTableError
 from apolaris.functions.dates import date_key, day_literal, month_name, weekday_name
 from apolaris.functions.text import clean, normalise_name
-from apolaris.operators.evaluation import across_cores
+from apolaris.operators.evaluation import across_cores, has_rows
 from apolaris.operators.joins import lookup_join
 from apolaris.periods import AS_OF_DAY, CALENDAR_END, CALENDAR_START
 from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, Extract, Extracts
@@ -120,7 +120,7 @@ def build_dimension(spark: SparkSession, name: str, extracts: Extracts, load_dat
 
 def require_rows(rows: DataFrame, extract: Extract, needed_for: str = "its dimensions") -> DataFrame:
     """The same rows. An empty extract means a failed delivery, which must not empty the warehouse."""
-    if rows.isEmpty():
+    if not has_rows(rows):
         raise EmptyExtractError(extract.table, f"no rows to build {needed_for} from")
     return rows
 

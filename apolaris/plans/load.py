@@ -31,9 +31,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RawFiles:
-    """A folder with delivered Latin-1 CSV extracts anywhere below it."""
+    """A folder with Latin-1 CSV extracts anywhere below it. If ``multiline``, quoted fields may span lines."""
 
     folder: str
+    multiline: bool = False
 
 
 # A load reads a folder of Parquet extracts, raw files, or DataFrames that the caller has opened.
@@ -60,7 +61,10 @@ def run_dimension_stage(
 def run_fact_stage(
     spark: SparkSession, source: Source, output: str | Warehouse, as_of: datetime | None = None, strict: bool = True
 ) -> Release:
-    """Build both facts on the published dimensions, and publish them beside those."""
+    """Build both facts on the published dimensions, and publish them beside those.
+
+    The dimensions must come from the same extracts: a claim whose city, brand or model they lack is left out.
+    """
     return _start(spark, source, output, FACTS, as_of, strict)
 
 
@@ -94,7 +98,7 @@ def _measure(spark: SparkSession, source: Source) -> dict[str, int]:
 
 def _open(spark: SparkSession, source: Source, quarantine: Quarantine) -> Extracts:
     if isinstance(source, RawFiles):
-        delivery = Delivery(read_file_lines(spark, source.folder))
+        delivery = Delivery(read_file_lines(spark, source.folder, source.multiline))
         return side_by_side(spark, partial(delivery.quarantine_rejected, quarantine), delivery.extracts)[-1]
     return source if isinstance(source, Extracts) else Extracts.read(spark, source)
 

@@ -19,7 +19,7 @@ from apolaris.operators.ordering import number_rows, number_within
 from apolaris.operators.rows import first_per_key
 from apolaris.session import side_by_side
 from apolaris.sources.extracts import CAR, CLIENT, EXTRACTS, Extract, Extracts
-from apolaris.sources.lines import ARCHIVE_TABLE, read_archived_lines, read_file_lines
+from apolaris.sources.lines import ARCHIVE_TABLE, ENCODING, read_archived_lines, read_file_lines
 from apolaris.sources.quarantine import Quarantine
 
 # The field values that stand for a missing value.
@@ -52,7 +52,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     decoded = with_columns_once(
         across_cores(lines),
         kind=F.try_element_at(kinds, F.substring_index("arquivo", "/", -1)),
-        text=F.decode("conteudo", "ISO-8859-1"),
+        text=F.decode("conteudo", ENCODING),
     ).where(F.col("kind").isNotNull())
     is_blank = ~F.col("text").rlike(r"[^ \t]")
 
@@ -157,9 +157,9 @@ def scan_records(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     return numbered.select("kind", "record_no", "arquivo", *RECORD_COLUMNS)
 
 
-def scan_folder(spark: SparkSession, folder: str, quarantine: Quarantine) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, quarantine: Quarantine, multiline: bool = False) -> DataFrame:
     """The typed records of the raw CSV files below ``folder``."""
-    return scan_records(read_file_lines(spark, folder), quarantine)
+    return scan_records(read_file_lines(spark, folder, multiline), quarantine)
 
 
 def scan_csv_latin1(spark: SparkSession, data_dir: str, quarantine: Quarantine | None = None) -> DataFrame:

@@ -25,13 +25,19 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toUri().getPath()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that does not exist yet, and have it removed when the application ends."""
-    files, path = _locate(spark, folder)
-    if files.exists(path):
-        raise FileExistsError(folder)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder with a unique name below ``parent``. It is removed when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.location = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._files, self._path = _locate(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 def stored_bytes(spark: SparkSession, location: str) -> int:

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from apolaris.operators.evaluation import materialise
+from apolaris.operators.evaluation import materialise, reusable
 from apolaris.operators.joins import lookup_join
+from apolaris.operators.ordering import in_sequence
+from apolaris.operators.skew import HotKeys
 from apolaris.sources.extracts import EXTRACTS
 from apolaris.sources.filesystem import absolute_path
 
 ARCHIVE_TABLE = "linhas_csv"
 LINE_SCHEMA = "linha bigint, arquivo string, conteudo binary"
+ENCODING = "ISO-8859-1"
+
+# A quote left open for this many lines is a stray one. Its line is then rejected, and the others are read singly.
+MOST_LINES_PER_RECORD = 10_000
 
 
 def read_archived_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,9 +26,13 @@ def read_archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{ARCHIVE_TABLE}.parquet")
 
 
-def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the extract files anywhere below ``folder``. Large files are read in parallel splits."""
-    return number_lines(scan_splits(spark, spark.read, folder))
+def read_file_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """The lines of the extract files anywhere below ``folder``. Large files are read in parallel splits.
+
+    With ``multiline``, a line break within quotes does not end a line.
+    """
+    lines = number_lines(scan_splits(spark, spark.read, folder))
+    return materialise(join_quoted_breaks(lines)) if multiline else lines
 
 
 def scan_splits(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -54,3 +64,28 @@ def number_lines(splits: DataFrame) -> DataFrame:
     shifts = sizes.select("arquivo", "split", (last_line - F.col("last_place")).alias("shift"))
     numbered = lookup_join(placed, shifts, ["arquivo", "split"])
     return numbered.select((F.col("place") + F.col("shift")).alias("linha"), "arquivo", "conteudo")
+
+
+def join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Put the lines of records whose quoted fields hold line breaks back together, under their first line.
+
+    Such a record opens and closes with a line that has an odd number of quotes. Pairing those few lines finds the
+    records without reading any file from its start, so files still split. An unpaired line stays as it is. As with
+    any CSV reader, a stray quote upsets the pairing after it; what is then joined ends up rejected.
+    """
+    quotes = F.regexp_count(F.decode("conteudo", ENCODING), F.lit('"'))
+    odd_lines = reusable(lines.where(quotes % 2 == 1).select("arquivo", F.col("linha").alias("opens")))
+    records = (
+        in_sequence(odd_lines, HotKeys.of(odd_lines, "arquivo"), ["opens"], following={"closes": "opens"})
+        .where((F.col("position") % 2 == 1) & (F.col("closes") - F.col("opens") < MOST_LINES_PER_RECORD))
+        .select("arquivo", "opens", F.explode(F.sequence("opens", "closes")).alias("linha"))
+    )
+    marked = lookup_join(lines, materialise(records), ["arquivo", "linha"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("linha", F.decode("conteudo", ENCODING).alias("text"))))
+    joined = (
+        marked.where(F.col("opens").isNotNull())
+        .groupBy("arquivo", "opens")
+        .agg(F.encode(F.array_join(in_order["text"], "\n"), ENCODING).alias("conteudo"))
+        .withColumnRenamed("opens", "linha")
+    )
+    return marked.where(F.col("opens").isNull()).drop("opens").unionByName(joined)

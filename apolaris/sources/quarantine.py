@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from apolaris.errors import LoadError
+from apolaris.operators.evaluation import has_rows
 from apolaris.session import scratch_folder
 
 
@@ -27,6 +28,6 @@ class Quarantine:
         folder = f"{self.folder}/{table}"
         rows.write.parquet(folder)
         held = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-        if self.strict and not held.isEmpty():
+        if self.strict and has_rows(held):
             raise error(table, f"{held.count()} unusable rows, listed in {folder}")
         return held

@@ -18,13 +18,16 @@ from pyspark.sql.types import StructType
 
 from apolaris.operators.joins import equi_join, lookup_join
 from apolaris.operators.rows import compare_states, last_per_key, union_all
-from apolaris.session import side_by_side
+from apolaris.session import scratch_scope, side_by_side
 from apolaris.sources.filesystem import Journal, Record, child_names, stored_bytes
 
 DELETED = "_deleted"
 
-# A keyed table's folders of changes are folded into one when there are this many, to keep reading cheap.
-MOST_CHANGE_FOLDERS = 8
+# Beyond this many folders, a table's newest ones are folded together, to keep reading cheap.
+MOST_FOLDERS = 8
+
+# A folder is left alone while it is over this many times the size of all later ones, so rows are seldom rewritten.
+FOLD_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,9 @@ class Snapshot:
         folders = self.folders(table)
         if not table.keys or len(folders) < 2:
             return scan(*folders).where(~F.col(DELETED)).drop(DELETED)
-        return _overlay(table, scan(folders[0]), _fold(table, [scan(folder) for folder in folders[1:]])).drop(DELETED)
+        changes = _fold(table, [scan(folder) for folder in folders[1:]])
+        untouched = equi_join(scan(folders[0]), changes.select(*table.keys), table.keys, "left_anti", null_safe=True)
+        return untouched.unionByName(changes).where(~F.col(DELETED)).drop(DELETED)
 
 
 class TableStore:
@@ -120,8 +125,9 @@ class TableStore:
         before = self.current()
         if before.includes(increment):
             return before
-        changed = changes(before)
-        folders = side_by_side(self.spark, *[partial(self._extend, before, *change) for change in changed.items()])
+        with scratch_scope():
+            changed = changes(before)
+            folders = side_by_side(self.spark, *[partial(self._extend, before, *each) for each in changed.items()])
         record = {
             "applied": before.record.get("applied", {}) | {increment.source: increment.number},
             "tables": before.record.get("tables", {}) | {table.name: new for table, new in zip(changed, folders)},
@@ -145,7 +151,7 @@ class TableStore:
             parts = [f"{written}/{name}" for name in child_names(self.spark, f"{self.root}/{written}") if "=" in name]
             return list((before.partitions(table) | _by_partition(parts)).values())
         folders = [*before.folders(table), written]
-        return self._compact(table, folders) if table.keys and len(folders) > MOST_CHANGE_FOLDERS else folders
+        return self._compact(table, folders) if len(folders) > MOST_FOLDERS else folders
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -157,13 +163,14 @@ class TableStore:
         return folder
 
     def _compact(self, table: Table, folders: list[str]) -> list[str]:
-        """Fold the changes into one folder. The first folder is rewritten only once they are a fifth of its size."""
-        base, *later = folders
-        changes = _fold(table, [self.scan(table, folder) for folder in later])
-        base_size, *sizes = [stored_bytes(self.spark, f"{self.root}/{folder}") for folder in folders]
-        if 5 * sum(sizes) < base_size:
-            return [base, self._write(table, changes)]
-        return [self._write(table, _overlay(table, self.scan(table, base), changes))]
+        """Write the rows of the last two or more folders into one, and return the shorter list."""
+        sizes = [stored_bytes(self.spark, f"{self.root}/{folder}") for folder in folders]
+        kept = 0
+        while kept < len(folders) - 2 and sizes[kept] > FOLD_RATIO * sum(sizes[kept + 1 :]):
+            kept += 1
+        parts = [self.scan(table, folder) for folder in folders[kept:]]
+        rows = _fold(table, parts) if table.keys else union_all(parts).hint("rebalance")
+        return [*folders[:kept], self._write(table, rows if kept else rows.where(~F.col(DELETED)))]
 
 
 def _by_partition(folders: list[str]) -> dict[int, str]:
@@ -176,8 +183,3 @@ def _fold(table: Table, changes: list[DataFrame]) -> DataFrame:
         return changes[0]
     ordered = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
     return last_per_key(ordered, table.keys, ["_age"]).select(*table.columns, DELETED)
-
-
-def _overlay(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = equi_join(base, changes.select(*table.keys), table.keys, "left_anti", null_safe=True)
-    return untouched.unionByName(changes).where(~F.col(DELETED))

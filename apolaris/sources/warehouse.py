@@ -32,9 +32,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.releases = Journal(spark, f"{root}/releases")
-        self.runs = Journal(spark, f"{root}/runs")
+        self.root = root.rstrip("/")
+        self.releases = Journal(spark, f"{self.root}/releases")
+        self.runs = Journal(spark, f"{self.root}/runs")
 
     def release(self, number: int) -> Release:
         """A release, current or past. Release 0 has no tables."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import itertools
 import random
 
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from apolaris.definitions import definition
 from apolaris.errors import ConcurrentCommitError, RejectedLinesError, SavedTableError
+from apolaris.operators.evaluation import materialise
+from apolaris.session import side_by_side
 from apolaris.sources import store as store_module
 from apolaris.sources.csv_tables import read_csv_table, write_csv_table
 from apolaris.sources.deliveries import scan_csv_latin1, scan_folder
-from apolaris.sources.filesystem import Journal
+from apolaris.sources.filesystem import Journal, stored_bytes
 from apolaris.sources.lines import read_file_lines
 from apolaris.sources.quarantine import Quarantine
 from apolaris.sources.store import DELETED, Increment, Table, TableStore
@@ -46,6 +50,18 @@ def test_very_long_quoted_fields_are_read_whole(spark, tmp_path):
     assert_rows(scan_csv_latin1(spark, data_dir).select("record_id", "nome"), [(1, name)])
 
 
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_quoted_line_breaks_are_read_on_request(request, tmp_path, session):
+    session = request.getfixturevalue(session)
+    names = ["plain", "two\nlines", 'a "quoted"\n\n;word;\n"', "\nSão\n"] * 30
+    text = io.StringIO()
+    csv.writer(text, delimiter=";").writerows([("CodCliente", "Nome"), *enumerate(names, 1)])
+    # The last line is deliberately left with an open quote.
+    (tmp_path / "CargasCliente.csv").write_bytes(text.getvalue().encode("latin-1") + b'999;"open')
+    records = scan_folder(session, str(tmp_path), Quarantine.temporary(session), multiline=True)
+    assert_rows(records.select("record_no", "record_id", "nome"), [(at, at, name) for at, name in enumerate(names, 1)])
+
+
 def test_a_strict_scan_fails_and_lists_the_rejected_lines(spark, tmp_path):
     # The last three lines are deliberately corrupted for the test.
     lines = [b"CodCliente;Nome", b"1;NA", b'2;a"b', b"3;a;b", b"4.0;a"]
@@ -97,7 +113,7 @@ def test_a_journal_finds_its_last_record(spark, tmp_path):
 
 @pytest.mark.parametrize("base_rows", [3, 20_000])
 def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tmp_path, monkeypatch, base_rows):
-    monkeypatch.setattr(store_module, "MOST_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 3)
     store, rng = TableStore(spark, str(tmp_path)), random.Random(2)
     base = spark.range(base_rows).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
     first = store.apply(Increment("base"), lambda _: {KEYED: base})
@@ -126,3 +142,24 @@ def test_an_increment_changes_all_its_tables_or_none(spark, tmp_path):
     for _ in range(2):
         store.apply(Increment("june"), lambda _: {log: spark.range(2)})
     assert_rows(store.current().read(log), [(0,), (1,)])
+
+
+def test_appended_folders_are_folded_without_losing_repeated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 2)
+    store, log = TableStore(spark, str(tmp_path)), Table("log", "id bigint")
+    for number in range(4):
+        saved = store.apply(Increment("stream", number), lambda _: {log: spark.range(2)})
+    assert len(saved.folders(log)) <= 2
+    assert_rows(saved.read(log), [(0,), (1,)] * 4)
+
+
+def test_an_increment_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    log, outside, inside = Table("log", "id bigint"), materialise(spark.range(1)), []
+
+    def changes(_):
+        inside.extend(side_by_side(spark, lambda: materialise(outside), lambda: materialise(outside)))
+        return {log: inside[0]}
+
+    saved = TableStore(spark, str(tmp_path)).apply(Increment("june"), changes)
+    assert [stored_bytes(spark, rows.inputFiles()[0]) for rows in inside] == [0, 0]
+    assert_rows(saved.read(log), outside.collect())
