@@ -50,11 +50,11 @@ def upsert_clients(store: TableStore, delivery: str, clients: DataFrame) -> Snap
         "cpf",
         F.col("recebido_em").alias("updated_at"),
     )
-    winners = last_per_key(rows, ["id_cliente"], CLIENT_PRECEDENCE)
 
     def changes(saved: Snapshot) -> dict[Table, DataFrame]:
-        precedence = F.struct(*CLIENT_PRECEDENCE)
-        standing = saved.read(CURRENT_CLIENTS).select("id_cliente", precedence.alias("standing"))
+        winners, precedence = last_per_key(rows, ["id_cliente"], CLIENT_PRECEDENCE), F.struct(*CLIENT_PRECEDENCE)
+        touched = saved.read(CURRENT_CLIENTS, rows.select("id_cliente").distinct())
+        standing = touched.select("id_cliente", precedence.alias("standing"))
         newer = equi_join(winners, standing, ["id_cliente"], "left_anti", where=F.col("standing") >= precedence)
         return {CURRENT_CLIENTS: newer}
 

@@ -37,7 +37,7 @@ def merge_policies(store: TableStore, delivery: str, policies: DataFrame, as_of:
     def changes(saved: Snapshot) -> dict[Table, DataFrame]:
         delivered = count_policies(policies, as_of)
         if saved.folders(SAVED_POLICY_FACT):
-            fact = _add_to_fact(saved.read(SAVED_POLICY_FACT), union_all([delivered, _newly_expired(saved, as_of)]))
+            fact = _add_to_fact(saved, union_all([delivered, _newly_expired(saved, as_of)]))
         else:
             fact = number_rows(delivered, POLICY_GRAIN, "id_apolice")
         return {
@@ -57,13 +57,18 @@ def _newly_expired(saved: Snapshot, as_of: datetime) -> DataFrame:
     return ended.select(*POLICY_GRAIN, F.lit(0).alias("qtde_apolices"), F.lit(1).alias("qtde_apolices_vigentes"))
 
 
-def _add_to_fact(fact: DataFrame, additions: DataFrame) -> DataFrame:
+def _add_to_fact(saved: Snapshot, additions: DataFrame) -> DataFrame:
     """The fact rows that the additions change or create."""
-    gains = additions.groupBy(*POLICY_GRAIN).agg(*[F.sum(name).alias(f"added_{name}") for name in POLICY_MEASURES])
+    added = [F.sum(name).alias(f"added_{name}") for name in POLICY_MEASURES]
+    gains = reusable(additions.groupBy(*POLICY_GRAIN).agg(*added))
+    standing = saved.read(SAVED_POLICY_FACT, gains.select(*POLICY_GRAIN))
     totals = [(F.coalesce(name, F.lit(0)) + F.col(f"added_{name}")).alias(name) for name in POLICY_MEASURES]
-    touched = reusable(equi_join(gains, fact, POLICY_GRAIN, "left").select(*POLICY_GRAIN, *totals, "id_apolice"))
+    touched = reusable(equi_join(gains, standing, POLICY_GRAIN, "left").select(*POLICY_GRAIN, *totals, "id_apolice"))
+
+    # No row is ever deleted, so the greatest id in any folder is the last one given.
+    ever_written = saved.store.scan(SAVED_POLICY_FACT, *saved.folders(SAVED_POLICY_FACT))
+    last_id = ever_written.agg(F.max("id_apolice")).first()[0] or 0
     is_new = F.col("id_apolice").isNull()
-    last_id = fact.agg(F.max("id_apolice")).first()[0] or 0
     inserted = number_rows(touched.where(is_new).drop("id_apolice"), POLICY_GRAIN, "id_apolice", first=last_id + 1)
     return touched.where(~is_new).unionByName(inserted)
 

@@ -127,7 +127,7 @@ def require_rows(rows: DataFrame, extract: Extract, needed_for: str = "its dimen
 
 def _read_and_build(spark: SparkSession, data_dir: str, name: str, extract: Extract, load_date: date) -> DataFrame:
     rows = require_rows(extract.read(spark, data_dir), extract, name)
-    return build_dimension(spark, name, Extracts({extract: rows}.get), load_date)
+    return build_dimension(spark, name, Extracts.of({extract: rows}), load_date)
 
 
 def dim_carros(spark: SparkSession, data_dir: str, load_date: date = AS_OF_DAY) -> DataFrame:

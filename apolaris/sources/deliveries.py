@@ -7,6 +7,7 @@ broken quoting, so the lines are split with column expressions instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,16 +135,21 @@ class Delivery:
         return of_kind.withColumnRenamed("record_id", extract.id_column).select(*FILE_ORDER, *extract.columns)
 
     def extracts(self) -> Extracts:
-        """The records of all files as four extracts. Their ``linha`` counts accepted records only, in file order."""
+        """The records of all files as the four extracts of a load."""
+        return records_as_extracts(self.accepted.sparkSession, self.records)
 
-        def as_extract(extract: Extract) -> DataFrame:
-            if not extract.positioned:
-                return self.records(extract).select(*extract.columns)
-            numbered = number_rows(self.records(extract), FILE_ORDER, "record_no")
-            return numbered.select(F.col("record_no").alias("linha"), *extract.columns)
 
-        frames = side_by_side(self.accepted.sparkSession, *[partial(as_extract, extract) for extract in EXTRACTS])
-        return Extracts(dict(zip(EXTRACTS, frames)).get)
+def records_as_extracts(spark: SparkSession, records: Callable[[Extract], DataFrame]) -> Extracts:
+    """Records that know their file and line as extracts, in which ``linha`` counts records across all files."""
+
+    def as_extract(extract: Extract) -> DataFrame:
+        if not extract.positioned:
+            return records(extract).select(*extract.columns)
+        numbered = number_rows(records(extract), FILE_ORDER, "record_no")
+        return numbered.select(F.col("record_no").alias("linha"), *extract.columns)
+
+    frames = side_by_side(spark, *[partial(as_extract, extract) for extract in EXTRACTS])
+    return Extracts.of(dict(zip(EXTRACTS, frames)))
 
 
 def scan_records(lines: DataFrame, quarantine: Quarantine) -> DataFrame:

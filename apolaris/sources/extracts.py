@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,13 +110,18 @@ class Extracts:
     """The four extracts as DataFrames. Each is opened on first use, so a job needs only those it reads."""
 
     def __init__(self, open_extract: Callable[[Extract], DataFrame]):
-        self.open = open_extract
+        self.open = cache(open_extract)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Extracts:
         """The Parquet tables in ``data_dir``."""
         return cls(lambda extract: extract.read(spark, data_dir))
 
+    @classmethod
+    def of(cls, frames: Mapping[Extract, DataFrame]) -> Extracts:
+        """Extracts that are open already."""
+        return cls(frames.__getitem__)
+
     def split_at(self, moment: datetime) -> tuple[Extracts, Extracts]:
         """The rows received before ``moment``, and the rest."""
         earlier = F.col("recebido_em") < time_literal(moment)
@@ -125,18 +130,18 @@ class Extracts:
             Extracts(lambda extract: self.open(extract).where(~earlier)),
         )
 
-    @cached_property
+    @property
     def cars(self) -> DataFrame:
         return self.open(CARS)
 
-    @cached_property
+    @property
     def clients(self) -> DataFrame:
         return self.open(CLIENTS)
 
-    @cached_property
+    @property
     def policies(self) -> DataFrame:
         return self.open(POLICIES)
 
-    @cached_property
+    @property
     def claims(self) -> DataFrame:
         return self.open(CLAIMS)

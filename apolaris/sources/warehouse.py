@@ -17,14 +17,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from apolaris.errors import SavedTableError
 from apolaris.session import side_by_side
 from apolaris.sources.csv_tables import read_csv_table, write_csv_table
-from apolaris.sources.filesystem import Journal, Record, create_record, read_record, record_names
+from apolaris.sources.filesystem import Journal, Record, create_record, read_record, record_names, stored_bytes
 
 
 class Warehouse:
@@ -66,8 +65,14 @@ class Warehouse:
         """Write one table's files into a folder below the root."""
         write_csv_table(rows, f"{self.root}/{folder}")
 
-    def read_files(self, saved: Record) -> DataFrame:
-        """Read the table that a record describes."""
+    def measure_files(self, folder: str) -> int:
+        """The stored size of a table's folder."""
+        return stored_bytes(self.spark, f"{self.root}/{folder}")
+
+    def read_files(self, name: str, saved: Record) -> DataFrame:
+        """Read the table that a record describes. A lost part file is an error, not a silently shorter table."""
+        if self.measure_files(saved["folder"]) != saved["bytes"]:
+            raise SavedTableError(name, f"files in {self.root}/{saved['folder']} are missing or altered")
         return read_csv_table(self.spark, f"{self.root}/{saved['folder']}", StructType.fromJson(saved["schema"]))
 
 
@@ -87,10 +92,7 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise SavedTableError(name, f"not published in {self.warehouse.root}")
-        try:
-            return self.warehouse.read_files(self.tables[name])
-        except AnalysisException as error:
-            raise SavedTableError(name, "its published files cannot be opened") from error
+        return self.warehouse.read_files(name, self.tables[name])
 
 
 class Run:
@@ -116,13 +118,19 @@ class Run:
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Write a table, then record that it is complete. Readers do not see it yet."""
-        saved = {"folder": f"{self._folder}/{name}", "attempt": self.attempt, "schema": rows.schema.jsonValue()}
-        self.warehouse.write_files(rows, saved["folder"])
+        folder = f"{self._folder}/{name}"
+        self.warehouse.write_files(rows, folder)
+        saved = {
+            "folder": folder,
+            "attempt": self.attempt,
+            "bytes": self.warehouse.measure_files(folder),
+            "schema": rows.schema.jsonValue(),
+        }
         create_record(self.warehouse.spark, self._progress, name, saved)
         self.finished[name] = saved
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.warehouse.read_files(self.finished[name])
+        return self.warehouse.read_files(name, self.finished[name])
 
     def publish(self, names: Iterable[str], keep: Iterable[str] = ()) -> Release:
         """Release the finished tables ``names``, with the tables ``keep`` of the release that the run follows.

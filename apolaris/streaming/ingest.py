@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apolaris.operators.rows import union_all
-from apolaris.sources.deliveries import Delivery
-from apolaris.sources.extracts import EXTRACTS
+from apolaris.sources.deliveries import Delivery, records_as_extracts
+from apolaris.sources.extracts import EXTRACTS, Extracts
 from apolaris.sources.lines import number_lines, scan_splits
 from apolaris.sources.store import Snapshot, Table
 from apolaris.streaming.job import FILES_PER_BATCH, StreamJob
@@ -31,6 +31,11 @@ def start_ingest(job: StreamJob, landing_dir: str, files_per_batch: int = FILES_
     return job.maintain(scan_splits(job.spark, reader, landing_dir), changes)
 
 
+def ingested_extracts(tables: Snapshot) -> Extracts:
+    """Everything ingested so far as the source of a load, which then need not parse the files again."""
+    return records_as_extracts(tables.store.spark, lambda extract: tables.read(RECORD_TABLES[extract]))
+
+
 def summarise_ingested(tables: Snapshot) -> DataFrame:
     """Per file, the records and rejected lines that are stored, and the range of its ids."""
     accepted = [

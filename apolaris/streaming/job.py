@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from apolaris.session import scratch_folder
+from apolaris.session import is_single_machine, scratch_folder
 from apolaris.sources.extracts import Extract
 from apolaris.sources.store import Increment, Snapshot, Table, TableStore
 
@@ -85,7 +85,11 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamJob:
         writer = writer.trigger(**self._trigger).option("checkpointLocation", f"{self.folder}/progress/{name}")
-        with _defaults(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Each partition has a state store of its own, and Spark does not merge those as it does small shuffles.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, settings):
             self.queries.append(writer.start())
         return self
 

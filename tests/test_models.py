@@ -1,4 +1,4 @@
-"""The models on held-out data, on awkward rows, and with the future withheld."""
+"""The models on held-out data, on awkward rows, and with the future withheld. Built rows are made up."""
 
 from __future__ import annotations
 

@@ -95,6 +95,13 @@ def test_readers_see_the_whole_old_set_or_the_whole_new_one(spark, tmp_path):
         warehouse.current()["a"]
 
 
+def test_a_lost_part_file_is_noticed(spark, tmp_path):
+    release = Warehouse(spark, str(tmp_path)).publish({"a": spark.range(0, 4, numPartitions=2)})
+    next(tmp_path.rglob("part-*.csv")).unlink()
+    with pytest.raises(SavedTableError, match="missing or altered"):
+        release["a"]
+
+
 def test_a_run_cannot_publish_over_a_release_that_it_has_not_seen(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     slow = warehouse.begin_run()

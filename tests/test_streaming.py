@@ -14,7 +14,7 @@ from apolaris.plans.staging import misdated_policies, undated_claims
 from apolaris.sources.extracts import CLAIMS, POLICIES, Extracts
 from apolaris.sources.store import Snapshot, TableStore
 from apolaris.streaming import live_claims, live_star, uncovered
-from apolaris.streaming.ingest import start_ingest, summarise_ingested
+from apolaris.streaming.ingest import ingested_extracts, start_ingest, summarise_ingested
 from apolaris.streaming.job import StreamJob, stream_extract
 from tests.support import as_tuples, assert_matches_sql, assert_rows, defined_rows, write_files, write_rows
 
@@ -132,3 +132,6 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, job_dir, awkward_row
 
     tables = run_in_three_parts(spark, job_dir, arrive, lambda job: start_ingest(job, str(landing)))
     assert_matches_sql(summarise_ingested(tables), awkward_dir, definition("ingested_files"))
+    cars = [row for row in defined_rows(awkward_dir, "scan_csv_latin1") if row["kind"] == "CargasCarro"]
+    expected = [(row["record_no"], row["record_id"], row["marca"]) for row in cars]
+    assert_rows(ingested_extracts(tables).cars.select("linha", "id", "marca"), expected)
