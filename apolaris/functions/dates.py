@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
+# The first 28 days, which every month has.
+SURE_DATE_PATTERN = r"\A(?:0?[1-9]|1[0-9]|2[0-8])/(?:0?[1-9]|1[0-2])/(?!0000)[0-9]{4}\z"
+
 # The calendar's Portuguese labels: weekdays from Monday, and months.
 WEEKDAY_NAMES = ["seg", "ter", "qua", "qui", "sex", "sab", "dom"]
 MONTH_NAMES = [
@@ -28,6 +31,11 @@ def parse_date(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(DATE_PATTERN)), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def is_malformed_date(text: Column | str) -> Column:
+    """Whether there is text but no valid date. Most dates pass on sight, which is cheaper than parsing them."""
+    return F.isnotnull(text) & ~F.rlike(text, F.lit(SURE_DATE_PATTERN)) & parse_date(text).isNull()
+
+
 def day_literal(day: date) -> Column:
     """A date constant that is right in any year."""
     return F.lit(day.isoformat()).cast("date")

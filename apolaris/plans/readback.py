@@ -34,34 +34,46 @@ def _id_of(table: DataFrame) -> Column:
     return F.col(next(name for name in table.columns if name.startswith("id_"))).cast("bigint")
 
 
+def _column_or_null(table: DataFrame, name: str | None, kind: str) -> Column:
+    return F.col(name) if name in table.columns else F.lit(None).cast(kind)
+
+
 def control_totals(release: Release) -> DataFrame:
-    """One row per published table: the attempt that wrote it, its rows, its ids and its summed measures."""
+    """One row per published table: the attempt that wrote it, its rows, its ids and its summed measures.
 
-    def measured(name: str) -> DataFrame:
-        table = release[name]
-        optional = {"measure": FACT_MEASURES.get(name), "expired": "qtde_apolices_vigentes"}
+    Distinct ids are counted as bits in words of 64 neighbours. That is exact, and shrinks dense ids before the shuffle.
+    """
+    names = list(release.tables)
+
+    def measured(table_no: int) -> DataFrame:
+        table = release[names[table_no]]
         return table.select(
-            F.lit(name).alias("table_name"),
-            F.lit(release.tables[name]["attempt"]).alias("attempt"),
+            F.lit(table_no).alias("table_no"),
             _id_of(table).alias("id"),
-            *[
-                (F.col(column) if column in table.columns else F.lit(None).cast("bigint")).alias(role)
-                for role, column in optional.items()
-            ],
+            _column_or_null(table, FACT_MEASURES.get(names[table_no]), "bigint").alias("measure_total"),
+            _column_or_null(table, "qtde_apolices_vigentes", "bigint").alias("expired_total"),
         )
 
-    return (
-        union_all(map(measured, release.tables))
-        .groupBy("table_name", "attempt")
+    sums = [F.sum(name).alias(name) for name in ("measure_total", "expired_total")]
+    words = (
+        union_all(map(measured, range(len(names))))
+        .groupBy("table_no", F.shiftright("id", 6))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
+            F.count("*").alias("rows"),
+            F.bit_or(F.expr("shiftleft(1L, CAST(id & 63 AS INT))")).alias("ids"),
             F.min("id").alias("min_id"),
             F.max("id").alias("max_id"),
-            F.sum("measure").alias("measure_total"),
-            F.sum("expired").alias("expired_total"),
+            *sums,
         )
     )
+    labels = {"table_name": names, "attempt": [release.tables[name]["attempt"] for name in names]}
+    return words.groupBy(*[F.get(F.lit(values), "table_no").alias(label) for label, values in labels.items()]).agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.bit_count("ids")), F.lit(0)).alias("distinct_ids"),
+        F.min("min_id").alias("min_id"),
+        F.max("max_id").alias("max_id"),
+        *sums,
+    )
 
 
 def list_members(release: Release, names: Iterable[str] = DIMENSIONS) -> DataFrame:
@@ -73,8 +85,8 @@ def list_members(release: Release, names: Iterable[str] = DIMENSIONS) -> DataFra
             F.lit(name).alias("table_name"),
             _id_of(table).alias("member_id"),
             F.col(MEMBER_COLUMNS[name]).cast("string").alias("member"),
-            (F.col("cpf") if "cpf" in table.columns else F.lit(None).cast("string")).alias("cpf"),
-            (F.lit(None).cast("date") if name == "dim_calendario" else F.col("data_criacao")).alias("data_criacao"),
+            _column_or_null(table, "cpf", "string").alias("cpf"),
+            _column_or_null(table, "data_criacao", "date").alias("data_criacao"),
         )
 
     return union_all(map(listed, names))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.functions.dates import day_literal, has_expired, parse_date
+from apolaris.functions.dates import day_literal, has_expired, is_malformed_date, parse_date
 from apolaris.functions.text import clean
 from apolaris.operators.evaluation import across_cores, with_columns_once
 from apolaris.operators.intervals import forever
@@ -39,8 +39,9 @@ def dated_claims(claims: DataFrame) -> DataFrame:
 
 def undated_claims(claims: DataFrame) -> DataFrame:
     """The claim rows without a valid date, untouched, each with the ``reason``."""
-    reason = F.when(F.col("data_sinistro").isNull(), "null_date").otherwise("bad_date")
-    return claims.where(parse_date("data_sinistro").isNull()).withColumn("reason", reason)
+    is_missing = F.col("data_sinistro").isNull()
+    reason = F.when(is_missing, "null_date").otherwise("bad_date")
+    return claims.where(is_missing | is_malformed_date("data_sinistro")).withColumn("reason", reason)
 
 
 def stage_policies(policies: DataFrame) -> DataFrame:
@@ -50,23 +51,16 @@ def stage_policies(policies: DataFrame) -> DataFrame:
     )
 
 
-def _has_bad_start() -> Column:
-    return F.col("data_inicio_vigencia").isNotNull() & F.col("start_date").isNull()
-
-
-def _has_bad_end() -> Column:
-    return F.col("data_fim_vigencia").isNotNull() & F.col("end_date").isNull()
-
-
 def readable_policies(policies: DataFrame) -> DataFrame:
-    """The staged policy rows whose dates are valid or missing."""
-    return stage_policies(policies).where(~_has_bad_start() & ~_has_bad_end())
+    """The policy rows whose dates are valid or missing, untouched."""
+    return policies.where(~is_malformed_date("data_inicio_vigencia") & ~is_malformed_date("data_fim_vigencia"))
 
 
 def misdated_policies(policies: DataFrame) -> DataFrame:
     """The policy rows with a malformed date, untouched, each with the ``reason``."""
-    reason = F.when(_has_bad_start(), "bad_start_date").when(_has_bad_end(), "bad_end_date")
-    return stage_policies(policies).select(*policies.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    bad_start, bad_end = is_malformed_date("data_inicio_vigencia"), is_malformed_date("data_fim_vigencia")
+    reason = F.when(bad_start, "bad_start_date").otherwise("bad_end_date")
+    return policies.where(bad_start | bad_end).withColumn("reason", reason)
 
 
 def policy_cover(policies: DataFrame) -> DataFrame:
@@ -86,7 +80,7 @@ def classify_policies(policies: DataFrame, as_of: datetime) -> DataFrame:
     today, start, end = day_literal(as_of.date()), F.col("start_date"), F.col("end_date")
     expired = has_expired(end, as_of)
     status = (
-        F.when(start.isNull() | _has_bad_end() | (end <= start), "unusable")
+        F.when(start.isNull() | is_malformed_date("data_fim_vigencia") | (end <= start), "unusable")
         .when(expired, "expired")
         .when(start > today, "future")
         .otherwise("in_force")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.cpf import cpf_digits, is_placeholder, passes_check
+from apolaris.functions.dates import is_malformed_date
 from apolaris.operators.evaluation import reusable, with_columns_once
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import union_all
-from apolaris.plans.staging import stage_claims, stage_policies
 from apolaris.sources.extracts import CLIENTS, Extracts
 
 
@@ -27,8 +27,8 @@ def _not_empty(name: str) -> Column:
     return _rule(name, (F.count("*") == 0).cast("bigint"))
 
 
-def _valid_date(name: str, text: str, parsed: str) -> Column:
-    malformed = F.when(F.col(parsed).isNull(), F.col(text))
+def _valid_date(name: str, text: str) -> Column:
+    malformed = F.when(is_malformed_date(text), F.col(text))
     return _rule(name, F.count(malformed), F.min(malformed))
 
 
@@ -43,15 +43,15 @@ def check_extracts(extracts: Extracts) -> DataFrame:
             check(extracts.cars, _not_empty("cars_not_empty")),
             check(extracts.clients, _not_empty("clients_not_empty")),
             check(
-                stage_claims(extracts.claims),
+                extracts.claims,
                 _not_empty("claims_not_empty"),
                 _rule("claim_date_present", F.count_if(F.col("data_sinistro").isNull())),
-                _valid_date("claim_date_valid", "data_sinistro", "claim_date"),
+                _valid_date("claim_date_valid", "data_sinistro"),
             ),
             check(
-                stage_policies(extracts.policies),
-                _valid_date("policy_start_valid", "data_inicio_vigencia", "start_date"),
-                _valid_date("policy_end_valid", "data_fim_vigencia", "end_date"),
+                extracts.policies,
+                _valid_date("policy_start_valid", "data_inicio_vigencia"),
+                _valid_date("policy_end_valid", "data_fim_vigencia"),
             ),
         ]
     )

@@ -67,8 +67,10 @@ def test_exactly_the_real_days_parse(request, session):
     parts = list(itertools.product(range(33), range(14), (0, 1, 1582, 1900, 2000, 2021, 9999)))
     expected = {f"{d:0{width}d}/{m:0{width}d}/{y:04d}": real(d, m, y) for d, m, y in parts for width in (1, 2)}
     expected |= dict.fromkeys([None, "", "01/02/20", "1/2/02020", " 1/2/2020", "1/2/2020\n", "001/2/2020", "١/2/2020"])
-    parsed = evaluate(request.getfixturevalue(session), lambda value: dates.parse_date(value).cast("string"), expected)
-    assert parsed == list(expected.values())
+    session = request.getfixturevalue(session)
+    assert evaluate(session, lambda value: dates.parse_date(value).cast("string"), expected) == list(expected.values())
+    malformed = [written is not None and day is None for written, day in expected.items()]
+    assert evaluate(session, dates.is_malformed_date, expected) == malformed
 
 
 def test_keys_and_labels_of_a_date(spark):
