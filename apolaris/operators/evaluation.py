@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakSet
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,15 @@ from apolaris.session import scratch_folder, shared_folder
 
 ROWS_PER_KEY_SETTING = "spark.apolaris.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
+
+# A generous size of a stored row, which turns that number of rows into the size of a small table.
 STORED_BYTES_PER_ROW = 64
 
 # Below this stored size, one core parses a table faster than it can be handed out to several.
 BYTES_WORTH_SHARING = 512 * 1024
+MOST_SHARES = 16
+
+_MATERIALISED: WeakSet[DataFrame] = WeakSet()
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -41,7 +48,7 @@ def across_cores(rows: DataFrame) -> DataFrame:
     """The same rows, dealt to all cores ahead of costly per-row work if their table is too small to be split."""
     if rows.isStreaming or not BYTES_WORTH_SHARING < max(source_sizes(rows)) <= _small_bytes(rows.sparkSession):
         return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 16), rows.columns[0])
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, MOST_SHARES), rows.columns[0])
 
 
 def _small_bytes(spark: SparkSession) -> int:
@@ -52,10 +59,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     """The same rows, read back from a Parquet table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the result a measured size.
+    A DataFrame that came from this function is returned as it is.
     """
+    if rows in _MATERIALISED:
+        return rows
     folder = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _MATERIALISED.add(stored)
+    return stored
 
 
 def reusable(rows: DataFrame) -> DataFrame:

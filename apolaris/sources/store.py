@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from apolaris.operators.evaluation import reusable
 from apolaris.operators.joins import equi_join, lookup_join
 from apolaris.operators.rows import compare_states, last_per_key, union_all
 from apolaris.session import scratch_scope, side_by_side
 from apolaris.sources.filesystem import Journal, Record, child_names, stored_bytes
 
 DELETED = "_deleted"
+FOLDER_NO = "_folder_no"
 
 # Beyond this many folders, a table's newest ones are folded together, to keep reading cheap.
 MOST_FOLDERS = 8
@@ -91,18 +93,24 @@ class Snapshot:
         return self.store.scan(table, *[folders[value] for value in values if value in folders]).drop(DELETED)
 
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that match one of the distinct rows ``within`` on its columns."""
-
-        def scan(*folders: str) -> DataFrame:
-            rows = self.store.scan(table, *folders)
-            return rows if within is None or not folders else lookup_join(rows, within, within.columns, "left_semi")
+        """The table's rows, or only those that match one of the distinct rows ``within`` on its columns.
 
+        In a keyed table those must be key columns. Its first and largest folder is only checked against the changes.
+        """
         folders = self.folders(table)
-        if not table.keys or len(folders) < 2:
-            return scan(*folders).where(~F.col(DELETED)).drop(DELETED)
-        changes = _fold(table, [scan(folder) for folder in folders[1:]])
-        untouched = equi_join(scan(folders[0]), changes.select(*table.keys), table.keys, "left_anti", null_safe=True)
-        return untouched.unionByName(changes).where(~F.col(DELETED)).drop(DELETED)
+        wanted = reusable(within) if within is not None and folders else None
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else lookup_join(rows, wanted, wanted.columns, "left_semi")
+
+        if table.keys and len(folders) > 1:
+            first = matching(self.store.scan(table, folders[0]))
+            changes = _last_changes(table, matching(self.store.scan_in_order(table, folders[1:])))
+            untouched = equi_join(first, changes.select(*table.keys), table.keys, "left_anti", null_safe=True)
+            rows = untouched.unionByName(changes)
+        else:
+            rows = matching(self.store.scan(table, *folders))
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
 
 class TableStore:
@@ -143,6 +151,10 @@ class TableStore:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
+    def scan_in_order(self, table: Table, folders: list[str]) -> DataFrame:
+        """``scan`` with each row's ``_folder_no``, by which a later change is told from an earlier one."""
+        return union_all(self.scan(table, each).withColumn(FOLDER_NO, F.lit(no)) for no, each in enumerate(folders))
+
     def _extend(self, before: Snapshot, table: Table, rows: DataFrame) -> list[str]:
         """Write the rows, and return the folders that make up the table with them."""
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
@@ -168,8 +180,8 @@ class TableStore:
         kept = 0
         while kept < len(folders) - 2 and sizes[kept] > FOLD_RATIO * sum(sizes[kept + 1 :]):
             kept += 1
-        parts = [self.scan(table, folder) for folder in folders[kept:]]
-        rows = _fold(table, parts) if table.keys else union_all(parts).hint("rebalance")
+        rows = self.scan_in_order(table, folders[kept:])
+        rows = _last_changes(table, rows) if table.keys else rows.drop(FOLDER_NO).hint("rebalance")
         return [*folders[:kept], self._write(table, rows if kept else rows.where(~F.col(DELETED)))]
 
 
@@ -177,9 +189,5 @@ def _by_partition(folders: list[str]) -> dict[int, str]:
     return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
 
-def _fold(table: Table, changes: list[DataFrame]) -> DataFrame:
-    """The last change of each key."""
-    if len(changes) == 1:
-        return changes[0]
-    ordered = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
-    return last_per_key(ordered, table.keys, ["_age"]).select(*table.columns, DELETED)
+def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
+    return last_per_key(changes, table.keys, [FOLDER_NO]).select(*table.columns, DELETED)

@@ -26,13 +26,15 @@ def shared_data(name: str) -> str:
 
 
 def write_rows(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
-    """Add a Parquet file with these rows to a source table in ``folder``."""
+    """Add a Parquet file with these rows to a source table in ``folder``. It appears whole, as streams need."""
     fields = [field.split() for field in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
     home = Path(folder) / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     part = home / f"part-{len(list(home.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), part)
+    draft = part.with_name(f".{part.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), draft)
+    draft.rename(part)
 
 
 def write_extracts(folder: Path, cars=(), clients=(), policies=(), claims=(), lines=()) -> str:

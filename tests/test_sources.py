@@ -164,7 +164,7 @@ def test_an_increment_removes_its_own_scratch_tables_and_no_others(spark, tmp_pa
     log, outside, inside = Table("log", "id bigint"), materialise(spark.range(1)), []
 
     def changes(_):
-        inside.extend(side_by_side(spark, lambda: materialise(outside), lambda: materialise(outside)))
+        inside.extend(side_by_side(spark, *[lambda: materialise(outside.distinct())] * 2))
         return {log: inside[0]}
 
     saved = TableStore(spark, str(tmp_path)).apply(Increment("june"), changes)

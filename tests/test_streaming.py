@@ -123,6 +123,22 @@ def test_a_late_claim_joins_two_stored_episodes(spark, tmp_path, job_dir):
     assert after(8) == [(1, 15, 3), (23, 23, 1)]
 
 
+def test_a_job_with_an_interval_keeps_taking_in_files(spark, tmp_path, job_dir):
+    def arrive(place: int) -> None:
+        write_rows(tmp_path, CLAIMS.table, [(place, 7, "1/1/2020", "Natal", 1, AS_OF)])
+
+    arrive(1)
+    job = StreamJob(spark, job_dir, interval="100 milliseconds")
+    live_claims.start_latest_claims(job, stream_extract(spark, str(tmp_path), CLAIMS, files_per_batch=1))
+    try:
+        job.queries[0].processAllAvailable()
+        arrive(2)
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert_rows(job.store.current().read(live_claims.LATEST_CLAIMS).select("linha", "rows_seen"), [(2, 2)])
+
+
 def test_each_landed_file_is_ingested_once(spark, tmp_path, job_dir, awkward_rows, awkward_dir):
     names = sorted({name for _, name, _ in awkward_rows["lines"]}, reverse=True)
     landing = tmp_path / "landing"
