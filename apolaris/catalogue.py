@@ -5,18 +5,22 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import apolaris
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+WAREHOUSE_PACKAGES = "coverage estimates identity incremental models plans quality reports sources streaming".split()
+
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the library that needs only ``spark`` and ``data_dir``."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(apolaris.__path__, "apolaris.")]
+def all_queries(packages: Sequence[str] = WAREHOUSE_PACKAGES) -> dict[str, Query]:
+    """Every public function of these packages that needs only ``spark`` and ``data_dir``."""
+    modules = [
+        importlib.import_module(f"apolaris.{package}.{found.name}")
+        for package in packages
+        for found in pkgutil.iter_modules(importlib.import_module(f"apolaris.{package}").__path__)
+    ]
     return {
         name: function
         for module in modules

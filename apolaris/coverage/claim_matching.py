@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import covering_join
 from apolaris.operators.joins import as_of_join
 from apolaris.operators.rows import all_present, last_per_key, union_all
@@ -28,7 +28,7 @@ def policy_timeline(policies: DataFrame) -> DataFrame:
     the entry that opens every car's timeline.
     """
     of_cars = policies.where(all_present(CAR))
-    terms = reusable(
+    terms = materialise(
         policy_cover(of_cars).groupBy(CAR, "start_date", "end_date").agg(F.max(F.struct(*PRECEDENCE)).alias("policy"))
     )
     changes = terms.select(CAR, F.explode(F.array("start_date", "end_date")).alias("since")).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apolaris.coverage.spells import car_spells
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import clip, length_in_days, split_by_year
 from apolaris.operators.joins import as_of_join, equi_join
 from apolaris.operators.rows import all_present, last_per_key
@@ -34,7 +34,7 @@ def last_brand_and_model(cars: DataFrame) -> DataFrame:
 
 def car_years(claims: DataFrame, policies: DataFrame, last_day: date) -> DataFrame:
     """Each car's ``covered_days`` in each year ``ano``, and the distinct ``claims`` dated on those days."""
-    spells = reusable(clip(car_spells(policies), CALENDAR_START, last_day).drop("spell_no"))
+    spells = materialise(clip(car_spells(policies), CALENDAR_START, last_day).drop("spell_no"))
     exposure = split_by_year(spells).groupBy(CAR, "ano").agg(F.sum(length_in_days()).alias("covered_days"))
     rows = dated_claims(claims.where(all_present(CAR, "cod_sinistro"))).select(CAR, "cod_sinistro", "claim_date")
     counts = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal, month_key
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import covering_join, longest_per_start
 from apolaris.operators.joins import equi_join, spread_join
 from apolaris.operators.ordering import in_sequence
@@ -26,7 +26,7 @@ OUTCOMES = ["renewed", "transferred", "lapsed"]
 def policy_terms(policies: DataFrame) -> DataFrame:
     """The distinct client, car, start and end of the policies that have all four, whatever their ids."""
     staged = stage_policies(policies.where(all_present(CLIENT, CAR)))
-    return reusable(staged.where(F.col("start_date") < F.col("end_date")).select(*TERM).distinct())
+    return materialise(staged.where(F.col("start_date") < F.col("end_date")).select(*TERM).distinct())
 
 
 def term_outcomes(terms: DataFrame) -> DataFrame:

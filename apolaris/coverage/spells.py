@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import clip, covering_join, forever, longest_per_start, merge_intervals, number_spells
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import all_present
@@ -25,7 +25,7 @@ def car_spells(policies: DataFrame) -> DataFrame:
 def describe_spells(policies: DataFrame) -> DataFrame:
     """Each car's spells with their distinct policies and the gap before them. An endless spell has a null end."""
     cover = policy_cover(policies.where(all_present(CAR)))
-    starts = reusable(longest_per_start(cover, [CAR, "cod_apolice"]))
+    starts = materialise(longest_per_start(cover, [CAR, "cod_apolice"]))
     spell_of_start = number_spells(longest_per_start(starts, [CAR]), [CAR]).drop("end_date")
     spells = (
         spread_join(starts, spell_of_start, [CAR, "start_date"])
@@ -49,7 +49,7 @@ def find_overlaps(policies: DataFrame, as_of: date) -> DataFrame:
     within the other, so only starts are looked up, and a car's policies from other years are never compared.
     """
     cover = clip(policy_cover(policies.where(all_present(CAR, "cod_apolice"))), date.min, as_of)
-    runs = reusable(merge_intervals(cover, [CAR, "cod_apolice"]).drop("spell_no"))
+    runs = materialise(merge_intervals(cover, [CAR, "cod_apolice"]).drop("spell_no"))
     later = runs.toDF(CAR, "later_policy", "later_start", "later_end")
     hot = HotKeys.of(runs, CAR)
     shared_until = F.least("end_date", "later_end")

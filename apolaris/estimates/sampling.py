@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import lookup_join
 from apolaris.operators.ordering import in_sequence
 from apolaris.operators.skew import HotKeys
@@ -27,7 +27,7 @@ def sample_by_city(claims: DataFrame, one_in: int = 100, seed: int = 0) -> DataF
     size = F.col("stratum_rows")
     quota = F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}")
     shortlisted = quota + SHORTLIST_SAFETY + F.sqrt(SHORTLIST_SAFETY * (SHORTLIST_SAFETY + 2 * quota))
-    shortlist = reusable(
+    shortlist = materialise(
         lookup_join(rows, strata, ["cidade"])
         .withColumn("lot", F.xxhash64(F.lit(seed), "linha"))
         .where(F.col("lot") / 2.0**64 + 0.5 <= shortlisted / size)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.cpf import with_one_digit_masked
 from apolaris.functions.text import letters_and_digits, normalise_name, one_edit_signatures
-from apolaris.operators.evaluation import across_cores, materialise, reusable, with_columns_once
+from apolaris.operators.evaluation import materialise, with_columns_once
 from apolaris.operators.graph import link_by_shared, with_components
 from apolaris.operators.joins import equi_join, fan_out_join, lookup_join, spread_join
 from apolaris.operators.rows import all_present, last_per_key, union_all
@@ -79,7 +79,7 @@ def _name_words() -> Column:
 
 def client_rows(clients: DataFrame) -> DataFrame:
     """The rows that have an id, with the name's ``spelling`` and the CPF's ``number`` as they are compared."""
-    rows = with_cpf_status(across_cores(clients.where(all_present(ID)))).withColumn("nome", normalise_name("nome"))
+    rows = with_cpf_status(clients.where(all_present(ID))).withColumn("nome", normalise_name("nome"))
     return rows.withColumn("spelling", F.nullif(letters_and_digits("nome"), F.lit(""))).select(
         ID,
         (F.col("status") == "valid").alias("trusted"),
@@ -94,7 +94,7 @@ def client_rows(clients: DataFrame) -> DataFrame:
 def client_aliases(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every name that an id has come with, as an ``alias`` with the id's best CPF and the name's rarity."""
     names = rows.groupBy(ID, "spelling").agg(F.min("nome").alias("nome"))
-    names = reusable(names.withColumn("alias", F.xxhash64(ID, "spelling")))
+    names = materialise(names.withColumn("alias", F.xxhash64(ID, "spelling")))
     with_cpf = spread_join(names, profiles.select(ID, "trusted", "number"), [ID])
     return equi_join(with_cpf, _name_chances(names), ["alias"], "left")
 
@@ -104,7 +104,7 @@ def _name_chances(names: DataFrame) -> DataFrame:
     length_and_words = F.array_prepend(_name_words(), F.array_size(_name_words()).cast("string"))
     parts = names.select("alias", F.posexplode(length_and_words).alias("role", "part"))
     parts = parts.withColumn("role", F.least("role", F.lit(2)))
-    counts = reusable(parts.groupBy("role", "part").count())
+    counts = materialise(parts.groupBy("role", "part").count())
     shares = lookup_join(counts, counts.groupBy("role").agg(F.sum("count").alias("total")), ["role"])
     chance = F.product(F.col("count") / F.col("total")).alias("name_chance")
     return lookup_join(parts, shares, ["role", "part"]).groupBy("alias").agg(chance)
@@ -208,10 +208,10 @@ def link_clients(clients: DataFrame, policies: DataFrame, threshold: float = 0.5
     A doubtful client joins only its one likeliest candidate, so two valid CPFs never end up in one person. The
     master is the best row of all the person's ids.
     """
-    rows = reusable(client_rows(clients))
+    rows = materialise(client_rows(clients))
     profiles = materialise(last_per_key(rows, [ID], BEST_ROW))
     aliases = materialise(client_aliases(rows, profiles))
-    known_links = reusable(link_by_shared(profiles.where("trusted"), ID, ["number"]))
+    known_links = materialise(link_by_shared(profiles.where("trusted"), ID, ["number"]))
     model, pairs = side_by_side(
         clients.sparkSession,
         partial(learn_match_model, profiles, known_links),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.graph import link_by_shared, with_components
 from apolaris.operators.joins import equi_join, spread_join
 from apolaris.operators.rows import all_present, union_all
@@ -19,7 +19,7 @@ OWN_WEIGHT = 0.5
 
 def find_networks(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Each client with the network that shared cars tie it into, and that network's clients, cars and claim rows."""
-    links = reusable(insured_links(policies))
+    links = materialise(insured_links(policies))
 
     # All clients of a car are in one network, so the car and its claims are booked to the smallest of them.
     keepers = links.groupBy(CAR).agg(F.min(CLIENT).alias(CLIENT))
@@ -57,7 +57,7 @@ def propagate_risk(policies: DataFrame, claims: DataFrame, steps: int = PROPAGAT
     scores = scored_links.drop(CLIENT).distinct()
     for _ in range(steps):
         clients = scored_links.groupBy(CLIENT).agg(F.avg("risk_score").alias("client_score"))
-        scores = reusable(
+        scores = materialise(
             spread_join(links, clients, [CLIENT], hot=hot_clients)
             .groupBy(CAR)
             .agg(F.first("own_score").alias("own_score"), blend.alias("risk_score"))

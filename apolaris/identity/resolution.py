@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.cpf import cpf_digits, is_placeholder, with_one_digit_masked
 from apolaris.functions.text import letters_and_digits, normalise_name
-from apolaris.operators.evaluation import reusable, with_columns_once
+from apolaris.operators.evaluation import materialise, with_columns_once
 from apolaris.operators.graph import link_by_shared, with_components
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import all_present, union_all
@@ -26,7 +26,7 @@ def resolve_people(clients: DataFrame) -> DataFrame:
     identified = clients.where(all_present("cod_cliente"))
     records = with_columns_once(identified, number=cpf_digits("cpf"), name=normalise_name("nome"))
     numbered = records.where(~is_placeholder(F.col("number")))
-    records = reusable(numbered.select("cod_cliente", "number", "name").distinct())
+    records = materialise(numbered.select("cod_cliente", "number", "name").distinct())
 
     # Only a name that comes with several numbers can hide a slip, and few do.
     named = records.where(F.col("name") != "")
@@ -51,7 +51,7 @@ def resolve_vehicles(cars: DataFrame) -> DataFrame:
         F.lit(CHASSIS_LENGTH), letters_and_digits("chassi"), F.lit(PLATE_LENGTH), letters_and_digits("placa")
     )
     typed = ids.select("id_carro", F.explode(by_length).alias("due_length", "code"))
-    codes = reusable(typed.where(length == F.col("due_length")).select("id_carro", "code").distinct())
+    codes = materialise(typed.where(length == F.col("due_length")).select("id_carro", "code").distinct())
 
     # All holders of a code end up in one group, so counting it for its smallest holder counts it once per group.
     owned_codes = codes.groupBy("code").agg(F.min("id_carro").alias("id_carro"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import month_key
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join
 from apolaris.periods import MONTH_START
 from apolaris.plans.staging import dated_claims
@@ -32,7 +32,7 @@ def backfill_claims(store: TableStore, delivery: str, claims: DataFrame) -> Snap
         delivered = dated_claims(claims).groupBy(*grain).agg(F.count("*").alias("claims"))
         if not saved.folders(DAILY_CLAIMS):
             return {DAILY_CLAIMS: delivered}
-        delivered = reusable(delivered)
+        delivered = materialise(delivered)
         months = [row.claim_month for row in delivered.select("claim_month").distinct().collect()]
         both = saved.read_partitions(DAILY_CLAIMS, months).unionByName(delivered)
         return {DAILY_CLAIMS: both.groupBy(*grain).agg(F.sum("claims").alias("claims"))}

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.ordering import in_sequence
 from apolaris.operators.rows import all_present, last_per_key
 from apolaris.operators.skew import HotKeys
@@ -69,7 +69,7 @@ def merge_car_history(store: TableStore, delivery: str, cars: DataFrame) -> Snap
     def changes(saved: Snapshot) -> dict[Table, DataFrame]:
         if not saved.folders(CAR_HISTORY):
             return {CAR_SIGHTINGS: delivered, CAR_HISTORY: build_history(delivered)}
-        touched = reusable(delivered.select("id_carro").distinct())
+        touched = materialise(delivered.select("id_carro").distinct())
         history = build_history(saved.read(CAR_SIGHTINGS, touched).unionByName(delivered))
         return {CAR_SIGHTINGS: delivered, CAR_HISTORY: CAR_HISTORY.changes(saved.read(CAR_HISTORY, touched), history)}
 

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join, lookup_join
 from apolaris.operators.rows import compare_states, union_all
 from apolaris.periods import YEAR_START
@@ -49,9 +49,9 @@ def merge_claims(store: TableStore, delivery: str, extracts: Extracts) -> Snapsh
     def changes(saved: Snapshot) -> dict[Table, DataFrame]:
         new_links = equi_join(insured_links(extracts.policies), saved.read(INSURED_LINKS), [CAR, CLIENT], "left_anti")
         added = {
-            CLAIM_COUNTS: reusable(count_per_car_day(countable_claims(extracts.claims), "cidade")),
-            CAR_VARIANTS: reusable(car_variants(extracts.cars)),
-            INSURED_LINKS: reusable(new_links),
+            CLAIM_COUNTS: materialise(count_per_car_day(countable_claims(extracts.claims), "cidade")),
+            CAR_VARIANTS: materialise(car_variants(extracts.cars)),
+            INSURED_LINKS: materialise(new_links),
         }
         return added | {SAVED_CLAIMS_FACT: _fact_changes(saved, added), UNDATED_CLAIMS: undated_claims(extracts.claims)}
 
@@ -69,14 +69,14 @@ def _fact_changes(saved: Snapshot, added: dict[Table, DataFrame]) -> DataFrame:
         changed_cars.append(equi_join(saved.read(INSURED_LINKS).select(CAR).distinct(), known_cars, [CAR], "left_anti"))
     recounted = saved.read(CLAIM_COUNTS, union_all(changed_cars).distinct())
     car_days = materialise(recounted.unionByName(added[CLAIM_COUNTS]).select(CAR, "sk_data").distinct())
-    cars = reusable(car_days.select(CAR).distinct())
+    cars = materialise(car_days.select(CAR).distinct())
 
     def with_added(table: Table) -> DataFrame:
         return saved.read(table, cars).unionByName(lookup_join(added[table], cars, [CAR], "left_semi"))
 
     counts = saved.read(CLAIM_COUNTS, car_days).unionByName(added[CLAIM_COUNTS])
     new_rows = _join_fact(
-        reusable(counts.groupBy("sk_data", "cidade", CAR).agg(F.sum("claims").alias("claims"))),
+        materialise(counts.groupBy("sk_data", "cidade", CAR).agg(F.sum("claims").alias("claims"))),
         with_added(CAR_VARIANTS).groupBy(CAR, "marca", "modelo").agg(F.sum("copies").alias("copies")),
         with_added(INSURED_LINKS),
         unknown_counted,

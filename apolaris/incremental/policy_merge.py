@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import has_expired
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import compare_states, union_all
@@ -60,10 +60,10 @@ def _newly_expired(saved: Snapshot, as_of: datetime) -> DataFrame:
 def _add_to_fact(saved: Snapshot, additions: DataFrame) -> DataFrame:
     """The fact rows that the additions change or create."""
     added = [F.sum(name).alias(f"added_{name}") for name in POLICY_MEASURES]
-    gains = reusable(additions.groupBy(*POLICY_GRAIN).agg(*added))
+    gains = materialise(additions.groupBy(*POLICY_GRAIN).agg(*added))
     standing = saved.read(SAVED_POLICY_FACT, gains.select(*POLICY_GRAIN))
     totals = [(F.coalesce(name, F.lit(0)) + F.col(f"added_{name}")).alias(name) for name in POLICY_MEASURES]
-    touched = reusable(equi_join(gains, standing, POLICY_GRAIN, "left").select(*POLICY_GRAIN, *totals, "id_apolice"))
+    touched = materialise(equi_join(gains, standing, POLICY_GRAIN, "left").select(*POLICY_GRAIN, *totals, "id_apolice"))
 
     # No row is ever deleted, so the greatest id in any folder is the last one given.
     ever_written = saved.store.scan(SAVED_POLICY_FACT, *saved.folders(SAVED_POLICY_FACT))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from apolaris.coverage.exposure import DAYS_PER_YEAR, claim_days, last_brand_and_model
 from apolaris.coverage.spells import car_spells
 from apolaris.functions.dates import day_literal
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import clip
 from apolaris.operators.joins import as_of_join, equi_join, lookup_join
 from apolaris.operators.skew import HotKeys
@@ -31,7 +31,7 @@ CAR_PRIORS = [2 ** (step / 2) for step in range(-4, 13)]
 def car_experience(extracts: Extracts, year: int) -> DataFrame:
     """Per car: brand, model, and its covered days and claim days both before ``year`` and in it."""
     new_year = day_literal(date(year, 1, 1))
-    spells = reusable(clip(car_spells(extracts.policies), CALENDAR_START, date(year, 12, 31)).drop("spell_no"))
+    spells = materialise(clip(car_spells(extracts.policies), CALENDAR_START, date(year, 12, 31)).drop("spell_no"))
 
     def days(start: Column | str, end: Column | str) -> Column:
         return F.sum(F.greatest(F.datediff(end, start), F.lit(0)))

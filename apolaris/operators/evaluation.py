@@ -1,78 +1,72 @@
-"""Sizing a DataFrame, and keeping Spark from computing the same thing twice."""
+"""Writing a DataFrame down, so that Spark computes it once and its size is known."""
 
 from __future__ import annotations
 
-from weakref import WeakSet
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from apolaris.session import scratch_folder, shared_folder
 
-ROWS_PER_KEY_SETTING = "spark.apolaris.rowsPerKey"
-DEFAULT_ROWS_PER_KEY = 100_000
+# Spark keeps every value, or the address of a longer one, in a slot of this many bytes.
+SLOT_BYTES = 8
 
-# A generous size of a stored row, which turns that number of rows into the size of a small table.
-STORED_BYTES_PER_ROW = 64
 
-# Below this stored size, one core parses a table faster than it can be handed out to several.
-BYTES_WORTH_SHARING = 512 * 1024
-MOST_SHARES = 16
+class Size(NamedTuple):
+    """A table's rows, and the bytes that they take uncompressed."""
 
-_MATERIALISED: WeakSet[DataFrame] = WeakSet()
+    rows: int
+    bytes: int
 
 
-def rows_per_key(spark: SparkSession) -> int:
-    """The number of rows up to which one key is always left to one task."""
-    return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-
-
-def source_sizes(rows: DataFrame) -> list[int]:
-    """The stored bytes of each distinct table that the DataFrame reads. Runs no job; unknown sizes count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = {source.semanticHash(): source for source in map(leaves.apply, range(leaves.size()))}
-    return [int(source.computeStats().sizeInBytes()) for source in sources.values()]
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the DataFrame reads only tables of a few megabytes, for which precautions cost more than they save."""
-    return max(source_sizes(rows)) <= _small_bytes(rows.sparkSession)
-
-
-def has_rows(rows: DataFrame) -> bool:
-    """Whether there is any row. It stops at the first partition that has one, whereas ``isEmpty`` opens them all."""
-    return bool(rows.select(F.lit(1)).take(1))
-
-
-def across_cores(rows: DataFrame) -> DataFrame:
-    """The same rows, dealt to all cores ahead of costly per-row work if their table is too small to be split."""
-    if rows.isStreaming or not BYTES_WORTH_SHARING < max(source_sizes(rows)) <= _small_bytes(rows.sparkSession):
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, MOST_SHARES), rows.columns[0])
-
-
-def _small_bytes(spark: SparkSession) -> int:
-    return rows_per_key(spark) * STORED_BYTES_PER_ROW
+_SIZES: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """The same rows, read back from a Parquet table in the shared folder.
 
-    This cuts the lineage in a way that survives the loss of executors, and gives the result a measured size.
+    This cuts the lineage in a way that survives the loss of executors, and measures the rows as they are written.
     A DataFrame that came from this function is returned as it is.
     """
-    if rows in _MATERIALISED:
+    if rows in _SIZES:
         return rows
-    folder = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    _MATERIALISED.add(stored)
+    folder, written = f"{scratch_folder(rows.sparkSession, 'rows')}/table", Observation()
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    width = sum((_bytes_of(column, field.dataType) for column, field in zip(columns, rows.schema)), F.lit(0))
+    rows.observe(written, F.count("*").alias("rows"), F.sum(width).alias("bytes")).write.parquet(folder)
+    stored, measures = rows.sparkSession.read.schema(rows.schema).parquet(folder), written.get
+    _SIZES[stored] = Size(measures["rows"], measures["bytes"] or 0)
     return stored
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """The same rows, materialised unless they are cheaper to compute again."""
-    return rows if is_small(rows) else materialise(rows)
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(value.cast("string"))
+    elif not isinstance(kind, ArrayType):
+        return SLOT_BYTES
+    elif isinstance(kind.elementType, (StringType, BinaryType, StructType, MapType, ArrayType)):
+        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
+    else:
+        content = F.array_size(value) * SLOT_BYTES
+    return F.coalesce(content, F.lit(0)) + SLOT_BYTES
+
+
+def measured_size(rows: DataFrame) -> Size | None:
+    """The size of a DataFrame that came from ``materialise``. That of any other is unknown."""
+    return _SIZES.get(rows)
+
+
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. It stops at the first partition that has one, whereas ``isEmpty`` opens them all."""
+    size = measured_size(rows)
+    return bool(size.rows if size else rows.select(F.lit(1)).take(1))
 
 
 def freeze(rows: DataFrame) -> DataFrame:

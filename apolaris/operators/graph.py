@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import has_rows, materialise, reusable
+from apolaris.operators.evaluation import has_rows, materialise
 from apolaris.operators.joins import equi_join, spread_join
 from apolaris.operators.skew import HotKeys
 
@@ -41,7 +41,7 @@ def label_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _simplified(edges)
     while has_rows(edges):
-        passes.append(reusable(_choose_labels(edges, seed=len(passes))))
+        passes.append(materialise(_choose_labels(edges, seed=len(passes))))
         edges = _simplified(_contract(edges, passes[-1]))
     if not passes:
         return edges.toDF("node", "label")

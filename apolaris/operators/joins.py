@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise, source_sizes
+from apolaris.operators.evaluation import materialise, measured_size
 from apolaris.operators.skew import HotKeys
 
 
@@ -86,16 +86,14 @@ def left_fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ho
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key that is expected, but not known, to be small. Null matches null.
 
-    The lookup is broadcast, which spares ``rows`` a shuffle, only if the tables behind it are together within
-    ``spark.sql.autoBroadcastJoinThreshold``, or it proves to be once it is written down. A larger one is joined by
-    ``spread_join``.
+    The lookup is written down and measured. It is broadcast, which spares ``rows`` a shuffle, only if its
+    uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by ``spread_join``,
+    with a hint that keeps Spark from judging it by its compressed files.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if 0 <= limit < sum(source_sizes(lookup)):
-        lookup = materialise(lookup)
-    if sum(source_sizes(lookup)) <= limit:
+    lookup = materialise(lookup)
+    if measured_size(lookup).bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return equi_join(rows, F.broadcast(lookup), keys, how, null_safe=True)
-    return spread_join(rows, lookup, keys, how, null_safe=True)
+    return spread_join(rows, lookup.hint("merge"), keys, how, null_safe=True)
 
 
 def as_of_join(

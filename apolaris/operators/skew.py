@@ -8,15 +8,23 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import is_small, rows_per_key
+from apolaris.operators.evaluation import measured_size
+
+ROWS_PER_KEY_SETTING = "spark.apolaris.rowsPerKey"
+DEFAULT_ROWS_PER_KEY = 100_000
 
 # A key at the threshold is expected this many times in the sample, so its size is known to about 10%.
 SAMPLED_ROWS_AT_THRESHOLD = 100
 
 
+def rows_per_key(spark: SparkSession) -> int:
+    """The number of rows up to which one key is always left to one task."""
+    return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``columns`` that hold too many rows for one task. False if there are none.
@@ -35,12 +43,13 @@ class HotKeys:
 
         Hence there are at most twice as many hot keys as partitions, whatever the size of the data.
         """
-        if is_small(rows):
+        least_rows, size = rows_per_key(rows.sparkSession), measured_size(rows)
+        if size and size.rows <= least_rows:
+            # The sample could only confirm that no key has more rows than its whole table.
             return cls(columns)
 
         types = dict(rows.dtypes)
         fingerprint = "xxhash64({})".format(", ".join(f"CAST(`{name}` AS {types[name]})" for name in columns))
-        least_rows = rows_per_key(rows.sparkSession)
         most_keys = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / least_rows)
         sampled = rows.select(F.expr(fingerprint).alias("key")).sample(fraction, seed=0)
@@ -49,9 +58,9 @@ class HotKeys:
 
         # Twice the parts that are needed, since hashing puts some of them in the same partition.
         by_ways = defaultdict(list)
-        for key, size in sizes.items():
-            if size > threshold:
-                by_ways[2 ** math.ceil(math.log2(2 * size / threshold))].append(key)
+        for key, count in sizes.items():
+            if count > threshold:
+                by_ways[2 ** math.ceil(math.log2(2 * count / threshold))].append(key)
         return cls(columns, fingerprint, dict(by_ways))
 
     def __bool__(self) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from apolaris.errors import BadDateError, EmptyFactError
 from apolaris.functions.dates import date_key
-from apolaris.operators.evaluation import has_rows, reusable
+from apolaris.operators.evaluation import has_rows, materialise
 from apolaris.operators.joins import fan_out_join, left_fan_out_join, spread_join
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import all_present
@@ -80,7 +80,7 @@ def count_per_car_day(countable: DataFrame, city: str) -> DataFrame:
 
 def credit_claims(counts: DataFrame, pairings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Multiply counted claims into fact rows. Both sides are aggregated already, so the rows are unique."""
-    credited = fan_out_join(counts, reusable(pairings), [CAR], hot_left=hot)
+    credited = fan_out_join(counts, materialise(pairings), [CAR], hot_left=hot)
     measured = credited.withColumn("qtde_sinistros", F.col("claims") * F.col("copies"))
     return measured.drop("claims", "copies").withColumnsRenamed(SOURCE_KEYS)
 

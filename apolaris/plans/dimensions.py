@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from apolaris.errors import EmptyExtractError, SavedTableError
 from apolaris.functions.dates import date_key, day_literal, month_name, weekday_name
 from apolaris.functions.text import clean, normalise_name
-from apolaris.operators.evaluation import across_cores, has_rows
+from apolaris.operators.evaluation import has_rows
 from apolaris.operators.joins import lookup_join
 from apolaris.periods import AS_OF_DAY, CALENDAR_END, CALENDAR_START
 from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, Extract, Extracts
@@ -87,7 +87,7 @@ def build_car_dimension(cars: DataFrame, load_date: date) -> DataFrame:
 
 def build_client_dimension(clients: DataFrame, load_date: date) -> DataFrame:
     """One row per source id, normalised name and CPF. The CPF stays text, so it keeps its leading zeros."""
-    names = across_cores(clients).withColumn("nome", normalise_name("nome"))
+    names = clients.withColumn("nome", normalise_name("nome"))
     members = names.select(F.col("cod_cliente").alias("id_cliente"), "nome", "cpf").distinct()
     return members.withColumn("data_criacao", day_literal(load_date))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from apolaris.errors import BadDateError, EmptyFactError
 from apolaris.functions.dates import has_expired, parse_date
-from apolaris.operators.evaluation import across_cores, has_rows, with_columns_once
+from apolaris.operators.evaluation import has_rows, with_columns_once
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import all_present
 from apolaris.periods import AS_OF
@@ -31,7 +31,7 @@ POLICY_MEASURES = ["qtde_apolices", "qtde_apolices_vigentes"]
 
 def countable_policies(policies: DataFrame) -> DataFrame:
     """The policy rows that the fact counts, under its key names and with their ``end_date``."""
-    counted = across_cores(readable_policies(policies.where(all_present(CLIENT, CAR))))
+    counted = readable_policies(policies.where(all_present(CLIENT, CAR)))
     return with_columns_once(counted, end_date=parse_date("data_fim_vigencia")).withColumnsRenamed(SOURCE_KEYS)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import lookup_join
 from apolaris.periods import AS_OF
 from apolaris.plans.claims_fact import CLAIMS_FACT, Tables, count_claims
@@ -47,7 +47,7 @@ class Star:
         if name == POLICY_FACT:
             return count_policies(self._extracts.policies, self._as_of)
         dimension = build_dimension(self._spark, name, self._extracts, self._as_of.date())
-        return reusable(dimension) if any(each.name == name for each in VALUE_DIMENSIONS) else dimension
+        return materialise(dimension) if any(each.name == name for each in VALUE_DIMENSIONS) else dimension
 
 
 def with_members(rows: DataFrame, star: Tables, *dimensions: ValueDimension) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.text import clean, one_edit_signatures, skeleton, ungarble
-from apolaris.operators.evaluation import reusable, with_columns_once
+from apolaris.operators.evaluation import materialise, with_columns_once
 from apolaris.operators.joins import equi_join, lookup_join, spread_join
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import union_all
@@ -24,7 +24,7 @@ DOMINANCE = 5
 def find_garbled_values(rows: DataFrame, column: str) -> DataFrame:
     """The values of a column that are UTF-8 read as Latin-1, repaired, and whether they then match a sound value."""
     values = rows.groupBy(F.col(column).alias("raw_value")).agg(F.count("*").alias("row_count"))
-    judged = reusable(with_columns_once(values, repaired=ungarble(F.col("raw_value"))))
+    judged = materialise(with_columns_once(values, repaired=ungarble(F.col("raw_value"))))
     is_garbled = F.col("repaired").isNotNull()
     members = judged.where(~is_garbled).select(clean("raw_value").alias("member"), F.lit(True).alias("found"))
     garbled = judged.where(is_garbled).withColumn("member", clean("repaired"))
@@ -50,10 +50,10 @@ def suggest_city_spellings(claims: DataFrame) -> DataFrame:
     cities = number_rows(comparable, [F.desc("claim_rows"), "cidade"], "rank")
 
     signature = F.explode(one_edit_signatures(F.col("skeleton"))).alias("signature")
-    signed = reusable(_of_contested_length(cities).select("rank", signature))
+    signed = materialise(_of_contested_length(cities).select("rank", signature))
     commonest = signed.groupBy("signature").agg(F.min("rank").alias("best_rank"))
     choices = spread_join(signed, commonest, ["signature"]).groupBy("rank").agg(F.min("best_rank").alias("best_rank"))
-    chosen = reusable(equi_join(cities, choices, ["rank"]))
+    chosen = materialise(equi_join(cities, choices, ["rank"]))
     suggestions = cities.toDF("suggested", "suggested_rows", "suggested_skeleton", "best_rank")
     distance = (F.col("skeleton") != F.col("suggested_skeleton")).cast("int")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.cpf import cpf_digits, is_placeholder, passes_check
 from apolaris.functions.dates import is_malformed_date
-from apolaris.operators.evaluation import reusable, with_columns_once
+from apolaris.operators.evaluation import materialise, with_columns_once
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import union_all
 from apolaris.sources.extracts import CLIENTS, Extracts
@@ -72,7 +72,7 @@ def with_cpf_status(rows: DataFrame) -> DataFrame:
 
 def check_cpfs(clients: DataFrame) -> DataFrame:
     """Each client's CPFs with their status and, if valid, the number of client ids that share them."""
-    checked = reusable(with_cpf_status(clients.select("cod_cliente", "cpf").distinct()))
+    checked = materialise(with_cpf_status(clients.select("cod_cliente", "cpf").distinct()))
     valid = checked.where(F.col("status") == "valid")
     sharing = valid.groupBy("cpf_digits").agg(F.count_distinct("cod_cliente").alias("clients_sharing"))
     return spread_join(checked, sharing, ["cpf_digits"], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import WEEKDAY_NAMES, month_key_from_number, month_number_of
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join, lookup_join
 from apolaris.periods import AS_OF_DAY, BOOKS_OPENED
 from apolaris.plans.claims_fact import CLAIMS_FACT, Tables
@@ -37,7 +37,7 @@ def roll_up_claims(star: Tables) -> DataFrame:
     """
     levels = ["ano", BRANDS.fact_key, MODELS.fact_key]
     per_car = claims_in_calendar(star, "ano").groupBy(*levels, "sk_carro").agg(_claims())
-    totals = reusable(
+    totals = materialise(
         per_car.rollup(*levels).agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("claims").alias("claims"),
@@ -65,7 +65,7 @@ def roll_up_claims(star: Tables) -> DataFrame:
 def rank_models_by_city(star: Tables, places: int = 3) -> DataFrame:
     """The models with most claims in each city, and their share of the city's claims."""
     models = star[CLAIMS_FACT].groupBy("sk_cidade", BRANDS.fact_key, MODELS.fact_key).agg(_claims())
-    models = reusable(models.where(F.col("claims") > 0))
+    models = materialise(models.where(F.col("claims") > 0))
     city_totals = models.groupBy("sk_cidade").agg(F.sum("claims").alias("city_claims"))
 
     # Spark applies a rank limit before the shuffle too, so a large city sends only a few rows from each task.

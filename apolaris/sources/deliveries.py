@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.errors import RejectedLinesError
-from apolaris.operators.evaluation import across_cores, materialise, with_columns_once
+from apolaris.operators.evaluation import materialise, with_columns_once
 from apolaris.operators.joins import lookup_join
 from apolaris.operators.ordering import number_rows, number_within
 from apolaris.operators.rows import first_per_key
@@ -51,7 +51,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     kinds = F.create_map(*[F.lit(text) for extract in EXTRACTS for text in (f"{extract.kind}.csv", extract.kind)])
     decoded = with_columns_once(
-        across_cores(lines),
+        lines,
         kind=F.try_element_at(kinds, F.substring_index("arquivo", "/", -1)),
         text=F.decode("conteudo", ENCODING),
     ).where(F.col("kind").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import lookup_join
 from apolaris.operators.ordering import in_sequence
 from apolaris.operators.skew import HotKeys
@@ -74,7 +74,7 @@ def join_quoted_breaks(lines: DataFrame) -> DataFrame:
     any CSV reader, a stray quote upsets the pairing after it; what is then joined ends up rejected.
     """
     quotes = F.regexp_count(F.decode("conteudo", ENCODING), F.lit('"'))
-    odd_lines = reusable(lines.where(quotes % 2 == 1).select("arquivo", F.col("linha").alias("opens")))
+    odd_lines = materialise(lines.where(quotes % 2 == 1).select("arquivo", F.col("linha").alias("opens")))
     records = (
         in_sequence(odd_lines, HotKeys.of(odd_lines, "arquivo"), ["opens"], following={"closes": "opens"})
         .where((F.col("position") % 2 == 1) & (F.col("closes") - F.col("opens") < MOST_LINES_PER_RECORD))

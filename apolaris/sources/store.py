@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apolaris.operators.evaluation import reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join, lookup_join
 from apolaris.operators.rows import compare_states, last_per_key, union_all
 from apolaris.session import scratch_scope, side_by_side
@@ -98,7 +98,7 @@ class Snapshot:
         In a keyed table those must be key columns. Its first and largest folder is only checked against the changes.
         """
         folders = self.folders(table)
-        wanted = reusable(within) if within is not None and folders else None
+        wanted = materialise(within) if within is not None and folders else None
 
         def matching(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else lookup_join(rows, wanted, wanted.columns, "left_semi")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join
 from apolaris.periods import AS_OF
 from apolaris.plans.claims_fact import count_per_car_day, countable_claims, credit_claims, keyed_pairings
@@ -41,7 +41,7 @@ def start_claims_fact(job: StreamJob, claims: DataFrame, loaded: Extracts) -> St
     The stream counts claims per day, city and car; only the counts that a batch changes are multiplied into fact
     rows. Cities go by name, since their ids are not known ahead.
     """
-    pairings = reusable(keyed_pairings(loaded, Star(job.spark, loaded)))
+    pairings = materialise(keyed_pairings(loaded, Star(job.spark, loaded)))
 
     def changes(counts: DataFrame, _: Snapshot) -> dict[Table, DataFrame]:
         return {LIVE_CLAIMS_FACT: credit_claims(materialise(counts), pairings)}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise, reusable
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import covering_join
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import all_present, union_all
@@ -34,7 +34,7 @@ ALERTS = Table(
 def confirm_claims(claims: DataFrame, cover: DataFrame) -> DataFrame:
     """Add ``confirmed``: whether cover for the claim's car and day arrived in time."""
     terms = cover.groupBy(CAR, "start_date", "end_date").agg(F.min("recebido_em").alias("cover_arrived"))
-    terms = reusable(terms)
+    terms = materialise(terms)
     days = claims.select(CAR, "claim_date").distinct()
     first_cover = (
         covering_join(days, terms, [CAR], "claim_date", HotKeys.of(terms, CAR))
@@ -60,7 +60,7 @@ def start_uncovered_claims(job: StreamJob, claims: DataFrame, policies: DataFram
         new_cover = batch.where(F.col("linha").isNull()).select(*COVER.columns)
         open_alerts = saved.read(ALERTS, new_cover.select(CAR).distinct()).withColumn("alerted", F.lit(True))
         cover = saved.read(COVER, new_claims.select(CAR).distinct()).unionByName(new_cover)
-        judged = confirm_claims(reusable(open_alerts.unionByName(new_claims)), cover)
+        judged = confirm_claims(materialise(open_alerts.unionByName(new_claims)), cover)
         raised_or_withdrawn = judged.where(F.col("alerted") == F.col("confirmed"))
         return {COVER: new_cover, ALERTS: raised_or_withdrawn.withColumnRenamed("confirmed", DELETED)}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from apolaris.operators.evaluation import ROWS_PER_KEY_SETTING
+from apolaris.operators.skew import ROWS_PER_KEY_SETTING
 from apolaris.session import build_session
 from tests.awkward import awkward_extracts
 from tests.support import write_extracts

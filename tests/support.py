@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from apolaris.definitions import definition
@@ -22,6 +23,8 @@ ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(
 
 def shared_data(name: str) -> str:
     """A folder of the shared test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise
+from apolaris.operators.evaluation import materialise, measured_size
 from apolaris.operators.graph import link_by_shared, with_components
 from apolaris.operators.intervals import merge_intervals
 from apolaris.operators.joins import as_of_join, left_fan_out_join, lookup_join, spread_join
@@ -18,6 +18,7 @@ from apolaris.operators.ordering import in_sequence, number_rows
 from apolaris.operators.series import running_series
 from apolaris.operators.skew import HotKeys
 from apolaris.session import shared_folder, side_by_side
+from apolaris.sources.filesystem import stored_bytes
 from tests.support import assert_rows, connected_groups, physical_plan
 
 HOT = 7
@@ -60,6 +61,19 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
     assert_rows(joined, [(key, value, sizes[key]) for key, value in ROWS])
 
 
+def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
+    lookup = materialise(spark.range(1000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100_000).alias("text")))
+    assert sum(stored_bytes(spark, file) for file in lookup.inputFiles()) < 1_000_000
+    assert measured_size(lookup) == (1000, 100_016_000)
+    joined = lookup_join(spark.createDataFrame(ROWS, "key bigint, value int"), lookup, ["key"])
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_nested_values_count_towards_the_measured_size(spark):
+    nested = spark.sql("SELECT array(named_struct('a.b', 'xyz')) AS `odd.name`, array(1, 2) AS pair, string(NULL) AS text")
+    assert measured_size(materialise(nested)) == (1, (8 + 8 + 8 + 3) + (8 + 16) + 8)
+
+
 def test_as_of_join_takes_the_last_version_not_after_the_row(crowded_spark, rows):
     versions = [(key, value) for key, value in ROWS[::9] if key is not None]
     table = crowded_spark.createDataFrame(versions, "key bigint, since int")
