@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from apolaris.session import scratch_folder, shared_folder
+from apolaris.session import scratch_space, shared_folder
+from apolaris.sources.filesystem import TemporaryFolder
 
 # Spark keeps every value, or the address of a longer one, in a slot of this many bytes.
 SLOT_BYTES = 8
@@ -23,6 +24,7 @@ class Size(NamedTuple):
 
 
 _SIZES: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -33,15 +35,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     if rows in _SIZES:
         return rows
-    folder, written = f"{scratch_folder(rows.sparkSession, 'rows')}/table", Observation()
+    folder, written = scratch_space(rows.sparkSession, "rows"), Observation()
+    table = f"{folder.location}/table"
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
     width = sum((_bytes_of(column, field.dataType) for column, field in zip(columns, rows.schema)), F.lit(0))
-    rows.observe(written, F.count("*").alias("rows"), F.sum(width).alias("bytes")).write.parquet(folder)
-    stored, measures = rows.sparkSession.read.schema(rows.schema).parquet(folder), written.get
-    _SIZES[stored] = Size(measures["rows"], measures["bytes"] or 0)
+    rows.observe(written, F.count("*").alias("rows"), F.sum(width).alias("bytes")).write.parquet(table)
+    stored, measures = rows.sparkSession.read.schema(rows.schema).parquet(table), written.get
+    _SIZES[stored], _FOLDERS[stored] = Size(measures["rows"], measures["bytes"] or 0), folder
     return stored
 
 
+def discard(stored: DataFrame) -> None:
+    """Give back the space of a table that ``materialise`` wrote, once nothing will read it again."""
+    _FOLDERS.pop(stored).remove()
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)

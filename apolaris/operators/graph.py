@@ -20,7 +20,8 @@ def link_by_shared(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFra
     holders = rows.select(F.col(node).alias("a"), *shared)
     smallest = holders.groupBy(*shared).agg(F.min("a").alias("b"), F.max("a").alias("_largest"))
     anchors = smallest.where(F.col("b") != F.col("_largest")).drop("_largest")
-    return spread_join(holders, anchors, shared, where=F.col("a") != F.col("b")).select("a", "b")
+    is_other = F.col("a") != F.col("b")
+    return spread_join(holders, anchors, shared, hot=HotKeys.of(rows, *shared), where=is_other).select("a", "b")
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame, *totals: Column) -> DataFrame:

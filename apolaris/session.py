@@ -54,12 +54,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_space(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new, empty folder in the shared space. It lasts until the application or the ``scratch_scope`` ends."""
     folder = TemporaryFolder(spark, shared_folder(spark), label)
     if scope := _SCRATCH_SCOPE.get():
         scope.callback(folder.remove)
-    return folder.location
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The location of a new ``scratch_space``."""
+    return scratch_space(spark, label).location
 
 
 @contextmanager
