@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.llm.batches import as_matrix, as_rows
+from apolaris.llm.components import find_roots, label_links
 from apolaris.llm.tables import read_table, settle
 from apolaris.llm.vectors import Vectors, sample_rows, unit_length
-from apolaris.operators.graph import label_components
 from apolaris.operators.joins import spread_join
 
 BLOCK_ROWS = 512
@@ -59,7 +59,7 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index:
         comparable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
     found = settle(_search(distinct, threshold, index))
-    labels = label_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).toDF("vec_id", "group")
+    labels = label_links(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).toDF("vec_id", "group")
 
     judged = settle(
         distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
@@ -143,10 +143,8 @@ def _links_in_tile(tile: pa.Table, pivot: int, low: int, high: int, threshold: f
     left, right, units = left[rows], right[columns], unit_length(as_matrix(tile["embedding"]))
     at_left, at_right = np.nonzero(is_candidate[rows][:, columns] & (units[left] @ units[right].T >= threshold))
     ends = np.concatenate([left[at_left], right[at_right]])
-    other_ends = np.roll(ends, len(at_left))
-
-    links = np.bincount(ends, copies[other_ends], len(ids)).astype(np.int64)
-    roots = ids[_roots(ends, other_ends, len(ids))]
+    links = np.bincount(ends, copies[np.roll(ends, len(at_left))], len(ids)).astype(np.int64)
+    roots = ids[find_roots(left[at_left], right[at_right], len(ids))]
     return pa.table({"vec_id": ids[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
 
@@ -158,15 +156,6 @@ def _in_common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return holds[: len(left)] @ holds[len(left) :].T
 
 
-def _roots(ends: np.ndarray, other_ends: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes, the first node that the edges connect it to."""
-    roots = np.arange(count)
-    while (roots[ends] != roots[other_ends]).any():
-        np.minimum.at(roots, ends, roots[other_ends])
-        roots = roots[roots]
-    return roots
-
-
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group, where those of one label link at a cosine of 0.93."""
     return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
