@@ -23,6 +23,9 @@ def _creative_commons(code: str, name: str) -> list[str]:
     return [f"Licensed under CC {code} 4.0", f"Licensed under a Creative Commons {name} 4.0 International License"]
 
 
+# Reserving all rights grants nothing, so it gives way to any licence that stands beside it.
+NO_GRANT = "LicenseRef-Proprietary"
+
 # By SPDX identifier.
 TEMPLATES = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
@@ -55,7 +58,7 @@ TEMPLATES = {
     ],
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
-    "LicenseRef-Proprietary": ["All rights reserved"],
+    NO_GRANT: ["All rights reserved"],
     "MIT": [
         "Licensed under the MIT License",
         "Released under the MIT License",

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from apolaris.llm.licence_templates import TEMPLATES
+from apolaris.llm.licence_templates import NO_GRANT, TEMPLATES
 from apolaris.llm.tables import settle
 from apolaris.operators.evaluation import with_columns_once
 from apolaris.operators.joins import lookup_join, spread_join
@@ -50,7 +50,7 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     )
     notices = settle(noticed.select("file_no", F.explode("notices").alias("notice")))
     matches = match_templates(notices.select("notice").distinct(), templates).where(F.col("similarity") >= threshold)
-    finding = F.max(F.struct("evidence", "licence", "similarity")).alias("own")
+    finding = F.max(F.struct((F.col("licence") != NO_GRANT).alias("grants"), "evidence", "licence", "similarity")).alias("own")
     own = spread_join(notices, matches, ["notice"]).groupBy("file_no").agg(finding)
     judged = settle(noticed.drop("notices").join(own, "file_no", "left"))
 

@@ -35,8 +35,11 @@ WRAPPER_WORDS = set("has with no without category tag".split())
 # A list or container is a menu if it has this many links and they make up this share of its text.
 MENU_LINKS, MENU_SHARE = 3, 0.8
 
-# A container's score is its text outside links, weighed by these factors.
-PER_LEVEL_ABOVE_TEXT, IF_NAMED_ARTICLE, PER_FURNITURE_AROUND = 0.7, 2.5, 0.01
+# A container's score is its text outside links, weighed by these factors. Levels within an article cost nothing.
+PER_LEVEL_ABOVE_TEXT = 0.5
+PER_FURNITURE_AROUND = 0.01
+IF_NAMED_ARTICLE = 2.5
+IF_ARTICLE_ELEMENT = 4
 
 
 @dataclass(slots=True)
@@ -54,6 +57,10 @@ class _Element:
     score: float = 0.0
     furniture_depth: int = 0
 
+    def weighed_score(self) -> float:
+        emphasis = IF_ARTICLE_ELEMENT if self.tag == "article" else IF_NAMED_ARTICLE if self.is_article else 1
+        return self.score * emphasis * PER_FURNITURE_AROUND**self.furniture_depth
+
 
 def outline_page(html: str | None) -> dict:
     """A page's ``declared_language``, its text ``blocks`` in order, and its scored ``containers``.
@@ -70,7 +77,7 @@ def outline_page(html: str | None) -> dict:
     containers = [
         {
             "path": each.path,
-            "score": each.score * (IF_NAMED_ARTICLE if each.is_article else 1) * PER_FURNITURE_AROUND**each.furniture_depth,
+            "score": each.weighed_score(),
             "first_block": each.first_block,
             "end_block": each.end_block,
             "furniture_depth": each.furniture_depth,
@@ -161,7 +168,8 @@ class _PageReader(HTMLParser):
             parent.links += element.links
             parent.characters += element.characters
             parent.linked_characters += element.linked_characters
-            parent.score += element.score * (PER_LEVEL_ABOVE_TEXT if element.tag in CONTAINERS else 1)
+            is_within_article = element.tag != "article" and (self._open["article"] or element.is_article and parent.is_article)
+            parent.score += element.score * (1 if is_within_article or element.tag not in CONTAINERS else PER_LEVEL_ABOVE_TEXT)
         if self._unread is element:
             self._unread = None
         self._current = parent
