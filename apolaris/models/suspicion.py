@@ -25,9 +25,6 @@ from apolaris.plans.staging import stage_claims
 from apolaris.quality.validation import with_cpf_status
 from apolaris.sources.extracts import CAR, CLIENT, Extracts
 
-# An id with more claims than this is a catch-all for unidentified cars. Its history says nothing about one claim.
-MOST_CLAIMS_OF_A_CAR = 250
-
 # Signals are compared in steps of a quarter of a doubling, which leaves each a few hundred grades at most.
 GRADES_PER_DOUBLING = 4
 
@@ -47,6 +44,7 @@ class Signal(NamedTuple):
 
 SIGNALS = [
     Signal("late_report", "timing"),
+    Signal("future_date", "timing"),
     Signal("new_policy", "timing", -1),
     Signal("no_cover", "timing"),
     Signal("rare_city", "place", -1),
@@ -80,33 +78,52 @@ def _describe_clients(claims: DataFrame, extracts: Extracts) -> DataFrame:
     return equi_join(equi_join(claimed, cars, [CLIENT]), verified, [CLIENT], "left").fillna(False)
 
 
+def _describe_car_days(claims: DataFrame) -> DataFrame:
+    """Per car and day with a claim: its claims in the year up to that day. The calendar bounds the window."""
+    days = claims.where(all_present(CAR, "claim_date")).groupBy(CAR, "claim_date").count()
+    last_year = Window.partitionBy(CAR).orderBy(F.unix_date("claim_date")).rangeBetween(-364, 0)
+    return days.select(CAR, "claim_date", F.sum("count").over(last_year).alias("frequent_claims"))
+
+
+def _describe_car_cities(claims: DataFrame) -> DataFrame:
+    """Per car and city with a claim: one in how many of its claims lies in a city where it has that few or fewer.
+
+    The window runs over a car's distinct counts, of which there are about the square root of its claims at most.
+    """
+    cities = materialise(claims.where(all_present(CAR)).groupBy(CAR, "cidade").agg(F.count("*").alias("claims_here")))
+    car = Window.partitionBy(CAR)
+    one_in = F.sum("claims").over(car) / F.sum("claims").over(car.orderBy("claims_here"))
+    counts = cities.groupBy(CAR, "claims_here").agg(F.sum("claims_here").alias("claims"))
+    rarities = counts.select(CAR, "claims_here", one_in.alias("unusual_city_for_car"))
+    return spread_join(cities, rarities, [CAR, "claims_here"]).drop("claims_here")
+
+
 def measure_claims(extracts: Extracts) -> DataFrame:
     """Each claim with one column per signal, null where it cannot be measured."""
     claims = materialise(claims_with_policy(extracts))
-    registered = extracts.cars.select(F.col("id").alias(CAR), F.lit(True).alias("registered")).distinct()
-    cars = equi_join(claims.groupBy(CAR).agg(F.count("*").alias("car_claims")), registered, [CAR], "left")
+    registered = extracts.cars.where(all_present("id")).select(F.col("id").alias(CAR), F.lit(True).alias("registered"))
+    descriptions = {
+        (CLIENT,): _describe_clients(claims, extracts),
+        (CAR,): registered.distinct(),
+        (CAR, "claim_date"): _describe_car_days(claims),
+        (CAR, "cidade"): _describe_car_cities(claims),
+    }
     rows = lookup_join(claims, claims.groupBy("cidade").agg(F.count("*").alias("city_claims")), ["cidade"])
-    rows = spread_join(rows, _describe_clients(claims, extracts), [CLIENT], "left", hot=HotKeys.of(claims, CLIENT))
-    rows = spread_join(rows, cars, [CAR], "left", hot=HotKeys.of(claims, CAR))
-
-    # A claim on a catch-all or missing car stands alone, so no window holds more claims than one car can have.
-    is_one_car = F.col("car_claims") <= MOST_CLAIMS_OF_A_CAR
-    car = Window.partitionBy(CAR, "alone")
-    alone = F.when(is_one_car, None).otherwise(F.col("linha"))
-    rows = rows.withColumns({"alone": alone, "day": F.unix_date("claim_date")})
-    rows = rows.withColumn("claims_here", F.count("*").over(Window.partitionBy(CAR, "alone", "cidade")))
-    in_cities_as_rare = F.count("*").over(car.orderBy("claims_here"))
-    in_last_year = F.count("*").over(car.orderBy("day").rangeBetween(-364, 0))
+    for keys, described in descriptions.items():
+        rows = spread_join(rows, described, keys, "left", hot=HotKeys.of(claims, *keys), null_safe=True)
+
+    delay = F.datediff(F.col("recebido_em").cast("date"), "claim_date")
     return rows.select(
         *claims.columns,
-        F.abs(F.datediff(F.col("recebido_em").cast("date"), "claim_date")).alias("late_report"),
+        F.when(delay < 0, 0).otherwise(delay).alias("late_report"),
+        F.when(delay > 0, 0).otherwise(-delay).alias("future_date"),
         F.datediff("claim_date", "start_date").alias("new_policy"),
         F.col("start_date").isNull().alias("no_cover"),
         F.col("city_claims").alias("rare_city"),
-        F.when(is_one_car, F.col("car_claims") / in_cities_as_rare).alias("unusual_city_for_car"),
-        F.when(is_one_car, in_last_year).alias("frequent_claims"),
+        "unusual_city_for_car",
+        "frequent_claims",
         F.col("registered").isNull().alias("unknown_car"),
-        F.when(is_one_car, F.col("client_claims") / F.col("client_cars")).alias("claim_prone_client"),
+        (F.col("client_claims") / F.col("client_cars")).alias("claim_prone_client"),
         (~F.col("verified")).alias("unverified_client"),
     )
 

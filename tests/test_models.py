@@ -14,7 +14,7 @@ from apolaris.models.city_forecast import city_claims_forecast, forecast_cities
 from apolaris.models.claim_frequency import claim_frequency_model, predict_claim_days
 from apolaris.models.lapse import describe_terms, policy_lapse_model
 from apolaris.models.segments import COUNTS, client_segments
-from apolaris.models.suspicion import suspicious_claim_scores
+from apolaris.models.suspicion import measure_claims, suspicious_claim_scores
 from apolaris.periods import AS_OF
 from apolaris.sources.extracts import CLAIMS, Extracts
 from tests.support import as_tuples, assert_matches_sql, assert_rows, run_sql, shared_data, write_extracts
@@ -148,10 +148,29 @@ def test_planted_oddities_head_the_review_queue(spark, tmp_path):
     claims[2] = (2, 2, "1/6/2020", "Lugar Nenhum", 2, reported)
     policies[3] = (3, "31/5/2020", "1/1/2021", 3, 3, reported)
     del policies[4]
+    claims[6] = (6, 6, "1/12/2020", "Natal", 6, reported)
+    # A made-up taxpayer number with the right check digits.
+    clients = [(car, None, "123" if car == 7 else "12345678909", reported) for car in cars]
     registered = [(car, car, "Fiat", "Uno", None, None, None, reported) for car in cars if car != 5]
-    data_dir = write_extracts(tmp_path, cars=registered, claims=claims.values(), policies=policies.values())
-    queue = suspicious_claim_scores(spark, data_dir).where("review_rank <= 5").select("cod_sinistro", "main_reason")
-    assert_rows(queue, enumerate(["late_report", "rare_city", "new_policy", "no_cover", "unknown_car"], 1))
+    data_dir = write_extracts(tmp_path, registered, clients, policies.values(), claims.values())
+    queue = suspicious_claim_scores(spark, data_dir).where("review_rank <= 7").select("cod_sinistro", "main_reason")
+    reasons = ["late_report", "rare_city", "new_policy", "no_cover", "unknown_car", "future_date", "unverified_client"]
+    assert_rows(queue, enumerate(reasons, 1))
+
+
+def test_a_history_counts_however_many_claims_a_car_has(crowded_spark, tmp_path):
+    claims_of = {1: 250, 2: 251} | dict.fromkeys(range(10, 1500), 1)
+    rows = [("1/6/2020", "Natal", car) for car, count in claims_of.items() for _ in range(count)]
+    rows += [("2/6/2019", "Natal", 3), ("3/6/2019", "Natal", 3), ("3/6/2019", "Natal", 3), ("1/6/2020", None, 3)]
+    policies = [(car, "1/1/2019", None, min(car, 3) if car < 5 else car, car, AS_OF) for car in [*claims_of, 3, 4]]
+    data_dir = write_extracts(tmp_path, policies=policies, claims=[(no, no, *row, AS_OF) for no, row in enumerate(rows)])
+
+    measured = measure_claims(Extracts.read(crowded_spark, data_dir)).where("carro_cod_carro <= 3")
+    history = measured.select("carro_cod_carro", "frequent_claims", "unusual_city_for_car", "claim_prone_client")
+    expected = [(1, 250, 1.0, 250.0), (2, 251, 1.0, 251.0), (3, 1, 1.0, 2.0), (3, 3, 1.0, 2.0), (3, 3, 4.0, 2.0)]
+    assert_rows(history.distinct(), expected)
+    scores = dict(suspicious_claim_scores(crowded_spark, data_dir).groupBy("carro_cod_carro").avg("score").collect())
+    assert scores[2] == pytest.approx(scores[1]) and scores[1] > scores[10] + 2
 
 
 def test_every_claim_is_ranked_once(crowded_spark, awkward_rows, awkward_dir):
