@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.coverage.claim_matching import match_policies
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import all_present, union_all
-from apolaris.operators.skew import HotKeys
-from apolaris.plans.claims_fact import SOURCE_KEYS, Tables, build_bridge, countable_claims
+from apolaris.plans.claims_fact import Tables, build_bridge
 from apolaris.plans.star import Star
 from apolaris.reports.clients import claims_per_client
 from apolaris.sources.extracts import CAR, CLIENT, Extracts
@@ -22,17 +22,15 @@ def attribute_claims(extracts: Extracts, star: Tables) -> DataFrame:
     than once, so they show by how much the fact overstates a client. All three use dated rows that have an id.
     """
     claims = extracts.claims.where(all_present("cod_sinistro"))
-    per_car = countable_claims(claims).groupBy(F.col(CAR).alias("sk_carro")).count()
-    shares = build_bridge(extracts.policies).where(all_present("weight"))
-    hot = HotKeys.of(extracts.policies.withColumnsRenamed(SOURCE_KEYS), "sk_carro")
+    matched = materialise(match_policies(claims, extracts.policies).where("status != 'undated'").select(CAR, CLIENT))
+    per_car = matched.groupBy(F.col(CAR).alias("sk_carro")).count()
+    shares = materialise(build_bridge(extracts.policies).where(all_present("weight")))
     credits = [
         claims_per_client(star).withColumnRenamed("claims", "fact_claims"),
-        spread_join(shares, per_car, ["sk_carro"], hot=hot).select(
+        spread_join(shares, per_car, ["sk_carro"]).select(
             "sk_cliente", (F.col("weight") * F.col("count")).alias("shared_claims")
         ),
-        match_policies(claims, extracts.policies)
-        .where(all_present(CLIENT))
-        .select(F.col(CLIENT).alias("sk_cliente"), F.lit(1).alias("covered_claims")),
+        matched.where(all_present(CLIENT)).select(F.col(CLIENT).alias("sk_cliente"), F.lit(1).alias("covered_claims")),
     ]
     stacked = union_all(credits)
     return stacked.groupBy("sk_cliente").agg(*[F.sum(name).alias(name) for name in stacked.columns[1:]]).fillna(0)

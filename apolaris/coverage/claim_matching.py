@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal
 from apolaris.operators.evaluation import materialise
-from apolaris.operators.intervals import covering_join
+from apolaris.operators.intervals import best_covering
 from apolaris.operators.joins import as_of_join
-from apolaris.operators.rows import all_present, last_per_key, union_all
+from apolaris.operators.rows import all_present, last_per_key
 from apolaris.operators.skew import HotKeys
 from apolaris.plans.staging import clean_cars, dated_claims, policy_cover, stage_claims
 from apolaris.sources.extracts import CAR, CARS, CLAIMS, CLIENT, POLICIES
@@ -28,13 +28,11 @@ def policy_timeline(policies: DataFrame) -> DataFrame:
     the entry that opens every car's timeline.
     """
     of_cars = policies.where(all_present(CAR))
-    terms = materialise(
-        policy_cover(of_cars).groupBy(CAR, "start_date", "end_date").agg(F.max(F.struct(*PRECEDENCE)).alias("policy"))
-    )
-    changes = terms.select(CAR, F.explode(F.array("start_date", "end_date")).alias("since")).distinct()
-    contenders = covering_join(changes, terms, [CAR], "since", HotKeys.of(terms, CAR)).select(CAR, "since", "policy")
+    terms = materialise(policy_cover(of_cars).select(CAR, "end_date", *PRECEDENCE))
+    changes = terms.select(CAR, F.explode(F.array("start_date", "end_date")).alias("since"))
     openings = of_cars.select(CAR, day_literal(date.min).alias("since"))
-    return union_all([contenders, changes, openings]).groupBy(CAR, "since").agg(F.max("policy").alias("policy"))
+    ranked = terms.withColumn("policy", F.struct(*PRECEDENCE))
+    return best_covering(changes.union(openings), ranked, [CAR], "since", "policy")
 
 
 def match_policies(claims: DataFrame, policies: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal, month_key
 from apolaris.operators.evaluation import materialise
-from apolaris.operators.intervals import covering_join, longest_per_start
+from apolaris.operators.intervals import best_covering, longest_per_start
 from apolaris.operators.joins import equi_join, spread_join
 from apolaris.operators.ordering import in_sequence
 from apolaris.operators.rows import all_present
@@ -41,9 +41,8 @@ def term_outcomes(terms: DataFrame) -> DataFrame:
         in_time = longest_per_start(terms, keys).withColumns(
             {name: F.col("start_date"), "start_date": F.date_sub("start_date", GRACE_DAYS)}
         )
-        ends = terms.select(*keys, F.col("end_date").alias("day")).distinct()
-        latest = covering_join(ends, in_time, keys, "day").groupBy(*keys, "day").agg(F.max(name).alias(name))
-        return latest.withColumnRenamed("day", "end_date")
+        ends = terms.select(*keys, F.col("end_date").alias("day"))
+        return best_covering(ends, in_time, keys, "day", name).withColumnRenamed("day", "end_date")
 
     judged = spread_join(terms, latest_start([CAR], "by_anyone"), [CAR, "end_date"], "left")
     judged = equi_join(judged, latest_start([CAR, CLIENT], "by_client"), [CAR, CLIENT, "end_date"], "left")

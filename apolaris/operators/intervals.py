@@ -7,7 +7,7 @@ however many rows a key has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,6 +73,47 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def best_covering(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    value: str,
+    best: Callable[[str], Column] = F.max,
+) -> DataFrame:
+    """Each distinct key and ``day`` of the points, with the ``best`` ``value`` among the intervals that hold it, or null.
+
+    ``best`` is ``max`` or ``min``. No point is paired with an interval. Number the days, and an interval's first and
+    last day differ in some highest bit, its level. At that level it covers the tail of one aligned block of days and
+    the head of the next. So a running best along each block serves all the points in it, and a point consults one
+    block per level that its key's intervals use.
+    """
+
+    def day_number(of: Column | str) -> Column:
+        return F.datediff(of, day_literal(date.min))
+
+    last_day = F.date_sub("end_date", 1)
+    level = (F.length(F.bin(day_number("start_date").bitwiseXOR(day_number(last_day)))) - 1).alias("_level")
+    edges = intervals.select(*keys, F.explode(F.array("start_date", last_day)).alias(day), level, value)
+    marks = edges.unionByName(points.select(*keys, day), allowMissingColumns=True)
+
+    is_point = F.col("_level").isNull()
+    levels = F.when(is_point, F.collect_set("_level").over(Window.partitionBy(*keys))).otherwise(F.array("_level"))
+    block = F.call_function("shiftright", day_number(day), F.col("_consulted"))
+    towards_the_middle = F.when(block % 2 == 0, day_number(day)).otherwise(-day_number(day))
+    along_block = Window.partitionBy(*keys, "_consulted", block).orderBy(towards_the_middle, is_point)
+    return (
+        marks.groupBy(*keys, day, "_level")
+        .agg(best(value).alias(value))
+        .withColumn("_levels", levels)
+        .withColumn("_consulted", F.explode_outer("_levels"))
+        .withColumn(value, best(value).over(along_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(is_point)
+        .groupBy(*keys, day)
+        .agg(best(value).alias(value))
+    )
+
+
 def covering_join(
     points: DataFrame,
     intervals: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from apolaris.operators.evaluation import materialise, measured_size
 from apolaris.operators.graph import link_by_shared, with_components
-from apolaris.operators.intervals import merge_intervals
+from apolaris.operators.intervals import best_covering, merge_intervals
 from apolaris.operators.joins import as_of_join, left_fan_out_join, lookup_join, spread_join
 from apolaris.operators.ordering import in_sequence, number_rows
 from apolaris.operators.series import running_series
@@ -111,6 +111,26 @@ def test_touching_nested_and_repeated_intervals_merge(spark):
     assert_rows(merge_intervals(intervals, ["key"]), [(1, 1, day(0), day(12)), (1, 2, day(13), day(20))])
 
 
+@pytest.mark.parametrize(("best", "choose"), [(F.max, max), (F.min, min)])
+def test_the_best_covering_interval_is_found_without_a_join(spark, best, choose):
+    rng, first = random.Random(4), date(2019, 1, 1)
+    starts = [first + timedelta(days=rng.randrange(300)) for _ in range(150)]
+    intervals = [(no % 3, day, day + timedelta(days=rng.choice([1, 2, 3, 9, 70])), no) for no, day in enumerate(starts)]
+    intervals.append((2, date.min, date.max, 75))
+    points = [(key, first + timedelta(days=offset)) for key in range(4) for offset in range(-3, 400)]
+    found = best_covering(
+        spark.createDataFrame(points * 2, "key int, day date"),
+        spark.createDataFrame(intervals, "key int, start_date date, end_date date, value int"),
+        ["key"],
+        "day",
+        "value",
+        best,
+    )
+    covering = {(key, day): [v for k, start, end, v in intervals if k == key and start <= day < end] for key, day in points}
+    assert_rows(found, [(*point, choose(values, default=None)) for point, values in covering.items()])
+    assert "Join" not in physical_plan(found)
+
+
 def test_a_running_series_has_no_gaps(spark):
     changes = spark.createDataFrame([(1, 1, 2), (1, 1, 1), (1, 3, -1), (1, 9, 5)], "key int, step int, change int")
     expected = [(1, 0, 0, 0), (1, 1, 3, 3), (1, 2, 0, 3), (1, 3, -1, 2), (1, 4, 0, 2)]
