@@ -20,6 +20,8 @@ UNMARKED = "AAAAAACEEEEIIIINOOOOOUUUUY"
 ASCII_SPELLINGS = {"\xa0": " ", "ª": "a", "´": "'", "º": "o", "Ð": "D", "Ø": "O", "Ÿ": "Y"}
 ASCII_EXPANSIONS = {"Æ": "AE", "Þ": "Th"}
 
+SIGNATURE_STRIDE = 256
+
 
 def strip(text: Column | str) -> Column:
     """Text without its outer white space."""
@@ -66,16 +68,29 @@ def one_edit_signatures(ascii_text: Column) -> Column:
     """Signatures of which two texts share one exactly if at most one character is inserted, deleted or replaced.
 
     Each describes the text around one gap, which lies either between two characters or over one. The two sides
-    are hashed, so that a signature has the same size however long the text is.
+    are hashed, so that a signature has the same size however long the text is. A side's whole strides are hashed
+    once for all the gaps that share them, so a long text is not read again for each of its gaps.
     """
-    data, length = ascii_text.cast("binary"), F.octet_length(ascii_text)
 
-    def around(gap: Column) -> Column:
-        before = F.substr(data, F.lit(1), F.shiftright(gap, 1))
-        after = F.substr(data, F.shiftright(gap + 1, 1) + 1, length)
-        return F.struct(F.xxhash64(before).alias("before"), F.xxhash64(after).alias("after"))
+    def prepared(data: Column) -> Column:
+        counts = F.sequence(F.lit(0), F.length(data), F.lit(SIGNATURE_STRIDE))
+        heads = F.transform(counts, lambda count: F.xxhash64(F.substr(data, F.lit(1), count)))
+        tails = F.transform(counts, lambda count: F.xxhash64(F.substr(data, F.length(data) - count + 1, count)))
+        return F.struct(data.alias("data"), heads.alias("heads"), tails.alias("tails"))
+
+    def signatures(text: Column) -> Column:
+        def side(strides: str, count: Column, start: Column) -> Column:
+            rest = F.substr(text["data"], start + 1, count % SIGNATURE_STRIDE)
+            return F.xxhash64(text[strides][(count / SIGNATURE_STRIDE).cast("int")], rest)
+
+        def around(gap: Column) -> Column:
+            left, right = F.shiftright(gap, 1), F.shiftright(gap + 1, 1)
+            before = side("heads", left, left - left % SIGNATURE_STRIDE)
+            return F.struct(before.alias("before"), side("tails", F.length(text["data"]) - right, right).alias("after"))
+
+        return F.transform(F.sequence(F.lit(0), 2 * F.length(text["data"])), around)
 
-    return F.transform(F.sequence(F.lit(0), 2 * length), around)
+    return F.flatten(F.transform(F.transform(F.array(ascii_text.cast("binary")), prepared), signatures))
 
 
 def as_multibyte_utf8(data: Column) -> Column:

@@ -43,7 +43,9 @@ def test_only_utf8_read_as_latin1_is_repaired_and_only_once(spark):
     assert evaluate(spark, text.ungarble, expected) == list(expected.values())
 
 
-def test_texts_share_a_signature_exactly_when_one_edit_apart(spark):
+@pytest.mark.parametrize("stride", [2, text.SIGNATURE_STRIDE])
+def test_texts_share_a_signature_exactly_when_one_edit_apart(spark, monkeypatch, stride):
+    monkeypatch.setattr(text, "SIGNATURE_STRIDE", stride)
     words = ["".join(letters) for length in range(5) for letters in itertools.product("AB1", repeat=length)]
     signatures = dict(zip(words, map(set, evaluate(spark, text.one_edit_signatures, words))))
 
