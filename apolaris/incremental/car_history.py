@@ -25,10 +25,15 @@ CAR_HISTORY = Table(
     f"id_carro bigint, version int, {_TRACKED_SCHEMA}, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "is_current boolean",
     keys=("id_carro", "version"),
+    bucket_by="id_carro",
 )
 
 # Rows that change nothing are kept too: a late row can turn one of them into a return to earlier values.
-CAR_SIGHTINGS = Table("car_sightings", f"id_carro bigint, recebido_em timestamp_ntz, linha bigint, {_TRACKED_SCHEMA}")
+CAR_SIGHTINGS = Table(
+    "car_sightings",
+    f"id_carro bigint, recebido_em timestamp_ntz, linha bigint, {_TRACKED_SCHEMA}",
+    bucket_by="id_carro",
+)
 
 
 def car_sightings(cars: DataFrame) -> DataFrame:

@@ -36,8 +36,9 @@ SAVED_CLAIMS_FACT = Table(
     "sk_data int, cidade string, marca string, modelo string, sk_cliente bigint, sk_carro bigint, "
     "qtde_sinistros bigint",
     keys=("sk_data", "cidade", "marca", "modelo", "sk_cliente", "sk_carro"),
+    bucket_by="sk_carro",
 )
-CLAIM_COUNTS = Table("claim_counts", f"sk_data int, cidade string, {CAR} bigint, claims bigint")
+CLAIM_COUNTS = Table("claim_counts", f"sk_data int, cidade string, {CAR} bigint, claims bigint", bucket_by=CAR)
 CAR_VARIANTS = Table("car_variants", f"{CAR} bigint, marca string, modelo string, copies bigint")
 INSURED_LINKS = Table("insured_links", f"{CAR} bigint, {CLIENT} bigint")
 UNDATED_CLAIMS = Table("undated_claims", f"{CLAIMS.schema}, reason string")

@@ -21,7 +21,10 @@ MEMBER_TABLES = {
     for each in VALUE_DIMENSIONS
 }
 CURRENT_CLIENTS = Table(
-    "dim_clientes", "id_cliente bigint, nome string, cpf string, updated_at timestamp_ntz", keys=("id_cliente",)
+    "dim_clientes",
+    "id_cliente bigint, nome string, cpf string, updated_at timestamp_ntz",
+    keys=("id_cliente",),
+    bucket_by="id_cliente",
 )
 CLIENT_PRECEDENCE = ["updated_at", "nome", "cpf"]
 

@@ -23,6 +23,7 @@ SAVED_POLICY_FACT = Table(
     "fato_apolices",
     "sk_cliente bigint, sk_carro bigint, qtde_apolices bigint, qtde_apolices_vigentes bigint, id_apolice bigint",
     keys=tuple(POLICY_GRAIN),
+    bucket_by="sk_carro",
 )
 
 # The ends that still lay ahead when their policies were merged. They let policies expire without a second reading.

@@ -7,6 +7,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ DEFAULT_ROWS_PER_KEY = 100_000
 # A key at the threshold is expected this many times in the sample, so its size is known to about 10%.
 SAMPLED_ROWS_AT_THRESHOLD = 100
 
+_FOUND: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
 
 def rows_per_key(spark: SparkSession) -> int:
     """The number of rows up to which one key is always left to one task."""
@@ -41,8 +44,16 @@ class HotKeys:
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """Estimate key sizes from a sample. A hot key fills at least half a shuffle partition by itself.
 
-        Hence there are at most twice as many hot keys as partitions, whatever the size of the data.
+        Hence there are at most twice as many hot keys as partitions, whatever the size of the data. A DataFrame is
+        sampled once, however many joins or batches ask.
         """
+        found = _FOUND.setdefault(rows, {})
+        if columns not in found:
+            found[columns] = cls._sample(rows, columns)
+        return found[columns]
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, columns: tuple[str, ...]) -> HotKeys:
         least_rows, size = rows_per_key(rows.sparkSession), measured_size(rows)
         if size and size.rows <= least_rows:
             # The sample could only confirm that no key has more rows than its whole table.

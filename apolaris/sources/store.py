@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,10 @@ MOST_FOLDERS = 8
 # A folder is left alone while it is over this many times the size of all later ones, so rows are seldom rewritten.
 FOLD_RATIO = 4
 
+# A store keeps the number of buckets with which it was begun.
+BUCKETS_SETTING = "spark.apolaris.storeBuckets"
+DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,17 +42,25 @@ class Table:
 
     With ``keys``, they replace the stored rows with the same keys, or delete them where ``_deleted`` is true. With
     ``partition``, an integer column, they replace the partitions they fall in. Otherwise they are appended.
+
+    A table without partitions may be laid out by a hash of ``bucket_by``, an id that never changes for a row. Looking
+    some ids up then opens only their buckets.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition: str | None = None
+    bucket_by: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def bucket(self, count: int) -> Column:
+        """A row's bucket, out of ``count``."""
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("bigint")), F.lit(count))
+
     def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The upserts and deletes that turn the stored rows ``old`` into ``new``."""
         compared = compare_states(old, new.select(*self.columns), self.keys).where(F.col("action") != "unchanged")
@@ -75,6 +87,11 @@ class Snapshot:
         """What the last increment recorded about itself."""
         return self.record.get("notes", {})
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets of the tables that have any."""
+        return self.record.get("buckets") or int(self.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
     def includes(self, increment: Increment) -> bool:
         """Whether the increment has been applied."""
         return self.record.get("applied", {}).get(increment.source, -1) >= increment.number
@@ -99,17 +116,20 @@ class Snapshot:
         """
         folders = self.folders(table)
         wanted = materialise(within) if within is not None and folders else None
+        buckets = None
+        if wanted is not None and table.bucket_by in wanted.columns:
+            buckets = {bucket for (bucket,) in wanted.select(table.bucket(self.buckets)).distinct().collect()}
 
         def matching(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else lookup_join(rows, wanted, wanted.columns, "left_semi")
 
         if table.keys and len(folders) > 1:
-            first = matching(self.store.scan(table, folders[0]))
-            changes = _last_changes(table, matching(self.store.scan_in_order(table, folders[1:])))
+            first = matching(self.store.scan(table, folders[0], buckets=buckets))
+            changes = _last_changes(table, matching(self.store.scan_in_order(table, folders[1:], buckets)))
             untouched = equi_join(first, changes.select(*table.keys), table.keys, "left_anti", null_safe=True)
             rows = untouched.unionByName(changes)
         else:
-            rows = matching(self.store.scan(table, *folders))
+            rows = matching(self.store.scan(table, *folders, buckets=buckets))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
 
@@ -123,7 +143,10 @@ class TableStore:
 
     def current(self) -> Snapshot:
         """The tables as of the last increment. Before the first, all are empty."""
-        version = self._journal.last_number()
+        return self.at(self._journal.last_number())
+
+    def at(self, version: int) -> Snapshot:
+        """The tables after that many increments."""
         return Snapshot(self, version, self._journal.read(version))
 
     def apply(
@@ -139,42 +162,52 @@ class TableStore:
         record = {
             "applied": before.record.get("applied", {}) | {increment.source: increment.number},
             "tables": before.record.get("tables", {}) | {table.name: new for table, new in zip(changed, folders)},
+            "buckets": before.buckets,
             "notes": notes,
         }
         return Snapshot(self, self._journal.append(record, after=before.version), record)
 
-    def scan(self, table: Table, *folders: str) -> DataFrame:
-        """The rows in some of a table's folders, with their ``_deleted`` marks."""
-        schema = f"{table.schema}, {DELETED} boolean"
-        if not folders:
+    def scan(self, table: Table, *folders: str, buckets: set[int] | None = None) -> DataFrame:
+        """The rows in some of a table's folders, or in some ``buckets`` of them, with their ``_deleted`` marks."""
+        schema, paths = f"{table.schema}, {DELETED} boolean", [f"{self.root}/{folder}" for folder in folders]
+        if buckets is not None:
+            paths = [part for path in paths for part in self._parts(path, buckets)]
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def scan_in_order(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan_in_order(self, table: Table, folders: list[str], buckets: set[int] | None = None) -> DataFrame:
         """``scan`` with each row's ``_folder_no``, by which a later change is told from an earlier one."""
-        return union_all(self.scan(table, each).withColumn(FOLDER_NO, F.lit(no)) for no, each in enumerate(folders))
+        scans = [self.scan(table, folder, buckets=buckets) for folder in folders]
+        return union_all(rows.withColumn(FOLDER_NO, F.lit(no)) for no, rows in enumerate(scans))
+
+    def _parts(self, path: str, buckets: set[int]) -> list[str]:
+        """Where a folder keeps these buckets. One that was written without buckets has to be read whole."""
+        parts = _by_partition([f"{path}/{name}" for name in child_names(self.spark, path) if "=" in name])
+        return [part for bucket, part in parts.items() if bucket in buckets] if parts else [path]
 
     def _extend(self, before: Snapshot, table: Table, rows: DataFrame) -> list[str]:
         """Write the rows, and return the folders that make up the table with them."""
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        written = self._write(table, marked.select(*table.columns, DELETED))
+        written = self._write(table, marked.select(*table.columns, DELETED), before.buckets)
         if table.partition:
             parts = [f"{written}/{name}" for name in child_names(self.spark, f"{self.root}/{written}") if "=" in name]
             return list((before.partitions(table) | _by_partition(parts)).values())
         folders = [*before.folders(table), written]
-        return self._compact(table, folders) if len(folders) > MOST_FOLDERS else folders
+        return self._compact(table, folders, before.buckets) if len(folders) > MOST_FOLDERS else folders
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, buckets: int) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         writer = rows.write
-        if table.partition:
-            # Rebalancing gives a partition few files, yet splits an oversized one among tasks.
-            writer = rows.withColumn("part", F.col(table.partition)).hint("rebalance", "part").write.partitionBy("part")
+        if table.partition or table.bucket_by:
+            # Rebalancing gives a part few files, yet splits an oversized one among tasks.
+            part = F.col(table.partition) if table.partition else table.bucket(buckets)
+            writer = rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
         writer.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _compact(self, table: Table, folders: list[str]) -> list[str]:
+    def _compact(self, table: Table, folders: list[str], buckets: int) -> list[str]:
         """Write the rows of the last two or more folders into one, and return the shorter list."""
         sizes = [stored_bytes(self.spark, f"{self.root}/{folder}") for folder in folders]
         kept = 0
@@ -182,7 +215,7 @@ class TableStore:
             kept += 1
         rows = self.scan_in_order(table, folders[kept:])
         rows = _last_changes(table, rows) if table.keys else rows.drop(FOLDER_NO).hint("rebalance")
-        return [*folders[:kept], self._write(table, rows if kept else rows.where(~F.col(DELETED)))]
+        return [*folders[:kept], self._write(table, rows if kept else rows.where(~F.col(DELETED)), buckets)]
 
 
 def _by_partition(folders: list[str]) -> dict[int, str]:

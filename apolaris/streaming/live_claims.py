@@ -30,7 +30,10 @@ WEEKLY_CLAIMS = Table(
     keys=("week_start", "cidade"),
 )
 EPISODES = Table(
-    "episodes", f"{CAR} bigint, first_date date, last_date date, claim_rows bigint", keys=(CAR, "first_date")
+    "episodes",
+    f"{CAR} bigint, first_date date, last_date date, claim_rows bigint",
+    keys=(CAR, "first_date"),
+    bucket_by=CAR,
 )
 
 

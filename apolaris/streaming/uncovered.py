@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.operators.evaluation import materialise
-from apolaris.operators.intervals import covering_join
+from apolaris.operators.intervals import best_covering
 from apolaris.operators.joins import spread_join
 from apolaris.operators.rows import all_present, union_all
-from apolaris.operators.skew import HotKeys
 from apolaris.plans.staging import dated_claims, policy_cover
 from apolaris.sources.extracts import CAR, CLAIMS, POLICIES
 from apolaris.sources.store import DELETED, Snapshot, Table
@@ -23,24 +22,19 @@ from apolaris.streaming.job import StreamJob, stream_extract
 # How long after a claim's arrival a covering policy may still arrive.
 PATIENCE = "INTERVAL 7 DAYS"
 
-COVER = Table("cover", f"{CAR} bigint, start_date date, end_date date, recebido_em timestamp_ntz")
+COVER = Table("cover", f"{CAR} bigint, start_date date, end_date date, recebido_em timestamp_ntz", bucket_by=CAR)
 ALERTS = Table(
     "alerts",
     f"linha bigint, cod_sinistro bigint, {CAR} bigint, claim_date date, recebido_em timestamp_ntz",
     keys=("linha",),
+    bucket_by=CAR,
 )
 
 
 def confirm_claims(claims: DataFrame, cover: DataFrame) -> DataFrame:
     """Add ``confirmed``: whether cover for the claim's car and day arrived in time."""
-    terms = cover.groupBy(CAR, "start_date", "end_date").agg(F.min("recebido_em").alias("cover_arrived"))
-    terms = materialise(terms)
-    days = claims.select(CAR, "claim_date").distinct()
-    first_cover = (
-        covering_join(days, terms, [CAR], "claim_date", HotKeys.of(terms, CAR))
-        .groupBy(CAR, "claim_date")
-        .agg(F.min("cover_arrived").alias("cover_arrived"))
-    )
+    terms = cover.withColumnRenamed("recebido_em", "cover_arrived")
+    first_cover = best_covering(claims, terms, [CAR], "claim_date", "cover_arrived", F.min)
     in_time = all_present("cover_arrived") & (F.col("cover_arrived") <= F.col("recebido_em") + F.expr(PATIENCE))
     return spread_join(claims, first_cover, [CAR, "claim_date"], "left").withColumn("confirmed", in_time)
 
