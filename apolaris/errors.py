@@ -13,6 +13,15 @@ class EmptyExtractError(LoadError):
     """An extract that feeds a dimension has no rows."""
 
 
+class MissingColumnsError(LoadError):
+    """Stored extracts lack declared ``columns``, each given as table.column. They would be read as nulls."""
+
+    def __init__(self, columns: list[str]):
+        self.columns = sorted(columns)
+        tables = dict.fromkeys(column.partition(".")[0] for column in self.columns)
+        super().__init__(", ".join(tables), f"some files lack {', '.join(self.columns)}")
+
+
 class EmptyFactError(LoadError):
     """A fact came out with no rows."""
 
@@ -33,5 +42,13 @@ class SourceChangedError(LoadError):
     """An interrupted load cannot be resumed, because its finished tables no longer describe the source."""
 
 
+class SettingChangedError(LoadError):
+    """A job was continued with a setting that contradicts what it has already stored."""
+
+
+class UnbalancedLoadError(LoadError):
+    """The rows that a load kept and set aside do not add up to those that it read."""
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the same place first; nothing of this job's work became visible."""

@@ -59,15 +59,19 @@ def pair_links(links: DataFrame, variants: DataFrame, hot: HotKeys | None = None
     return paired.withColumns({"known": F.col("copies").isNotNull(), "copies": F.coalesce("copies", F.lit(1))})
 
 
-def keyed_pairings(extracts: Extracts, dimensions: Tables) -> DataFrame:
-    """The pairings of all insured cars, under brand and model keys. Those that find no member are dropped."""
-    links, variants = insured_links(extracts.policies), car_variants(extracts.cars)
-    pairings = pair_links(links, variants, HotKeys.of(extracts.policies, CAR))
+def under_keys(pairings: DataFrame, dimensions: Tables) -> DataFrame:
+    """The pairings under brand and model keys. Those that find no member are dropped."""
     for dimension in (BRANDS, MODELS):
         pairings = dimension.add_key(pairings, dimensions[dimension.name])
     return pairings.select(CAR, CLIENT, BRANDS.fact_key, MODELS.fact_key, "copies")
 
 
+def keyed_pairings(extracts: Extracts, dimensions: Tables) -> DataFrame:
+    """The pairings of all insured cars, ``under_keys`` and written down."""
+    links, variants = insured_links(extracts.policies), car_variants(extracts.cars)
+    return materialise(under_keys(pair_links(links, variants, HotKeys.of(extracts.policies, CAR)), dimensions))
+
+
 def countable_claims(claims: DataFrame) -> DataFrame:
     """The staged claim rows with a car and a valid date, which is added as ``sk_data``."""
     return dated_claims(claims.where(all_present(CAR))).withColumn("sk_data", date_key("claim_date"))
@@ -88,9 +92,13 @@ def credit_claims(counts: DataFrame, pairings: DataFrame, hot: HotKeys | None =
 def count_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
     """The fact without its row ids. Cities become keys before the first shuffle, so no text is shuffled."""
     claims = countable_claims(extracts.claims).select("sk_data", "local_sinistro", CAR, "cod_sinistro")
-    located = CITIES.add_key_by_spelling(claims, extracts.claims, dimensions[CITIES.name])
-    counts = count_per_car_day(located, CITIES.fact_key)
-    credited = credit_claims(counts, keyed_pairings(extracts, dimensions), HotKeys.of(extracts.claims, CAR))
+    located, pairings, hot = side_by_side(
+        claims.sparkSession,
+        lambda: CITIES.add_key_by_spelling(claims, extracts.claims, dimensions[CITIES.name]),
+        partial(keyed_pairings, extracts, dimensions),
+        partial(HotKeys.of, extracts.claims, CAR),
+    )
+    credited = credit_claims(count_per_car_day(located, CITIES.fact_key), pairings, hot)
     return credited.select(*CLAIMS_GRAIN, "qtde_sinistros")
 
 

@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apolaris.errors import MissingColumnsError
 from apolaris.functions.dates import time_literal
+from apolaris.sources.filesystem import absent_columns
 
 CAR = "carro_cod_carro"
 CLIENT = "cliente_cod_cliente"
@@ -59,8 +61,11 @@ class Extract:
         return f"{data_dir}/{self.table}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The extract's table in ``data_dir``, with the declared types and columns bound by name."""
-        return spark.read.schema(self.schema).parquet(self.location(data_dir))
+        """The extract's table in ``data_dir``, with the declared types. Every file must have every column, by name."""
+        rows = spark.read.schema(self.schema).parquet(self.location(data_dir))
+        if absent := absent_columns(spark, rows.inputFiles(), rows.columns):
+            raise MissingColumnsError([f"{self.table}.{column}" for column in absent])
+        return rows
 
 
 CARS = Extract(
@@ -122,6 +127,18 @@ class Extracts:
         """Extracts that are open already."""
         return cls(frames.__getitem__)
 
+    def require(self, *extracts: Extract) -> Extracts:
+        """Open these extracts now, so that one error names all the columns that any of them lacks."""
+        absent = []
+        for extract in extracts:
+            try:
+                self.open(extract)
+            except MissingColumnsError as error:
+                absent += error.columns
+        if absent:
+            raise MissingColumnsError(absent)
+        return self
+
     def split_at(self, moment: datetime) -> tuple[Extracts, Extracts]:
         """The rows received before ``moment``, and the rest."""
         earlier = F.col("recebido_em") < time_literal(moment)

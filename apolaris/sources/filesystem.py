@@ -1,10 +1,14 @@
-"""Small records on whatever file system Spark can reach."""
+"""Listings, footers and small records on whatever file system Spark can reach."""
 
 from __future__ import annotations
 
 import bisect
+import itertools
 import json
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +17,11 @@ from apolaris.errors import ConcurrentCommitError
 
 Record = dict[str, Any]
 
+# A running stream also finds hidden folders that appear up to this many levels below the deepest at its start.
+SPARE_LEVELS = 3
+
+FOOTERS_AT_ONCE = 64
+
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -25,6 +34,29 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toUri().getPath()
 
 
+def whole_tree_pattern(spark: SparkSession, folder: str) -> str:
+    """A path pattern for a folder and for those below it that Spark would skip, whose names begin with _ or a dot."""
+    files, path = _locate(spark, folder)
+    root = re.sub(r"[][{}*?\\]", r"\\\g<0>", files.makeQualified(path).toString())
+    depth = next(level for level in itertools.count(1) if not files.globStatus(_locate(spark, root + "/*" * level)[1]))
+    return root + "{," + ",".join("/*" * level + "/[_.]*" for level in range(depth - 1 + SPARE_LEVELS)) + "}"
+
+
+def absent_columns(spark: SparkSession, parquet_files: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """The columns that any of the files, given by their URIs, lacks. Only footers are read."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    uri, path = jvm.java.net.URI, getattr(jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    schema_only = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+
+    def absent_from(file: str) -> set[str]:
+        schema = read_footer(settings, path(uri(file)), schema_only).getFileMetaData().getSchema()
+        return set(columns) - {schema.getFieldName(place).lower() for place in range(schema.getFieldCount())}
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return sorted(set().union(*pool.map(absent_from, parquet_files)))
+
+
 class TemporaryFolder:
     """A new folder with a unique name below ``parent``. It is removed when the application ends, or on request."""
 

@@ -6,14 +6,20 @@ on disk, and write only the rows that a batch changes.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from apolaris.errors import SettingChangedError
 from apolaris.session import is_single_machine, scratch_folder
 from apolaris.sources.extracts import Extract
+from apolaris.sources.filesystem import create_record, has_record, read_record
 from apolaris.sources.store import Increment, Snapshot, Table, TableStore
 
 STATE_SETTINGS = {
@@ -32,10 +38,25 @@ BatchChanges = Callable[[DataFrame, Snapshot], Mapping[Table, DataFrame]]
 def stream_extract(
     spark: SparkSession, data_dir: str, extract: Extract, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The extract's Parquet table as a stream of its present and future files, with the declared schema."""
+    """The extract's Parquet table as a stream of its present and future files, with the declared schema.
+
+    A file that lacks a column fails its batch, naming both. Future files cannot be inspected, so Spark is told to fill
+    an absent column with a random value that stands for its absence, instead of with nulls.
+    """
+    schema, number = StructType.fromDDL(extract.schema), random.getrandbits(57)
+    moment = datetime(3000, 1, 1) + timedelta(microseconds=number)
+    stand_ins = {"bigint": f"{-number - 2**62}L", "string": f"'{number:x}'", "timestamp_ntz": f"TIMESTAMP_NTZ '{moment}'"}
+    absences = []
+    for field in schema:
+        stand_in = field.metadata["EXISTS_DEFAULT"] = stand_ins[field.dataType.simpleString()]
+        absences.append(F.when(F.col(field.name) == F.expr(stand_in), f"{extract.table}.{field.name}"))
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks "), F.concat_ws(", ", *absences))
+
     # As a pattern, the name matches the table whether it is one file or a folder of them.
     table = f"{data_dir}/{{{extract.table}.parquet}}"
-    return spark.readStream.schema(extract.schema).option("maxFilesPerTrigger", files_per_batch).parquet(table)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table)
+    checked = rows.where(F.assert_true(F.coalesce(*absences).isNull(), complaint).isNull())
+    return checked.select(*[F.col(name).alias(name, metadata={"source": extract.table}) for name in schema.names])
 
 
 class StreamJob:
@@ -52,6 +73,14 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    def keep_setting(self, name: str, value: str) -> None:
+        """Record a setting that the stored results depend on, and refuse another value for it on a later start."""
+        folder = f"{self.folder}/settings"
+        if not has_record(self.spark, folder, name):
+            create_record(self.spark, folder, name, {"value": value})
+        if (recorded := read_record(self.spark, folder, name)["value"]) != value:
+            raise SettingChangedError(self.folder, f"began with {name} {recorded} and cannot go on with {value}")
+
     def maintain(self, rows: DataFrame, changes: BatchChanges) -> StreamJob:
         """Start storing what ``changes`` makes of each batch of ``rows`` and the tables so far."""
 

@@ -41,7 +41,7 @@ def start_claims_fact(job: StreamJob, claims: DataFrame, loaded: Extracts) -> St
     The stream counts claims per day, city and car; only the counts that a batch changes are multiplied into fact
     rows. Cities go by name, since their ids are not known ahead.
     """
-    pairings = materialise(keyed_pairings(loaded, Star(job.spark, loaded)))
+    pairings = keyed_pairings(loaded, Star(job.spark, loaded))
 
     def changes(counts: DataFrame, _: Snapshot) -> dict[Table, DataFrame]:
         return {LIVE_CLAIMS_FACT: credit_claims(materialise(counts), pairings)}
@@ -51,7 +51,8 @@ def start_claims_fact(job: StreamJob, claims: DataFrame, loaded: Extracts) -> St
 
 
 def start_policy_fact(job: StreamJob, policies: DataFrame, as_of: datetime) -> StreamJob:
-    """Count streaming policies per client and car. Expiry is judged at ``as_of``, which a restart must keep."""
+    """Count streaming policies per client and car. Expiry is judged at ``as_of``, and a restart with another fails."""
+    job.keep_setting("as_of", as_of.isoformat())
     counts = count_policies(policies, as_of, F.max("recebido_em").alias("last_received"))
     job.quarantine(misdated_policies(policies))
     return job.maintain(counts, lambda changed, _: {LIVE_POLICY_FACT: changed})

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from apolaris.definitions import definition
+from apolaris.errors import SettingChangedError
 from apolaris.periods import AS_OF
 from apolaris.plans.staging import misdated_policies, undated_claims
 from apolaris.sources.extracts import CLAIMS, POLICIES, Extracts
@@ -92,6 +94,19 @@ def test_policy_fact(spark, streamed, job_dir, awkward_dir):
     assert_rows(spark.read.parquet(f"{job_dir}/quarantine"), as_tuples(misdated))
 
 
+def test_the_policy_stream_refuses_another_time_and_a_file_without_a_column(spark, tmp_path, job_dir):
+    policy, folder = (1, "1/1/2021", "1/1/2022", 10, 5, AS_OF), tmp_path / f"{POLICIES.table}.parquet"
+    write_rows(tmp_path, POLICIES.table, [policy])
+    live_star.stream_policy_fact(spark, str(tmp_path), job_dir)
+
+    pq.write_table(pq.read_table(folder).select(["data_inicio_vigencia", "cod_apolice"]), folder / "drifted.parquet")
+    with pytest.raises(SettingChangedError, match="cannot go on with 2023"):
+        live_star.stream_policy_fact(spark, str(tmp_path), job_dir, as_of=datetime(2023, 1, 1))
+    with pytest.raises(StreamingQueryException, match=r"drifted.parquet lacks \S+vigencia, \S+cliente, \S+, \S+_em"):
+        live_star.stream_policy_fact(spark, str(tmp_path), job_dir)
+    assert StreamJob(spark, job_dir).store.current().version == 1
+
+
 def test_a_city_keeps_the_id_from_the_batch_that_brought_it(streamed, awkward_rows, awkward_dir):
     batch_of = {row[0]: place % 3 for place, row in enumerate(awkward_rows["claims"])}
     by_city = defaultdict(list)
