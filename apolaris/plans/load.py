@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from apolaris.errors import SourceChangedError
 from apolaris.plans.claims_fact import CLAIMS_FACT, build_claims_fact, quarantine_claims
@@ -20,9 +20,9 @@ from apolaris.plans.policy_fact import POLICY_FACT, build_policy_fact, quarantin
 from apolaris.plans.star import FACTS
 from apolaris.session import side_by_side
 from apolaris.sources.deliveries import Delivery
-from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, EXTRACTS, Extracts
+from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, EXTRACTS, POLICIES, Extracts
 from apolaris.sources.filesystem import stored_bytes
-from apolaris.sources.lines import read_file_lines
+from apolaris.sources.lines import read_archived_lines, read_file_lines
 from apolaris.sources.quarantine import Quarantine
 from apolaris.sources.warehouse import Release, Run, Warehouse
 
@@ -36,6 +36,17 @@ class RawFiles:
     folder: str
     multiline: bool = False
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of all the files."""
+        return read_file_lines(spark, self.folder)
+
+
+class ArchivedFiles(RawFiles):
+    """A folder in which the lines of such files are archived as a Parquet table."""
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        return read_archived_lines(spark, self.folder)
+
 
 # A load reads a folder of Parquet extracts, raw files, or DataFrames that the caller has opened.
 Source = str | RawFiles | Extracts
@@ -75,7 +86,7 @@ def resume_load(spark: SparkSession, source: Source, output: str | Warehouse) ->
     """
     warehouse = _warehouse(spark, output)
     run = warehouse.reopen_run()
-    if run is None:
+    if run is None or "tables" not in run.settings:
         return warehouse.current()
     for name, size in _measure(spark, source).items():
         if run.finished and run.settings["source_bytes"].get(name) != size:
@@ -98,7 +109,7 @@ def _measure(spark: SparkSession, source: Source) -> dict[str, int]:
 
 def _open(spark: SparkSession, source: Source, quarantine: Quarantine) -> Extracts:
     if isinstance(source, RawFiles):
-        delivery = Delivery(read_file_lines(spark, source.folder, source.multiline))
+        delivery = Delivery(source.lines(spark), source.multiline)
         return side_by_side(spark, partial(delivery.quarantine_rejected, quarantine), delivery.extracts)[-1]
     return source if isinstance(source, Extracts) else Extracts.read(spark, source)
 
@@ -122,7 +133,8 @@ def _finish(spark: SparkSession, source: Source, run: Run) -> Release:
     tables, as_of = run.settings["tables"], datetime.fromisoformat(run.settings["as_of"])
     kept = {name: run.base[name] for name in DIMENSIONS if name not in tables}
     quarantine = Quarantine(run.quarantine_folder, run.settings["strict"])
-    extracts = _open(spark, source, quarantine)
+    needed = [CARS, CLAIMS, *([] if kept else [CLIENTS]), *([POLICIES] if POLICY_FACT in tables else [])]
+    extracts = _open(spark, source, quarantine).require(*needed)
 
     def save(name: str) -> None:
         if name == CLAIMS_FACT:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from apolaris.operators.rows import union_all
 from apolaris.periods import AS_OF
-from apolaris.plans.claims_fact import CLAIMS_GRAIN
-from apolaris.plans.dimensions import DIMENSIONS
-from apolaris.plans.load import run_dimension_stage, run_fact_stage, run_full_load
-from apolaris.plans.star import FACT_MEASURES
+from apolaris.plans.claims_fact import CLAIMS_FACT, CLAIMS_GRAIN
+from apolaris.plans.dimensions import DIMENSIONS, VALUE_DIMENSIONS
+from apolaris.plans.load import ArchivedFiles, run_dimension_stage, run_fact_stage, run_full_load
+from apolaris.plans.star import FACT_MEASURES, with_members
 from apolaris.session import scratch_folder
 from apolaris.sources.warehouse import Release
 
@@ -112,6 +112,15 @@ def load_star_schema(
     return control_totals(release).drop("attempt", "expired_total")
 
 
+def load_star_schema_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Refresh the whole warehouse from the archived CSV deliveries, and return its claims fact with the members."""
+    output = output or scratch_folder(spark, "warehouse")
+    release = run_full_load(spark, ArchivedFiles(data_dir), output, as_of, strict=False)
+    return with_members(release[CLAIMS_FACT], release, *VALUE_DIMENSIONS)
+
+
 def load_dimensions(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

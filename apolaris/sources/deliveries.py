@@ -1,13 +1,13 @@
 """Turning delivered lines into typed records.
 
-Branch offices deliver Latin-1 files with a header, semicolons and one record per line. Each file is bound by its
-own header, since files reorder, add and lack columns. Spark's CSV reader binds all files alike and quietly mends
-broken quoting, so the lines are split with column expressions instead.
+Branch offices deliver Latin-1 files with a header, semicolons and, as a rule, one record per line. Each file is bound
+by its own header, since files reorder, add and lack columns. Spark's CSV reader binds all files alike and quietly
+mends broken quoting, so the lines are split with column expressions instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from apolaris.session import side_by_side
 from apolaris.sources.extracts import CAR, CLIENT, EXTRACTS, Extract, Extracts
 from apolaris.sources.lines import ARCHIVE_TABLE, ENCODING, read_archived_lines, read_file_lines
 from apolaris.sources.quarantine import Quarantine
+from apolaris.sources.quoting import TIDY_LINE, join_quoted_breaks, split_fields
 
 # The field values that stand for a missing value.
 NULL_TOKENS = [
@@ -29,9 +30,6 @@ NULL_TOKENS = [
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-# A field is wholly in quotes, with inner ones doubled, or has none. Possessive, so long fields never backtrack.
-FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
-LINE_PATTERN = rf"\A{FIELD_PATTERN}(?:;{FIELD_PATTERN})*+\z"
 INTEGER_PATTERN = r"\A-?[0-9]++\z"
 
 REJECTIONS = ["broken_quoting", "too_many_fields", "bad_id"]
@@ -43,29 +41,38 @@ TEXT_COLUMNS = [field.column for extract in EXTRACTS for field in extract.fields
 RECORD_COLUMNS = [*ID_COLUMNS, *TEXT_COLUMNS]
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give every line of the four kinds of file its ``outcome`` and its typed record columns.
+def judge_lines(lines: DataFrame, multiline: bool = False) -> DataFrame:
+    """Give every record of the four kinds of file its ``outcome`` and its typed record columns.
 
-    The outcome is blank, header, accepted or one of ``REJECTIONS``. The lines also gain their file's ``kind``,
-    their ``fields`` (null if the quoting is broken) and the ``header_width``.
+    The outcome is blank, header, accepted or one of ``REJECTIONS``. The records also gain their file's ``kind``,
+    their ``last_linha``, their ``fields`` (null if they cannot be told) and the ``header_width``.
+
+    A record is a line, whose quoting is broken unless each field is wholly in quotes or has none. If ``multiline``,
+    quoted fields may span lines and a stray quote is text, so all that can go wrong is an ``unclosed`` quote.
     """
     kinds = F.create_map(*[F.lit(text) for extract in EXTRACTS for text in (f"{extract.kind}.csv", extract.kind)])
+    single_lines = {"last_linha": F.col("linha"), "is_closed": F.lit(True)}
     decoded = with_columns_once(
-        lines,
+        join_quoted_breaks(lines) if multiline else lines.withColumns(single_lines),
         kind=F.try_element_at(kinds, F.substring_index("arquivo", "/", -1)),
         text=F.decode("conteudo", ENCODING),
     ).where(F.col("kind").isNotNull())
-    is_blank = ~F.col("text").rlike(r"[^ \t]")
+    text = F.col("text")
+    is_blank = ~text.rlike(r"[^ \t]")
+    fields = F.when(F.col("is_closed") if multiline else ~text.contains('"') | text.rlike(TIDY_LINE), split_fields(text))
 
-    bound = lookup_join(decoded, _bind_headers(decoded.where(~is_blank)), ["arquivo"], "left")
+    bound = lookup_join(decoded, _bind_headers(decoded.where(~is_blank), fields), ["arquivo"], "left")
     values = {name: F.get("fields", F.col("header_places")[name]) for name in RECORD_COLUMNS}
-    picked = with_columns_once(bound, fields=_field_values(F.col("text"))).withColumns(values)
+    picked = with_columns_once(bound, fields=fields).withColumns(
+        {name: F.when(~value.isin(NULL_TOKENS), value) for name, value in values.items()}
+    )
 
     ids = {name: F.when(F.col(name).rlike(INTEGER_PATTERN), F.col(name).try_cast("bigint")) for name in ID_COLUMNS}
     typed = with_columns_once(picked, **{f"typed_{name}": value for name, value in ids.items()})
     has_bad_id = F.greatest(*[F.col(name).isNotNull() & F.col(f"typed_{name}").isNull() for name in ID_COLUMNS])
     outcome = (
         F.when(is_blank, "blank")
+        .when(~F.col("is_closed"), "unclosed")
         .when(F.col("linha") == F.col("header_linha"), "header")
         .when(F.col("fields").isNull() | F.col("header_width").isNull(), "broken_quoting")
         .when(F.array_size("fields") > F.col("header_width"), "too_many_fields")
@@ -74,6 +81,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     return typed.select(
         *lines.columns,
+        "last_linha",
         "kind",
         "fields",
         "header_width",
@@ -83,19 +91,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_values(line: Column) -> Column:
-    """The line's fields, unquoted and with null tokens as nulls; null if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({FIELD_PATTERN});"), 1), unquote)
-    fields = F.when(~line.contains('"'), F.split(line, ";")).when(line.rlike(LINE_PATTERN), quoted)
-    return F.transform(fields, lambda field: F.when(~field.isin(NULL_TOKENS), field))
-
-
-def _bind_headers(filled_lines: DataFrame) -> DataFrame:
+def _bind_headers(filled_lines: DataFrame, fields: Column) -> DataFrame:
     """One row per file: its header's line and width, and the place of each record column in it."""
     header_by_kind = {name: [] for name in RECORD_COLUMNS}
     for extract in EXTRACTS:
@@ -106,8 +102,8 @@ def _bind_headers(filled_lines: DataFrame) -> DataFrame:
         (F.array_position("names", F.try_element_at(F.create_map(*pairs), F.col("kind"))) - 1).cast("int").alias(name)
         for name, pairs in header_by_kind.items()
     ]
-    headers = first_per_key(filled_lines.select("arquivo", "linha", "kind", "text"), ["arquivo"], ["linha"])
-    return headers.withColumn("names", _field_values(F.col("text"))).select(
+    headers = first_per_key(filled_lines.select("arquivo", "linha", "kind", "text", "is_closed"), ["arquivo"], ["linha"])
+    return headers.withColumn("names", fields).select(
         "arquivo",
         F.col("linha").alias("header_linha"),
         F.array_size("names").alias("header_width"),
@@ -116,14 +112,18 @@ def _bind_headers(filled_lines: DataFrame) -> DataFrame:
 
 
 class Delivery:
-    """Delivered lines, parsed once and stored, from which records and rejections are then read."""
+    """Delivered lines, parsed once and stored, from which records and rejections are then read.
 
-    def __init__(self, lines: DataFrame):
-        rejected = F.col("outcome").isin(REJECTIONS)
-        evidence = F.when(rejected, F.col("conteudo")).alias("conteudo")
-        judged = materialise(judge_lines(lines).select("kind", *FILE_ORDER, "outcome", evidence, *RECORD_COLUMNS))
-        self.accepted = judged.where(F.col("outcome") == "accepted").drop("outcome", "conteudo")
-        self.rejected = judged.where(rejected).select("kind", *FILE_ORDER, F.col("outcome").alias("reason"), "conteudo")
+    ``judged`` has every record but headers and blank lines, with the columns ``keep`` of ``judge_lines`` as well.
+    """
+
+    def __init__(self, lines: DataFrame, multiline: bool = False, keep: Sequence[str] = ()):
+        outcome, place = F.col("outcome"), ["kind", *FILE_ORDER, "last_linha"]
+        evidence = F.when(outcome != "accepted", F.col("conteudo")).alias("conteudo")
+        judged = materialise(judge_lines(lines, multiline).select(*place, outcome, evidence, *RECORD_COLUMNS, *keep))
+        self.judged = judged.where(~outcome.isin("blank", "header"))
+        self.accepted = judged.where(outcome == "accepted").select("kind", *FILE_ORDER, *RECORD_COLUMNS)
+        self.rejected = self.judged.where(outcome != "accepted").select(*place, outcome.alias("reason"), "conteudo")
 
     def quarantine_rejected(self, quarantine: Quarantine) -> None:
         """Set the rejected lines aside with their file and reason."""
@@ -152,11 +152,10 @@ def records_as_extracts(spark: SparkSession, records: Callable[[Extract], DataFr
     return Extracts.of(dict(zip(EXTRACTS, frames)))
 
 
-def scan_records(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
+def scan_records(delivery: Delivery, quarantine: Quarantine) -> DataFrame:
     """The accepted records of all kinds in one table, with ``record_no`` counting each kind in file order."""
-    delivery = Delivery(lines)
     _, numbered = side_by_side(
-        lines.sparkSession,
+        delivery.accepted.sparkSession,
         partial(delivery.quarantine_rejected, quarantine),
         partial(number_within, delivery.accepted, ["kind"], FILE_ORDER, "record_no"),
     )
@@ -165,9 +164,23 @@ def scan_records(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
 
 def scan_folder(spark: SparkSession, folder: str, quarantine: Quarantine, multiline: bool = False) -> DataFrame:
     """The typed records of the raw CSV files below ``folder``."""
-    return scan_records(read_file_lines(spark, folder, multiline), quarantine)
+    return scan_records(Delivery(read_file_lines(spark, folder), multiline), quarantine)
 
 
 def scan_csv_latin1(spark: SparkSession, data_dir: str, quarantine: Quarantine | None = None) -> DataFrame:
     """The typed records of the deliveries archived in ``data_dir``."""
-    return scan_records(read_archived_lines(spark, data_dir), quarantine or Quarantine.temporary(spark))
+    return scan_records(Delivery(read_archived_lines(spark, data_dir)), quarantine or Quarantine.temporary(spark))
+
+
+def scan_csv_multiline(spark: SparkSession, data_dir: str, quarantine: Quarantine | None = None) -> DataFrame:
+    """Every record archived in ``data_dir`` with its lines, status and fields, where quoted fields may span lines."""
+    delivery = Delivery(read_archived_lines(spark, data_dir), multiline=True, keep=["fields"])
+    delivery.quarantine_rejected(quarantine or Quarantine.temporary(spark))
+    return delivery.judged.select(
+        "arquivo",
+        F.col("linha").alias("first_linha"),
+        "last_linha",
+        F.col("outcome").alias("status"),
+        F.when(F.col("outcome") == "accepted", F.col("record_id")).alias("record_id"),
+        F.coalesce("fields", F.array()).alias("fields"),
+    )

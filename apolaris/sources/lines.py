@@ -2,90 +2,68 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import lookup_join
-from apolaris.operators.ordering import in_sequence
-from apolaris.operators.skew import HotKeys
 from apolaris.sources.extracts import EXTRACTS
-from apolaris.sources.filesystem import absolute_path
+from apolaris.sources.filesystem import absolute_path, whole_tree_pattern
 
 ARCHIVE_TABLE = "linhas_csv"
 LINE_SCHEMA = "linha bigint, arquivo string, conteudo binary"
 ENCODING = "ISO-8859-1"
 
-# A quote left open for this many lines is a stray one. Its line is then rejected, and the others are read singly.
-MOST_LINES_PER_RECORD = 10_000
-
 
 def read_archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of deliveries that were archived as a Parquet table in ``folder``."""
     return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{ARCHIVE_TABLE}.parquet")
 
 
-def read_file_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The lines of the extract files anywhere below ``folder``. Large files are read in parallel splits.
-
-    With ``multiline``, a line break within quotes does not end a line.
-    """
-    lines = number_lines(scan_splits(spark, spark.read, folder))
-    return materialise(join_quoted_breaks(lines)) if multiline else lines
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the extract files anywhere below ``folder``. Large files are read in parallel splits."""
+    return number_lines(scan_splits(spark, spark.read, folder))
 
 
 def scan_splits(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The undecoded lines below ``folder``, each with its file's relative path and its split's offset."""
+    """The undecoded lines below ``folder``, each with its file's relative path and size, and its split's offset."""
     file_names = ",".join(f"{extract.kind}.csv" for extract in EXTRACTS)
-    text = reader.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{file_names}}}").text(folder)
+    reader = reader.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{file_names}}}")
 
     address = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     relative_path = F.substr(path, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 2))
-    line = F.col("value").cast("binary")
-    without_return = F.when(F.endswith(line, F.lit(b"\r")), F.substr(line, F.lit(1), F.length(line) - 1))
-    return text.select(
+    return reader.text(whole_tree_pattern(spark, folder)).select(
         relative_path.alias("arquivo"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split"),
-        without_return.otherwise(line).alias("conteudo"),
+        F.col("value").cast("binary").alias("line"),
     )
 
 
 def number_lines(splits: DataFrame) -> DataFrame:
-    """Give the rows of ``scan_splits`` their line numbers, without shuffling them.
+    """Turn the rows of ``scan_splits`` into numbered lines, without shuffling them.
 
     A split's lines are read consecutively, so one shift per split turns reading order into line numbers. The
     order is written down first, because splits may be assigned to tasks differently on a second reading.
-    """
-    placed = materialise(splits.withColumn("place", F.monotonically_increasing_id()))
-    sizes = placed.groupBy("arquivo", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_line = F.sum("lines").over(Window.partitionBy("arquivo").orderBy("split"))
-    shifts = sizes.select("arquivo", "split", (last_line - F.col("last_place")).alias("shift"))
-    numbered = lookup_join(placed, shifts, ["arquivo", "split"])
-    return numbered.select((F.col("place") + F.col("shift")).alias("linha"), "arquivo", "conteudo")
 
-
-def join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Put the lines of records whose quoted fields hold line breaks back together, under their first line.
-
-    Such a record opens and closes with a line that has an odd number of quotes. Pairing those few lines finds the
-    records without reading any file from its start, so files still split. An unpaired line stays as it is. As with
-    any CSV reader, a stray quote upsets the pairing after it; what is then joined ends up rejected.
+    Hadoop drops a file's UTF-8 byte-order mark, which in Latin-1 is text. It is put back where a file is that much
+    longer than its lines, of which the last need not have an ending.
     """
-    quotes = F.regexp_count(F.decode("conteudo", ENCODING), F.lit('"'))
-    odd_lines = materialise(lines.where(quotes % 2 == 1).select("arquivo", F.col("linha").alias("opens")))
-    records = (
-        in_sequence(odd_lines, HotKeys.of(odd_lines, "arquivo"), ["opens"], following={"closes": "opens"})
-        .where((F.col("position") % 2 == 1) & (F.col("closes") - F.col("opens") < MOST_LINES_PER_RECORD))
-        .select("arquivo", "opens", F.explode(F.sequence("opens", "closes")).alias("linha"))
-    )
-    marked = lookup_join(lines, materialise(records), ["arquivo", "linha"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("linha", F.decode("conteudo", ENCODING).alias("text"))))
-    joined = (
-        marked.where(F.col("opens").isNotNull())
-        .groupBy("arquivo", "opens")
-        .agg(F.encode(F.array_join(in_order["text"], "\n"), ENCODING).alias("conteudo"))
-        .withColumnRenamed("opens", "linha")
+    placed = materialise(splits.withColumn("place", F.monotonically_increasing_id()))
+    line, whole_file = F.col("line"), Window.partitionBy("arquivo")
+    sizes = placed.groupBy("arquivo", "file_size", "split").agg(
+        F.count("*").alias("lines"), F.max("place").alias("last_place"), F.sum(F.length(line) + 1).alias("bytes")
     )
-    return marked.where(F.col("opens").isNull()).drop("opens").unionByName(joined)
+    shift = F.sum("lines").over(whole_file.orderBy("split")) - F.col("last_place")
+    is_marked = F.col("file_size") - F.sum("bytes").over(whole_file) >= len(BOM_UTF8) - 1
+    shifts = sizes.select("arquivo", "split", shift.alias("shift"), is_marked.alias("is_marked"))
+
+    number = F.col("place") + F.col("shift")
+    text = F.when(F.endswith(line, F.lit(b"\r")), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    content = F.when(F.col("is_marked") & (number == 1), F.concat(F.lit(BOM_UTF8), text)).otherwise(text)
+    numbered = lookup_join(placed, shifts, ["arquivo", "split"])
+    return numbered.select(number.alias("linha"), "arquivo", content.alias("conteudo"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apolaris.operators.rows import union_all
@@ -36,15 +36,15 @@ def ingested_extracts(tables: Snapshot) -> Extracts:
     return records_as_extracts(tables.store.spark, lambda extract: tables.read(RECORD_TABLES[extract]))
 
 
-def summarise_ingested(tables: Snapshot) -> DataFrame:
-    """Per file, the records and rejected lines that are stored, and the range of its ids."""
+def summarise_ingested(tables: Snapshot, per: Column | str = "arquivo") -> DataFrame:
+    """Per file, or ``per`` anything told from its path, the stored records and rejected lines and the range of ids."""
     accepted = [
         tables.read(table).select("arquivo", F.lit(extract.kind).alias("kind"), F.col(extract.id_column).alias("id"))
         for extract, table in RECORD_TABLES.items()
     ]
     return (
         union_all([*accepted, tables.read(REJECTED_LINES).select("arquivo", "kind", "reason")])
-        .groupBy("arquivo", "kind")
+        .groupBy(per, "kind")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("accepted"),
             F.count("reason").alias("rejected"),

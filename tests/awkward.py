@@ -102,7 +102,8 @@ def _delivered_lines(rng: random.Random) -> list[tuple]:
 
     lines = [("filial 1/notes.csv", b"ID"), ("filial 1/notes.csv", b"1"), ("vazia/CargasCarro.csv", b" ")]
     lines += [("torta/CargasCliente.csv", line) for line in (b'CodCliente;"Nome', b"1;a", b"")]
-    for folder in ("", "filial 1/", "são+50%/norte/"):
+    lines += [("filial 1/.marcada/CargasCliente.csv", line) for line in (b"\xef\xbb\xbfCodCliente;Nome", b"1;a")]
+    for folder in ("", "filial 1/", "_norte/são+50%/"):
         for extract in EXTRACTS:
             headers = [field.header for field in extract.fields]
             if folder:

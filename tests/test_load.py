@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from apolaris.cli import main
@@ -15,6 +16,7 @@ from apolaris.errors import (
     BadDateError,
     EmptyExtractError,
     EmptyFactError,
+    MissingColumnsError,
     RejectedLinesError,
     SavedTableError,
     SourceChangedError,
@@ -268,3 +270,20 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     result = str(tmp_path / "result")
     assert main(["query", "client_car_bridge", write_extracts(tmp_path, **SOUND), "--output", result]) == 0
     assert_rows(spark.read.parquet(result), [(10, 1, 1, 1.0)])
+
+
+def test_branches_are_loaded_whatever_their_folders_are_named(spark, tmp_path):
+    (tmp_path / "raw" / "_norte").mkdir(parents=True)
+    deliver(tmp_path / "raw" / "_norte" / ".junho")
+    release = run_dimension_stage(spark, RawFiles(str(tmp_path / "raw")), str(tmp_path / "out"), AS_OF)
+    assert file_lines(release, "dim_clientes") == EXPECTED["dim_clientes"].splitlines()
+
+
+def test_one_file_without_a_column_stops_even_a_lenient_load(spark, tmp_path, awkward_rows):
+    data_dir, warehouse = write_extracts(tmp_path / "in é", **awkward_rows), Warehouse(spark, str(tmp_path / "out"))
+    for table, column in [("cargas_carro", "cor"), ("cargas_apolice", "data_fim_vigencia")]:
+        folder = Path(data_dir, f"{table}.parquet")
+        pq.write_table(pq.read_table(folder).drop_columns(column), folder / "part-1.parquet")
+    with pytest.raises(MissingColumnsError, match="cargas_apolice.data_fim_vigencia, cargas_carro.cor"):
+        run_full_load(spark, data_dir, warehouse, AS_OF, strict=False)
+    assert not warehouse.current().tables

@@ -14,9 +14,10 @@ from apolaris.definitions import definition
 from apolaris.errors import ConcurrentCommitError, RejectedLinesError, SavedTableError
 from apolaris.operators.evaluation import materialise
 from apolaris.session import side_by_side
+from apolaris.sources import quoting
 from apolaris.sources import store as store_module
 from apolaris.sources.csv_tables import read_csv_table, write_csv_table
-from apolaris.sources.deliveries import scan_csv_latin1, scan_folder
+from apolaris.sources.deliveries import scan_csv_latin1, scan_csv_multiline, scan_folder
 from apolaris.sources.filesystem import Journal, stored_bytes
 from apolaris.sources.lines import read_file_lines
 from apolaris.sources.quarantine import Quarantine
@@ -28,7 +29,7 @@ KEYED = Table("keyed", "key string, value bigint", keys=("key",))
 
 
 def test_a_folder_of_files_scans_like_its_archive(spark, tmp_path, awkward_rows, awkward_dir):
-    folder = write_files(tmp_path / "dia 1+é", awkward_rows["lines"])
+    folder = write_files(tmp_path / "dia [1]+é", awkward_rows["lines"])
     records = scan_folder(spark, folder, Quarantine.temporary(spark))
     assert_matches_sql(records, awkward_dir, definition("scan_csv_latin1"))
 
@@ -62,6 +63,39 @@ def test_quoted_line_breaks_are_read_on_request(request, tmp_path, session):
     assert_rows(records.select("record_no", "record_id", "nome"), [(at, at, name) for at, name in enumerate(names, 1)])
 
 
+def test_a_record_may_span_any_number_of_lines_and_stray_quotes_swallow_none(spark, tmp_path):
+    long = "\n".join(f"{no};inner" for no in range(20_000))
+    names = ['a"b', *["good"] * 500, 'c"d', long, "last"]
+    lines = [f'{no};"{name}"' if name == long else f"{no};{name}" for no, name in enumerate(names, 1)]
+    (tmp_path / "CargasCliente.csv").write_text("\n".join(["CodCliente;Nome", *lines]))
+    records = scan_folder(spark, str(tmp_path), Quarantine(str(tmp_path / "held"), strict=True), multiline=True)
+    assert_rows(records.select("record_no", "nome"), enumerate(names, 1))
+
+
+def test_records_across_blocks_are_those_of_a_sequential_reader(crowded_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoting, "LINES_PER_BLOCK", 7)
+    rng, lines, expected = random.Random(3), [], []
+    for file_no in range(30):
+        # Deliberately garbled lines.
+        texts = ["".join(rng.choices(['"', '"', ";", "7", "a", " "], k=rng.randrange(6))) for _ in range(60)]
+        texts[0] = '"CodCliente' if file_no == 0 else "CodCliente;Nome"
+        texts = [text.replace('"', "") if file_no == 0 < at else text for at, text in enumerate(texts)]
+        name, first = f"{file_no}/CargasCliente.csv", 100 * file_no
+        lines += [(first + at, name, text.encode()) for at, text in enumerate(texts)]
+
+        reader, start = csv.reader([f"{text}\n" for text in [*texts, "end"]], delimiter=";"), 0
+        for fields in reader:
+            record_id = int(fields[0]) if fields and fields[0].isdigit() else None
+            if start < len(texts) < reader.line_num:
+                expected.append((name, first + start, first + len(texts) - 1, "unclosed", None, []))
+            elif 0 < start < len(texts) and texts[start].strip():
+                status = "too_many_fields" if fields[2:] else "bad_id" if fields[0] and not record_id else "accepted"
+                place = name, first + start, first + reader.line_num - 1
+                expected.append((*place, status, record_id if status == "accepted" else None, fields))
+            start = reader.line_num
+    assert_rows(scan_csv_multiline(crowded_spark, write_extracts(tmp_path, lines=lines)), expected)
+
+
 def test_a_strict_scan_fails_and_lists_the_rejected_lines(spark, tmp_path):
     # The last three lines are deliberately corrupted for the test.
     lines = [b"CodCliente;Nome", b"1;NA", b'2;a"b', b"3;a;b", b"4.0;a"]
@@ -140,6 +174,20 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
     assert first.read(KEYED).count() == base_rows
 
 
+def test_looking_up_one_id_opens_only_its_bucket_even_under_another_setting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 2)
+    table = Table("cars", "id bigint, value bigint", keys=("id",), bucket_by="id")
+    for number in range(3):
+        session = spark.newSession()
+        session.conf.set(store_module.BUCKETS_SETTING, 5 + number)
+        rows = session.range(0, 1000, 10**number).withColumn("value", F.lit(number).cast("bigint"))
+        saved = TableStore(session, str(tmp_path)).apply(Increment("stream", number), lambda _: {table: rows})
+    found = saved.read(table, session.range(100, 101))
+    assert_rows(found, [(100, 2)])
+    assert len({file.split("/")[-2] for file in found.inputFiles() if "/cars/" in file}) == 1
+    assert len({file.split("/")[-2] for file in saved.read(table).inputFiles()}) == 5
+
+
 def test_an_increment_changes_all_its_tables_or_none(spark, tmp_path):
     store, log = TableStore(spark, str(tmp_path)), Table("log", "id bigint")
     failing = spark.range(1).withColumns({"key": F.lit("a"), "value": F.raise_error("write failed").cast("bigint")})
