@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from apolaris.functions.dates import day_literal
+from apolaris.operators.evaluation import materialise
 from apolaris.operators.rows import union_all
+from apolaris.periods import AS_OF
 from apolaris.sources.extracts import EXTRACTS, Extracts
 
 # A day is compared with the same weekday in this many weeks before it.
@@ -16,17 +21,27 @@ ODD_FACTOR = 2
 ODD_DEVIATIONS = 4
 
 
-def judge_arrivals(extracts: Extracts) -> DataFrame:
-    """Each extract's rows on every day from its first arrival to its last, beside the usual number and a status.
+def judge_arrivals(extracts: Extracts, as_of: datetime) -> DataFrame:
+    """Each extract's rows on every day from its first arrival, beside the usual number and a status.
 
-    The usual number is a median, so one odd day does not distort the weeks after it.
+    The days run to ``as_of`` at least, so a feed that has stopped shows as zeros. One that never began shows them from
+    the first arrival of any. The usual number is a median, so one odd day does not distort the weeks after it.
     """
     day = F.col("recebido_em").cast("date").alias("day")
     arrivals = union_all(extracts.open(each).select(F.lit(each.table).alias("table_name"), day) for each in EXTRACTS)
+    counted = materialise(arrivals.groupBy("table_name", "day").count())
+    tables, today = F.lit([each.table for each in EXTRACTS]), day_literal(as_of.date())
+    overall = counted.agg(F.least(F.min("day"), today).alias("first_day"), F.collect_set("table_name").alias("begun"))
+    first_day = F.when(F.array_contains("begun", F.col("table_name")), today).otherwise(F.col("first_day"))
+    bounds = overall.withColumn("table_name", F.explode(tables)).select(
+        "table_name", F.explode(F.array(first_day, today)), F.lit(0)
+    )
+
     until_next = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy("table_name").orderBy("day")), 1), "day")
     days = (
-        arrivals.groupBy("table_name", "day")
-        .count()
+        counted.union(bounds)
+        .groupBy("table_name", "day")
+        .agg(F.sum("count").alias("count"))
         .withColumn("until", until_next)
         .withColumn("arrival_date", F.explode(F.sequence("day", "until")))
         .withColumn("row_count", F.when(F.col("arrival_date") == F.col("day"), F.col("count")).otherwise(0))
@@ -50,6 +65,6 @@ def judge_arrivals(extracts: Extracts) -> DataFrame:
     )
 
 
-def daily_arrival_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_arrival_volumes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The daily arrivals of each extract in ``data_dir``, with the days that look missed or doubled marked."""
-    return judge_arrivals(Extracts.read(spark, data_dir))
+    return judge_arrivals(Extracts.read(spark, data_dir), as_of)
