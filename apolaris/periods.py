@@ -11,8 +11,12 @@ AS_OF_DAY = AS_OF.date()
 
 # The incremental queries take what was received from one of these moments on as their increment.
 YEAR_START = datetime(2021, 1, 1)
+QUARTER_START = datetime(2021, 4, 1)
 MONTH_START = datetime(2021, 6, 1)
 
+# A client who has been inactive since before this day is erased.
+RETENTION_CUTOFF = date(2018, 7, 1)
+
 BOOKS_OPENED = date(2015, 1, 1)
 LAST_FULL_YEAR = 2020
 

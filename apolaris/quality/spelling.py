@@ -37,13 +37,13 @@ def find_garbled_values(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def suggest_city_spellings(claims: DataFrame) -> DataFrame:
+def suggest_city_spellings(spellings: DataFrame) -> DataFrame:
     """For each city, the commonest far more frequent city whose skeleton is at most one edit from its own.
 
-    No pairs are compared. If any neighbour is frequent enough then the commonest one is, so each edit signature
-    keeps only its commonest city, and each city takes the best over its own signatures.
+    ``spellings`` has each ``local_sinistro`` with its ``count`` of claim rows. No pairs are compared. If any neighbour
+    is frequent enough then the commonest one is, so each edit signature keeps only its commonest city, and each city
+    takes the best over its own signatures.
     """
-    spellings = claims.groupBy("local_sinistro").count()
     counted = with_city(spellings).groupBy("cidade").agg(F.sum("count").alias("claim_rows"))
     reduced = with_columns_once(counted, skeleton=skeleton("cidade"))
     comparable = reduced.where(F.length("skeleton") >= SHORTEST_SKELETON)
@@ -84,4 +84,4 @@ def repair_garbled_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposals for merging the misspelled and unaccented cities in ``data_dir`` into the common spelling."""
-    return suggest_city_spellings(CLAIMS.read(spark, data_dir))
+    return suggest_city_spellings(CLAIMS.read(spark, data_dir).groupBy("local_sinistro").count())

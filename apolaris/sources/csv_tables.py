@@ -20,11 +20,11 @@ DIALECT = {
 ROWS_PER_FILE = 5_000_000
 
 
-def write_csv_table(rows: DataFrame, folder: str) -> None:
+def write_csv_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write a table into a new folder. Null is an empty field, and empty text is ``""``."""
     rows.write.options(
         **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(folder)
+    ).partitionBy(list(partition_by)).csv(folder)
 
 
 def read_csv_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -35,4 +35,5 @@ def read_csv_table(spark: SparkSession, folder: str, schema: StructType) -> Data
         .options(**DIALECT, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
         .option("multiLine", any(isinstance(field.dataType, StringType) for field in schema))
         .csv(folder)
+        .select(*schema.names)
     )

@@ -38,7 +38,7 @@ class Warehouse:
     def release(self, number: int) -> Release:
         """A release, current or past. Release 0 has no tables."""
         record = self.releases.read(number)
-        return Release(self, number, record.get("tables", {}), record.get("quarantine"))
+        return Release(self, number, record.get("tables", {}), record.get("quarantine"), record.get("notes", {}))
 
     def current(self) -> Release:
         """What a reader sees now."""
@@ -61,9 +61,9 @@ class Warehouse:
         side_by_side(self.spark, *[partial(run.save, name, rows) for name, rows in tables.items()])
         return run.publish(tables)
 
-    def write_files(self, rows: DataFrame, folder: str) -> None:
+    def write_files(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
         """Write one table's files into a folder below the root."""
-        write_csv_table(rows, f"{self.root}/{folder}")
+        write_csv_table(rows, f"{self.root}/{folder}", *partition_by)
 
     def measure_files(self, folder: str) -> int:
         """The stored size of a table's folder."""
@@ -84,6 +84,7 @@ class Release:
     number: int
     tables: Mapping[str, Record]
     quarantine_folder: str | None
+    notes: Record
 
     def quarantined(self, table: str) -> DataFrame:
         """The rows of a source table that the release's run set aside."""
@@ -100,6 +101,7 @@ class Run:
 
     def __init__(self, warehouse: Warehouse, number: int):
         self.warehouse = warehouse
+        self.number = number
         record = warehouse.runs.read(number)
         self.settings: Record = record["settings"]
         self.base = warehouse.release(record["follows_release"])
@@ -116,15 +118,16 @@ class Run:
         """Where this attempt keeps the rows it cannot use."""
         return f"{self.warehouse.root}/{self._folder}/quarantine"
 
-    def save(self, name: str, rows: DataFrame) -> None:
+    def save(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Write a table, then record that it is complete. Readers do not see it yet."""
         folder = f"{self._folder}/{name}"
-        self.warehouse.write_files(rows, folder)
+        self.warehouse.write_files(rows, folder, *partition_by)
         saved = {
             "folder": folder,
             "attempt": self.attempt,
             "bytes": self.warehouse.measure_files(folder),
             "schema": rows.schema.jsonValue(),
+            "partition_by": list(partition_by),
         }
         create_record(self.warehouse.spark, self._progress, name, saved)
         self.finished[name] = saved
@@ -132,11 +135,11 @@ class Run:
     def __getitem__(self, name: str) -> DataFrame:
         return self.warehouse.read_files(name, self.finished[name])
 
-    def publish(self, names: Iterable[str], keep: Iterable[str] = ()) -> Release:
+    def publish(self, names: Iterable[str], keep: Iterable[str] = (), **notes: object) -> Release:
         """Release the finished tables ``names``, with the tables ``keep`` of the release that the run follows.
 
-        Fails if another run has published in the meantime.
+        The ``notes`` are published with them. Fails if another run has published in the meantime.
         """
         tables = {name: self.base.tables[name] for name in keep} | {name: self.finished[name] for name in names}
-        record = {"tables": tables, "quarantine": f"{self._folder}/quarantine"}
+        record = {"tables": tables, "quarantine": f"{self._folder}/quarantine", "notes": notes}
         return self.warehouse.release(self.warehouse.releases.append(record, after=self.base.number))

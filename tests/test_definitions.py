@@ -5,9 +5,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from apolaris.catalogue import all_queries
 from apolaris.definitions import LIBRARY, definition, statement
+from apolaris.operators.evaluation import materialise
 from apolaris.plans import steps, steps_sql
 from tests.support import assert_matches_sql, physical_plan, shared_data
 
@@ -21,8 +23,25 @@ CASES = [(name, setting) for name in JOBS for setting in ("shared", "crowded")]
 UNSCALABLE_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    plan = physical_plan(rows)
+    assert [node for node in UNSCALABLE_NODES if node in plan] == []
+    return rows
+
+
+@pytest.fixture(scope="module")
+def inspected_steps(spark):
+    """Inspects every plan that a job writes down or checkpoints, which is where most of its joins run."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: write(scalable(rows))))
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        yield
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark, crowded_spark, awkward_dir):
+def outcomes(request, spark, crowded_spark, awkward_dir, inspected_steps):
     """The selected cases, started several at a time since each alone leaves most cores idle."""
     settings = {
         "shared": (spark, shared_data("sf0.001")),
@@ -35,8 +54,7 @@ def outcomes(request, spark, crowded_spark, awkward_dir):
         result = QUERIES[name](session, data_dir)
         sql = statement(getattr(steps_sql, name.upper())) if name in STEPS else definition(name)
         assert_matches_sql(result, data_dir, sql)
-        plan = physical_plan(result)
-        assert [node for node in UNSCALABLE_NODES if node in plan] == []
+        scalable(result)
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
@@ -49,6 +67,17 @@ def test_query_matches_its_definition(outcomes, name, setting):
     outcomes[name, setting].result()
 
 
+def test_a_plan_is_inspected_before_it_is_written_down(spark, inspected_steps):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        materialise(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+def test_the_policy_fact_comes_in_key_order(crowded_spark, awkward_dir):
+    rows = steps.counted_policies_in_key_order(crowded_spark, awkward_dir).collect()
+    keys = [(row.sk_cliente, row.sk_carro) for row in rows]
+    assert len(keys) > 50 and keys == sorted(keys)
+
+
 def test_profile_lists_every_column_of_empty_extracts(spark, empty_dir):
     rows = QUERIES["extract_column_profile"](spark, empty_dir).collect()
     assert len(rows) == 18

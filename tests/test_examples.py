@@ -6,13 +6,18 @@ from datetime import date, datetime, timedelta
 
 from apolaris.coverage.attribution import client_claim_attribution
 from apolaris.coverage.claim_matching import claims_to_policy_in_force
-from apolaris.coverage.renewals import policy_terms, term_outcomes
+from apolaris.coverage.exposure import no_claims_bonus_class, time_to_first_claim
+from apolaris.coverage.in_force import client_cohort_retention
+from apolaris.coverage.monthly_cover import load_monthly_cover_fact
+from apolaris.coverage.renewals import car_ownership_transfers, policy_terms, term_outcomes
 from apolaris.coverage.spells import coverage_spells, overlapping_policies
 from apolaris.periods import AS_OF
 from apolaris.quality.arrivals import daily_arrival_volumes
 from apolaris.quality.spelling import city_spelling_variants
+from apolaris.reports.claims_cube import brand_monthly_trend, claims_rollup
+from apolaris.reports.reporting_delay import claim_reporting_triangle, unreported_claims_estimate
 from apolaris.sources.extracts import CAR, POLICIES
-from tests.support import assert_rows, write_extracts
+from tests.support import assert_rows, physical_plan, write_extracts
 
 # Car 1: policy 2 lies within policy 1, policy 3 starts on policy 1's end, and policy 4 follows a day without cover.
 POLICY_ROWS = [
@@ -81,6 +86,93 @@ def test_spellings_are_compared_whole_and_suggestions_are_not_chained(spark, tmp
 def test_a_missed_and_a_doubled_delivery_stand_out(spark, tmp_path):
     volumes = dict.fromkeys(range(70), 30) | {60: 0, 62: 60}
     days = [datetime(2021, 1, 1) + timedelta(days=day) for day, rows in volumes.items() for _ in range(rows)]
-    judged = daily_arrival_volumes(spark, write_extracts(tmp_path, clients=[(1, None, None, day) for day in days]))
+    data_dir = write_extracts(tmp_path, clients=[(1, None, None, day) for day in days])
+    judged = daily_arrival_volumes(spark, data_dir, as_of=days[-1])
     odd_days = judged.where("status IN ('low', 'high')").select("arrival_date", "status")
     assert_rows(odd_days, [(date(2021, 3, 2), "low"), (date(2021, 3, 4), "high")])
+
+
+def test_a_feed_that_stops_or_never_begins_shows_zeros_up_to_the_close(spark, tmp_path):
+    days = [AS_OF - timedelta(days=ago) for ago in range(30, 100) for _ in range(30)]
+    judged = daily_arrival_volumes(spark, write_extracts(tmp_path, clients=[(1, None, None, day) for day in days])).collect()
+    silent = sorted(row[1:] for row in judged if row.table_name == "cargas_cliente" and not row.row_count)
+    assert (len(silent), silent[0], silent[-1][0]) == (30, (date(2021, 6, 1), 0, 30, "low"), AS_OF.date())
+    assert [row.row_count for row in judged if row.table_name == "cargas_carro"] == [0] * 100
+
+
+def branded_claims(folder) -> str:
+    """Three Fiat claims and a Ford one in 2020, two Fiat ones in 2019, and one before the calendar begins."""
+    cars = [(car, car, *kind, None, None, None, AS_OF) for car, kind in enumerate([("Fiat", "Uno"), ("Fiat", None), ("Ford", "Ka")])]
+    days = [("5/3/2020", 0), ("6/3/2020", 0), ("7/3/2020", 1), ("1/1/2020", 2), ("1/3/2019", 0), ("1/4/2019", 0), ("1/1/1999", 0)]
+    claims = [(no, no, day, "Natal", car, AS_OF) for no, (day, car) in enumerate(days)]
+    return write_extracts(folder, cars=cars, claims=claims, policies=[(1, None, None, 10, car, AS_OF) for car in range(3)])
+
+
+def test_subtotals_tell_a_null_model_from_all_models(spark, tmp_path):
+    expected = [
+        (0, None, None, None, 6, 3, None),
+        (1, 2019, None, None, 2, 1, 2 / 6),
+        (1, 2020, None, None, 4, 3, 4 / 6),
+        (2, 2019, "FIAT", None, 2, 1, 1.0),
+        (2, 2020, "FIAT", None, 3, 2, 3 / 4),
+        (2, 2020, "FORD", None, 1, 1, 1 / 4),
+        (3, 2019, "FIAT", "UNO", 2, 1, 1.0),
+        (3, 2020, "FIAT", "UNO", 2, 1, 2 / 3),
+        (3, 2020, "FIAT", None, 1, 1, 1 / 3),
+        (3, 2020, "FORD", "KA", 1, 1, 1.0),
+    ]
+    assert_rows(claims_rollup(spark, branded_claims(tmp_path)), expected)
+
+
+def test_a_trend_looks_back_exactly_twelve_months(spark, tmp_path):
+    trend = brand_monthly_trend(spark, branded_claims(tmp_path)).collect()
+    fiat = sorted(row[3:] for row in trend if (row.marca, row.ano) == ("FIAT", 2020))
+    assert len(trend) == 2 * 78
+    assert fiat[1:4] == [(2, 0, 0, 2, 0, None), (3, 3, 3, 4, 1, 2.0), (4, 0, 3, 3, 1, -1.0)]
+
+
+def test_the_triangle_counts_first_reports_and_the_ladder_completes_it(spark, tmp_path):
+    reports = [(1, 4, 4), (2, 4, 4), (3, 4, 5), (4, 4, 6), (1, 4, 6), (5, 5, 5), (6, 5, 6), (7, 6, 6), (8, 6, 7), (9, 6, 5)]
+    claims = [(no, id_, f"1/{month}/2021", None, 1, datetime(2021, arrived, 1)) for no, (id_, month, arrived) in enumerate(reports)]
+    data_dir = write_extracts(tmp_path, claims=claims)
+    april = [(202104, 0, 2, 2), (202104, 1, 1, 3), (202104, 2, 1, 4)]
+    assert_rows(claim_reporting_triangle(spark, data_dir), [*april, (202105, 0, 1, 1), (202105, 1, 1, 2), (202106, 0, 1, 1)])
+    expected = [(202104, 4, 1.0, 4.0), (202105, 2, 4 / 3, 8 / 3), (202106, 1, 5 / 3 * 4 / 3, 20 / 9)]
+    assert_rows(unreported_claims_estimate(spark, data_dir), expected)
+
+
+def test_a_car_is_at_risk_only_during_its_first_spell(spark, tmp_path):
+    policies = [(car, "1/1/2020", "16/1/2020" if car == 2 else "1/1/2021", 10, car, AS_OF) for car in range(1, 5)]
+    days = [("11/1/2020", 1), ("15/1/2020", 1), ("16/1/2020", 2), ("21/1/2020", 3), ("31/12/2019", 4)]
+    claims = [(no, None, day, None, car, AS_OF) for no, (day, car) in enumerate(days)]
+    curve = time_to_first_claim(spark, write_extracts(tmp_path, policies=policies, claims=claims))
+    assert_rows(curve, [(2020, 10, 4, 1, 3 / 4), (2020, 20, 2, 1, 3 / 8)])
+
+
+def test_the_bonus_class_stops_at_its_ends_and_rests_without_cover(spark, tmp_path):
+    policies = [(1, "1/1/2003", "1/1/2016", 10, 1, AS_OF), (2, "1/1/2018", None, 10, 1, AS_OF)]
+    years = [(1, 2015), (2, 2015), (2, 2015), (3, 2016), *[(id_, 2019) for id_ in range(10, 21)]]
+    claims = [(no, id_, f"1/1/{year}", None, 1, AS_OF) for no, (id_, year) in enumerate(years)]
+    classes = no_claims_bonus_class(spark, write_extracts(tmp_path, policies=policies, claims=claims))
+    rising = [(year, 0, min(year - 2002, 10)) for year in range(2003, 2015)]
+    assert_rows(classes.drop(CAR), [*rising, (2015, 2, 8), (2018, 0, 9), (2019, 11, 0), (2020, 0, 1)])
+
+
+def test_a_cohort_counts_a_client_who_comes_back(spark, tmp_path):
+    terms = [("31/3/2021", "1/5/2021", 1), ("1/3/2021", "1/4/2021", 2), ("30/6/2021", None, 2), ("1/6/2021", None, 3)]
+    cohorts = client_cohort_retention(spark, write_extracts(tmp_path, policies=[(1, *term, None, AS_OF) for term in terms]))
+    march = [(202103, months, 2, active, active / 2) for months, active in enumerate([2, 1, 0, 1])]
+    assert_rows(cohorts, [*march, (202106, 0, 1, 1, 1.0)])
+
+
+def test_a_return_to_an_earlier_client_is_a_transfer(spark, tmp_path):
+    policies = [(1, f"{day}/1/2020", None, client, 7, AS_OF) for day, client in [(1, 1), (5, 1), (11, 2), (12, None), (31, 1)]]
+    transfers = car_ownership_transfers(spark, write_extracts(tmp_path, policies=policies))
+    assert_rows(transfers, [(7, 1, 1, 2, date(2020, 1, 11), 10), (7, 2, 2, 1, date(2020, 1, 31), 20)])
+
+
+def test_a_month_of_cover_is_shared_by_day_and_read_alone(spark, tmp_path):
+    fact = load_monthly_cover_fact(spark, write_extracts(tmp_path, policies=POLICY_ROWS, claims=CLAIM_ROWS))
+    april = fact.where("cover_month = 202004")
+    assert_rows(april.drop("cover_month"), [(20, 1, 2, False, 0), (10, 1, 28, True, 1), (10, 2, 30, True, 0)])
+    assert "PartitionFilters: [isnotnull(cover_month" in physical_plan(april)
