@@ -43,10 +43,12 @@ def build_cover_fact(claims: DataFrame, policies: DataFrame, last_day: date) ->
 
     dated = current_claims(claims).select(CAR, "cod_sinistro", F.col("claim_date").alias("day"))
     in_period = dated.where(F.col("day").between(day_literal(CALENDAR_START), day_literal(last_day)))
-    claimed = as_of_join(in_period, timeline, [CAR], "day", "since", HotKeys.of(claims, CAR)).where(all_present("policy"))
+    claimed = as_of_join(in_period, timeline, [CAR], "day", "since", HotKeys.of(claims, CAR))
+    grain = {"cover_month": month_key("day"), "sk_cliente": F.col(f"policy.{CLIENT}"), "sk_carro": F.col(CAR)}
     return (
-        union_all([insured, claimed])
-        .groupBy(month_key("day").alias("cover_month"), F.col(f"policy.{CLIENT}").alias("sk_cliente"), F.col(CAR).alias("sk_carro"))
+        union_all([insured, claimed.where(all_present("policy"))])
+        .withColumns(grain)
+        .groupBy(*grain)
         .agg(
             F.sum("covered_days").cast("int").alias("covered_days"),
             F.max("at_month_end").alias("at_month_end"),
@@ -58,7 +60,8 @@ def build_cover_fact(claims: DataFrame, policies: DataFrame, last_day: date) ->
 def publish_cover_fact(warehouse: Warehouse, extracts: Extracts, last_day: date) -> Release:
     """Replace the fact, stored with a folder per month, beside whatever other tables the warehouse publishes."""
     run = warehouse.begin_run()
-    run.save(COVER_FACT, build_cover_fact(extracts.claims, extracts.policies, last_day).hint("rebalance", "cover_month"), "cover_month")
+    fact = build_cover_fact(extracts.claims, extracts.policies, last_day)
+    run.save(COVER_FACT, fact.hint("rebalance", "cover_month"), "cover_month")
     return run.publish([COVER_FACT], keep=run.base.tables, **run.base.notes)
 
 

@@ -31,9 +31,8 @@ from apolaris.plans.claims_fact import (
     countable_claims,
     credit_claims,
     insured_links,
-    pair_links,
+    pair_under_keys,
     quarantine_claims,
-    under_keys,
 )
 from apolaris.plans.dimensions import CITIES, DIMENSIONS, build_calendar, build_dimension
 from apolaris.plans.policy_fact import POLICY_FACT, POLICY_GRAIN, countable_policies, quarantine_policies
@@ -112,8 +111,8 @@ def _additions(extracts: Extracts, as_of: datetime, saved: Snapshot) -> dict[Tab
 
 def _count_claims(state: Snapshot, dimensions: dict[str, DataFrame]) -> DataFrame:
     variants = state.read(CAR_VARIANTS).groupBy(CAR, "marca", "modelo").agg(F.sum("copies").alias("copies"))
-    pairings = under_keys(pair_links(state.read(INSURED_LINKS), variants), dimensions)
-    delivered = state.read(CLAIM_COUNTS)
+    links, delivered = state.read(INSURED_LINKS), state.read(CLAIM_COUNTS)
+    pairings = pair_under_keys(links, variants, dimensions, links)
     located = CITIES.add_key(delivered, dimensions[CITIES.name])
     counts = located.groupBy("sk_data", CITIES.fact_key, CAR).agg(F.sum("claims").alias("claims"))
     return credit_claims(counts, pairings, HotKeys.of(delivered, CAR)).select(*CLAIMS_GRAIN, "qtde_sinistros")
@@ -144,7 +143,7 @@ def refresh_star_schema(
     cutoffs: Sequence[datetime] = (YEAR_START, QUARTER_START),
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Refresh a new warehouse a minute before each cut-off and at ``as_of``, and list all its rows but the calendar's."""
+    """Refresh a new warehouse just before each cut-off and at ``as_of``, and list all its rows but the calendar's."""
     warehouse, remaining = Warehouse(spark, scratch_folder(spark, "warehouse")), Extracts.read(spark, data_dir)
     for cutoff in cutoffs:
         delivery, remaining = remaining.split_at(cutoff)

@@ -51,9 +51,11 @@ def erase_clients(warehouse: Warehouse, clients: DataFrame, policies: DataFrame,
     def marked(rows: DataFrame, column: str) -> DataFrame:
         return lookup_join(rows.withColumn("client", F.col(column)), erased, ["client"], "left").drop("client")
 
-    facts = {name: marked(current[name], "sk_cliente") for name in current.tables if "sk_cliente" in current[name].columns}
+    tables = {name: current[name] for name in current.tables}
+    facts = {name: marked(rows, "sk_cliente") for name, rows in tables.items() if "sk_cliente" in rows.columns}
     members = marked(current[CLIENT_DIMENSION], "id_cliente")
-    held = {name: current.quarantined(name) for name in child_names(spark, f"{warehouse.root}/{current.quarantine_folder}")}
+    quarantines = child_names(spark, f"{warehouse.root}/{current.quarantine_folder}")
+    held = {name: current.quarantined(name) for name in quarantines}
     linked = facts | {name: marked(rows, CLIENT) for name, rows in held.items() if CLIENT in rows.columns}
     affected = linked | {CLIENT_DIMENSION: members}
     counts = side_by_side(spark, *[rows.where("is_erased").count for rows in affected.values()])
@@ -63,7 +65,7 @@ def erase_clients(warehouse: Warehouse, clients: DataFrame, policies: DataFrame,
     def unlinked(name: str, column: str) -> DataFrame:
         return linked[name].withColumn(column, F.when(F.col("is_erased").isNull(), F.col(column))).drop("is_erased")
 
-    tables = {name: unlinked(name, "sk_cliente") for name in facts}
+    tables |= {name: unlinked(name, "sk_cliente") for name in facts}
     tables[CLIENT_DIMENSION] = members.where(F.col("is_erased").isNull()).drop("is_erased")
     held |= {name: unlinked(name, CLIENT) for name in held if name in linked}
     if ARCHIVE_TABLE in held:
@@ -74,10 +76,7 @@ def erase_clients(warehouse: Warehouse, clients: DataFrame, policies: DataFrame,
     run = warehouse.begin_run()
     side_by_side(
         spark,
-        *[
-            partial(run.save, name, tables.get(name, current[name]), *saved.get("partition_by", []))
-            for name, saved in current.tables.items()
-        ],
+        *[partial(run.save, name, tables[name], *current.tables[name].get("partition_by", [])) for name in tables],
         *[partial(Quarantine(run.quarantine_folder).hold, *rows) for rows in held.items()],
     )
     notes = {"cutoff": cutoff.isoformat(), "rows_changed": dict(zip(affected, counts)), "to_purge": _superseded(run)}
@@ -97,6 +96,6 @@ def erase_inactive_clients(
     extracts, warehouse = Extracts.read(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
     run_full_load(spark, extracts, warehouse, as_of, strict=False)
     release = erase_clients(warehouse, extracts.clients, extracts.policies, cutoff)
-    members = list_members(release, [CLIENT_DIMENSION]).withColumnsRenamed({"member_id": "sk_cliente", "member": "nome"})
+    members = list_members(release, [CLIENT_DIMENSION]).toDF("table_name", "sk_cliente", "nome", "cpf", "data_criacao")
     rows = union_all([list_fact_rows(release), members])
     return rows.select("table_name", "fact_id", "sk_cliente", "nome", "cpf", "sk_carro", "qtde")

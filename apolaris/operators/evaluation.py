@@ -78,9 +78,9 @@ def has_rows(rows: DataFrame) -> bool:
 
 
 def freeze(rows: DataFrame) -> DataFrame:
-    """The same rows in the same partitions and order, checkpointed in the shared folder."""
+    """The same rows in the same partitions and order, checkpointed in the shared folder by their first use."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager=False)
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

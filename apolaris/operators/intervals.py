@@ -81,7 +81,7 @@ def best_covering(
     value: str,
     best: Callable[[str], Column] = F.max,
 ) -> DataFrame:
-    """Each distinct key and ``day`` of the points, with the ``best`` ``value`` among the intervals that hold it, or null.
+    """Each distinct key and ``day`` of the points, with the ``best`` ``value`` of the intervals that hold it, or null.
 
     ``best`` is ``max`` or ``min``. No point is paired with an interval. Number the days, and an interval's first and
     last day differ in some highest bit, its level. At that level it covers the tail of one aligned block of days and

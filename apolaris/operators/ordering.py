@@ -17,16 +17,21 @@ from apolaris.operators.skew import HotKeys
 PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1, if_empty: Exception | None = None
+) -> DataFrame:
     """Add the column ``name``, which counts from ``first`` without gaps along ``order``, a unique key.
 
     The rows are sorted into ranges and checkpointed, because range bounds are sampled anew on each evaluation.
-    Only one count per range is collected. The result's partitions and rows stay in order.
+    Only one count per range is collected. The result's partitions and rows stay in order. Where there are no rows,
+    ``if_empty`` is raised if given.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = freeze(ranges.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
+    if if_empty and not sizes:
+        raise if_empty
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first))
     start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[partition]
     return placed.withColumn(name, start + F.col(name).bitwiseAND(2**PLACE_BITS - 1))

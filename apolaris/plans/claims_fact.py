@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from apolaris.errors import BadDateError, EmptyFactError
 from apolaris.functions.dates import date_key
-from apolaris.operators.evaluation import has_rows, materialise
-from apolaris.operators.joins import fan_out_join, left_fan_out_join, spread_join
+from apolaris.operators.evaluation import materialise
+from apolaris.operators.joins import fan_out_join, left_fan_out_join, lookup_join, spread_join
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import all_present
 from apolaris.operators.skew import HotKeys
@@ -59,17 +59,24 @@ def pair_links(links: DataFrame, variants: DataFrame, hot: HotKeys | None = None
     return paired.withColumns({"known": F.col("copies").isNotNull(), "copies": F.coalesce("copies", F.lit(1))})
 
 
-def under_keys(pairings: DataFrame, dimensions: Tables) -> DataFrame:
-    """The pairings under brand and model keys. Those that find no member are dropped."""
-    for dimension in (BRANDS, MODELS):
-        pairings = dimension.add_key(pairings, dimensions[dimension.name])
-    return pairings.select(CAR, CLIENT, BRANDS.fact_key, MODELS.fact_key, "copies")
+def pair_under_keys(links: DataFrame, variants: DataFrame, dimensions: Tables, linking_rows: DataFrame) -> DataFrame:
+    """``pair_links`` under brand and model keys, written down. Pairings that find no member are dropped.
+
+    Hot cars are looked for among the ``linking_rows``, from which the links come.
+    """
+    hot, brands, models = side_by_side(
+        links.sparkSession,
+        partial(HotKeys.of, linking_rows, CAR),
+        lambda: materialise(BRANDS.keys(dimensions[BRANDS.name])),
+        lambda: materialise(MODELS.keys(dimensions[MODELS.name])),
+    )
+    pairings = lookup_join(lookup_join(pair_links(links, variants, hot), brands, ["marca"]), models, ["modelo"])
+    return materialise(pairings.select(CAR, CLIENT, BRANDS.fact_key, MODELS.fact_key, "copies"))
 
 
 def keyed_pairings(extracts: Extracts, dimensions: Tables) -> DataFrame:
-    """The pairings of all insured cars, ``under_keys`` and written down."""
-    links, variants = insured_links(extracts.policies), car_variants(extracts.cars)
-    return materialise(under_keys(pair_links(links, variants, HotKeys.of(extracts.policies, CAR)), dimensions))
+    """``pair_under_keys`` for all the insured cars of the extracts."""
+    return pair_under_keys(insured_links(extracts.policies), car_variants(extracts.cars), dimensions, extracts.policies)
 
 
 def countable_claims(claims: DataFrame) -> DataFrame:
@@ -104,10 +111,8 @@ def count_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
 
 def build_claims_fact(extracts: Extracts, dimensions: Tables) -> DataFrame:
     """The fact, numbered from 1 in key order. Fails if no claim can be credited."""
-    fact = number_rows(count_claims(extracts, dimensions), CLAIMS_GRAIN, "id_sinistro")
-    if not has_rows(fact):
-        raise EmptyFactError(CLAIMS_FACT, "no dated claim is on an insured car")
-    return fact
+    refusal = EmptyFactError(CLAIMS_FACT, "no dated claim is on an insured car")
+    return number_rows(count_claims(extracts, dimensions), CLAIMS_GRAIN, "id_sinistro", if_empty=refusal)
 
 
 def quarantine_claims(claims: DataFrame, quarantine: Quarantine) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from apolaris.errors import BadDateError, EmptyFactError
 from apolaris.functions.dates import has_expired, parse_date
-from apolaris.operators.evaluation import has_rows, with_columns_once
+from apolaris.operators.evaluation import with_columns_once
 from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import all_present
 from apolaris.periods import AS_OF
@@ -50,10 +50,8 @@ def count_policies(policies: DataFrame, as_of: datetime, *more_measures: Column)
 
 def build_policy_fact(policies: DataFrame, as_of: datetime) -> DataFrame:
     """The fact, numbered from 1 in key order. Fails if no policy can be counted."""
-    fact = number_rows(count_policies(policies, as_of), POLICY_GRAIN, "id_apolice")
-    if not has_rows(fact):
-        raise EmptyFactError(POLICY_FACT, "no readable policy has both a client and a car")
-    return fact
+    refusal = EmptyFactError(POLICY_FACT, "no readable policy has both a client and a car")
+    return number_rows(count_policies(policies, as_of), POLICY_GRAIN, "id_apolice", if_empty=refusal)
 
 
 def quarantine_policies(policies: DataFrame, quarantine: Quarantine) -> None:

@@ -50,13 +50,14 @@ def judge_claim_rows(claims: DataFrame) -> DataFrame:
 def corrected_cities(claims: DataFrame) -> DataFrame:
     """Each ``local_sinistro`` with its ``cidade``: repaired if garbled, cleaned, and then in its common spelling."""
     spellings = claims.groupBy(F.col("local_sinistro").alias("as_written")).count()
-    repaired = materialise(spellings.withColumn("local_sinistro", F.coalesce(ungarble(F.col("as_written")), "as_written")))
+    meant = F.coalesce(ungarble(F.col("as_written")), "as_written")
+    repaired = materialise(spellings.withColumn("local_sinistro", meant))
     suggested = lookup_join(with_city(repaired), suggest_city_spellings(repaired), ["cidade"], "left")
-    return suggested.select(F.col("as_written").alias("local_sinistro"), F.coalesce("suggested", "cidade").alias("cidade"))
+    return suggested.select("as_written", F.coalesce("suggested", "cidade")).toDF("local_sinistro", "cidade")
 
 
 def publish_curated_claims(warehouse: Warehouse, extracts: Extracts) -> Release:
-    """Publish the fact, its city, brand and model dimensions and the map from clients to persons, as a set of their own.
+    """Publish the fact, its three dimensions and the map from clients to persons, as a warehouse of their own.
 
     Every claim row that is not loaded is quarantined with its reason, and nothing is published unless the two add up.
     """
@@ -70,7 +71,9 @@ def publish_curated_claims(warehouse: Warehouse, extracts: Extracts) -> Release:
     held = Quarantine(run.quarantine_folder).hold(CLAIMS.table, judged.where(F.col("reason").isNotNull()))
     fact = described = materialise(_describe(judged.where(F.col("reason").isNull()), extracts, cities, run[PEOPLE]))
 
-    members = {each.name: described.groupBy(each.member).agg(F.min("linha").alias(each.id_column)) for each in VALUE_DIMENSIONS}
+    members = {
+        each.name: described.groupBy(each.member).agg(F.min("linha").alias(each.id_column)) for each in VALUE_DIMENSIONS
+    }
     side_by_side(spark, *[partial(run.save, *dimension) for dimension in members.items()])
     for dimension in VALUE_DIMENSIONS:
         fact = dimension.add_key(fact, run[dimension.name]).drop(dimension.member)

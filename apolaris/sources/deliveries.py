@@ -59,7 +59,8 @@ def judge_lines(lines: DataFrame, multiline: bool = False) -> DataFrame:
     ).where(F.col("kind").isNotNull())
     text = F.col("text")
     is_blank = ~text.rlike(r"[^ \t]")
-    fields = F.when(F.col("is_closed") if multiline else ~text.contains('"') | text.rlike(TIDY_LINE), split_fields(text))
+    is_legible = F.col("is_closed") if multiline else ~text.contains('"') | text.rlike(TIDY_LINE)
+    fields = F.when(is_legible, split_fields(text))
 
     bound = lookup_join(decoded, _bind_headers(decoded.where(~is_blank), fields), ["arquivo"], "left")
     values = {name: F.get("fields", F.col("header_places")[name]) for name in RECORD_COLUMNS}
@@ -102,7 +103,7 @@ def _bind_headers(filled_lines: DataFrame, fields: Column) -> DataFrame:
         (F.array_position("names", F.try_element_at(F.create_map(*pairs), F.col("kind"))) - 1).cast("int").alias(name)
         for name, pairs in header_by_kind.items()
     ]
-    headers = first_per_key(filled_lines.select("arquivo", "linha", "kind", "text", "is_closed"), ["arquivo"], ["linha"])
+    headers = first_per_key(filled_lines.select(*FILE_ORDER, "kind", "text", "is_closed"), ["arquivo"], ["linha"])
     return headers.withColumn("names", fields).select(
         "arquivo",
         F.col("linha").alias("header_linha"),

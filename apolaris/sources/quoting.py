@@ -62,7 +62,7 @@ def join_quoted_breaks(lines: DataFrame) -> DataFrame:
 
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record_no`` in its file, whether it ``begins`` and ``ends`` that record, and if it ``is_closed``.
+    """Add each line's ``record_no`` in its file, if it ``begins`` and ``ends`` that record, and if that ``is_closed``.
 
     What a line does depends on whether it begins inside quotes, and so on all the lines before it. Each block is
     therefore traced both ways, and then a pass over the blocks alone tells which of the two holds.
@@ -85,9 +85,8 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
 
     whole_file = Window.partitionBy("arquivo")
     in_file = whole_file.orderBy("block")
-    blocks = traced.groupBy("arquivo", "block").agg(
-        *[F.max_by(f"{name}_{entry}", "linha").alias(f"{name}_{entry}") for name in ("open", "ends") for entry in ENTRIES]
-    )
+    results = [f"{name}_{entry}" for name in ("open", "ends") for entry in ENTRIES]
+    blocks = traced.groupBy("arquivo", "block").agg(*[F.max_by(name, "linha").alias(name) for name in results])
     entries = _chain(blocks, in_file).withColumn("entered_inside", F.lag("open_outside", 1, False).over(in_file))
     entries = entries.select(
         "arquivo",
@@ -116,8 +115,6 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """
     outside, inside, flipped = F.col("open_outside"), F.col("open_inside"), F.col("flipped")
     settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
-        .withColumns({f"open_{entry}": F.coalesce(settled, F.lit(state)) != flipped for entry, state in ENTRIES.items()})
-        .drop("flipped")
-    )
+    after = {f"open_{entry}": F.coalesce(settled, F.lit(state)) != flipped for entry, state in ENTRIES.items()}
+    flips = F.count_if(outside & ~inside).over(order)
+    return steps.withColumn("flipped", flips % 2 == 1).withColumns(after).drop("flipped")

@@ -45,7 +45,7 @@ def stream_extract(
     """
     schema, number = StructType.fromDDL(extract.schema), random.getrandbits(57)
     moment = datetime(3000, 1, 1) + timedelta(microseconds=number)
-    stand_ins = {"bigint": f"{-number - 2**62}L", "string": f"'{number:x}'", "timestamp_ntz": f"TIMESTAMP_NTZ '{moment}'"}
+    stand_ins = {"bigint": f"{-number - 2**62}L", "string": f"'{number}'", "timestamp_ntz": f"TIMESTAMP_NTZ '{moment}'"}
     absences = []
     for field in schema:
         stand_in = field.metadata["EXISTS_DEFAULT"] = stand_ins[field.dataType.simpleString()]

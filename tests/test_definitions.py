@@ -36,7 +36,7 @@ def inspected_steps(spark):
     write, checkpoint = frame.write.fget, frame.checkpoint
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame, "write", property(lambda rows: write(scalable(rows))))
-        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        patch.setattr(frame, "checkpoint", lambda rows, eager: checkpoint(scalable(rows), eager))
         yield
 
 

@@ -94,7 +94,8 @@ def test_a_missed_and_a_doubled_delivery_stand_out(spark, tmp_path):
 
 def test_a_feed_that_stops_or_never_begins_shows_zeros_up_to_the_close(spark, tmp_path):
     days = [AS_OF - timedelta(days=ago) for ago in range(30, 100) for _ in range(30)]
-    judged = daily_arrival_volumes(spark, write_extracts(tmp_path, clients=[(1, None, None, day) for day in days])).collect()
+    data_dir = write_extracts(tmp_path, clients=[(1, None, None, day) for day in days])
+    judged = daily_arrival_volumes(spark, data_dir).collect()
     silent = sorted(row[1:] for row in judged if row.table_name == "cargas_cliente" and not row.row_count)
     assert (len(silent), silent[0], silent[-1][0]) == (30, (date(2021, 6, 1), 0, 30, "low"), AS_OF.date())
     assert [row.row_count for row in judged if row.table_name == "cargas_carro"] == [0] * 100
@@ -102,10 +103,13 @@ def test_a_feed_that_stops_or_never_begins_shows_zeros_up_to_the_close(spark, tm
 
 def branded_claims(folder) -> str:
     """Three Fiat claims and a Ford one in 2020, two Fiat ones in 2019, and one before the calendar begins."""
-    cars = [(car, car, *kind, None, None, None, AS_OF) for car, kind in enumerate([("Fiat", "Uno"), ("Fiat", None), ("Ford", "Ka")])]
-    days = [("5/3/2020", 0), ("6/3/2020", 0), ("7/3/2020", 1), ("1/1/2020", 2), ("1/3/2019", 0), ("1/4/2019", 0), ("1/1/1999", 0)]
+    kinds = [("Fiat", "Uno"), ("Fiat", None), ("Ford", "Ka")]
+    cars = [(car, car, *kind, None, None, None, AS_OF) for car, kind in enumerate(kinds)]
+    days = [(day, 0) for day in ("1/1/1999", "1/3/2019", "1/4/2019", "5/3/2020", "6/3/2020")]
+    days += [("7/3/2020", 1), ("1/1/2020", 2)]
     claims = [(no, no, day, "Natal", car, AS_OF) for no, (day, car) in enumerate(days)]
-    return write_extracts(folder, cars=cars, claims=claims, policies=[(1, None, None, 10, car, AS_OF) for car in range(3)])
+    policies = [(1, None, None, 10, car, AS_OF) for car in range(3)]
+    return write_extracts(folder, cars=cars, claims=claims, policies=policies)
 
 
 def test_subtotals_tell_a_null_model_from_all_models(spark, tmp_path):
@@ -132,11 +136,15 @@ def test_a_trend_looks_back_exactly_twelve_months(spark, tmp_path):
 
 
 def test_the_triangle_counts_first_reports_and_the_ladder_completes_it(spark, tmp_path):
-    reports = [(1, 4, 4), (2, 4, 4), (3, 4, 5), (4, 4, 6), (1, 4, 6), (5, 5, 5), (6, 5, 6), (7, 6, 6), (8, 6, 7), (9, 6, 5)]
-    claims = [(no, id_, f"1/{month}/2021", None, 1, datetime(2021, arrived, 1)) for no, (id_, month, arrived) in enumerate(reports)]
+    months = [(1, 4, 4), (2, 4, 4), (3, 4, 5), (4, 4, 6), (1, 4, 6), (5, 5, 5), (6, 5, 6), (7, 6, 6)]
+    claims = [
+        (no, claim, f"1/{happened}/2021", None, 1, datetime(2021, arrived, 1))
+        for no, (claim, happened, arrived) in enumerate([*months, (8, 6, 7), (9, 6, 5)])
+    ]
     data_dir = write_extracts(tmp_path, claims=claims)
     april = [(202104, 0, 2, 2), (202104, 1, 1, 3), (202104, 2, 1, 4)]
-    assert_rows(claim_reporting_triangle(spark, data_dir), [*april, (202105, 0, 1, 1), (202105, 1, 1, 2), (202106, 0, 1, 1)])
+    may_and_june = [(202105, 0, 1, 1), (202105, 1, 1, 2), (202106, 0, 1, 1)]
+    assert_rows(claim_reporting_triangle(spark, data_dir), april + may_and_june)
     expected = [(202104, 4, 1.0, 4.0), (202105, 2, 4 / 3, 8 / 3), (202106, 1, 5 / 3 * 4 / 3, 20 / 9)]
     assert_rows(unreported_claims_estimate(spark, data_dir), expected)
 
@@ -160,13 +168,15 @@ def test_the_bonus_class_stops_at_its_ends_and_rests_without_cover(spark, tmp_pa
 
 def test_a_cohort_counts_a_client_who_comes_back(spark, tmp_path):
     terms = [("31/3/2021", "1/5/2021", 1), ("1/3/2021", "1/4/2021", 2), ("30/6/2021", None, 2), ("1/6/2021", None, 3)]
-    cohorts = client_cohort_retention(spark, write_extracts(tmp_path, policies=[(1, *term, None, AS_OF) for term in terms]))
+    policies = [(1, *term, None, AS_OF) for term in terms]
+    cohorts = client_cohort_retention(spark, write_extracts(tmp_path, policies=policies))
     march = [(202103, months, 2, active, active / 2) for months, active in enumerate([2, 1, 0, 1])]
     assert_rows(cohorts, [*march, (202106, 0, 1, 1, 1.0)])
 
 
 def test_a_return_to_an_earlier_client_is_a_transfer(spark, tmp_path):
-    policies = [(1, f"{day}/1/2020", None, client, 7, AS_OF) for day, client in [(1, 1), (5, 1), (11, 2), (12, None), (31, 1)]]
+    starts = {1: 1, 5: 1, 11: 2, 12: None, 31: 1}
+    policies = [(1, f"{day}/1/2020", None, client, 7, AS_OF) for day, client in starts.items()]
     transfers = car_ownership_transfers(spark, write_extracts(tmp_path, policies=policies))
     assert_rows(transfers, [(7, 1, 1, 2, date(2020, 1, 11), 10), (7, 2, 2, 1, date(2020, 1, 31), 20)])
 

@@ -163,7 +163,8 @@ def test_a_history_counts_however_many_claims_a_car_has(crowded_spark, tmp_path)
     rows = [("1/6/2020", "Natal", car) for car, count in claims_of.items() for _ in range(count)]
     rows += [("2/6/2019", "Natal", 3), ("3/6/2019", "Natal", 3), ("3/6/2019", "Natal", 3), ("1/6/2020", None, 3)]
     policies = [(car, "1/1/2019", None, min(car, 3) if car < 5 else car, car, AS_OF) for car in [*claims_of, 3, 4]]
-    data_dir = write_extracts(tmp_path, policies=policies, claims=[(no, no, *row, AS_OF) for no, row in enumerate(rows)])
+    claims = [(no, no, *row, AS_OF) for no, row in enumerate(rows)]
+    data_dir = write_extracts(tmp_path, policies=policies, claims=claims)
 
     measured = measure_claims(Extracts.read(crowded_spark, data_dir)).where("carro_cod_carro <= 3")
     history = measured.select("carro_cod_carro", "frequent_claims", "unusual_city_for_car", "claim_prone_client")

@@ -62,7 +62,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
 
 
 def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
-    lookup = materialise(spark.range(1000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100_000).alias("text")))
+    lookup = materialise(spark.range(1000).select("id", F.repeat(F.lit("x"), 100_000)).toDF("key", "text"))
     assert sum(stored_bytes(spark, file) for file in lookup.inputFiles()) < 1_000_000
     assert measured_size(lookup) == (1000, 100_016_000)
     joined = lookup_join(spark.createDataFrame(ROWS, "key bigint, value int"), lookup, ["key"])
@@ -70,7 +70,7 @@ def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
 
 
 def test_nested_values_count_towards_the_measured_size(spark):
-    nested = spark.sql("SELECT array(named_struct('a.b', 'xyz')) AS `odd.name`, array(1, 2) AS pair, string(NULL) AS text")
+    nested = spark.sql("SELECT array(named_struct('a.b', 'xyz')) AS `c.d`, array(1, 2) AS pair, string(NULL) AS text")
     assert measured_size(materialise(nested)) == (1, (8 + 8 + 8 + 3) + (8 + 16) + 8)
 
 
@@ -87,6 +87,7 @@ def test_row_numbers_do_not_depend_on_the_partitioning(spark, partitions):
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = number_rows(session.range(0, 3000, 3, 4), [F.desc("id")], "number", first=11)
+    assert numbered._jdf.queryExecution().analyzed().collectLeaves().head().rdd().isCheckpointed()
     assert numbered.select(F.spark_partition_id()).distinct().count() == partitions
     assert [tuple(row) for row in numbered.collect()] == list(zip(range(2997, -1, -3), range(11, 1011)))
 
@@ -126,7 +127,7 @@ def test_the_best_covering_interval_is_found_without_a_join(spark, best, choose)
         "value",
         best,
     )
-    covering = {(key, day): [v for k, start, end, v in intervals if k == key and start <= day < end] for key, day in points}
+    covering = {(key, day): [v for k, a, b, v in intervals if k == key and a <= day < b] for key, day in points}
     assert_rows(found, [(*point, choose(values, default=None)) for point, values in covering.items()])
     assert "Join" not in physical_plan(found)
 

@@ -23,10 +23,12 @@ from tests.support import assert_rows, defined_rows, write_extracts
 from tests.test_load import FullDisk
 
 
-def test_refreshes_end_with_the_rows_of_a_full_load_under_the_ids_first_given(spark, tmp_path, awkward_rows, awkward_dir):
+def test_refreshes_give_a_full_load_under_the_ids_first_given(spark, tmp_path, awkward_rows, awkward_dir):
     members, fact_ids, last_ids = {}, {CLAIMS_FACT: {}, POLICY_FACT: {}}, {CLAIMS_FACT: 0, POLICY_FACT: 0}
-    for cutoff, day in {YEAR_START: date(2020, 12, 31), QUARTER_START: date(2021, 3, 31), datetime.max: AS_OF.date()}.items():
-        so_far = {name: [row for row in rows if row[-1] < cutoff] for name, rows in awkward_rows.items() if name != "lines"}
+    load_dates = {YEAR_START: date(2020, 12, 31), QUARTER_START: date(2021, 3, 31), datetime.max: AS_OF.date()}
+    extracts = {name: rows for name, rows in awkward_rows.items() if name != "lines"}
+    for cutoff, day in load_dates.items():
+        so_far = {name: [row for row in rows if row[-1] < cutoff] for name, rows in extracts.items()}
         data_dir = write_extracts(tmp_path / str(day), **so_far)
         for table, member_id, member, cpf, _ in map(dict.values, defined_rows(data_dir, "load_dimensions")):
             identity = (member_id, cpf) if table in ("dim_carros", "dim_clientes") else ()
@@ -35,7 +37,8 @@ def test_refreshes_end_with_the_rows_of_a_full_load_under_the_ids_first_given(sp
         facts = {CLAIMS_FACT: {}, POLICY_FACT: {}}
         for row in defined_rows(data_dir, "described_claims_fact"):
             keys = [members[each.name, row[each.member]][1] for each in VALUE_DIMENSIONS]
-            facts[CLAIMS_FACT][row["sk_data"], *keys, row["sk_cliente"], row["sk_carro"]] = (row["qtde_sinistros"], None)
+            key = row["sk_data"], *keys, row["sk_cliente"], row["sk_carro"]
+            facts[CLAIMS_FACT][key] = row["qtde_sinistros"], None
         for client, car, *counts, _ in map(dict.values, defined_rows(data_dir, POLICY_FACT)):
             facts[POLICY_FACT][None, None, None, None, client, car] = counts
         for name, rows in facts.items():
@@ -44,7 +47,8 @@ def test_refreshes_end_with_the_rows_of_a_full_load_under_the_ids_first_given(sp
             last_ids[name] += len(new)
 
     expected = [row for row in members.values() if row[0] != "dim_calendario"]
-    expected += [(name, no, None, None, None, *key, *facts[name][key]) for name in facts for key, no in fact_ids[name].items()]
+    for name, ids in fact_ids.items():
+        expected += [(name, no, None, None, None, *key, *facts[name][key]) for key, no in ids.items()]
     assert_rows(refresh_star_schema(spark, awkward_dir), expected)
 
 
@@ -54,7 +58,8 @@ def test_a_refresh_never_reuses_an_id_and_may_fail_or_be_repeated(spark, tmp_pat
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     claims = [(1, 1, "1/1/2020", "Natal", 5, AS_OF), (2, 2, "soon", "Natal", 5, AS_OF)]
-    first = delivery("first", claims=claims, policies=[(1, None, "1/7/2021", 10, 5, AS_OF)], cars=[(1, *[None] * 6, AS_OF)])
+    blank_car = (1, *[None] * 6, AS_OF)
+    first = delivery("first", claims=claims, policies=[(1, None, "1/7/2021", 10, 5, AS_OF)], cars=[blank_car])
     release = refresh_warehouse(warehouse, *first, AS_OF)
     assert_rows(release[CLAIMS_FACT], [(20200101, 1, 1, 1, 10, 5, 1, 1)])
     assert_rows(release.quarantined(CLAIMS.table).select("linha"), [(2,)])
@@ -99,7 +104,8 @@ def test_curated_claims_agree_with_the_checks_that_they_apply(spark, tmp_path, a
         place, city, policy = latest[claim], staged[latest[claim]]["cidade"], policies[latest[claim]]
         if policy["status"] not in ("undated", "no_car"):
             car, city = cars[place], suggestions[city]["suggested"] if city in suggestions else city
-            described = city, car["marca"], car["modelo"], policy["cod_apolice"], people.get(policy[CLIENT], policy[CLIENT])
+            person = people.get(policy[CLIENT], policy[CLIENT])
+            described = city, car["marca"], car["modelo"], policy["cod_apolice"], person
             expected.append((claim, place, int(f"{car['claim_date']:%Y%m%d}"), car["carro_cod_carro"], *described))
 
     assert_rows(curation.load_curated_claims(spark, data_dir, str(tmp_path / "out")), expected)
