@@ -63,9 +63,9 @@ def maximal_conversations(conversations: DataFrame, turns_per_part: int = Templa
     continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
     maximal = whole.join(continued, "prefix", "left_anti").select("conv_id")
     kept = spread_join(prefixes.select(*TURN, "position"), maximal, ["conv_id"], "left_semi", hot=hot)
-    matched = [F.col(f"logged.{name}").eqNullSafe(F.col(f"kept.{name}")) for name in TURN]
-    with_text = turns.dropDuplicates(TURN).alias("logged").join(kept.alias("kept"), matched)
-    return with_text.select("kept.conv_id", "position", "role", "text")
+    key = F.struct(*TURN).alias("key")
+    texts = turns.select(key, "role", "text").dropDuplicates(["key"])
+    return texts.join(kept.select(key, "position"), "key").select("key.conv_id", "position", "role", "text")
 
 
 def _with_prefix_keys(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -85,10 +85,13 @@ def _with_prefix_keys(turns: DataFrame, turns_per_part: int) -> DataFrame:
         "conv_id",
         "part",
         F.max("last").over(conversation).alias("n_turns"),
-        *[F.coalesce(F.bit_xor(f"part_{half}").over(earlier_parts), F.lit(0)).alias(f"before_{half}") for half in HALVES],
+        *[F.bit_xor(f"part_{half}").over(earlier_parts).alias(f"before_{half}") for half in HALVES],
     )
     so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    rolled = [F.bit_xor(step).over(so_far).bitwiseXOR(F.col(f"before_{half}")).alias(half) for half, step in steps.items()]
+    rolled = [
+        F.bit_xor(step).over(so_far).bitwiseXOR(F.coalesce(f"before_{half}", F.lit(0))).alias(half)
+        for half, step in steps.items()
+    ]
     is_last = F.col("position") == F.col("n_turns")
     return turns.join(carried, ["conv_id", "part"]).select(
         *TURN, "position", F.struct(*rolled).alias("prefix"), is_last.alias("is_last")

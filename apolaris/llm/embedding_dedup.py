@@ -46,7 +46,9 @@ class PivotIndex:
     most_pivots: int = 16_384
 
 
-def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()) -> DataFrame:
+def group_similar_vectors(
+    embeddings: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
+) -> DataFrame:
     """Link vectors of one ``label`` whose cosine is ``threshold`` or more, and return one row per ``vec_id``.
 
     ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest id that links lead to, and
@@ -64,7 +66,8 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.93, index:
     judged = settle(
         distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
         .join(labels, "vec_id", "left")
-        .withColumns({"n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1, "group": F.coalesce("group", "vec_id")})
+        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        .withColumn("group", F.coalesce("group", "vec_id"))
     )
     grouped = spread_join(judged, judged.groupBy("group").agg(F.min("vec_id").alias("component_id")), ["group"])
     verdicts = grouped.select("label", "embedding", "n_links", "component_id")
@@ -90,7 +93,8 @@ def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     @F.arrow_udf("array<int>")
     def describe(embeddings: pa.Array) -> pa.Array:
         blocks = (embeddings[first : first + BLOCK_ROWS] for first in range(0, len(embeddings), BLOCK_ROWS))
-        return as_rows(np.vstack([_nearest_pivots(as_matrix(block), pivots.value, index.signature) for block in blocks]))
+        nearest = [_nearest_pivots(as_matrix(block), pivots.value, index.signature) for block in blocks]
+        return as_rows(np.vstack(nearest))
 
     def search_tile(key: tuple, tile: pa.Table) -> pa.Table:
         _, pivot, low, high = (part.as_py() for part in key)

@@ -2,7 +2,7 @@
 
 One page alone can mislead: a short article loses to the long teaser beside it. But a host's pages share a few
 templates. So each page votes for the path of its best-scored container, the votes are counted per host, and every
-page is then extracted from the winning path that it has.
+page is then extracted from the winning path that it has: from its best container there, with any that continue it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ BYTES_AT_ONCE = 2**21
 OUTLINE_SCHEMA = """
     declared_language string,
     blocks array<struct<text string, furniture_depth int>>,
-    containers array<struct<path long, score double, first_block int, end_block int, furniture_depth int>>
+    containers array<struct<path long, score double, is_part boolean, first_block int, end_block int, furniture_depth int>>
 """
 
 
@@ -37,7 +37,8 @@ def host_of(url: Column | str) -> Column:
 
 def outline_pages(pages: DataFrame) -> DataFrame:
     """Each page's ``page_id``, ``url`` and ``host``, its outline, and ``own_path``, that of its best container."""
-    sources = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", F.make_valid_utf8("html").alias("html"))
+    identified = pages.where(F.col("page_id").isNotNull())
+    sources = identified.select("page_id", "url", F.make_valid_utf8("html").alias("html"))
     outline_type = StructType.fromDDL(OUTLINE_SCHEMA)
     arrow_type = to_arrow_type(outline_type)
 
@@ -78,13 +79,19 @@ def extract_articles(pages: DataFrame, least_votes: int = 3, least_share: float
     voted = lookup_join(outlines, winning_paths(outlines, least_votes, least_share), ["host"], "left")
     agreed = F.get(F.array_intersect("winners", "containers.path"), 0)
     chosen = with_columns_once(voted, path=F.coalesce(agreed, "own_path"), by_consensus=agreed.isNotNull())
+    chosen = with_columns_once(chosen, on_path=F.filter("containers", lambda each: each["path"] == F.col("path")))
+    chosen = with_columns_once(chosen, best=F.array_max("on_path"))
+    depth = F.col("best.furniture_depth")
+
+    def belongs(container: Column) -> Column:
+        return (container == F.col("best")) | container["is_part"] & (container["furniture_depth"] == depth)
 
     def texts_in(container: Column) -> Column:
         held = F.slice("blocks", container["first_block"] + 1, container["end_block"] - container["first_block"])
-        return F.filter(held, lambda block: block["furniture_depth"] == container["furniture_depth"])["text"]
+        return F.filter(held, lambda block: block["furniture_depth"] == depth)["text"]
 
-    on_path = F.filter("containers", lambda container: container["path"] == F.col("path"))
-    extracted = with_columns_once(chosen, text=F.array_join(F.flatten(F.transform(on_path, texts_in)), "\n\n"))
+    blocks = F.flatten(F.transform(F.filter("on_path", belongs), texts_in))
+    extracted = with_columns_once(chosen, text=F.array_join(blocks, "\n\n"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "declared_language", "by_consensus")
 

@@ -61,7 +61,7 @@ class Fusion:
 def identify_languages(
     texts: DataFrame, model: LanguageModel, fusion: Fusion = Fusion(), ids: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's ``ids`` with the ``language`` of its ``text``, the ``confidence`` in it, and whether it is ``accepted``.
+    """Each row's ``ids`` with the ``language`` of its ``text``, the ``confidence`` in it, and if it is ``accepted``.
 
     A ``url``, or failing that a ``source``, gives the address, and ``declared_language`` what the markup says. These
     columns may be absent or null. A text without a trigram that the model knows has no language and no confidence.
@@ -152,7 +152,7 @@ def _tally(rows: DataFrame, n_languages: int) -> tuple[DataFrame, dict]:
 
     tallies = hosts.where(F.col("host").isNotNull()).drop("declarations", "agreements")
     for level in ("domain", "suffix"):
-        of_level = hosts.where(F.col(level).isNotNull()).groupBy(level).agg(summed("host_votes").alias(f"{level}_votes"))
+        of_level = hosts.dropna(subset=level).groupBy(level).agg(summed("host_votes").alias(f"{level}_votes"))
         tallies = lookup_join(tallies, of_level, [level], "left")
     return tallies, corpus
 
@@ -197,7 +197,8 @@ def _with_softmax(rows: DataFrame, name: str, logarithms: Column) -> DataFrame:
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every page's article, by a model learnt from the documents' labels."""
-    documents, articles = read_table(spark, data_dir, "documents"), extract_articles(read_table(spark, data_dir, "pages"))
+    documents = read_table(spark, data_dir, "documents")
+    articles = extract_articles(read_table(spark, data_dir, "pages"))
     texts = documents.select("doc_id", "source", "text").unionByName(
         articles.select("page_id", "url", "declared_language", "text"), allowMissingColumns=True
     )

@@ -73,7 +73,8 @@ class LanguageModel:
 
         @F.arrow_udf("log_likelihoods array<double>, familiarity double")
         def weigh(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_weigh(texts[part], weights.value) for part in slices_by_size(texts, BYTES_AT_ONCE)])
+            parts = slices_by_size(texts, BYTES_AT_ONCE)
+            return pa.concat_arrays([_weigh(texts[part], weights.value) for part in parts])
 
         # Spark would otherwise call the function again for each field and each filter that uses it.
         return weigh.asNondeterministic()(F.make_valid_utf8(text))

@@ -37,7 +37,7 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     recognised, the licence is null and those further up do not apply. Ties go to the name that sorts last.
 
     Also returns the ``similarity``, and ``stated_in``, the path of the file that was read, which is null if there is
-    none. A null text has no notice, a null path no directory, and null is a repository. Repeated rows are each returned.
+    none. A null text has no notice, a null path no directory, and null is a repository. Repeated rows all return.
     """
     names = F.filter(F.split("path", r"[/\\]"), lambda name: ~name.isin("", "."))
     is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE_PATTERN), F.lit(False))
@@ -50,7 +50,8 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     )
     notices = settle(noticed.select("file_no", F.explode("notices").alias("notice")))
     matches = match_templates(notices.select("notice").distinct(), templates).where(F.col("similarity") >= threshold)
-    finding = F.max(F.struct((F.col("licence") != NO_GRANT).alias("grants"), "evidence", "licence", "similarity")).alias("own")
+    grants = (F.col("licence") != NO_GRANT).alias("grants")
+    finding = F.max(F.struct(grants, "evidence", "licence", "similarity")).alias("own")
     own = spread_join(notices, matches, ["notice"]).groupBy("file_no").agg(finding)
     judged = settle(noticed.drop("notices").join(own, "file_no", "left"))
 
@@ -68,10 +69,11 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Add ``notices``: each line with a cue, its sentences, and each run of such lines, wherever in the text they stand."""
+    """Add ``notices``: anywhere in the text, each sentence, line, two lines and run of lines that begins with a cue."""
     lines, cued = F.col("lines"), F.col("cued")
     files = with_columns_once(files, lines=F.split(F.lower("text"), "\n"))
-    files = with_columns_once(files, cued=F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(CUES), at))))
+    places = F.transform(lines, lambda line, place: F.when(line.rlike(CUES), place))
+    files = with_columns_once(files, cued=F.array_compact(places))
 
     def far_from_neighbour(step: int) -> Column:
         def is_far(line: Column, index: Column) -> Column:

@@ -27,9 +27,10 @@ FURNITURE_WORDS = set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner
     footer contentinfo copyright sidebar aside complementary widget related recommended trending notice alert cookie
     cookies consent gdpr popup modal dialog newsletter subscribe signup login search ad ads advert adverts
-    advertisement advertising promo sponsor sponsored share sharing social comment comments replies discussion""".split()
+    advertisement advertising promo sponsor sponsored share sharing social comment comments reply replies
+    discussion disqus""".split()
 )
-ARTICLE_WORDS = set("article main content post entry story".split())
+ARTICLE_WORDS = set("article main content post entry story body".split())
 WRAPPER_WORDS = set("has with no without category tag".split())
 
 # A list or container is a menu if it has this many links and they make up this share of its text.
@@ -65,9 +66,10 @@ class _Element:
 def outline_page(html: str | None) -> dict:
     """A page's ``declared_language``, its text ``blocks`` in order, and its scored ``containers``.
 
-    A container holds the blocks from ``first_block`` up to ``end_block``. Its ``path`` is a hash of the tags and classes
-    that lead to it, without their numbers, so it is the same on all pages of one template. ``furniture_depth`` counts
-    the menus, adverts and the like that enclose a block or container.
+    A container holds the blocks from ``first_block`` up to ``end_block``. Its ``path`` is a hash of the tags, classes
+    and ids that lead to it, without their numbers, so it is the same on all pages of one template. ``is_part`` says
+    that it may be one of several that an article is divided into. ``furniture_depth`` counts the menus, adverts and
+    the like that enclose a block or container.
     """
     reader = _PageReader()
     reader.feed(html or "")
@@ -78,6 +80,7 @@ def outline_page(html: str | None) -> dict:
         {
             "path": each.path,
             "score": each.weighed_score(),
+            "is_part": each.tag == "section" or each.is_article and each.tag != "article",
             "first_block": each.first_block,
             "end_block": each.end_block,
             "furniture_depth": each.furniture_depth,
@@ -107,10 +110,9 @@ class _PageReader(HTMLParser):
         if tag in ("html", "head", "body"):
             self.language = self.language or attributes.get("lang") or attributes.get("xml:lang")
             return
-        if tag in BLOCKS:
+        if tag in BLOCKS and not (self._unread and self._unread.tag in UNREAD):
             self._end_block()
-            if self._open["p"] and not self._unread:
-                self.handle_endtag("p")
+            self.handle_endtag("p")
             while self._current.tag in ENDED_BY.get(tag, ()):
                 self._close_current()
         if tag == "br":
@@ -145,10 +147,11 @@ class _PageReader(HTMLParser):
         element = _Element(tag, self._current, self._current.path, len(self.blocks), links=tag == "a")
         words = _naming_words(attributes)
         furniture = words & FURNITURE_WORDS | {tag} & FURNITURE
-        is_own_header = furniture == {"header"} and bool(self._open["article"] or words & ARTICLE_WORDS - {"main"})
+        heads_the_text = self._open["article"] or tag in TEXT_BLOCKS or words & ARTICLE_WORDS - {"main"}
+        is_own_header = furniture == {"header"} and heads_the_text
         if tag in BLOCKS:
-            classes = sorted({re.sub(r"\d+", "", name) for name in attributes.get("class", "").lower().split()})
-            element.path = xxhash.xxh3_64_intdigest(".".join([tag, *classes]), element.path) >> 1
+            names = re.sub(r"\d+", "", f"{attributes.get('class', '')} {attributes.get('id', '')}").lower().split()
+            element.path = xxhash.xxh3_64_intdigest(".".join([tag, *sorted(set(names))]), element.path) >> 1
             element.is_furniture = bool(furniture) and not is_own_header
             element.is_article = tag in ARTICLE_WORDS or not words.isdisjoint(ARTICLE_WORDS)
         if not self._unread and (tag in UNREAD or _is_hidden(attributes)):
@@ -159,7 +162,7 @@ class _PageReader(HTMLParser):
 
     def _close_current(self) -> None:
         element, parent = self._current, self._current.parent
-        if element.tag in BLOCKS:
+        if element.tag in BLOCKS and not self._unread:
             self._end_block()
             is_menu = element.links >= MENU_LINKS and element.linked_characters >= MENU_SHARE * element.characters
             element.is_furniture |= is_menu and element.tag not in TEXT_BLOCKS and not element.is_article
@@ -168,8 +171,9 @@ class _PageReader(HTMLParser):
             parent.links += element.links
             parent.characters += element.characters
             parent.linked_characters += element.linked_characters
-            is_within_article = element.tag != "article" and (self._open["article"] or element.is_article and parent.is_article)
-            parent.score += element.score * (1 if is_within_article or element.tag not in CONTAINERS else PER_LEVEL_ABOVE_TEXT)
+            is_within_article = self._open["article"] or element.is_article and parent.is_article
+            is_level = element.tag == "article" or element.tag in CONTAINERS and not is_within_article
+            parent.score += element.score * (PER_LEVEL_ABOVE_TEXT if is_level else 1)
         if self._unread is element:
             self._unread = None
         self._current = parent

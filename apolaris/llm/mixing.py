@@ -33,7 +33,8 @@ def repetition_rates(
     if weights is None:
         weight = F.pow(characters, exponent)
     else:
-        weight = F.coalesce(*[F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()], F.lit(0))
+        named = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
+        weight = F.coalesce(*named, F.lit(0.0))
 
     sizes = settle(
         documents.where(F.col("doc_id").isNotNull())

@@ -27,6 +27,7 @@ from apolaris.llm.tables import read_table, settle
 from apolaris.llm.vectors import Vectors, sample_rows
 from apolaris.operators.joins import lookup_join
 
+PROBE_SCHEMA = "query_id long, query array<double>, shard long, cells array<int>"
 SCORE_SCHEMA = "query_id long, vec_id long, score double"
 LLOYD_ROUNDS = 12
 
@@ -138,7 +139,7 @@ class MultiIndex:
         asked = queries.select(
             F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("query")
         )
-        return asked.repartition("query_id").mapInArrow(probe, "query_id long, query array<double>, shard long, cells array<int>")
+        return asked.repartition("query_id").mapInArrow(probe, PROBE_SCHEMA)
 
 
 def walk_cells(first: np.ndarray, second: np.ndarray, sizes: list[int], depth: int) -> list[int]:

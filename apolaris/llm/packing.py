@@ -35,12 +35,15 @@ PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binar
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT,
 ) -> DataFrame:
     """Each document's token ids, followed by ``end_id``, in pieces of ``capacity`` ids and a shorter last one.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the ``ids`` as little-endian 32-bit integers. A null or
-    empty text is the end id alone. Repeated rows are each cut. The tokenizer is read where the application starts,
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the ``ids`` as little-endian 32-bit integers. A null
+    or empty text is the end id alone. Repeated rows are each cut. The tokenizer is read where the application starts,
     by default from the folder ``$TOKENIZER_DIR``.
     """
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

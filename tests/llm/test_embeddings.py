@@ -77,7 +77,7 @@ def test_a_hot_group_a_chain_and_copies_are_counted_once_across_tiles(crowded_sp
 
 
 def test_unusable_and_unlabelled_vectors_link_with_nothing(spark):
-    rows = [(no, vector, 1) for no, vector in enumerate(UNUSABLE * 2)] + [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]
+    rows = [(no, vector, 1) for no, vector in enumerate(UNUSABLE * 2)] + [(no, [1.0, 0.0], None) for no in (20, 21)]
     linking = [(30, [1e300, 0.0], 1), (31, [1e-300, 1e-302], 1), (31, [1e-300, 1e-302], 1), (None, [1.0, 0.0], 1)]
     found = group_similar_vectors(with_clashing_columns(spark.createDataFrame(rows + linking, SCHEMA)))
     assert_rows(found, [(no, 0, no, True) for no, _, _ in rows] + [(30, 1, 30, True), (31, 1, 30, False)])

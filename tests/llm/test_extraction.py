@@ -38,6 +38,11 @@ PAGES = {
     "<div><p><b>never closed<p>second</i></span></p><p>cut off <a href='x": "never closed\n\nsecond\n\ncut off",
     "<form><div class='menu'>Menu</div><div class='story'><p>Wrapped whole</p></div></form>": "Wrapped whole",
     "<table><tr><td class=nav>Menu<td><p>In a cell<p>of a table</table>": "In a cell\n\nof a table",
+    "<div>Site</div><div><p>Among nameless boxes<p>the fullest</div><div>Small print</div>": (
+        "Among nameless boxes\n\nthe fullest"
+    ),
+    "<div class=story>Begun here</div><div class=x>Buy</div><div class=story>ended</div>": "Begun here\n\nended",
+    "<p hidden>unseen<p>in one <noscript><div>no</div></noscript>piece": "in one piece",
     "<p>odd <![what[ section ]]>markup<svg><title>icon</title></svg></p><!-- open": "odd markup",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>many</p>" * 50_000: "\n\n".join(["many"] * 50_000),
@@ -45,7 +50,7 @@ PAGES = {
 
 
 def two_boxes(no: int, article: str) -> str:
-    return f'<div class="box{no} left"><p>{article}</p></div><div class="right"><p>A teaser of middling length</p></div>'
+    return f'<div class="box{no} left"><p>{article}</p></div><div class="right"><p>A teaser of middling length</div>'
 
 
 def test_pages_of_every_shape_on_their_own(spark):
@@ -62,9 +67,10 @@ def test_the_host_overrules_a_page_that_misleads(crowded_spark):
     articles |= {90: "Brief", 91: ""}
     rows = [(no, f"https://News.example/{no}", two_boxes(no, text)) for no, text in articles.items()]
     rows += [(no, "http://news.example:80/", f"<section>Template {no}</section>") for no in range(100, 120)]
-    rows += [(200, "http://news.example/", "<main>Unlike the rest</main>"), (201, "http://b.example", two_boxes(0, "Brief"))]
+    rows += [(200, "http://news.example/", "<main>Unlike the rest"), (201, "http://b.example", two_boxes(0, "Brief"))]
 
-    expected = [(no, text, True) for no, text in articles.items()] + [(no, f"Template {no}", True) for no in range(100, 120)]
+    expected = [(no, text, True) for no, text in articles.items()]
+    expected += [(no, f"Template {no}", True) for no in range(100, 120)]
     expected += [(200, "Unlike the rest", False), (201, "A teaser of middling length", False)]
     found = extract_articles(crowded_spark.createDataFrame(rows, SCHEMA))
     assert_rows(found.select("page_id", "text", "by_consensus"), expected)

@@ -60,7 +60,7 @@ def test_a_prior_is_smoothed_level_by_level_without_the_text_itself(spark, model
 
 
 def test_texts_in_no_known_language_go_and_the_others_keep_their_columns(spark, model):
-    known = [(1, GERMAN.upper(), "de"), (1, GERMAN.upper(), "de"), (2, f"{GERMAN} " * 10**4 + f"{FRENCH} " * 10**5, "fr")]
+    known = [(1, GERMAN.upper(), "de")] * 2 + [(2, f"{GERMAN} " * 10**4 + f"{FRENCH} " * 10**5, "fr")]
     unknown = [(3, None), (4, ""), (5, "12 + 34 !"), (6, "совсем другой язык taxi"), (None, GERMAN)]
     table = with_clashing_columns(texts_table(spark, [row[:2] for row in known] + unknown))
     assert_rows(keep_identified(table, model), [(doc_id, text, *CLASHING_NAMES, name) for doc_id, text, name in known])
@@ -71,7 +71,8 @@ def test_texts_in_no_known_language_go_and_the_others_keep_their_columns(spark,
 def test_without_labels_or_rows_nothing_is_identified(spark, model):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     assert identify_languages(empty, model).collect() == []
-    assert_rows(identify_languages(texts_table(spark, [(1, GERMAN)]), LanguageModel.fit(empty)), [(1, None, None, False)])
+    untaught = LanguageModel.fit(empty)
+    assert_rows(identify_languages(texts_table(spark, [(1, GERMAN)]), untaught), [(1, None, None, False)])
 
 
 def test_every_document_and_page_gets_a_verdict(spark):

@@ -38,12 +38,13 @@ def test_cosines_equal_dense_tf_idf(spark):
 
     notice = "one red fish red fish"
     cosine = sum(weight * unit_vector(wordings[1]).get(term, 0) for term, weight in unit_vector(notice).items())
-    found = match_templates(spark.createDataFrame([(notice,), ("nothing alike",)], "notice string"), templates).collect()
+    notices = spark.createDataFrame([(notice,), ("nothing alike",)], "notice string")
+    found = match_templates(notices, templates).collect()
     assert [(row.notice, row.licence, row.similarity) for row in found] == [(notice, "X", pytest.approx(cosine))]
 
 
 def test_every_wording_is_told_from_its_relatives_however_it_is_wrapped(spark):
-    cases = [(as_header(wording, width), name) for name in TEMPLATES for wording in TEMPLATES[name] for width in (70, 999)]
+    cases = [(as_header(text, width), name) for name in TEMPLATES for text in TEMPLATES[name] for width in (70, 999)]
     cases += [(f"// SPDX-License-Identifier: {name}{CODE}", name) for name in TEMPLATES]
     cases += [(CODE * 50_000 + "Released under the MIT licence.", "MIT"), (CODE, None), (None, None), ("", None)]
     cases += [("She lost her driving license under the sofa.", None), ("The permit was distributed widely.", None)]
@@ -69,7 +70,8 @@ def test_inheritance_with_odd_rows_and_clashing_columns(spark):
         (None, "f.py", CODE, "Apache-2.0", "LICENSE-APACHE"),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (1, cases[1])]
-    files = spark.createDataFrame([(no, *case[:3]) for no, case in numbered] + [(None, "other", "LICENSE", mit)], SCHEMA)
+    rows = [(no, *case[:3]) for no, case in numbered] + [(None, "other", "LICENSE", mit)]
+    files = spark.createDataFrame(rows, SCHEMA)
     found = scan_licences(with_clashing_columns(files)).select("doc_id", "licence", "stated_in")
     assert_rows(found, [(no, *case[3:]) for no, case in numbered])
 

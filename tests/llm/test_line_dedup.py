@@ -55,7 +55,8 @@ def test_hot_chunks_equal_a_sequential_scan(crowded_spark):
     rng = random.Random(1)
     rows = [(no, "\n".join(rng.choices(["", "x", "y", "z", str(no)], k=rng.randrange(1, 30)))) for no in range(400)]
     table = texts_table(crowded_spark, rows + [(no, "copied\ntext") for no in range(400, 600)])
-    assert_rows(remove_repeated_chunks(table).drop("removed_lines"), first_occurrences(line_chunks(table).collect()).items())
+    expected = first_occurrences(line_chunks(table).collect())
+    assert_rows(remove_repeated_chunks(table).drop("removed_lines"), expected.items())
 
 
 def test_the_shared_documents_equal_a_sequential_scan_without_python(spark):
@@ -74,8 +75,8 @@ def test_colliding_hashes_remove_nothing_but_true_repeats(spark, monkeypatch):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = "\n".join(map(str, range(100_000)))
-    rows = [(1, None, None), (2, "", ""), (3, "\n\n", "\n\n"), (4, "\n\n", "\n\n"), (5, "one", "one"), (6, "one", "one")]
-    rows += [(7, "a\nb", "a\nb")] * 2 + [(7, "c\nd", "c\nd")] + [(8, "a\nb", "")] * 2 + [(9, long, long), (10, long, "")]
+    rows = [(no, text, text) for no, text in enumerate([None, "", "\n\n", "\n\n", "one", "one", "a\nb"], 1)]
+    rows += [(7, "a\nb", "a\nb"), (7, "c\nd", "c\nd"), *[(8, "a\nb", "")] * 2, (9, long, long), (10, long, "")]
     table = texts_table(spark, [row[:2] for row in rows] + [(None, "a\nb")])
     found = remove_repeated_chunks(with_clashing_columns(table)).drop("removed_lines")
     assert_rows(found, [(doc_id, left, *CLASHING_NAMES) for doc_id, _, left in rows])

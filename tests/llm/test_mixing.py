@@ -30,7 +30,8 @@ def test_the_quantile_inverts_the_distribution_for_small_and_large_means(spark):
         return next(k for k, cumulative in enumerate(accumulate(masses)) if cumulative > probability) if mean else 0
 
     cases = [(p, mean) for p in (1e-9, 0.05, 0.36, 0.37, 0.5, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 3000.0)]
-    found = spark.createDataFrame(cases, "p double, mean double").select("*", poisson_quantile(F.col("p"), F.col("mean")))
+    table = spark.createDataFrame(cases, "p double, mean double")
+    found = table.select("*", poisson_quantile(F.col("p"), F.col("mean")))
     assert_rows(found, [(*case, quantile(*case)) for case in cases])
 
 
@@ -64,7 +65,8 @@ def test_the_order_is_shuffled_and_depends_on_the_seed_alone(corpus):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "x" * 2_000_000, "a"), (2, None, "a"), (3, "", "a"), (3, "", "a"), (None, "y", "a"), (4, None, "b")]
-    mixed = mix_sources(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).withColumn("copy", F.lit("")), epochs=9)
+    table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).withColumn("copy", F.lit(""))
+    mixed = mix_sources(table, epochs=9)
     assert mixed.columns == ["doc_id", "text", "source", *CLASHING_NAMES, "copy", "shuffle_key"]
     found = mixed.drop("text").collect()
     assert {tuple(row)[2:-2] for row in found} == {tuple(CLASHING_NAMES)}

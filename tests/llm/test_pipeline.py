@@ -15,7 +15,8 @@ from tests.support import shared_data
 
 def test_planted_documents_meet_their_fate_stage_by_stage(spark):
     given = read_table(spark, shared_data("sf0.001"), "documents")
-    english = sorted({word for row in given.where("lang = 'en'").collect() for word in row.text.split() if word.isalpha()})
+    english = {word for row in given.where("lang = 'en'").collect() for word in row.text.split()}
+    english = sorted(filter(str.isalpha, english))
     one_line, lines = " ".join(english[::20]), "\n".join(" ".join(english[no::300]) for no in range(1, 9))
     planted = [(-9, one_line), (-8, f"{one_line} the"), (-7, lines), (-7, lines), (-6, lines), (None, one_line)]
     planted += [(-5, None), (-4, ""), (-3, "1234 5678"), (-2, "написано на другом языке"), (-1, " ".join(english * 20))]
