@@ -5,20 +5,35 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from apolaris.catalogue import all_queries
+from apolaris.coverage.monthly_cover import publish_cover_fact
 from apolaris.errors import LoadError
-from apolaris.plans.load import RawFiles, resume_load, run_dimension_stage, run_fact_stage, run_full_load
+from apolaris.incremental.refresh import refresh_warehouse
+from apolaris.incremental.retention import erase_clients
+from apolaris.plans.load import ArchivedFiles, RawFiles, resume_load, run_dimension_stage, run_fact_stage, run_full_load
+from apolaris.quality.curation import publish_curated_claims
 from apolaris.session import build_session
+from apolaris.sources.extracts import Extracts
+from apolaris.sources.warehouse import Warehouse
 from apolaris.streaming.ingest import start_ingest
 from apolaris.streaming.job import StreamJob
 
 log = logging.getLogger("apolaris")
 
 LOADS = {"load": run_full_load, "dimensions": run_dimension_stage, "facts": run_fact_stage}
+RAW_FORMATS = {"csv": RawFiles, "archive": ArchivedFiles}
+
+# The jobs that change a warehouse from a folder of Parquet extracts.
+UPKEEP = {
+    "refresh": "Add a delivery to the published tables without moving an id.",
+    "curate": "Publish the claims star that holds each accident once.",
+    "cover": "Publish the monthly cover fact beside the other tables.",
+    "erase": "Publish the tables without the clients who were inactive before a day.",
+}
 
 
 def _summary(function: object) -> str:
@@ -34,12 +49,21 @@ def build_parser() -> argparse.ArgumentParser:
         load = commands.add_parser(name, help=_summary(job))
         load.add_argument("source", help="folder of extracts")
         load.add_argument("output", help="warehouse folder")
-        load.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the extracts (default: csv)")
+        load.add_argument("--format", choices=[*RAW_FORMATS, "parquet"], default="csv", help="(default: csv)")
         load.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
         if name in LOADS:
             load.add_argument("--as-of", type=datetime.fromisoformat, help="such as 2021-06-30T12:00 (default: now)")
             load.add_argument("--lenient", action="store_true", help="quarantine unusable rows and carry on")
 
+    upkeep = {name: commands.add_parser(name, help=summary) for name, summary in UPKEEP.items()}
+    for job in upkeep.values():
+        job.add_argument("source", help="folder of Parquet extracts")
+        job.add_argument("output", help="warehouse folder")
+    for name in ("refresh", "cover"):
+        upkeep[name].add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="(default: now)")
+    upkeep["refresh"].add_argument("--delivery", required=True, help="its name, by which it is applied only once")
+    upkeep["erase"].add_argument("--cutoff", required=True, type=date.fromisoformat, help="such as 2018-07-01")
+
     ingest = commands.add_parser("ingest", help=_summary(start_ingest))
     ingest.add_argument("landing_dir", help="folder in which CSV files land")
     ingest.add_argument("job_dir", help="folder for the tables and the progress")
@@ -64,14 +88,28 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             result.show()
     elif options.command == "ingest":
         start_ingest(StreamJob(spark, options.job_dir, options.interval), options.landing_dir).wait()
+    elif options.command in UPKEEP:
+        _keep_up(Warehouse(spark, options.output), Extracts.read(spark, options.source), options)
     else:
-        source = RawFiles(options.source, options.multiline) if options.format == "csv" else options.source
+        raw_format = RAW_FORMATS.get(options.format)
+        source = raw_format(options.source, options.multiline) if raw_format else options.source
         if options.command == "resume":
             resume_load(spark, source, options.output)
         else:
             LOADS[options.command](spark, source, options.output, options.as_of, strict=not options.lenient)
 
 
+def _keep_up(warehouse: Warehouse, extracts: Extracts, options: argparse.Namespace) -> None:
+    if options.command == "refresh":
+        refresh_warehouse(warehouse, options.delivery, extracts, options.as_of)
+    elif options.command == "curate":
+        publish_curated_claims(warehouse, extracts)
+    elif options.command == "cover":
+        publish_cover_fact(warehouse, extracts, options.as_of.date())
+    elif folders := erase_clients(warehouse, extracts.clients, extracts.policies, options.cutoff).notes.get("to_purge"):
+        log.warning("the erasure is complete once these are removed from %s: %s", warehouse.root, ", ".join(folders))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     options = build_parser().parse_args(arguments)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from apolaris.cli import main
 from apolaris.errors import SavedTableError, SettingChangedError, UnbalancedLoadError
 from apolaris.identity.resolution import client_identity_resolution
 from apolaris.incremental.refresh import refresh_star_schema, refresh_warehouse
@@ -68,7 +69,8 @@ def test_a_refresh_never_reuses_an_id_and_may_fail_or_be_repeated(spark, tmp_pat
     with pytest.raises(OSError, match="no space left"):
         refresh_warehouse(FullDisk(spark, warehouse.root), *second, later)
     assert warehouse.current() == release
-    release = refresh_warehouse(warehouse, *second, later)
+    assert main(["refresh", f"{tmp_path}/second", warehouse.root, "--delivery", "second", "--as-of", str(later)]) == 0
+    release = warehouse.current()
     assert_rows(release[CLAIMS_FACT], [(20200101, 1, 2, 2, 10, 5, 1, 2)])
     assert_rows(release[POLICY_FACT], [(10, 5, 1, 1, 1)])
 
@@ -137,7 +139,8 @@ def test_an_erased_client_is_left_only_in_the_folders_listed_for_purging(spark,
     with pytest.raises(OSError, match="no space left"):
         erase_clients(FullDisk(spark, warehouse.root), extracts.clients, extracts.policies, cutoff)
     assert warehouse.current() == loaded
-    release = erase_clients(warehouse, extracts.clients, extracts.policies, cutoff)
+    assert main(["erase", f"{tmp_path}/in", warehouse.root, "--cutoff", str(cutoff)]) == 0
+    release = warehouse.current()
     assert_rows(release[POLICY_FACT], [(2, 5, 1, 1, 1), (None, 5, 1, 1, 2)])
     assert_rows(release.quarantined(POLICIES.table).select("cod_apolice", CLIENT), [(2, None)])
     assert release.notes["rows_changed"] == dict.fromkeys([CLAIMS_FACT, POLICY_FACT, POLICIES.table, "dim_clientes"], 1)
