@@ -1,8 +1,8 @@
 """An exact Jaccard self-join of word-shingle sets, by adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 Sort every set with the corpus's rarest shingles first. Two sets that must overlap in ``o`` shingles share one among
-the first ``size - o + 1`` of each, and share ``m`` if those prefixes are made ``m - 1`` longer. A longer prefix reads
-more postings but leaves fewer pairs to verify, so each set takes the ``m`` with the lowest estimated cost.
+the first ``size - o + 1`` of each, and share ``m`` if those prefixes are made ``m - 1`` longer. A longer prefix costs
+more to compare but leaves fewer pairs to verify, so each set takes the ``m`` with the lowest estimated cost.
 
 Three things keep the join linear where a corpus is not well behaved, and none of them can lose a link:
 
@@ -22,15 +22,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from apolaris.llm.components import label_links
 from apolaris.llm.shingles import shingle_sets
 from apolaris.llm.tables import read_table, restore, set_aside, settle
-from apolaris.operators.graph import label_components
-from apolaris.operators.joins import equi_join, lookup_join, spread_join
+from apolaris.operators.evaluation import with_columns_once
+from apolaris.operators.joins import equi_join, spread_join
 from apolaris.operators.skew import HotKeys
 
-# Comparing one shingle of a candidate pair costs about this share of what joining one posting does.
-VERIFICATION_COST = 0.25
-
 # A text's own shingles are sought in this many times the share of the hash space in which a partner may differ.
 SCREENING_MARGIN = 2.5
 
@@ -53,20 +51,24 @@ class Similarity:
         if self.width < 1 or self.most_matches < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width and most_matches must be positive, and the threshold above 0 and at most 1")
 
-    def is_met(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes link if they overlap this much. Integers keep the boundary exact."""
+    def needed_overlap(self, size: Column, other_size: Column) -> Column:
+        """The number of shingles that sets of these sizes must share to link. Integers keep the boundary exact."""
         numerator, denominator = self._ratio()
-        return overlap * denominator >= (size + other_size - overlap) * numerator
+        return _rounded_up((size + other_size) * numerator, numerator + denominator)
 
     def least_overlap(self, size: Column) -> Column:
         """The number of shingles that a set shares with any set that it links with."""
         numerator, denominator = self._ratio()
-        return F.call_function("div", size * numerator + denominator - 1, F.lit(denominator))
+        return _rounded_up(size * numerator, denominator)
 
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
 
+def _rounded_up(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
+
+
 class SimilarSets(NamedTuple):
     """A join's result, with copies not expanded into pairs.
 
@@ -81,8 +83,8 @@ class SimilarSets(NamedTuple):
 def similar_sets(documents: DataFrame, similarity: Similarity = Similarity()) -> SimilarSets:
     """Every link between different shingle sets. There are as many as the data holds, so prefer groups if they do."""
     index = _PrefixIndex(documents, similarity)
-    links = index.verify(index.pairs_between(index.postings.withColumn("group", F.col("set_id"))))
-    return SimilarSets(index.members().select("doc_id", "set_id"), links)
+    pairs = index.pairs_between(index.prefixes.withColumn("group", F.col("set_id")))
+    return SimilarSets(index.members.select("doc_id", "set_id"), index.verify(index.with_enough_matches(pairs)))
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,12 +93,12 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     A null or wordless text links with nothing. Rows that repeat an id are compared and returned like any others.
     """
     index = _PrefixIndex(documents, similarity)
-    stars = settle(label_components(index.verify(index.pairs_with_hubs()))).toDF("set_id", "group")
-    postings = index.postings.join(stars, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    bridges = index.verify(index.pairs_between(settle(postings)))
-    labels = label_components(bridges.select("a", "b").union(stars)).toDF("set_id", "label")
+    stars = label_links(index.verify(index.pairs_with_hubs())).toDF("set_id", "group")
+    prefixes = index.prefixes.join(stars, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    bridges = index.verify(index.with_enough_matches(index.pairs_between(prefixes)))
+    labels = label_links(bridges.select("a", "b").union(stars)).toDF("set_id", "label")
 
-    labelled = spread_join(settle(index.members()), labels, ["set_id"], "left")
+    labelled = spread_join(index.members, labels, ["set_id"], "left")
     labelled = settle(labelled.select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label")))
     grouped = spread_join(labelled, labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")), ["label"])
     return grouped.drop("label").unionByName(index.loners.withColumn("component_id", F.col("doc_id")))
@@ -112,49 +114,44 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 class _PrefixIndex:
-    """The distinct ``sets`` that may have a link, the ``postings`` of their prefixes, and the ``loners`` left over."""
+    """The distinct ``sets`` that may have a link, their ``prefixes`` and ``members``, and the ``loners`` left over."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self.similarity = similarity
         texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-        screened = settle(shingle_sets(texts, similarity.width, SCREENING_MARGIN * (1 - similarity.threshold)))
-        suspects = settle(_may_have_partner(screened, similarity))
-        self.loners = screened.drop("shingles").join(suspects, "doc_id", "left_anti")
+        screened = _screen(texts, similarity)
+        loners = screened.where(~F.col("may_link"))
+        self.loners = loners.select("doc_id", F.explode(F.array_repeat("size", "rows")).alias("n_shingles"))
 
-        shingled = shingle_sets(lookup_join(texts, suspects, ["doc_id"], "left_semi"), similarity.width)
+        suspects = texts.join(screened.where("may_link"), "doc_id", "left_semi")
         fingerprint = F.struct(F.xxhash64("shingles").alias("high"), F.xxhash64(F.lit(1), "shingles").alias("low"))
-        self._shingled = settle(shingled.withColumn("fingerprint", fingerprint))
-        self.sets = settle(
-            self._shingled.drop("doc_id")
-            .dropDuplicates(["fingerprint"])
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
-        self.postings = settle(_adaptive_prefixes(_shared_shingles(self.sets), similarity))
-
-    def members(self) -> DataFrame:
-        """The ``doc_id``, ``n_shingles`` and ``set_id`` of each row that is no loner."""
-        rows, hot = self._shingled.drop("shingles"), HotKeys.of(self._shingled, "fingerprint")
-        return spread_join(rows, self.sets.select("fingerprint", "set_id"), ["fingerprint"], hot=hot).drop("fingerprint")
+        shingled = settle(shingle_sets(suspects, similarity.width).withColumn("fingerprint", fingerprint))
+        distinct = shingled.drop("doc_id").dropDuplicates(["fingerprint"])
+        self.sets = settle(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+        members = spread_join(shingled, self.sets.select("fingerprint", "set_id"), ["fingerprint"])
+        self.members = settle(members.select("doc_id", "n_shingles", "set_id"))
+        self.prefixes = settle(_adaptive_prefixes(_shared_shingles(self.sets), similarity))
 
     def pairs_with_hubs(self) -> DataFrame:
-        """Each set with one likely partner: the set that has least of its own in the longest of its lists."""
-        hub = F.struct((-F.col("reach") / F.col("size")).alias("distance"), F.col("set_id").alias("b"))
-        hubs = self.postings.groupBy("shingle", "holders").agg(F.min(hub)["b"].alias("b"))
-        offers = _join_lists(self.postings.withColumnRenamed("set_id", "a"), hubs, F.col("a") != F.col("b"))
-        support = offers.groupBy("a", "b").agg(F.sum("holders").alias("support"))
-        return support.groupBy("a").agg(F.max(F.struct("support", "b"))["b"].alias("b"))
+        """Each set with one likely partner: the most typical set of the longest of its lists."""
+        postings = _postings(self.prefixes)
+        hub = F.max(F.struct("typicality", F.col("set_id").alias("b")))["b"].alias("b")
+        hubs = postings.groupBy("shingle", "holders").agg(hub)
+        offers = _join_lists(postings.withColumnRenamed("set_id", "a"), hubs, F.col("a") != F.col("b"))
+        return offers.groupBy("a").agg(F.max(F.struct("holders", "b"))["b"].alias("b"))
 
-    def pairs_between(self, postings: DataFrame) -> DataFrame:
-        """The sets ``a`` and ``b`` of each two values of ``group`` whose prefixes share as many shingles as both ask.
+    def pairs_between(self, prefixes: DataFrame) -> DataFrame:
+        """The sets ``a`` and ``b``, of different values of ``group``, that share a shingle early enough to link.
 
         The larger set of a pair probes. It first meets one summary per list and group, and is paired with the
         group's sets only if it could link with their best case.
         """
-        size, other_size = F.col("size"), F.col("other_size")
-        could_link = (other_size <= size) & self.similarity.is_met(F.least("reach", "other_reach"), size, other_size)
+        postings, size, other_size = _postings(prefixes).drop("typicality"), F.col("size"), F.col("other_size")
+        needed = self.similarity.needed_overlap
+        could_link = (other_size <= size) & (F.least("reach", "other_reach") >= needed(size, other_size))
 
-        indexed = postings.where(self.similarity.is_met(F.col("reach"), size, size)).withColumnsRenamed(
-            {"set_id": "b"} | {name: f"other_{name}" for name in ("size", "reach", "matches", "group")}
+        indexed = postings.where(F.col("reach") >= needed(size, size)).withColumnsRenamed(
+            {"set_id": "b"} | {name: f"other_{name}" for name in ("size", "reach", "group")}
         )
         summaries = indexed.groupBy("shingle", "holders", "other_group").agg(
             F.min(other_size).alias("other_size"), F.max("other_reach").alias("other_reach")
@@ -163,44 +160,49 @@ class _PrefixIndex:
         probes = _join_lists(postings.withColumnRenamed("set_id", "a"), summaries, is_foreign & could_link)
 
         is_once = (other_size < size) | (F.col("b") < F.col("a"))
-        return (
-            _join_lists(indexed, probes.drop("other_size", "other_reach"), is_once & could_link, "other_group")
-            .groupBy("a", "b")
-            .agg((F.count("*") >= F.min(F.least("matches", "other_matches"))).alias("has_enough"))
-            .where("has_enough")
-            .select("a", "b")
-        )
+        pairs = _join_lists(indexed, probes.drop("other_size", "other_reach"), is_once & could_link, "other_group")
+        return pairs.select("a", "b").distinct()
+
+    def with_enough_matches(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose prefixes share as many shingles as both can ask for, early enough for their two sizes."""
+        prefixes = self.prefixes.withColumn("prefix", F.col("prefix.shingle"))
+        matches = F.least("matches_a", "matches_b")
+        beyond = self.similarity.needed_overlap(F.col("size_a"), F.col("size_b")) - matches
+        early = [F.slice(f"prefix_{end}", 1, F.col(f"n_shared_{end}") - beyond) for end in ("a", "b")]
+        return _with_both(pairs, prefixes).where(F.array_size(F.array_intersect(*early)) >= matches)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets link, with their ``jaccard`` similarity."""
-        compared = pairs = settle(pairs)
-        for end in ("a", "b"):
-            whole = self.sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"of_{end}"))
-            compared = spread_join(compared, whole, [end], hot=HotKeys.of(pairs, end))
-        sizes = F.array_size("of_a").cast("long"), F.array_size("of_b").cast("long")
-        overlap = F.array_size(F.array_intersect("of_a", "of_b")).cast("long")
-        linked = compared.where(self.similarity.is_met(overlap, *sizes))
-        return linked.select("a", "b", (overlap / (sizes[0] + sizes[1] - overlap)).alias("jaccard"))
-
-
-def _may_have_partner(screened: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids that are not ruled out by shingles which no other text has. Finding only some of those is safe."""
+        overlap, size, other_size = F.col("overlap"), F.col("n_shingles_a"), F.col("n_shingles_b")
+        in_common = F.array_size(F.array_intersect("shingles_a", "shingles_b"))
+        return (
+            with_columns_once(_with_both(pairs, self.sets), overlap=in_common)
+            .where(overlap >= self.similarity.needed_overlap(size, other_size))
+            .select("a", "b", (overlap / (size + other_size - overlap)).alias("jaccard"))
+        )
+
+
+def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with its ``rows``, the ``size`` of its set, and whether it ``may_link``.
+
+    It may not if too many of its shingles are in no other text. Finding only some of those errs on the safe side.
+    """
+    shingled = settle(shingle_sets(texts, similarity.width, SCREENING_MARGIN * (1 - similarity.threshold)))
     own = (
-        screened.select("doc_id", F.explode("shingles").alias("shingle"))
+        shingled.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"))
         .where(F.col("holders") == 1)
         .select("doc_id", F.lit(1).alias("own"))
     )
-    size = F.max("n_shingles")
-    is_possible = (F.count("n_shingles") > 1) | (size - F.count("own") >= similarity.least_overlap(size))
-    return (
-        own.unionByName(screened.drop("shingles"), allowMissingColumns=True)
+    size, rows = F.max("n_shingles"), F.count("n_shingles").cast("int")
+    may_link = (size > 0) & ((rows > 1) | (size - F.count("own") >= similarity.least_overlap(size)))
+    screened = settle(
+        own.unionByName(shingled.drop("shingles"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(((size > 0) & is_possible).alias("is_possible"))
-        .where("is_possible")
-        .select("doc_id")
+        .agg(rows.alias("rows"), size.alias("size"), may_link.alias("may_link"))
     )
+    return screened
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
@@ -214,21 +216,21 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _adaptive_prefixes(shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings of each set's prefix, at the length that is estimated to cost least.
+    """Each set's ``prefix``, less the shingles that are its own, and the number of ``matches`` that it can ask for.
 
-    ``matches`` is the number of shared shingles that the prefix may ask for. ``reach`` is the greatest overlap that
-    the set can have with one for which this shingle is among the first ``matches`` in common.
-
-    Candidates are estimated from the witnesses. If one turns up in ``v`` of a set's lists, the holders that it stands
-    for are counted once for all those lists, and as candidates only while no more than ``v`` matches are asked for.
+    The length is the one at which the fewest shingles are expected to be compared: the prefix's for every set that
+    it meets, and the whole set's for every candidate. Both numbers are estimated from the witnesses. If one turns up
+    in ``v`` of a set's lists, the holders that it stands for count once for all those lists, and are candidates only
+    while no more than ``v`` matches are asked for. ``typicality`` is how common the set's shingles are on average.
     """
     whole_set = Window.partitionBy("set_id")
-    size, place, shortest, matches = F.col("size"), F.col("place"), F.col("shortest"), F.col("matches")
+    size, place, shortest = F.col("size"), F.col("place"), F.col("shortest")
     longest_prefixes = (
         shared.withColumns(
             {
                 "place": F.row_number().over(whole_set.orderBy("holders", "shingle")) - 1,
                 "n_shared": F.count("*").over(whole_set),
+                "typicality": F.sum("holders").over(whole_set) / size,
             }
         )
         .withColumn("shortest", F.col("n_shared") - similarity.least_overlap(size) + 1)
@@ -236,23 +238,37 @@ def _adaptive_prefixes(shared: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("sightings", F.count("*").over(Window.partitionBy("set_id", "witness")))
     )
 
-    def cost(asked: int) -> Column:
-        others = F.col("holders") - 1
-        candidates = F.when(F.col("sightings") >= asked, others / F.col("sightings")).otherwise(0)
-        of_list = others + candidates * size * VERIFICATION_COST
-        return F.sum(F.when(place < shortest + asked - 1, of_list)).over(whole_set)
+    def candidates(asked: int) -> Column:
+        is_counted = (place < shortest) & (F.col("sightings") >= asked)
+        return F.sum(F.when(is_counted, (F.col("holders") - 1) / F.col("sightings")).otherwise(0))
 
-    costs = F.array(*[cost(asked) for asked in range(1, similarity.most_matches + 1)])
-    cheapest = F.array_position("costs", F.array_min("costs"))
-    reach = F.col("n_shared") - F.greatest(place - matches + 1, F.lit(0))
+    choices = range(1, similarity.most_matches + 1)
+    costs = F.array(*[candidates(1) * (shortest + asked - 1) + candidates(asked) * size for asked in choices])
+    matches = F.least(F.array_position("costs", F.array_min("costs")), similarity.least_overlap(size))
     return (
-        longest_prefixes.withColumn("costs", costs)
-        .withColumn("matches", F.least(cheapest, similarity.least_overlap(size)))
-        .where(place < shortest + matches - 1)
-        .select("shingle", "holders", "set_id", "size", "matches", reach.alias("reach"))
+        longest_prefixes.groupBy("set_id", "size", "n_shared", "shortest", "typicality")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("prefix"), costs.alias("costs"))
+        .withColumns({"matches": matches, "prefix": F.slice("prefix", 1, shortest + matches - 1)})
+        .drop("costs")
     )
 
 
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """The shingles that can be the first which a set shares with a partner, and the overlap then within ``reach``."""
+    listed = prefixes.select("*", F.posexplode(F.slice("prefix", 1, F.col("shortest"))).alias("place", "entry"))
+    postings = listed.select("*", "entry.*", (F.col("n_shared") - F.col("place")).alias("reach"))
+    return postings.drop("prefix", "matches", "shortest", "n_shared", "place", "entry")
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair with the columns of both its sets, whose names end in ``_a`` and ``_b``."""
+    both = pairs = settle(pairs.select("a", "b"))
+    for end in ("a", "b"):
+        of_end = sets.toDF(*[end if name == "set_id" else f"{name}_{end}" for name in sets.columns])
+        both = spread_join(both, of_end, [end], hot=HotKeys.of(pairs, end))
+    return both
+
+
 def _join_lists(postings: DataFrame, partners: DataFrame, where: Column, *more_keys: str) -> DataFrame:
     """Join on the shingle, with a long list's postings dealt into lanes and its partners copied to each."""
     lanes = F.ceil(F.col("holders") / POSTINGS_PER_LANE)
