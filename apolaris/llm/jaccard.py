@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from apolaris.llm.components import label_links
 from apolaris.llm.shingles import shingle_sets
 from apolaris.llm.tables import read_table, restore, set_aside, settle
-from apolaris.operators.evaluation import with_columns_once
+from apolaris.operators.evaluation import discard, with_columns_once
 from apolaris.operators.joins import equi_join, spread_join
 from apolaris.operators.skew import HotKeys
 
@@ -108,7 +108,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The document with the smallest id of each group, with all its columns. Of rows that repeat an id, one stays."""
     groups = group_near_duplicates(documents, similarity)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = set_aside(documents, "text").join(firsts, "doc_id", "left_semi")
+    kept = set_aside(documents, "text").join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     return restore(kept.withColumn("place", place).where(F.col("place") == 1), documents, text=F.col("text"))
 
@@ -123,13 +123,14 @@ class _PrefixIndex:
         loners = screened.where(~F.col("may_link"))
         self.loners = loners.select("doc_id", F.explode(F.array_repeat("size", "rows")).alias("n_shingles"))
 
-        suspects = texts.join(screened.where("may_link"), "doc_id", "left_semi")
+        suspects = texts.join(screened.where("may_link").hint("shuffle_hash"), "doc_id", "left_semi")
         fingerprint = F.struct(F.xxhash64("shingles").alias("high"), F.xxhash64(F.lit(1), "shingles").alias("low"))
         shingled = settle(shingle_sets(suspects, similarity.width).withColumn("fingerprint", fingerprint))
         distinct = shingled.drop("doc_id").dropDuplicates(["fingerprint"])
         self.sets = settle(distinct.withColumn("set_id", F.monotonically_increasing_id()))
         members = spread_join(shingled, self.sets.select("fingerprint", "set_id"), ["fingerprint"])
         self.members = settle(members.select("doc_id", "n_shingles", "set_id"))
+        discard(shingled)
         self.prefixes = settle(_adaptive_prefixes(_shared_shingles(self.sets), similarity))
 
     def pairs_with_hubs(self) -> DataFrame:
@@ -202,6 +203,7 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("doc_id")
         .agg(rows.alias("rows"), size.alias("size"), may_link.alias("may_link"))
     )
+    discard(shingled)
     return screened
 
 
