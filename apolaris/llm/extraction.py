@@ -25,7 +25,9 @@ BYTES_AT_ONCE = 2**21
 OUTLINE_SCHEMA = """
     declared_language string,
     blocks array<struct<text string, furniture_depth int>>,
-    containers array<struct<path long, score double, is_part boolean, first_block int, end_block int, furniture_depth int>>
+    containers array<struct<
+        path long, score double, is_part boolean, first_block int, end_block int, furniture_depth int
+    >>
 """
 
 

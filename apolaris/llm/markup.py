@@ -123,8 +123,8 @@ class _PageReader(HTMLParser):
             self._open_element(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        remaining = self._open[tag] - 1
-        while 0 <= remaining < self._open[tag]:
+        remaining, may_end_containers = self._open[tag] - 1, tag in BLOCKS or tag in UNREAD
+        while 0 <= remaining < self._open[tag] and (may_end_containers or self._current.tag not in CONTAINERS):
             self._close_current()
 
     def handle_data(self, data: str) -> None:
@@ -147,8 +147,8 @@ class _PageReader(HTMLParser):
         element = _Element(tag, self._current, self._current.path, len(self.blocks), links=tag == "a")
         words = _naming_words(attributes)
         furniture = words & FURNITURE_WORDS | {tag} & FURNITURE
-        heads_the_text = self._open["article"] or tag in TEXT_BLOCKS or words & ARTICLE_WORDS - {"main"}
-        is_own_header = furniture == {"header"} and heads_the_text
+        is_of_article = self._open["article"] or self._current.is_article or words & ARTICLE_WORDS - {"main"}
+        is_own_header = furniture == {"header"} and (is_of_article or tag in TEXT_BLOCKS)
         if tag in BLOCKS:
             names = re.sub(r"\d+", "", f"{attributes.get('class', '')} {attributes.get('id', '')}").lower().split()
             element.path = xxhash.xxh3_64_intdigest(".".join([tag, *sorted(set(names))]), element.path) >> 1

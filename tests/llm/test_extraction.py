@@ -42,6 +42,7 @@ PAGES = {
         "Among nameless boxes\n\nthe fullest"
     ),
     "<div class=story>Begun here</div><div class=x>Buy</div><div class=story>ended</div>": "Begun here\n\nended",
+    "<b>Site<main><header><h1>Own title</h1></header><p>first</p></b><p>second</main>": "Own title\n\nfirst\n\nsecond",
     "<p hidden>unseen<p>in one <noscript><div>no</div></noscript>piece": "in one piece",
     "<p>odd <![what[ section ]]>markup<svg><title>icon</title></svg></p><!-- open": "odd markup",
     "<div>" * 5000 + "deep": "deep",
