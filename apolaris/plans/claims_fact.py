@@ -21,7 +21,7 @@ from apolaris.operators.ordering import number_rows
 from apolaris.operators.rows import all_present
 from apolaris.operators.skew import HotKeys
 from apolaris.periods import AS_OF_DAY
-from apolaris.plans.dimensions import BRANDS, CITIES, MODELS, VALUE_DIMENSIONS
+from apolaris.plans.dimensions import BRANDS, CITIES, MODELS
 from apolaris.plans.staging import clean_cars, dated_claims, stage_claims, undated_claims
 from apolaris.session import side_by_side
 from apolaris.sources.extracts import CAR, CLAIMS, CLIENT, POLICIES, Extracts
@@ -96,23 +96,26 @@ def credit_claims(counts: DataFrame, pairings: DataFrame, hot: HotKeys | None =
     return measured.drop("claims", "copies").withColumnsRenamed(SOURCE_KEYS)
 
 
-def count_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
-    """The fact without its row ids. Cities become keys before the first shuffle, so no text is shuffled."""
+def count_claims(extracts: Extracts, saved: Tables | None = None) -> DataFrame:
+    """The fact without its row ids, under the keys of the ``saved`` dimensions or else of the extracts' own.
+
+    Cities become keys before the first shuffle, so no text is shuffled.
+    """
     claims = countable_claims(extracts.claims).select("sk_data", "local_sinistro", CAR, "cod_sinistro")
     located, pairings, hot = side_by_side(
         claims.sparkSession,
-        lambda: CITIES.add_key_by_spelling(claims, extracts.claims, dimensions[CITIES.name]),
-        partial(keyed_pairings, extracts, dimensions),
+        lambda: CITIES.add_key_by_spelling(claims, extracts.claims, saved and saved[CITIES.name]),
+        partial(keyed_pairings, extracts, saved or fresh_value_dimensions(extracts)),
         partial(HotKeys.of, extracts.claims, CAR),
     )
     credited = credit_claims(count_per_car_day(located, CITIES.fact_key), pairings, hot)
     return credited.select(*CLAIMS_GRAIN, "qtde_sinistros")
 
 
-def build_claims_fact(extracts: Extracts, dimensions: Tables) -> DataFrame:
+def build_claims_fact(extracts: Extracts, saved: Tables | None = None) -> DataFrame:
     """The fact, numbered from 1 in key order. Fails if no claim can be credited."""
     refusal = EmptyFactError(CLAIMS_FACT, "no dated claim is on an insured car")
-    return number_rows(count_claims(extracts, dimensions), CLAIMS_GRAIN, "id_sinistro", if_empty=refusal)
+    return number_rows(count_claims(extracts, saved), CLAIMS_GRAIN, "id_sinistro", if_empty=refusal)
 
 
 def quarantine_claims(claims: DataFrame, quarantine: Quarantine) -> None:
@@ -121,8 +124,8 @@ def quarantine_claims(claims: DataFrame, quarantine: Quarantine) -> None:
 
 
 def fresh_value_dimensions(extracts: Extracts) -> Tables:
-    """The city, brand and model dimensions straight from the extracts, for their keys."""
-    return {each.name: each.build(extracts.open(each.extract), AS_OF_DAY) for each in VALUE_DIMENSIONS}
+    """The brand and model dimensions straight from the extracts, for their keys."""
+    return {each.name: each.build(extracts.cars, AS_OF_DAY) for each in (BRANDS, MODELS)}
 
 
 def with_car_rows(claims: DataFrame, cars: DataFrame, hot: HotKeys) -> DataFrame:
@@ -137,11 +140,10 @@ def with_clients(claims: DataFrame, policies: DataFrame, hot: HotKeys) -> DataFr
     return left_fan_out_join(claims, policies.where(all_present(CAR)).select(CAR, CLIENT).distinct(), [CAR], hot)
 
 
-def drill_through_claims(extracts: Extracts, dimensions: Tables) -> DataFrame:
+def drill_through_claims(extracts: Extracts) -> DataFrame:
     """The rows behind the fact before they are counted. No claim is dropped; what is not found is null."""
-    hot = HotKeys.of(extracts.claims, CAR)
-    cities = dimensions[CITIES.name]
-    located = CITIES.add_key_by_spelling(stage_claims(extracts.claims), extracts.claims, cities, "left")
+    hot, dimensions = HotKeys.of(extracts.claims, CAR), fresh_value_dimensions(extracts)
+    located = CITIES.add_key_by_spelling(stage_claims(extracts.claims), extracts.claims, how="left")
     claims = located.select("linha", "cod_sinistro", date_key("claim_date").alias("sk_data"), CITIES.fact_key, CAR)
     detail = with_clients(with_car_rows(claims, extracts.cars, hot), extracts.policies, hot)
     for dimension in (BRANDS, MODELS):
@@ -164,15 +166,14 @@ def fato_sinistros(spark: SparkSession, data_dir: str, quarantine: Quarantine |
     _, fact = side_by_side(
         spark,
         partial(quarantine_claims, extracts.claims, quarantine or Quarantine.temporary(spark)),
-        partial(build_claims_fact, extracts, fresh_value_dimensions(extracts)),
+        partial(build_claims_fact, extracts),
     )
     return fact
 
 
 def claim_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim in ``data_dir`` with its car rows, clients and dimension keys."""
-    extracts = Extracts.read(spark, data_dir)
-    return drill_through_claims(extracts, fresh_value_dimensions(extracts))
+    return drill_through_claims(Extracts.read(spark, data_dir))
 
 
 def client_car_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

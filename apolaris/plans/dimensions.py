@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apolaris.errors import EmptyExtractError, SavedTableError
@@ -56,11 +56,18 @@ class ValueDimension:
         return lookup_join(rows, self.keys(dimension), [self.member], how)
 
     def add_key_by_spelling(
-        self, rows: DataFrame, source: DataFrame, dimension: DataFrame, how: str = "inner"
+        self, rows: DataFrame, source: DataFrame, dimension: DataFrame | None = None, how: str = "inner"
     ) -> DataFrame:
-        """``add_key`` for rows drawn from ``source`` that still hold the raw value, which spares cleaning each."""
-        keys = self.add_key(self.spellings(source), dimension).select(self.source_column, self.fact_key)
-        return lookup_join(rows, keys, [self.source_column], how)
+        """``add_key`` for rows drawn from ``source`` that still hold the raw value, which spares cleaning each.
+
+        Without a ``dimension``, the keys are those that building it would give, and the source is read once for both.
+        """
+        if dimension is None:
+            first_place = F.min("linha").over(Window.partitionBy(self.member))
+            keys = self.spellings(source).withColumn(self.fact_key, first_place)
+        else:
+            keys = self.add_key(self.spellings(source), dimension)
+        return lookup_join(rows, keys.select(self.source_column, self.fact_key), [self.source_column], how)
 
     def add_member(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Look up the member that each row's key, if it has one, points to."""

@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import lookup_join
 from apolaris.periods import AS_OF
 from apolaris.plans.claims_fact import CLAIMS_FACT, Tables, count_claims
-from apolaris.plans.dimensions import VALUE_DIMENSIONS, ValueDimension, build_dimension
+from apolaris.plans.dimensions import ValueDimension, build_dimension
 from apolaris.plans.policy_fact import POLICY_FACT, count_policies
 from apolaris.sources.extracts import Extracts
 
@@ -43,11 +42,10 @@ class Star:
 
     def _define(self, name: str) -> DataFrame:
         if name == CLAIMS_FACT:
-            return count_claims(self._extracts, self)
+            return count_claims(self._extracts)
         if name == POLICY_FACT:
             return count_policies(self._extracts.policies, self._as_of)
-        dimension = build_dimension(self._spark, name, self._extracts, self._as_of.date())
-        return materialise(dimension) if any(each.name == name for each in VALUE_DIMENSIONS) else dimension
+        return build_dimension(self._spark, name, self._extracts, self._as_of.date())
 
 
 def with_members(rows: DataFrame, star: Tables, *dimensions: ValueDimension) -> DataFrame:
