@@ -19,8 +19,8 @@ from apolaris.llm.language_model import LanguageModel
 from apolaris.llm.line_dedup import remove_repeated_chunks
 from apolaris.llm.mixing import mix_sources
 from apolaris.llm.packing import lay_out
-from apolaris.llm.tables import read_table, settle
-from apolaris.session import build_session
+from apolaris.llm.tables import read_table
+from apolaris.session import build_session, scratch_scope, scratch_space
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -61,10 +61,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to the table ``documents`` in the folder ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    """Apply the stages in turn to the table ``documents`` in the folder ``sf_dir``.
+
+    Once a stage is written, its working tables and its predecessor's output are given back.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        output = scratch_space(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{output.location}/{name}.parquet")
+        if previous:
+            previous.remove()
+        docs, previous = read_table(spark, output.location, name), output
     return docs
 
 
