@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from apolaris.llm.tables import read_table, restore, set_aside, settle
 from apolaris.operators.evaluation import with_columns_once
-from apolaris.operators.joins import lookup_join, spread_join
+from apolaris.operators.joins import equi_join, spread_join
+from apolaris.operators.skew import HotKeys
 
 # The text's hash tells apart rows that share an id.
 DOCUMENT = ["doc_id", "text_hash"]
@@ -58,12 +59,14 @@ def repeated_chunks(chunks: DataFrame) -> DataFrame:
     Hashes only narrow the search. Equality is decided on the text, so a collision removes nothing.
     """
     counted = chunks.where((F.col("n_lines") > 1) & F.col("chunk").rlike(r"\S")).withColumn("hash", F.xxhash64("chunk"))
-    recurring = settle(counted.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = settle(lookup_join(counted, recurring, ["hash"], "left_semi"))
+    hashes = settle(counted.select("hash"))
+    recurring = hashes.groupBy("hash").count().where(F.col("count") > 1).hint("shuffle_hash")
+    hot = HotKeys.of(hashes, "hash")
+    suspects = settle(spread_join(counted, recurring, ["hash"], "left_semi", hot=hot))
 
     place = F.struct(*DOCUMENT, "first_line")
     firsts = suspects.groupBy("hash", "chunk").agg(F.min(place).alias("first_place"))
-    repeats = spread_join(suspects, firsts, ["hash", "chunk"], where=place > F.col("first_place"))
+    repeats = spread_join(suspects, firsts, ["hash", "chunk"], hot=hot, where=place > F.col("first_place"))
     return repeats.select(*DOCUMENT, "first_line", "n_lines")
 
 
@@ -77,7 +80,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int =
     removed = repeated_chunks(line_chunks(documents, window, radius))
     spans = F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("spans")
     rows = set_aside(documents, "text").withColumn("text_hash", F.xxhash64("text"))
-    marked = lookup_join(rows, settle(removed.groupBy(*DOCUMENT).agg(spans)), DOCUMENT, "left")
+    marked = equi_join(rows, removed.groupBy(*DOCUMENT).agg(spans).hint("shuffle_hash"), DOCUMENT, "left")
 
     is_touched = F.col("spans").isNotNull()
     marked = with_columns_once(marked, lines=F.when(is_touched, F.split("text", "\n")))
