@@ -51,7 +51,9 @@ MEMBERS = [
     Table("dim_clientes", "id_cliente bigint, nome string, cpf string, data_criacao date"),
     *MEMBER_TABLES.values(),
 ]
-POLICY_COUNTS = Table("policy_counts", "sk_cliente bigint, sk_carro bigint, end_date date, policies bigint")
+POLICY_COUNTS = Table(
+    "policy_counts", "sk_cliente bigint, sk_carro bigint, end_date date, policy_rows bigint, rows_with_id bigint"
+)
 
 
 def refresh_warehouse(warehouse: Warehouse, delivery: str, extracts: Extracts, as_of: datetime) -> Release:
@@ -105,7 +107,7 @@ def _additions(extracts: Extracts, as_of: datetime, saved: Snapshot) -> dict[Tab
         INSURED_LINKS: unseen(INSURED_LINKS, insured_links(extracts.policies)),
         CLAIM_COUNTS: count_per_car_day(countable_claims(extracts.claims), "cidade"),
         CAR_VARIANTS: car_variants(extracts.cars),
-        POLICY_COUNTS: ends.agg(F.count("cod_apolice").alias("policies")),
+        POLICY_COUNTS: ends.agg(F.count("*").alias("policy_rows"), F.count("cod_apolice").alias("rows_with_id")),
     }
 
 
@@ -119,9 +121,9 @@ def _count_claims(state: Snapshot, dimensions: dict[str, DataFrame]) -> DataFram
 
 
 def _count_policies(state: Snapshot, as_of: datetime) -> DataFrame:
-    expired = F.when(has_expired(F.col("end_date"), as_of), F.col("policies")).otherwise(0)
+    expired = F.when(has_expired(F.col("end_date"), as_of), F.col("policy_rows")).otherwise(0)
     pairs = state.read(POLICY_COUNTS).groupBy(*POLICY_GRAIN)
-    return pairs.agg(F.sum("policies").alias("qtde_apolices"), F.sum(expired).alias("qtde_apolices_vigentes"))
+    return pairs.agg(F.sum("rows_with_id").alias("qtde_apolices"), F.sum(expired).alias("qtde_apolices_vigentes"))
 
 
 def _save_fact(run: Run, name: str, rows: DataFrame, grain: Sequence[str], id_column: str) -> int:
