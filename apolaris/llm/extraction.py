@@ -58,16 +58,26 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def winning_paths(outlines: DataFrame, least_votes: int = 3, least_share: float = 0.1) -> DataFrame:
-    """Each ``host`` with its ``winners``, most votes first. There are at most ``1 / least_share`` of them."""
+def winning_paths(outlines: DataFrame, least_votes: int, least_share: float) -> DataFrame:
+    """Each ``host`` with its ``winners``: the paths with that many and that share of its votes, so a bounded number.
+
+    They are ordered by how often they win among the pages that have them. A path that serves one template, and is a
+    mere wrapper or teaser in another, therefore yields to the other's own path, even if it has more votes.
+    """
     if not 0 < least_share <= 1:
         raise ValueError("least_share must be above 0 and at most 1")
-    voters = outlines.where(F.col("host").isNotNull() & F.col("own_path").isNotNull())
-    votes = settle(voters.groupBy("host", "own_path").agg(F.count("*").alias("votes")))
+    is_vote = F.col("path") == F.col("own_path")
+    votes = settle(
+        outlines.where(F.col("host").isNotNull() & F.col("own_path").isNotNull())
+        .select("host", "own_path", F.explode(F.array_distinct("containers.path")).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.count_if(is_vote).alias("votes"), F.avg(is_vote.cast("int")).alias("win_rate"))
+        .where(F.col("votes") > 0)
+    )
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
     wins = F.col("votes") >= F.greatest(F.lit(least_votes), F.col("turnout") * least_share)
-    in_order = F.sort_array(F.collect_list(F.struct("votes", "own_path")), asc=False)
-    return spread_join(votes, turnout, ["host"], where=wins).groupBy("host").agg(in_order["own_path"].alias("winners"))
+    in_order = F.sort_array(F.collect_list(F.struct("win_rate", "votes", "path")), asc=False)
+    return spread_join(votes, turnout, ["host"], where=wins).groupBy("host").agg(in_order["path"].alias("winners"))
 
 
 def extract_articles(pages: DataFrame, least_votes: int = 3, least_share: float = 0.1) -> DataFrame:

@@ -77,6 +77,13 @@ def test_the_host_overrules_a_page_that_misleads(crowded_spark):
     assert_rows(found.select("page_id", "text", "by_consensus"), expected)
 
 
+def test_a_rarer_template_is_not_read_by_the_path_of_a_commoner_one(spark):
+    plain = [(no, "http://a.example", f"<div><p>Text {no}</div>") for no in range(16)]
+    nested = [(no, "http://a.example", f"<div><p>Aside<article>Text {no}</article></div>") for no in range(16, 20)]
+    found = extract_articles(spark.createDataFrame(plain + nested, SCHEMA))
+    assert_rows(found.select("page_id", "text", "by_consensus"), [(no, f"Text {no}", True) for no in range(20)])
+
+
 def test_the_shared_pages_give_their_articles(spark):
     expected = []
     for page_id, url, markup in read_table(spark, shared_data("sf0.01"), "pages").collect():
