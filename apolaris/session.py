@@ -43,14 +43,14 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a single-machine session may fall back on a temporary folder.
+    Only a single-machine session may fall back on a temporary folder, which goes when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="apolaris-"))
+        context.setCheckpointDir(configured or TemporaryFolder(spark, tempfile.gettempdir(), "apolaris").location)
     return context.getCheckpointDir()
 
 
