@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,9 +79,12 @@ def predict_lapses(extracts: Extracts, year: int) -> DataFrame:
     )
     brands = terms.groupBy("marca").agg(brand_rate.alias("brand_lapse_rate"))
     examples = lookup_join(terms, brands, ["marca"]).withColumn("label", F.col("lapsed").cast("double"))
-    steps = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-3, tol=1e-4)]
-    scored = Pipeline(stages=steps).fit(examples.where(is_settled)).transform(examples.where(is_scored))
-    return scored.select(*TERM, "lapsed", vector_to_array("probability")[1].alias("lapse_probability"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples.where(is_settled))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+
+    # The model's own transform would send its session to the tasks, which Spark 4.1 cannot once metrics were observed.
+    log_odds = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    return examples.where(is_scored).select(*TERM, "lapsed", (1 / (1 + F.exp(-log_odds))).alias("lapse_probability"))
 
 
 def policy_lapse_model(spark: SparkSession, data_dir: str, year: int = LAST_FULL_YEAR) -> DataFrame:
