@@ -1,83 +1,133 @@
 """Removing runs of lines that repeat anywhere in the corpus, with Spark's own functions alone.
 
-A rolling hash runs over each document's line hashes, and the document is cut wherever that hash is lower than at the
-line breaks around it. Cuts depend only on the lines nearby, so a passage falls into the same chunks wherever it
-stands, but for those at its two edges. Chunks that share a hash are compared byte for byte, and all but the first
-of equal ones are removed.
+A rolling hash runs over each document's line hashes, and chooses two kinds of boundary. No repeat can span a line
+break whose hash occurs once in the corpus, so such breaks mark the edges of shared passages. Between them, the text is
+cut wherever the hash is lower than at the breaks around it. Cuts depend on the lines nearby and not on their place,
+so a passage falls into the same chunks wherever it stands, and so does most of an excerpt from it. Chunks that share
+a hash are compared byte for byte, and all but the first of equal ones are removed.
+
+Nothing is joined on a hash or a chunk. They are only aggregated, so a passage in every document is no hot key.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.llm.tables import read_table, restore, set_aside, settle
 from apolaris.operators.evaluation import with_columns_once
-from apolaris.operators.joins import equi_join, spread_join
-from apolaris.operators.skew import HotKeys
+from apolaris.operators.joins import equi_join
 
 # The text's hash tells apart rows that share an id.
 DOCUMENT = ["doc_id", "text_hash"]
+PLACE = [*DOCUMENT, "first_line"]
 
 
-def line_chunks(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Each document's chunks: ``first_line``, from 0, ``n_lines`` and the ``chunk`` itself.
+@dataclass(frozen=True)
+class Chunking:
+    """Where shared text is cut.
 
     The rolling hash covers ``window`` lines, and a cut needs the lowest one within ``radius`` line breaks. A chunk
-    therefore has more than ``radius`` lines, unless its document has not, and about twice as many on average.
+    therefore has more than ``radius`` lines, unless its stretch has not, and about twice as many on average. Less
+    than ``least_characters`` within a longer text, such as two closing braces, is a coincidence and not a passage.
     """
-    if window < 1 or radius < 1:
-        raise ValueError("window and radius must be positive")
-    lines, rolling, cuts = F.col("lines"), F.col("rolling"), F.col("cuts")
-    n_lines = F.array_size(lines)
+
+    window: int = 2
+    radius: int = 1
+    least_characters: int = 64
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or self.radius < 1:
+            raise ValueError("window and radius must be positive")
+
+
+def shared_stretches(documents: DataFrame, least_characters: int = Chunking.least_characters) -> DataFrame:
+    """The longest runs of ``lines`` of which each two neighbours also occur elsewhere, with their ``start`` from 0.
+
+    A run needs two lines that are not blank, and either ``least_characters`` or the whole of its document.
+    """
+    texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    texts = texts.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    marked = equi_join(texts, settle(_unique_breaks(texts)).hint("shuffle_hash"), DOCUMENT, "left")
+    lines, breaks = F.col("lines"), F.coalesce("breaks", F.array())
+
+    def stretch(start: Column, end: Column) -> Column:
+        held = F.slice(lines, start + 1, end - start)
+        return F.when(end - start > 1, F.struct(start.alias("start"), held.alias("lines")))
+
+    runs = F.zip_with(F.array_prepend(breaks, 0), F.array_append(breaks, F.array_size(lines)), stretch)
+    stretches = with_columns_once(marked, lines=F.split("text", "\n")).select(
+        *DOCUMENT, F.col("breaks").isNull().alias("is_whole"), F.array_compact(runs).alias("runs")
+    )
+    has_two_lines = F.array_size(F.filter(lines, lambda line: line.rlike(r"\S"))) > 1
+    is_passage = F.col("is_whole") | (F.length(F.array_join(lines, "\n")) >= least_characters)
+    return stretches.select(*DOCUMENT, "is_whole", F.inline("runs")).where(has_two_lines & is_passage).drop("is_whole")
+
+
+def _unique_breaks(texts: DataFrame) -> DataFrame:
+    """Each document's sorted ``breaks``: the lines that follow their predecessor nowhere else in the corpus."""
+    rolled = _with_rolling_hashes(with_columns_once(texts, lines=F.split("text", "\n")), window=2)
+    return (
+        rolled.select(*DOCUMENT, F.posexplode("rolling").alias("line", "hash"))
+        .where(F.col("line") > 0)
+        .groupBy("hash")
+        .agg(F.count("*").alias("count"), *[F.max(name).alias(name) for name in (*DOCUMENT, "line")])
+        .where(F.col("count") == 1)
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(F.collect_list("line")).alias("breaks"))
+    )
+
+
+def _with_rolling_hashes(rows: DataFrame, window: int) -> DataFrame:
+    """Add ``rolling``: for each of the ``lines``, a hash of the hashes of the ``window`` lines that end with it."""
 
     def roll(_: Column, line: Column) -> Column:
         return F.xxhash64(*[F.get("line_hashes", line - back) for back in range(window)])
 
+    hashed = with_columns_once(rows, line_hashes=F.transform("lines", lambda line: F.xxhash64(line)))
+    return with_columns_once(hashed, rolling=F.transform("line_hashes", roll))
+
+
+def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The chunks that tile the ``shared_stretches``: ``first_line``, from 0, ``n_lines`` and the ``chunk`` itself."""
+    lines, rolling, cuts, radius = F.col("lines"), F.col("rolling"), F.col("cuts"), chunking.radius
+    n_lines = F.array_size(lines)
+
     def opens_chunk(line: Column) -> Column:
         around = [F.get(rolling, line + step) for step in range(-radius, radius + 1) if step]
         is_inner = (line > radius) & (line < n_lines - radius)
         return (line == 0) | (line == n_lines) | is_inner & (F.get(rolling, line) < F.least(*around))
 
-    texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    cut = with_columns_once(texts, text_hash=F.xxhash64("text"), lines=F.split("text", "\n"))
-    cut = with_columns_once(cut, line_hashes=F.transform(lines, lambda line: F.xxhash64(line)))
-    cut = with_columns_once(cut, rolling=F.transform("line_hashes", roll))
-    cut = with_columns_once(cut, cuts=F.filter(F.sequence(F.lit(0), n_lines), opens_chunk))
-
     def chunk(end: Column, index: Column) -> Column:
         first = cuts[index]
-        text = F.array_join(F.slice(lines, first + 1, end - first), "\n")
-        return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), text.alias("chunk"))
+        text = F.array_join(F.slice(lines, first + 1, end - first), "\n").alias("chunk")
+        return F.struct((F.col("start") + first).alias("first_line"), (end - first).alias("n_lines"), text)
 
+    rolled = _with_rolling_hashes(shared_stretches(documents, chunking.least_characters), chunking.window)
+    cut = with_columns_once(rolled, cuts=F.filter(F.sequence(F.lit(0), n_lines), opens_chunk))
     return cut.select(*DOCUMENT, F.inline(F.transform(F.slice(cuts, 2, F.array_size(cuts)), chunk)))
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks of several lines, not all blank, that equal one in a document with a smaller id or further up.
+    """The chunks, not all blank, that equal one in a document with a smaller id or further up.
 
     Hashes only narrow the search. Equality is decided on the text, so a collision removes nothing.
     """
-    counted = chunks.where((F.col("n_lines") > 1) & F.col("chunk").rlike(r"\S")).withColumn("hash", F.xxhash64("chunk"))
-    hashes = settle(counted.select("hash"))
-    recurring = hashes.groupBy("hash").count().where(F.col("count") > 1).hint("shuffle_hash")
-    hot = HotKeys.of(hashes, "hash")
-    suspects = settle(spread_join(counted, recurring, ["hash"], "left_semi", hot=hot))
-
-    place = F.struct(*DOCUMENT, "first_line")
-    firsts = suspects.groupBy("hash", "chunk").agg(F.min(place).alias("first_place"))
-    repeats = spread_join(suspects, firsts, ["hash", "chunk"], hot=hot, where=place > F.col("first_place"))
-    return repeats.select(*DOCUMENT, "first_line", "n_lines")
+    suspects = settle(chunks.where(F.col("chunk").rlike(r"\S")))
+    firsts = suspects.groupBy(F.xxhash64("chunk"), "chunk").agg(F.min(F.struct(*PLACE)).alias("place"))
+    return suspects.drop("chunk").join(firsts.select("place.*").hint("shuffle_hash"), PLACE, "left_anti")
 
 
-def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The documents without their ``repeated_chunks``, and with ``removed_lines``, which replaces a column so named.
 
     Lines end at line feeds, and all other bytes stay as they are. Null stays null, and a text that loses every line
     is empty. A single line that repeats is no chunk, and stays. Rows with the same id and text are one document, and
     all get its result. ``n_chars``, if present, follows the text.
     """
-    removed = repeated_chunks(line_chunks(documents, window, radius))
+    removed = repeated_chunks(line_chunks(documents, chunking))
     spans = F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("spans")
     rows = set_aside(documents, "text").withColumn("text_hash", F.xxhash64("text"))
     marked = equi_join(rows, removed.groupBy(*DOCUMENT).agg(spans).hint("shuffle_hash"), DOCUMENT, "left")

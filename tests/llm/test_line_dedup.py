@@ -1,15 +1,16 @@
-"""Line chunks tile their documents, resist shifts, and are removed only where they truly repeat."""
+"""Line chunks tile the shared text, resist shifts, and are removed only where they truly repeat."""
 
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from apolaris.llm import line_dedup
-from apolaris.llm.line_dedup import line_chunks, remove_repeated_chunks, repeated_chunks
+from apolaris.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks, repeated_chunks, shared_stretches
 from apolaris.llm.tables import read_table
 from tests.llm.support import CLASHING_NAMES, texts_table, with_clashing_columns
 from tests.support import assert_rows, physical_plan, shared_data
@@ -22,21 +23,36 @@ def embedding_passage(doc_id: int) -> str:
     return "\n".join([*(f"before {doc_id} {no}" for no in range(doc_id)), *PASSAGE, f"after {doc_id}"])
 
 
-def first_occurrences(chunks) -> dict[int, str]:
+def first_occurrences(texts, chunks) -> dict[int, str]:
     """Each document's text if chunks are read in order and kept unless seen."""
-    seen, kept = set(), defaultdict(list)
+    seen, kept = set(), {doc_id: dict(enumerate(text.split("\n"))) for doc_id, text in texts}
     for row in sorted(chunks, key=lambda row: (row.doc_id, row.first_line)):
-        is_repeat = row.n_lines > 1 and row.chunk.strip() and row.chunk in seen
-        kept[row.doc_id] += [] if is_repeat else [row.chunk]
+        if row.n_lines > 1 and row.chunk.strip() and row.chunk in seen:
+            assert "\n".join(kept[row.doc_id].pop(row.first_line + no) for no in range(row.n_lines)) == row.chunk
         seen.add(row.chunk)
-    return {doc_id: "\n".join(parts) for doc_id, parts in kept.items()}
+    return {doc_id: "\n".join(lines.values()) for doc_id, lines in kept.items()}
+
+
+def test_stretches_equal_a_count_of_neighbouring_lines(spark):
+    rng = random.Random(2)
+    texts = {no: rng.choices(["", " ", *"abcdefghijklmnopqrstuvwxyz"], k=rng.randrange(1, 15)) for no in range(150)}
+    counts, expected = Counter(pair for lines in texts.values() for pair in pairwise(lines)), []
+    for doc_id, lines in texts.items():
+        breaks = [no for no, pair in enumerate(pairwise(lines), 1) if counts[pair] == 1]
+        for start, end in pairwise([0, *breaks, len(lines)]):
+            text = "\n".join(lines[start:end])
+            if len(text.split()) > 1 and (len(text) >= 6 or not breaks):
+                expected.append((doc_id, start, text))
+    found = shared_stretches(texts_table(spark, [(no, "\n".join(lines)) for no, lines in texts.items()]), 6)
+    assert_rows(found.select("doc_id", "start", F.array_join("lines", "\n")), expected)
 
 
 @pytest.mark.parametrize(("window", "radius"), [(2, 1), (1, 1), (3, 3)])
 def test_chunks_tile_the_text_and_have_several_lines(spark, window, radius):
     rng = random.Random(0)
-    texts = {no: "\n".join(rng.choices(["", "a", "b\r", " é", str(no)], k=no + 1)) for no in range(60)}
-    chunks = sorted(line_chunks(texts_table(spark, texts.items()), window, radius).collect())
+    texts = {no: "\n".join(["<", *rng.choices(["", "a", "b\r", " é", str(no)], k=no - 1), ">"]) for no in range(1, 61)}
+    copies = [(no + 100, text) for no, text in texts.items()]
+    chunks = sorted(line_chunks(texts_table(spark, [*texts.items(), *copies]), Chunking(window, radius)).collect())
     for doc_id, text in texts.items():
         own = [row for row in chunks if row.doc_id == doc_id]
         assert "\n".join(row.chunk for row in own) == text
@@ -48,28 +64,47 @@ def test_a_passage_is_found_at_every_shift_and_its_first_copy_stays(spark):
     for doc_id, text, removed in found.collect():
         assert text.count("before") == doc_id and text.endswith(f"after {doc_id}")
         assert removed == 60 - text.count("shared")
-        assert removed == 0 if doc_id == 1 else removed >= 46
+        assert removed == (0 if doc_id == 1 else 60)
+
+
+def test_short_passages_go_whole_and_coincidences_stay(spark):
+    passages = ["\n".join(f"line {no} of the passage that has {size} lines" for no in range(size)) for size in (2, 3, 5)]
+    coincidences = ["}\n}", f"\n{'A heading between blank lines. ' * 5}\n"]
+    inserts = [*passages, *coincidences] * 2
+    rows = [(no, f"before {no}\n{insert}\nafter {no}") for no, insert in enumerate(inserts)]
+    expected = dict(rows) | {no: f"before {no}\nafter {no}" for no in (5, 6, 7)}
+    assert_rows(remove_repeated_chunks(texts_table(spark, rows)).drop("removed_lines"), expected.items())
+
+
+def test_an_excerpt_falls_into_the_chunks_of_a_text_that_is_itself_copied(spark):
+    rows = [(1, "\n".join(PASSAGE)), (2, "\n".join(PASSAGE)), (3, "\n".join(["own", *PASSAGE[7:47], "own too"]))]
+    removed = dict(remove_repeated_chunks(texts_table(spark, rows)).drop("text").collect())
+    assert (removed[1], removed[2]) == (0, 60) and 30 <= removed[3] <= 40
 
 
 def test_hot_chunks_equal_a_sequential_scan(crowded_spark):
     rng = random.Random(1)
     rows = [(no, "\n".join(rng.choices(["", "x", "y", "z", str(no)], k=rng.randrange(1, 30)))) for no in range(400)]
     table = texts_table(crowded_spark, rows + [(no, "copied\ntext") for no in range(400, 600)])
-    expected = first_occurrences(line_chunks(table).collect())
-    assert_rows(remove_repeated_chunks(table).drop("removed_lines"), expected.items())
+    for chunking in (Chunking(), Chunking(least_characters=0)):
+        expected = first_occurrences(table.collect(), line_chunks(table, chunking).collect())
+        assert_rows(remove_repeated_chunks(table, chunking).drop("removed_lines"), expected.items())
 
 
 def test_the_shared_documents_equal_a_sequential_scan_without_python(spark):
-    chunks = line_chunks(read_table(spark, shared_data("sf0.01"), "documents"))
+    documents = read_table(spark, shared_data("sf0.01"), "documents").select("doc_id", "text")
+    chunks = line_chunks(documents)
     found = line_dedup.deduplicated_lines(spark, shared_data("sf0.01"))
-    expected = [(doc_id, text, len(text)) for doc_id, text in first_occurrences(chunks.collect()).items()]
+    kept = first_occurrences(documents.collect(), chunks.collect())
+    expected = [(doc_id, text, len(text)) for doc_id, text in kept.items()]
     assert_rows(found.select("doc_id", "text", "n_chars"), expected)
     assert not any(node in physical_plan(found) + physical_plan(chunks) for node in ("Python", "Arrow", "Pandas"))
 
 
 def test_colliding_hashes_remove_nothing_but_true_repeats(spark, monkeypatch):
-    chunks = line_chunks(texts_table(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb "), (4, "a\nB")]))
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
+    chunks = line_chunks(texts_table(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb "), (4, "a\nB")]))
+    assert chunks.count() == 4
     assert_rows(repeated_chunks(chunks).select("doc_id"), [(4,)])
 
 
