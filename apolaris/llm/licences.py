@@ -28,6 +28,12 @@ CUES = "licen|copyright|rights reserved|permi[st]|distribut|public domain|warran
 # Up to this many lines without a cue may stand between two lines of one notice.
 LINES_BETWEEN_CUES = 3
 
+# A line without letters or digits, such as an empty one in a comment, parts two paragraphs.
+PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+
+# From this cosine on, a notice quotes its template, and is not just a fragment of a related licence.
+QUOTATION = 0.9
+
 
 def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold: float = 0.5) -> DataFrame:
     """The ``licence`` of each file, given as ``doc_id``, ``repository``, ``path`` and ``text``.
@@ -36,8 +42,9 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     template. Without one, it inherits from the nearest directory that holds a licence file; if that file was not
     recognised, the licence is null and those further up do not apply. Ties go to the name that sorts last.
 
-    Also returns the ``similarity``, and ``stated_in``, the path of the file that was read, which is null if there is
-    none. A null text has no notice, a null path no directory, and null is a repository. Repeated rows all return.
+    Also returns the ``similarity``; ``stated_in``, the path of the file that was read, which is null if there is none;
+    and the sorted ``other_licences``: those which that file also quotes and, if inherited, those of the licence files
+    beside it. A null text has no notice, a null path no directory, and null is a repository. Repeated rows all return.
     """
     names = F.filter(F.split("path", r"[/\\]"), lambda name: ~name.isin("", "."))
     is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE_PATTERN), F.lit(False))
@@ -50,8 +57,10 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     )
     notices = settle(noticed.select("file_no", F.explode("notices").alias("notice")))
     matches = match_templates(notices.select("notice").distinct(), templates).where(F.col("similarity") >= threshold)
-    grants = (F.col("licence") != NO_GRANT).alias("grants")
-    finding = F.max(F.struct(grants, "evidence", "licence", "similarity")).alias("own")
+    grants = F.col("licence") != NO_GRANT
+    strongest = F.max(F.struct(grants.alias("grants"), "evidence", "licence", "similarity"))
+    quoted = F.sort_array(F.collect_set(F.when(grants & (F.col("similarity") >= QUOTATION), F.col("licence"))))
+    finding = strongest.withField("others", F.array_remove(quoted, strongest["licence"])).alias("own")
     own = spread_join(notices, matches, ["notice"]).groupBy("file_no").agg(finding)
     judged = settle(noticed.drop("notices").join(own, "file_no", "left"))
 
@@ -65,15 +74,21 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, threshold:
         verdict["own"]["licence"].alias("licence"),
         verdict["own"]["similarity"].alias("similarity"),
         verdict["path"].alias("stated_in"),
+        F.coalesce(verdict["own"]["others"], F.array()).alias("other_licences"),
     )
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Add ``notices``: anywhere in the text, each sentence, line, two lines and run of lines that begins with a cue."""
+    """Add ``notices``: each sentence, line, paragraph, two of either and run of lines with a cue, wherever it stands.
+
+    A cosine is high only if notice and template have about the same extent, which is why several extents are tried.
+    """
     lines, cued = F.col("lines"), F.col("cued")
     files = with_columns_once(files, lines=F.split(F.lower("text"), "\n"))
     places = F.transform(lines, lambda line, place: F.when(line.rlike(CUES), place))
     files = with_columns_once(files, cued=F.array_compact(places))
+    cued_text = F.when(F.array_size(cued) > 0, F.lower("text"))
+    files = with_columns_once(files, paragraphs=F.split(cued_text, PARAGRAPH_BREAK))
 
     def far_from_neighbour(step: int) -> Column:
         def is_far(line: Column, index: Column) -> Column:
@@ -84,12 +99,17 @@ def _with_notices(files: DataFrame) -> DataFrame:
     def run(first: Column, last: Column) -> Column:
         return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
 
+    def alone_and_with_next(paragraph: Column, place: Column) -> Column:
+        both = F.concat_ws("\n", paragraph, F.get("paragraphs", place + 1))
+        return F.when(paragraph.rlike(CUES), F.array(paragraph, both))
+
+    paragraphs = F.flatten(F.array_compact(F.transform("paragraphs", alone_and_with_next)))
     single = F.transform(cued, lambda line: lines[line])
     sentences = F.flatten(F.transform(single, lambda line: F.split(line, r"(?<=[.;])\s+")))
     with_next = F.transform(cued, lambda line: run(line, line + 1))
     runs = F.zip_with(far_from_neighbour(-1), far_from_neighbour(1), run)
-    notices = F.array_distinct(F.concat(single, F.filter(sentences, lambda each: each.rlike(CUES)), with_next, runs))
-    return files.withColumn("notices", notices).drop("lines", "cued")
+    notices = F.concat(single, F.filter(sentences, lambda each: each.rlike(CUES)), with_next, runs, paragraphs)
+    return files.withColumn("notices", F.coalesce(F.array_distinct(notices), F.array())).drop(lines, cued, "paragraphs")
 
 
 def match_templates(notices: DataFrame, templates: Templates = TEMPLATES) -> DataFrame:
@@ -149,10 +169,13 @@ def _template_weights(spark: SparkSession, templates: Templates) -> tuple[DataFr
 
 def _directory_licences(judged: DataFrame) -> DataFrame:
     """Each ``repository`` and ``directory`` below a licence file, with what it has ``inherited`` from the nearest."""
+    strongest = F.max(F.struct("own", "path"))
+    others = F.array_except(F.collect_set("stated"), F.array(strongest["own"]["licence"], F.lit(NO_GRANT)))
     licensed = (
         judged.where("is_licence_file")
+        .withColumn("stated", F.explode_outer(F.array_append("own.others", F.col("own.licence"))))
         .groupBy("repository", F.col("directory").alias("ancestor"))
-        .agg(F.max(F.struct("own", "path")).alias("inherited"))
+        .agg(strongest.withField("own.others", F.sort_array(others)).alias("inherited"))
     )
     depths = F.sequence(F.lit(0), F.array_size("directory"))
     ancestors = F.explode(F.transform(depths, lambda depth: F.slice("directory", 1, depth)))

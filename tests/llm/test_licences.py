@@ -76,6 +76,25 @@ def test_inheritance_with_odd_rows_and_clashing_columns(spark):
     assert_rows(found, [(no, *case[3:]) for no, case in numbered])
 
 
+def test_further_licences_of_a_file_or_directory_are_listed(spark):
+    mit, apache, zlib = (TEMPLATES[name][-1] for name in ("MIT", "Apache-2.0", "Zlib"))
+    cases = [
+        ("LICENSE-MIT", mit, ["MIT"]),
+        ("LICENSE-APACHE", apache, ["Apache-2.0"]),
+        ("COPYRIGHT", "All rights reserved.", ["LicenseRef-Proprietary"]),
+        ("src/plain.rs", CODE, ["Apache-2.0", "MIT"]),
+        ("src/own.rs", as_header(zlib, 70), ["Zlib"]),
+        ("src/bundle.rs", as_header(mit, 70) + as_header(zlib, 70), ["MIT", "Zlib"]),
+        ("vendor/LICENSE", as_header(apache, 70) + as_header(zlib, 70), ["Apache-2.0", "Zlib"]),
+        ("vendor/plain.rs", CODE, ["Apache-2.0", "Zlib"]),
+        ("secret/LICENSE", "Ask us first.", [None]),
+        ("secret/plain.rs", CODE, [None]),
+    ]
+    files = spark.createDataFrame([(no, "r", path, text) for no, (path, text, _) in enumerate(cases)], SCHEMA)
+    found = {row.path: sorted([row.licence, *row.other_licences]) for row in scan_licences(files).collect()}
+    assert found == {path: licences for path, _, licences in cases}
+
+
 def test_a_hot_repository_equals_walking_up_from_each_file(crowded_spark):
     rng = random.Random(0)
     folders = [tuple(rng.choices("ab", k=rng.choice([1, 1, 3, 6]))) for _ in range(600)]
