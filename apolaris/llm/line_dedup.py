@@ -3,8 +3,9 @@
 A rolling hash runs over each document's line hashes, and chooses two kinds of boundary. No repeat can span a line
 break whose hash occurs once in the corpus, so such breaks mark the edges of shared passages. Between them, the text is
 cut wherever the hash is lower than at the breaks around it. Cuts depend on the lines nearby and not on their place,
-so a passage falls into the same chunks wherever it stands, and so does most of an excerpt from it. Chunks that share
-a hash are compared byte for byte, and all but the first of equal ones are removed.
+so equal stretches fall into the same chunks wherever they stand. A passage may also begin or end within such a chunk,
+so the shortest passage that starts at each line, and the shortest that ends there, are chunks as well. Chunks that
+share a hash are compared byte for byte, and all but the first of equal ones are removed.
 
 Nothing is joined on a hash or a chunk. They are only aggregated, so a passage in every document is no hot key.
 """
@@ -22,7 +23,7 @@ from apolaris.operators.joins import equi_join
 
 # The text's hash tells apart rows that share an id.
 DOCUMENT = ["doc_id", "text_hash"]
-PLACE = [*DOCUMENT, "first_line"]
+PLACE = [*DOCUMENT, "first_line", "n_lines"]
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,10 @@ def _with_rolling_hashes(rows: DataFrame, window: int) -> DataFrame:
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The chunks that tile the ``shared_stretches``: ``first_line``, from 0, ``n_lines`` and the ``chunk`` itself."""
+    return _tiles(shared_stretches(documents, chunking.least_characters), chunking)
+
+
+def _tiles(stretches: DataFrame, chunking: Chunking) -> DataFrame:
     lines, rolling, cuts, radius = F.col("lines"), F.col("rolling"), F.col("cuts"), chunking.radius
     n_lines = F.array_size(lines)
 
@@ -100,14 +105,63 @@ def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
         is_inner = (line > radius) & (line < n_lines - radius)
         return (line == 0) | (line == n_lines) | is_inner & (F.get(rolling, line) < F.least(*around))
 
-    def chunk(end: Column, index: Column) -> Column:
-        first = cuts[index]
-        text = F.array_join(F.slice(lines, first + 1, end - first), "\n").alias("chunk")
-        return F.struct((F.col("start") + first).alias("first_line"), (end - first).alias("n_lines"), text)
-
-    rolled = _with_rolling_hashes(shared_stretches(documents, chunking.least_characters), chunking.window)
+    rolled = _with_rolling_hashes(stretches, chunking.window)
     cut = with_columns_once(rolled, cuts=F.filter(F.sequence(F.lit(0), n_lines), opens_chunk))
-    return cut.select(*DOCUMENT, F.inline(F.transform(F.slice(cuts, 2, F.array_size(cuts)), chunk)))
+    chunks = F.transform(F.slice(cuts, 2, F.array_size(cuts)), lambda end, index: _chunk(cuts[index], end))
+    return cut.select(*DOCUMENT, F.inline(chunks))
+
+
+def _shortest_passages(stretches: DataFrame, chunking: Chunking) -> DataFrame:
+    """As chunks, the shortest passage that starts at each line that is not blank, and the shortest that ends there.
+
+    Those within any longer passage cover it, and are the same in all its copies, whatever stands around them.
+    """
+    lines, filled, sizes, gaps, lasts = map(F.col, ["lines", "filled", "sizes", "gaps", "lasts"])
+    # Each further line adds a line feed and a character at least, so this many always make a passage.
+    reach = max(1, chunking.least_characters // 2)
+
+    def other_edge(edge: Column, step: int) -> Column:
+        def is_passage(run: Column) -> Column:
+            return (run["other"] != edge) & (run["size"] >= chunking.least_characters)
+
+        def grow(run: Column, other: Column) -> Column:
+            size = run["size"] + gaps[F.least(other, run["other"])] + sizes[other]
+            return F.when(is_passage(run), run).otherwise(F.struct(other.alias("other"), size.alias("size")))
+
+        limit = F.greatest(F.least(edge + step * reach, F.array_size(filled) - 1), F.lit(0))
+        others, alone = F.sequence(edge + step, limit), F.struct(edge.alias("other"), sizes[edge].alias("size"))
+        found = F.aggregate(others, alone, grow, lambda run: F.when(is_passage(run), run["other"]))
+        return F.when(limit != edge, found)
+
+    def gap_before(place: Column, previous: Column) -> Column:
+        return F.length(_text(filled[previous], place)) + 1 - sizes[previous]
+
+    def starting(last: Column, first: Column) -> Column:
+        return F.when(last.isNotNull(), _chunk(filled[first], filled[last] + 1))
+
+    def ending(first: Column, last: Column) -> Column:
+        return F.when(F.get(lasts, first) != last, _chunk(filled[first], filled[last] + 1))
+
+    places = F.array_compact(F.transform(lines, lambda line, place: F.when(line.rlike(r"\S"), place)))
+    placed = with_columns_once(stretches, filled=places)
+    placed = with_columns_once(placed, sizes=F.transform(filled, lambda place: F.length(lines[place])))
+    placed = with_columns_once(placed, gaps=F.transform(F.slice(filled, 2, F.array_size(filled)), gap_before))
+    edged = with_columns_once(
+        placed,
+        lasts=F.transform(filled, lambda _, first: other_edge(first, 1)),
+        firsts=F.transform(filled, lambda _, last: other_edge(last, -1)),
+    )
+    chunks = F.concat(F.transform(lasts, starting), F.transform("firsts", ending))
+    return edged.select(*DOCUMENT, F.inline(F.array_compact(chunks)))
+
+
+def _text(first: Column, end: Column) -> Column:
+    return F.array_join(F.slice("lines", first + 1, end - first), "\n")
+
+
+def _chunk(first: Column, end: Column) -> Column:
+    text = _text(first, end).alias("chunk")
+    return F.struct((F.col("start") + first).alias("first_line"), (end - first).alias("n_lines"), text)
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
@@ -123,29 +177,32 @@ def repeated_chunks(chunks: DataFrame) -> DataFrame:
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The documents without their ``repeated_chunks``, and with ``removed_lines``, which replaces a column so named.
 
+    Every later copy of a passage goes whole: of two or more lines that are not blank, with ``least_characters`` from
+    the first to the last. The first copy loses only lines that belong to a repeat of something earlier still.
+
     Lines end at line feeds, and all other bytes stay as they are. Null stays null, and a text that loses every line
     is empty. A single line that repeats is no chunk, and stays. Rows with the same id and text are one document, and
     all get its result. ``n_chars``, if present, follows the text.
     """
-    removed = repeated_chunks(line_chunks(documents, chunking))
-    spans = F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("spans")
+    stretches = settle(shared_stretches(documents, chunking.least_characters))
+    repeats = repeated_chunks(_tiles(stretches, chunking).unionByName(_shortest_passages(stretches, chunking)))
+    line = F.explode(F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)).alias("line")
+    removed = repeats.select(*DOCUMENT, line).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("removed"))
     rows = set_aside(documents, "text").withColumn("text_hash", F.xxhash64("text"))
-    marked = equi_join(rows, removed.groupBy(*DOCUMENT).agg(spans).hint("shuffle_hash"), DOCUMENT, "left")
+    marked = equi_join(rows, removed.hint("shuffle_hash"), DOCUMENT, "left")
 
-    is_touched = F.col("spans").isNotNull()
+    is_touched = F.col("removed").isNotNull()
     marked = with_columns_once(marked, lines=F.when(is_touched, F.split("text", "\n")))
-    text = F.when(is_touched, _without(F.col("lines"), F.col("spans"))).otherwise(F.col("text"))
-    count = F.coalesce(F.aggregate("spans.n_lines", F.lit(0), lambda total, lines: total + lines), F.lit(0))
+    text = F.when(is_touched, _without(F.col("lines"), F.col("removed"))).otherwise(F.col("text"))
+    count = F.coalesce(F.array_size("removed"), F.lit(0))
     edited = restore(with_columns_once(marked, rest=text), documents, text=F.col("rest"), removed_lines=count)
     return edited.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in edited.columns else edited
 
 
-def _without(lines: Column, spans: Column) -> Column:
-    """The text of the lines that lie before, between and after the sorted spans."""
-    starts = F.array_prepend(F.transform(spans, lambda span: span["first_line"] + span["n_lines"]), 0)
-    ends = F.array_append(spans["first_line"], F.array_size(lines))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(gaps), "\n")
+def _without(lines: Column, places: Column) -> Column:
+    """The text of the lines other than those at the ``places``, from 0."""
+    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), places)
+    return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

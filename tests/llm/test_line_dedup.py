@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,13 +23,28 @@ def embedding_passage(doc_id: int) -> str:
     return "\n".join([*(f"before {doc_id} {no}" for no in range(doc_id)), *PASSAGE, f"after {doc_id}"])
 
 
-def first_occurrences(texts, chunks) -> dict[int, str]:
-    """Each document's text if chunks are read in order and kept unless seen."""
+def later_copies(texts, least_characters: int = 64) -> set[tuple[int, int]]:
+    """The document and number of each line in a passage that occurred before, by trying every run of lines."""
+    seen, found = set(), set()
+    for doc_id, text in sorted(texts):
+        lines = text.split("\n")
+        for first, last in combinations_with_replacement([no for no, line in enumerate(lines) if line.strip()], 2):
+            run = tuple(lines[first : last + 1])
+            if run in seen and first < last and len("\n".join(run)) >= least_characters:
+                found.update((doc_id, no) for no in range(first, last + 1))
+            seen.add(run)
+    return found
+
+
+def first_occurrences(texts, chunks, least_characters: int = 64) -> dict[int, str]:
+    """Each document's text if chunks and all passages are read in order and kept unless seen."""
     seen, kept = set(), {doc_id: dict(enumerate(text.split("\n"))) for doc_id, text in texts}
     for row in sorted(chunks, key=lambda row: (row.doc_id, row.first_line)):
         if row.n_lines > 1 and row.chunk.strip() and row.chunk in seen:
             assert "\n".join(kept[row.doc_id].pop(row.first_line + no) for no in range(row.n_lines)) == row.chunk
         seen.add(row.chunk)
+    for doc_id, no in later_copies(texts, least_characters):
+        kept[doc_id].pop(no, None)
     return {doc_id: "\n".join(lines.values()) for doc_id, lines in kept.items()}
 
 
@@ -79,7 +94,21 @@ def test_short_passages_go_whole_and_coincidences_stay(spark):
 def test_an_excerpt_falls_into_the_chunks_of_a_text_that_is_itself_copied(spark):
     rows = [(1, "\n".join(PASSAGE)), (2, "\n".join(PASSAGE)), (3, "\n".join(["own", *PASSAGE[7:47], "own too"]))]
     removed = dict(remove_repeated_chunks(texts_table(spark, rows)).drop("text").collect())
-    assert (removed[1], removed[2]) == (0, 60) and 30 <= removed[3] <= 40
+    assert (removed[1], removed[2]) == (0, 60) and removed[3] == 40
+
+
+def test_passages_beside_frequent_lines_and_in_copied_texts_equal_a_brute_force_search(spark):
+    rng, frequent, texts = random.Random(3), ["Home", "Share this", "Read more", "Back to top"], []
+    for no, sizes in enumerate([(30, 30), (20, 20, 20), (12,) * 5, (1, 1, 30, 0, 30, 1, 1), (1,) * 60]):
+        passage = [" ".join(f"w{no}.{line}.{word}" for word in range(size)) for line, size in enumerate(sizes)]
+        for copy in range(12):
+            before, after = [f"{line} {no}" for line in rng.sample(frequent, 2)]
+            texts += ["\n".join([f"own {no} {copy}", before, *passage, after])] * rng.choice([1, 2])
+    rows = list(enumerate(texts))
+    found = remove_repeated_chunks(texts_table(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found} == first_occurrences(rows, [])
+    assert sum(row.removed_lines for row in found) == len(later_copies(rows))
+    assert set(Counter(word for row in found for word in row.text.split() if "." in word).values()) == {1}
 
 
 def test_hot_chunks_equal_a_sequential_scan(crowded_spark):
@@ -87,7 +116,7 @@ def test_hot_chunks_equal_a_sequential_scan(crowded_spark):
     rows = [(no, "\n".join(rng.choices(["", "x", "y", "z", str(no)], k=rng.randrange(1, 30)))) for no in range(400)]
     table = texts_table(crowded_spark, rows + [(no, "copied\ntext") for no in range(400, 600)])
     for chunking in (Chunking(), Chunking(least_characters=0)):
-        expected = first_occurrences(table.collect(), line_chunks(table, chunking).collect())
+        expected = first_occurrences(table.collect(), line_chunks(table, chunking).collect(), chunking.least_characters)
         assert_rows(remove_repeated_chunks(table, chunking).drop("removed_lines"), expected.items())
 
 
