@@ -33,51 +33,86 @@ class Chunking:
     The rolling hash covers ``window`` lines, and a cut needs the lowest one within ``radius`` line breaks. A chunk
     therefore has more than ``radius`` lines, unless its stretch has not, and about twice as many on average. Less
     than ``least_characters`` within a longer text, such as two closing braces, is a coincidence and not a passage.
+    A single line of over ``paragraph_words`` words is a paragraph, and so a passage by itself.
     """
 
     window: int = 2
     radius: int = 1
     least_characters: int = 64
+    paragraph_words: int = 50
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.radius < 1:
             raise ValueError("window and radius must be positive")
 
 
-def shared_stretches(documents: DataFrame, least_characters: int = Chunking.least_characters) -> DataFrame:
+def shared_stretches(
+    documents: DataFrame,
+    least_characters: int = Chunking.least_characters,
+    paragraph_words: int = Chunking.paragraph_words,
+) -> DataFrame:
     """The longest runs of ``lines`` of which each two neighbours also occur elsewhere, with their ``start`` from 0.
 
-    A run needs two lines that are not blank, and either ``least_characters`` or the whole of its document.
+    A run needs two lines that are not blank, and either ``least_characters`` or the whole of its document. Or it needs
+    a line of over ``paragraph_words`` words that occurs elsewhere, which may then be its only line.
     """
     texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     texts = texts.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    marked = equi_join(texts, settle(_unique_breaks(texts)).hint("shuffle_hash"), DOCUMENT, "left")
+    marked = equi_join(texts, settle(_unique_places(texts, paragraph_words)).hint("shuffle_hash"), DOCUMENT, "left")
     lines, breaks = F.col("lines"), F.coalesce("breaks", F.array())
 
     def stretch(start: Column, end: Column) -> Column:
-        held = F.slice(lines, start + 1, end - start)
-        return F.when(end - start > 1, F.struct(start.alias("start"), held.alias("lines")))
-
-    runs = F.zip_with(F.array_prepend(breaks, 0), F.array_append(breaks, F.array_size(lines)), stretch)
+        return F.struct(start.alias("start"), F.slice(lines, start + 1, end - start).alias("lines"))
+
+    starts, ends = F.array_prepend(breaks, 0), F.array_append(breaks, F.array_size(lines))
+    longer = F.zip_with(starts, ends, lambda start, end: F.when(end - start > 1, stretch(start, end)))
+    alone = F.zip_with(starts, ends, lambda start, end: F.when(end - start == 1, start))
+    alone = F.filter(alone, lambda start: _may_be_paragraph(F.get(lines, start), paragraph_words))
+    shared = F.array_except(alone, F.coalesce("unique_lines", F.array()))
+    runs = F.concat(longer, F.transform(shared, lambda start: stretch(start, start + 1)))
     stretches = with_columns_once(marked, lines=F.split("text", "\n")).select(
         *DOCUMENT, F.col("breaks").isNull().alias("is_whole"), F.array_compact(runs).alias("runs")
     )
     has_two_lines = F.array_size(F.filter(lines, lambda line: line.rlike(r"\S"))) > 1
     is_passage = F.col("is_whole") | (F.length(F.array_join(lines, "\n")) >= least_characters)
-    return stretches.select(*DOCUMENT, "is_whole", F.inline("runs")).where(has_two_lines & is_passage).drop("is_whole")
+    has_paragraph = F.exists(lines, lambda line: _is_paragraph(line, paragraph_words))
+    found = stretches.select(*DOCUMENT, "is_whole", F.inline("runs"))
+    return found.where(has_two_lines & is_passage | has_paragraph).drop("is_whole")
+
+
+def _may_be_paragraph(line: Column, words: int) -> Column:
+    """Whether the line has room for more than that many words, which is cheaper to tell than their number."""
+    return F.octet_length(line) > 2 * words
+
+
+def _is_paragraph(line: Column, words: int) -> Column:
+    return _may_be_paragraph(line, words) & (F.regexp_count(line, F.lit(r"(?U)\S+")) > words)
+
 
+def _unique_places(texts: DataFrame, paragraph_words: int) -> DataFrame:
+    """Each document's sorted ``breaks``: the lines that follow their predecessor nowhere else in the corpus.
 
-def _unique_breaks(texts: DataFrame) -> DataFrame:
-    """Each document's sorted ``breaks``: the lines that follow their predecessor nowhere else in the corpus."""
+    Its ``unique_lines`` are those that may be paragraphs and occur nowhere else.
+    """
+
+    def hashes(text: Column, line: Column) -> Column:
+        own = F.when(_may_be_paragraph(text, paragraph_words), F.get("line_hashes", line))
+        return F.create_map(F.lit(True), F.when(line > 0, F.get("rolling", line)), F.lit(False), own)
+
+    line, is_break = F.col("line"), F.col("is_break")
     rolled = _with_rolling_hashes(with_columns_once(texts, lines=F.split("text", "\n")), window=2)
     return (
-        rolled.select(*DOCUMENT, F.posexplode("rolling").alias("line", "hash"))
-        .where(F.col("line") > 0)
-        .groupBy("hash")
+        rolled.select(*DOCUMENT, F.posexplode(F.transform("lines", hashes)).alias("line", "hashes"))
+        .select(*DOCUMENT, "line", F.explode("hashes").alias("is_break", "hash"))
+        .where(F.col("hash").isNotNull())
+        .groupBy("is_break", "hash")
         .agg(F.count("*").alias("count"), *[F.max(name).alias(name) for name in (*DOCUMENT, "line")])
         .where(F.col("count") == 1)
         .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_list("line")).alias("breaks"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_break, line))).alias("breaks"),
+            F.collect_list(F.when(~is_break, line)).alias("unique_lines"),
+        )
     )
 
 
@@ -93,7 +128,7 @@ def _with_rolling_hashes(rows: DataFrame, window: int) -> DataFrame:
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The chunks that tile the ``shared_stretches``: ``first_line``, from 0, ``n_lines`` and the ``chunk`` itself."""
-    return _tiles(shared_stretches(documents, chunking.least_characters), chunking)
+    return _tiles(shared_stretches(documents, chunking.least_characters, chunking.paragraph_words), chunking)
 
 
 def _tiles(stretches: DataFrame, chunking: Chunking) -> DataFrame:
@@ -131,7 +166,7 @@ def _shortest_passages(stretches: DataFrame, chunking: Chunking) -> DataFrame:
         limit = F.greatest(F.least(edge + step * reach, F.array_size(filled) - 1), F.lit(0))
         others, alone = F.sequence(edge + step, limit), F.struct(edge.alias("other"), sizes[edge].alias("size"))
         found = F.aggregate(others, alone, grow, lambda run: F.when(is_passage(run), run["other"]))
-        return F.when(limit != edge, found)
+        return F.when(F.col("paragraphs")[edge], edge).when(limit != edge, found)
 
     def gap_before(place: Column, previous: Column) -> Column:
         return F.length(_text(filled[previous], place)) + 1 - sizes[previous]
@@ -145,7 +180,11 @@ def _shortest_passages(stretches: DataFrame, chunking: Chunking) -> DataFrame:
     places = F.array_compact(F.transform(lines, lambda line, place: F.when(line.rlike(r"\S"), place)))
     placed = with_columns_once(stretches, filled=places)
     placed = with_columns_once(placed, sizes=F.transform(filled, lambda place: F.length(lines[place])))
-    placed = with_columns_once(placed, gaps=F.transform(F.slice(filled, 2, F.array_size(filled)), gap_before))
+    placed = with_columns_once(
+        placed,
+        gaps=F.transform(F.slice(filled, 2, F.array_size(filled)), gap_before),
+        paragraphs=F.transform(filled, lambda place: _is_paragraph(lines[place], chunking.paragraph_words)),
+    )
     edged = with_columns_once(
         placed,
         lasts=F.transform(filled, lambda _, first: other_edge(first, 1)),
@@ -178,13 +217,14 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     """The documents without their ``repeated_chunks``, and with ``removed_lines``, which replaces a column so named.
 
     Every later copy of a passage goes whole: of two or more lines that are not blank, with ``least_characters`` from
-    the first to the last. The first copy loses only lines that belong to a repeat of something earlier still.
+    the first to the last, or of one line with over ``paragraph_words`` words between white space. The first copy loses
+    only lines that belong to a repeat of something earlier still.
 
     Lines end at line feeds, and all other bytes stay as they are. Null stays null, and a text that loses every line
-    is empty. A single line that repeats is no chunk, and stays. Rows with the same id and text are one document, and
-    all get its result. ``n_chars``, if present, follows the text.
+    is empty. A shorter line that repeats without its neighbours stays. Rows with the same id and text are one document,
+    and all get its result. ``n_chars``, if present, follows the text.
     """
-    stretches = settle(shared_stretches(documents, chunking.least_characters))
+    stretches = settle(shared_stretches(documents, chunking.least_characters, chunking.paragraph_words))
     repeats = repeated_chunks(_tiles(stretches, chunking).unionByName(_shortest_passages(stretches, chunking)))
     line = F.explode(F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)).alias("line")
     removed = repeats.select(*DOCUMENT, line).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("removed"))

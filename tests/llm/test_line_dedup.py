@@ -30,7 +30,7 @@ def later_copies(texts, least_characters: int = 64) -> set[tuple[int, int]]:
         lines = text.split("\n")
         for first, last in combinations_with_replacement([no for no, line in enumerate(lines) if line.strip()], 2):
             run = tuple(lines[first : last + 1])
-            if run in seen and first < last and len("\n".join(run)) >= least_characters:
+            if run in seen and (len("\n".join(run)) >= least_characters if first < last else len(run[0].split()) > 50):
                 found.update((doc_id, no) for no in range(first, last + 1))
             seen.add(run)
     return found
@@ -111,6 +111,29 @@ def test_passages_beside_frequent_lines_and_in_copied_texts_equal_a_brute_force_
     assert set(Counter(word for row in found for word in row.text.split() if "." in word).values()) == {1}
 
 
+def test_a_paragraph_on_one_line_goes_wherever_it_repeats(spark):
+    long, short = " ".join("p" * 51), " ".join(["word"] * 50)
+    cases = [
+        (f"a\n{long}\nb\n{short}", f"a\n{long}\nb\n{short}"),
+        (f"c\n{long}\nd\n{short}", f"c\nd\n{short}"),
+        (long, ""),
+        (f"e\n\n{long}\nf", "e\n\nf"),
+        (f"g\n{long}\nh", "g\nh"),
+        (f"g\n{long}\nh", ""),
+        (f"{long}!\ni\n{long}!", f"{long}!\ni"),
+        (f"{long} ", f"{long} "),
+    ]
+    found = remove_repeated_chunks(texts_table(spark, [(no, text) for no, (text, _) in enumerate(cases)]))
+    assert_rows(found.drop("removed_lines"), [(no, left) for no, (_, left) in enumerate(cases)])
+
+
+def test_paragraphs_with_one_hash_are_told_apart_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
+    one, other = " ".join("p" * 51), " ".join("P" * 51)
+    found = remove_repeated_chunks(texts_table(spark, [(1, one), (2, other), (3, one)]))
+    assert_rows(found, [(1, one, 0), (2, other, 0), (3, "", 1)])
+
+
 def test_hot_chunks_equal_a_sequential_scan(crowded_spark):
     rng = random.Random(1)
     rows = [(no, "\n".join(rng.choices(["", "x", "y", "z", str(no)], k=rng.randrange(1, 30)))) for no in range(400)]
