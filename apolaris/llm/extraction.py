@@ -26,7 +26,7 @@ OUTLINE_SCHEMA = """
     declared_language string,
     blocks array<struct<text string, furniture_depth int>>,
     containers array<struct<
-        path long, score double, is_part boolean, first_block int, end_block int, furniture_depth int
+        path long, score double, is_part boolean, first_block int, end_block int, furniture_depth int, series int
     >>
 """
 
@@ -96,7 +96,8 @@ def extract_articles(pages: DataFrame, least_votes: int = 3, least_share: float
     depth = F.col("best.furniture_depth")
 
     def belongs(container: Column) -> Column:
-        return (container == F.col("best")) | container["is_part"] & (container["furniture_depth"] == depth)
+        continues = (container["series"] == F.col("best.series")) | container["is_part"]
+        return continues & (container["furniture_depth"] == depth)
 
     def texts_in(container: Column) -> Column:
         held = F.slice("blocks", container["first_block"] + 1, container["end_block"] - container["first_block"])

@@ -23,16 +23,19 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "
 ENDED_BY["tr"] = {"td", "th", "tr"}
 
 # Words in a class, id or role that name what is not the article, what is, and what merely describes a wrapper.
-FURNITURE_WORDS = set(
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner
     footer contentinfo copyright sidebar aside complementary widget related recommended trending notice alert cookie
-    cookies consent gdpr popup modal dialog newsletter subscribe signup login search ad ads advert adverts
-    advertisement advertising promo sponsor sponsored share sharing social comment comments reply replies
-    discussion disqus""".split()
+    cookies consent gdpr popup modal dialog newsletter subscribe signup login search share sharing social comment
+    comments reply replies discussion disqus""".split()
 )
 ARTICLE_WORDS = set("article main content post entry story body".split())
 WRAPPER_WORDS = set("has with no without category tag".split())
 
+# Words that only place a box in a grid, and say nothing of what it holds.
+GRID_WORDS = set("col column columns grid span xs sm md lg xl xxl".split())
+
 # A list or container is a menu if it has this many links and they make up this share of its text.
 MENU_LINKS, MENU_SHARE = 3, 0.8
 
@@ -51,6 +54,9 @@ class _Element:
     first_block: int
     is_furniture: bool = False
     is_article: bool = False
+    is_advert: bool = False
+    is_named: bool = False
+    series: int = 0
     end_block: int = 0
     links: int = 0
     characters: int = 0
@@ -68,14 +74,15 @@ def outline_page(html: str | None) -> dict:
 
     A container holds the blocks from ``first_block`` up to ``end_block``. Its ``path`` is a hash of the tags, classes
     and ids that lead to it, without their numbers, so it is the same on all pages of one template. ``is_part`` says
-    that it may be one of several that an article is divided into. ``furniture_depth`` counts the menus, adverts and
-    the like that enclose a block or container.
+    that it may be one of several that an article is divided into, and siblings that continue each other share a
+    ``series``. ``furniture_depth`` counts the menus, adverts and the like that enclose a block or container.
     """
     reader = _PageReader()
     reader.feed(html or "")
     reader.close()
     for element in reader.elements[1:]:
         element.furniture_depth = element.parent.furniture_depth + element.is_furniture
+    _number_series(reader.elements)
     containers = [
         {
             "path": each.path,
@@ -84,6 +91,7 @@ def outline_page(html: str | None) -> dict:
             "first_block": each.first_block,
             "end_block": each.end_block,
             "furniture_depth": each.furniture_depth,
+            "series": each.series,
         }
         for each in reader.elements
         if each.tag in CONTAINERS
@@ -92,6 +100,25 @@ def outline_page(html: str | None) -> dict:
     return {"declared_language": reader.language, "blocks": blocks, "containers": containers}
 
 
+def _number_series(elements: list[_Element]) -> None:
+    """Give one number to the containers with the same parent and path.
+
+    Nameless boxes are alike by chance, and each ``article`` stands alone, so those continue only across an advert.
+    """
+    last_advert: dict[int, int] = {}
+    last_alike: dict[tuple[int, int], int] = {}
+    for no, element in enumerate(elements):
+        parent = id(element.parent)
+        if element.is_advert:
+            last_advert[parent] = no
+        if element.tag in CONTAINERS:
+            before = last_alike.get((parent, element.path))
+            is_known = element.is_named and element.tag != "article"
+            continues = before is not None and (is_known or last_advert.get(parent, 0) > before)
+            element.series = elements[before].series if continues else no
+            last_alike[parent, element.path] = no
+
+
 class _PageReader(HTMLParser):
     """Follows the open elements as leniently as a browser: end tags may be missing or stray."""
 
@@ -147,6 +174,7 @@ class _PageReader(HTMLParser):
         element = _Element(tag, self._current, self._current.path, len(self.blocks), links=tag == "a")
         words = _naming_words(attributes)
         furniture = words & FURNITURE_WORDS | {tag} & FURNITURE
+        element.is_advert = not furniture.isdisjoint(ADVERT_WORDS)
         is_of_article = self._open["article"] or self._current.is_article or words & ARTICLE_WORDS - {"main"}
         is_own_header = furniture == {"header"} and (is_of_article or tag in TEXT_BLOCKS)
         if tag in BLOCKS:
@@ -154,6 +182,7 @@ class _PageReader(HTMLParser):
             element.path = xxhash.xxh3_64_intdigest(".".join([tag, *sorted(set(names))]), element.path) >> 1
             element.is_furniture = bool(furniture) and not is_own_header
             element.is_article = tag in ARTICLE_WORDS or not words.isdisjoint(ARTICLE_WORDS)
+            element.is_named = not words <= GRID_WORDS
         if not self._unread and (tag in UNREAD or _is_hidden(attributes)):
             self._unread = element
         self.elements.append(element)

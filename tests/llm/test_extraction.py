@@ -63,6 +63,27 @@ def test_pages_of_every_shape_on_their_own(spark):
     assert_rows(found.select("declared_language").distinct(), [(None,), ("en-GB",)])
 
 
+def test_an_article_split_among_sibling_boxes_is_read_whole(spark):
+    one, two, advert = "<p>Part one</p>", "<p>Part two, the longer</p>", "<div class=ad>Buy</div>"
+    split = [
+        f"<div class=wrap><div class=text>{one}</div>{advert}<div class=text>{two}</div></div>",
+        f"<div class=wrap><div class=text>{one}</div><img src=x><div class=text>{two}</div></div>",
+        f"<div class=wrap><div>{one}</div>{advert}<div>{two}</div><div>Print</div></div>",
+        f"<article>{one}</article>{advert}<article>{two}</article>",
+    ]
+    menu = "<a href=1>Next</a><a href=2>Previous</a><a href=3>Up</a>"
+    apart = [
+        f"<div class=wrap><div class=text>{one}</div></div><div class=wrap><div class=text>{two}</div></div>",
+        f"<div class=wrap><div class=text>{menu}</div><div class=text>{two}</div></div>",
+        f"<div class=row><div class=col-md-4>{one}</div><div class=col-md-8>{two}</div></div>",
+    ]
+    cases = [(page, "Part one\n\nPart two, the longer") for page in split]
+    cases += [(page, "Part two, the longer") for page in apart]
+    rows = [(no, url, *case) for no, case in enumerate(cases) for url in [None, *[f"http://{no}.example"] * 3]]
+    found = extract_articles(spark.createDataFrame([row[:3] for row in rows], SCHEMA))
+    assert_rows(found.select("page_id", "text", "by_consensus"), [(no, text, bool(url)) for no, url, _, text in rows])
+
+
 def test_the_host_overrules_a_page_that_misleads(crowded_spark):
     articles = {no: f"Article {no} goes on for rather longer than the teaser beside it" for no in range(90)}
     articles |= {90: "Brief", 91: ""}
