@@ -22,6 +22,9 @@ ASCII_EXPANSIONS = {"Æ": "AE", "Þ": "Th"}
 
 SIGNATURE_STRIDE = 256
 
+# An outline leaves out one of this many stretches of a text.
+OUTLINE_STRETCHES = 4
+
 
 def strip(text: Column | str) -> Column:
     """Text without its outer white space."""
@@ -93,6 +96,28 @@ def one_edit_signatures(ascii_text: Column) -> Column:
     return F.flatten(F.transform(F.transform(F.array(ascii_text.cast("binary")), prepared), signatures))
 
 
+def one_edit_outlines(ascii_text: Column) -> list[Column]:
+    """A few coarse signatures, each of the text outside one stretch of the gaps of ``one_edit_signatures``.
+
+    Two texts that share a signature also share the outline that ``outline_of_signature`` names. The first half
+    stands for gaps over a character, and is enough for texts of one length.
+    """
+
+    def outline(is_between: int, stretch: int) -> Column:
+        gaps = F.length(ascii_text) + is_between
+        first, after = (F.ceil(gaps * edge / OUTLINE_STRETCHES).cast("int") for edge in (stretch, stretch + 1))
+        return F.xxhash64(gaps, F.lit(stretch), F.left(ascii_text, first), F.right(ascii_text, gaps - after))
+
+    return [outline(is_between, stretch) for is_between in (0, 1) for stretch in range(OUTLINE_STRETCHES)]
+
+
+def outline_of_signature(ascii_text: Column, place: Column) -> Column:
+    """The place among a text's ``one_edit_outlines`` of the one that stands for its signature at ``place``."""
+    is_between = 1 - place % 2
+    stretch = F.floor(F.shiftright(place, 1) * OUTLINE_STRETCHES / (F.octet_length(ascii_text) + is_between))
+    return (is_between * OUTLINE_STRETCHES + stretch).cast("int")
+
+
 def as_multibyte_utf8(data: Column) -> Column:
     """Bytes read as UTF-8, or null if they are ill-formed or all ASCII."""
     text = F.try_validate_utf8(data.cast("string"))

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.cpf import with_one_digit_masked
-from apolaris.functions.text import letters_and_digits, normalise_name, one_edit_signatures
+from apolaris.functions.text import (
+    OUTLINE_STRETCHES,
+    letters_and_digits,
+    normalise_name,
+    one_edit_outlines,
+    one_edit_signatures,
+    outline_of_signature,
+)
 from apolaris.operators.evaluation import materialise, with_columns_once
 from apolaris.operators.graph import link_by_shared, with_components
 from apolaris.operators.joins import equi_join, fan_out_join, lookup_join, spread_join
@@ -49,6 +56,10 @@ OTHER_CPF_RATIO = 0.1
 # The assumed share of a person's ids that insured one of the same cars. Strangers do so about once per person.
 SHARED_CAR_SHARE = 0.05
 
+# A set of an alias's outlines has one bit for each: first those of its name, then those of its CPF.
+NAME_OUTLINES = 2 ** (2 * OUTLINE_STRETCHES) - 1
+ALL_OUTLINES = 2 ** (3 * OUTLINE_STRETCHES) - 1
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -141,12 +152,34 @@ def learn_match_model(profiles: DataFrame, known_links: DataFrame) -> MatchModel
     )
 
 
-def _signatures(aliases: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each alias's blocking signatures: its name, near names, near CPFs, and its words on each of the id's cars."""
+def near_doubtful(aliases: DataFrame) -> DataFrame:
+    """The aliases of the ids that share an outline of a name or CPF with a doubtful alias, and those ``outlines``.
+
+    An alias has a dozen outlines but some sixty signatures, and no signature is shared unless its outline is.
+    """
     spelling, number = F.col("spelling"), F.col("number")
+    outlines = [F.when(spelling.isNotNull(), outline) for outline in one_edit_outlines(spelling)]
+    outlines += [F.when(number.isNotNull(), outline) for outline in one_edit_outlines(number)[:OUTLINE_STRETCHES]]
+    outlined = aliases.select(ID, "trusted", F.posexplode(F.array(*outlines)).alias("place", "outline"))
+    outlined = outlined.where(all_present("outline"))
+    wanted = outlined.where("NOT trusted").select("outline").distinct()
+    shared = lookup_join(outlined.drop("trusted"), wanted, ["outline"], "left_semi")
+    by_id = shared.groupBy(ID).agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("outlines"))
+    return materialise(spread_join(aliases.select(ID, "alias", "trusted", spelling, number), by_id, [ID]))
+
+
+def _signatures(aliases: DataFrame, outlined: DataFrame, links: DataFrame) -> DataFrame:
+    """Each alias's blocking signatures: its name, near names, near CPFs, and its words on each of the id's cars.
+
+    Names and CPFs are signed only for the ``outlined`` aliases, and only where their ``outlines`` call for it.
+    """
+    spelling, number, outlines = F.col("spelling"), F.col("number"), F.col("outlines")
     named = aliases.where(spelling.isNotNull())
-    cars = fan_out_join(
-        insured_links(policies), named.withColumn(CLIENT, F.col(ID)), [CLIENT], hot_left=HotKeys.of(policies, CLIENT)
+    cars = fan_out_join(links, named.withColumn(CLIENT, F.col(ID)), [CLIENT])
+    by_name = outlined.where(spelling.isNotNull() & (outlines.bitwiseAND(NAME_OUTLINES) > 0))
+    by_number = outlined.where(number.isNotNull() & (outlines > NAME_OUTLINES))
+    near_names = F.filter(
+        one_edit_signatures(spelling), lambda _, place: F.bit_get(outlines, outline_of_signature(spelling, place)) == 1
     )
 
     def signed(rows: DataFrame, kind: str, values: Column, *context: str) -> DataFrame:
@@ -161,9 +194,9 @@ def _signatures(aliases: DataFrame, policies: DataFrame) -> DataFrame:
 
     return union_all(
         [
-            signed(named, "name", F.array(spelling)),
-            signed(named, "near name", one_edit_signatures(spelling)),
-            signed(aliases.where(number.isNotNull()), "near CPF", with_one_digit_masked(number)),
+            signed(by_name, "name", F.array(spelling)),
+            signed(by_name, "near name", near_names),
+            signed(by_number, "near CPF", with_one_digit_masked(number)),
             signed(cars, "car", _name_words(), CAR),
         ]
     )
@@ -171,11 +204,12 @@ def _signatures(aliases: DataFrame, policies: DataFrame) -> DataFrame:
 
 def candidate_pairs(aliases: DataFrame, policies: DataFrame) -> DataFrame:
     """Each doubtful alias ``a`` with the representatives ``b`` of its signatures, and their fewest ``rivals``."""
-    sought = materialise(_signatures(aliases.where("NOT trusted"), policies))
+    doubtful, links = aliases.where("NOT trusted"), materialise(insured_links(policies))
+    sought = materialise(_signatures(doubtful, doubtful.withColumn("outlines", F.lit(ALL_OUTLINES)), links))
     wanted = sought.select("signature").distinct()
     trusted_first = F.struct(F.col("person").isNull(), ID, "alias")
     representatives = (
-        lookup_join(_signatures(aliases, policies), wanted, ["signature"], "left_semi")
+        lookup_join(_signatures(aliases, near_doubtful(aliases), links), wanted, ["signature"], "left_semi")
         .groupBy("signature")
         .agg(F.min(trusted_first).alias("best"), F.count_distinct("person").alias("rivals"))
     )

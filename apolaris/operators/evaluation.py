@@ -15,6 +15,8 @@ from apolaris.sources.filesystem import TemporaryFolder
 # Spark keeps every value, or the address of a longer one, in a slot of this many bytes.
 SLOT_BYTES = 8
 
+PARQUET_CODEC = "zstd"
+
 
 class Size(NamedTuple):
     """A table's rows, and the bytes that they take uncompressed."""
@@ -39,7 +41,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     table = f"{folder.location}/table"
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
     width = sum((_bytes_of(column, field.dataType) for column, field in zip(columns, rows.schema)), F.lit(0))
-    rows.observe(written, F.count("*").alias("rows"), F.sum(width).alias("bytes")).write.parquet(table)
+    observed = rows.observe(written, F.count("*").alias("rows"), F.sum(width).alias("bytes"))
+    observed.write.parquet(table, compression=PARQUET_CODEC)
     stored, measures = rows.sparkSession.read.schema(rows.schema).parquet(table), written.get
     _SIZES[stored], _FOLDERS[stored] = Size(measures["rows"], measures["bytes"] or 0), folder
     return stored
