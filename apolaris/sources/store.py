@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apolaris.operators.evaluation import materialise
+from apolaris.operators.evaluation import PARQUET_CODEC, materialise
 from apolaris.operators.joins import equi_join, lookup_join
 from apolaris.operators.rows import compare_states, last_per_key, union_all
 from apolaris.session import scratch_scope, side_by_side
@@ -204,7 +204,7 @@ class TableStore:
             # Rebalancing gives a part few files, yet splits an oversized one among tasks.
             part = F.col(table.partition) if table.partition else table.bucket(buckets)
             writer = rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
-        writer.parquet(f"{self.root}/{folder}")
+        writer.parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
         return folder
 
     def _compact(self, table: Table, folders: list[str], buckets: int) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
+from apolaris.sources.store import Increment, Table, TableStore
 from tests.support import assert_rows
 
 
@@ -30,3 +31,10 @@ def test_only_clients_near_a_doubtful_one_are_signed(spark):
     ]
     schema = "cod_cliente bigint, alias bigint, trusted boolean, spelling string, number string"
     assert_rows(near_doubtful(spark.createDataFrame(aliases, schema)).select("alias"), [(10,), (20,), (30,)])
+
+
+def test_stored_tables_are_tightly_compressed(spark, tmp_path):
+    table = Table("ids", "id bigint")
+    stored = TableStore(spark, str(tmp_path)).apply(Increment("first"), lambda _: {table: spark.range(2)}).read(table)
+    assert_rows(stored, [(0,), (1,)])
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
