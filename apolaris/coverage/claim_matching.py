@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal
-from apolaris.operators.evaluation import materialise
 from apolaris.operators.intervals import best_covering
 from apolaris.operators.joins import as_of_join
 from apolaris.operators.rows import all_present, last_per_key
@@ -28,11 +27,9 @@ def policy_timeline(policies: DataFrame) -> DataFrame:
     the entry that opens every car's timeline.
     """
     of_cars = policies.where(all_present(CAR))
-    terms = materialise(policy_cover(of_cars).select(CAR, "end_date", *PRECEDENCE))
-    changes = terms.select(CAR, F.explode(F.array("start_date", "end_date")).alias("since"))
     openings = of_cars.select(CAR, day_literal(date.min).alias("since"))
-    ranked = terms.withColumn("policy", F.struct(*PRECEDENCE))
-    return best_covering(changes.union(openings), ranked, [CAR], "since", "policy")
+    ranked = policy_cover(of_cars).withColumn("policy", F.struct(*PRECEDENCE))
+    return best_covering(openings, ranked, [CAR], "since", "policy", hot=HotKeys.of(of_cars, CAR), at_edges=True)
 
 
 def match_policies(claims: DataFrame, policies: DataFrame) -> DataFrame:

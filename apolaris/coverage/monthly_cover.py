@@ -11,7 +11,7 @@ from apolaris.coverage.claim_matching import policy_timeline
 from apolaris.functions.dates import day_literal, month_key
 from apolaris.identity.duplicate_claims import current_claims
 from apolaris.operators.evaluation import materialise
-from apolaris.operators.intervals import clip
+from apolaris.operators.intervals import clip, split_by_year
 from apolaris.operators.joins import as_of_join
 from apolaris.operators.rows import all_present, union_all
 from apolaris.operators.skew import HotKeys
@@ -28,40 +28,45 @@ def build_cover_fact(claims: DataFrame, policies: DataFrame, last_day: date) ->
 
     Each day of a car belongs to the client of the one policy in force, so overlapping policies count no day twice.
     A claim counts once, by its latest row, for the client whose day it falls on.
+
+    Cover is shuffled as stretches within a year, and only then cut into months. Each task gets a range of one year's
+    cars, so it writes few files, and a car brings at most two rows per day.
     """
-    timeline = materialise(policy_timeline(policies))
+    holder = F.when(all_present("policy"), F.struct(f"policy.{CLIENT}"))
+    timeline = materialise(policy_timeline(policies).withColumn("policy", holder))
     until = F.lead("since").over(Window.partitionBy(CAR).orderBy("since"))
     stretches = timeline.select(CAR, "policy", F.col("since").alias("start_date"), until.alias("end_date"))
-    months = F.sequence(F.trunc("start_date", "month"), F.date_sub("end_date", 1), F.expr("INTERVAL 1 MONTH"))
-    next_month = F.add_months("day", 1)
-    insured = (
-        clip(stretches.where(all_present("policy")), CALENDAR_START, last_day)
-        .withColumn("day", F.explode(months))
-        .withColumn("covered_days", F.datediff(F.least("end_date", next_month), F.greatest("start_date", "day")))
-        .withColumn("at_month_end", F.col("end_date") >= next_month)
-    )
+    insured = split_by_year(clip(stretches.where(all_present("policy")), CALENDAR_START, last_day))
+
+    dated = current_claims(claims, [CAR, "claim_date"]).select(CAR, F.col("claim_date").alias("start_date"))
+    in_period = dated.where(F.col("start_date").between(day_literal(CALENDAR_START), day_literal(last_day)))
+    daily = in_period.groupBy(CAR, "start_date").agg(F.count("*").alias("claims"))
+    claimed = as_of_join(daily, timeline, [CAR], "start_date", "since", HotKeys()).where(all_present("policy"))
 
-    dated = current_claims(claims).select(CAR, "cod_sinistro", F.col("claim_date").alias("day"))
-    in_period = dated.where(F.col("day").between(day_literal(CALENDAR_START), day_literal(last_day)))
-    claimed = as_of_join(in_period, timeline, [CAR], "day", "since", HotKeys.of(claims, CAR))
-    grain = {"cover_month": month_key("day"), "sk_cliente": F.col(f"policy.{CLIENT}"), "sk_carro": F.col(CAR)}
+    start, end, next_month = F.col("start_date"), F.col("end_date"), F.add_months("month", 1)
+    months = F.sequence(F.trunc(start, "month"), F.coalesce(F.date_sub(end, 1), start), F.expr("INTERVAL 1 MONTH"))
+    covered_days = F.when(end.isNotNull(), F.datediff(F.least(end, next_month), F.greatest(start, "month")))
+    keys = [F.year(start).alias("ano"), F.col(CAR).alias("sk_carro"), F.col(f"policy.{CLIENT}").alias("sk_cliente")]
+    tasks = sum(HotKeys.of(rows, CAR).tasks(claims.sparkSession) for rows in (timeline, claims))
     return (
-        union_all([insured, claimed.where(all_present("policy"))])
-        .withColumns(grain)
-        .groupBy(*grain)
+        union_all([insured, claimed])
+        .select(*keys, start, end, "claims")
+        .repartitionByRange(tasks, "ano", "sk_carro")
+        .withColumn("month", F.explode(months))
+        .groupBy("ano", month_key("month").alias("cover_month"), "sk_cliente", "sk_carro")
         .agg(
-            F.sum("covered_days").cast("int").alias("covered_days"),
-            F.max("at_month_end").alias("at_month_end"),
-            F.count("cod_sinistro").alias("claims"),
+            F.sum(covered_days).cast("int").alias("covered_days"),
+            F.max(end >= next_month).alias("at_month_end"),
+            F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"),
         )
+        .drop("ano")
     )
 
 
 def publish_cover_fact(warehouse: Warehouse, extracts: Extracts, last_day: date) -> Release:
     """Replace the fact, stored with a folder per month, beside whatever other tables the warehouse publishes."""
     run = warehouse.begin_run()
-    fact = build_cover_fact(extracts.claims, extracts.policies, last_day)
-    run.save(COVER_FACT, fact.hint("rebalance", "cover_month"), "cover_month")
+    run.save(COVER_FACT, build_cover_fact(extracts.claims, extracts.policies, last_day), "cover_month")
     return run.publish([COVER_FACT], keep=run.base.tables, **run.base.notes)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from apolaris.plans.staging import stage_claims, with_city
 from apolaris.sources.extracts import CAR, CLAIMS
 
 
-def current_claims(claims: DataFrame) -> DataFrame:
-    """The last received row of each claim id, staged, since claims are sent again to correct them."""
-    arrival = ["recebido_em", "linha"]
-    rows = stage_claims(claims.where(all_present("cod_sinistro")))
-    return last_per_key(rows.select("cod_sinistro", *arrival, CAR, "cidade", "claim_date"), ["cod_sinistro"], arrival)
+def current_claims(claims: DataFrame, details: Sequence[str] = (CAR, "cidade", "claim_date")) -> DataFrame:
+    """The staged ``details`` of each claim id's last received row, since claims are sent again to correct them."""
+    arrival, identified = ["recebido_em", "linha"], claims.where(all_present("cod_sinistro"))
+    staged = stage_claims(identified).select("cod_sinistro", *arrival, *details)
+    ids = HotKeys.of(identified, "cod_sinistro")
+    return ids.per_key(staged, lambda rows: last_per_key(rows, ["cod_sinistro"], arrival))
 
 
 def find_duplicate_claims(claims: DataFrame) -> DataFrame:

@@ -80,6 +80,9 @@ def best_covering(
     day: str,
     value: str,
     best: Callable[[str], Column] = F.max,
+    *,
+    hot: HotKeys | None = None,
+    at_edges: bool = False,
 ) -> DataFrame:
     """Each distinct key and ``day`` of the points, with the ``best`` ``value`` of the intervals that hold it, or null.
 
@@ -87,31 +90,46 @@ def best_covering(
     last day differ in some highest bit, its level. At that level it covers the tail of one aligned block of days and
     the head of the next. So a running best along each block serves all the points in it, and a point consults one
     block per level that its key's intervals use.
+
+    With ``at_edges``, every interval's start and end are points too. Hot keys are looked for unless ``hot`` gives them.
     """
 
     def day_number(of: Column | str) -> Column:
         return F.datediff(of, day_literal(date.min))
 
-    last_day = F.date_sub("end_date", 1)
-    level = (F.length(F.bin(day_number("start_date").bitwiseXOR(day_number(last_day)))) - 1).alias("_level")
-    edges = intervals.select(*keys, F.explode(F.array("start_date", last_day)).alias(day), level, value)
-    marks = edges.unionByName(points.select(*keys, day), allowMissingColumns=True)
+    def mark(on: Column, is_edge: bool) -> Column:
+        return F.struct(on.alias(day), F.lit(is_edge).alias("_is_edge"))
+
+    start, end, last_day = F.col("start_date"), F.col("end_date"), F.date_sub("end_date", 1)
+    level = (F.length(F.bin(day_number(start).bitwiseXOR(day_number(last_day)))) - 1).alias("_level")
+    own_points = [mark(start, False), mark(end, False)] if at_edges else []
+    of_interval = F.array(mark(start, True), mark(last_day, True), *own_points)
+    marks = F.when(end.isNull(), F.array(mark(start, False))).otherwise(of_interval)
 
     is_point = F.col("_level").isNull()
     levels = F.when(is_point, F.collect_set("_level").over(Window.partitionBy(*keys))).otherwise(F.array("_level"))
     block = F.call_function("shiftright", day_number(day), F.col("_consulted"))
     towards_the_middle = F.when(block % 2 == 0, day_number(day)).otherwise(-day_number(day))
     along_block = Window.partitionBy(*keys, "_consulted", block).orderBy(towards_the_middle, is_point)
-    return (
-        marks.groupBy(*keys, day, "_level")
-        .agg(best(value).alias(value))
-        .withColumn("_levels", levels)
-        .withColumn("_consulted", F.explode_outer("_levels"))
-        .withColumn(value, best(value).over(along_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(is_point)
-        .groupBy(*keys, day)
-        .agg(best(value).alias(value))
-    )
+
+    def sweep(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(*keys, level, value, F.inline(marks))
+            .withColumns({name: F.when(F.col("_is_edge"), F.col(name)) for name in ("_level", value)})
+            .groupBy(*keys, day, "_level")
+            .agg(best(value).alias(value))
+            .withColumn("_levels", levels)
+            .withColumn("_consulted", F.explode_outer("_levels"))
+            .withColumn(value, best(value).over(along_block.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(is_point)
+            .groupBy(*keys, day)
+            .agg(best(value).alias(value))
+        )
+
+    # A point travels as an interval without an end, and an interval becomes up to four marks only after the shuffle.
+    days = points.select(*keys, F.col(day).alias("start_date"))
+    both = intervals.select(*keys, start, end, value).unionByName(days, allowMissingColumns=True)
+    return (HotKeys.of(both, *keys) if hot is None else hot).per_key(both, sweep, growth=4)
 
 
 def covering_join(

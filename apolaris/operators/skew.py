@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
@@ -17,6 +17,9 @@ from apolaris.operators.evaluation import measured_size
 ROWS_PER_KEY_SETTING = "spark.apolaris.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
 
+ROWS_PER_TASK_SETTING = "spark.apolaris.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 # A key at the threshold is expected this many times in the sample, so its size is known to about 10%.
 SAMPLED_ROWS_AT_THRESHOLD = 100
 
@@ -33,12 +36,13 @@ class HotKeys:
     """The values of ``columns`` that hold too many rows for one task. False if there are none.
 
     They decide only how work is divided, never its result. So they may be found on a cheaper table than the one
-    they are applied to, such as the extract behind an aggregate.
+    they are applied to, such as the extract behind an aggregate. ``table_rows`` is that table's estimated length.
     """
 
     columns: tuple[str, ...] = ()
     fingerprint: str = ""
     fingerprints_by_ways: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    table_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -57,7 +61,7 @@ class HotKeys:
         least_rows, size = rows_per_key(rows.sparkSession), measured_size(rows)
         if size and size.rows <= least_rows:
             # The sample could only confirm that no key has more rows than its whole table.
-            return cls(columns)
+            return cls(columns, table_rows=size.rows)
 
         types = dict(rows.dtypes)
         fingerprint = "xxhash64({})".format(", ".join(f"CAST(`{name}` AS {types[name]})" for name in columns))
@@ -65,14 +69,15 @@ class HotKeys:
         fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / least_rows)
         sampled = rows.select(F.expr(fingerprint).alias("key")).sample(fraction, seed=0)
         sizes = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(most_keys + 1))
-        threshold = max(least_rows * fraction, sizes.pop(None, 0) / most_keys)
+        sampled_rows = sizes.pop(None, 0)
+        threshold = max(least_rows * fraction, sampled_rows / most_keys)
 
         # Twice the parts that are needed, since hashing puts some of them in the same partition.
         by_ways = defaultdict(list)
         for key, count in sizes.items():
             if count > threshold:
                 by_ways[2 ** math.ceil(math.log2(2 * count / threshold))].append(key)
-        return cls(columns, fingerprint, dict(by_ways))
+        return cls(columns, fingerprint, dict(by_ways), round(sampled_rows / fraction))
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints_by_ways)
@@ -85,6 +90,21 @@ class HotKeys:
         ]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
+    def tasks(self, spark: SparkSession, growth: int = 1) -> int:
+        """How many tasks give each a fixed share of the table, if a row becomes ``growth`` rows."""
+        share = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        return max(spark.sparkContext.defaultParallelism, math.ceil(self.table_rows * growth / share))
+
+    def per_key(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame], growth: int = 1) -> DataFrame:
+        """Apply ``work``, all of whose groups and windows lie within one key, after a single shuffle.
+
+        The tasks are counted from the rows: Spark would merge them by compressed size, however much the work then
+        multiplies and sorts them. Hot keys skip that shuffle, so that the work's first aggregate shrinks them.
+        """
+        is_hot = self.ways() > 1
+        ordinary = work(rows.where(~is_hot).repartition(self.tasks(rows.sparkSession, growth), *self.columns))
+        return ordinary.unionByName(work(rows.where(is_hot))) if self else ordinary
+
     def salt(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Deal a hot key's ``rows`` into parts, and give each part a copy of the key's ``partners``.
 

@@ -21,10 +21,13 @@ ROWS_PER_FILE = 5_000_000
 
 
 def write_csv_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write a table into a new folder. Null is an empty field, and empty text is ``""``."""
+    """Write a table into a new folder. Null is an empty field, and empty text is ``""``.
+
+    A partitioned table repeats its keys for every period and is many times its source's size, so its files are gzipped.
+    """
     rows.write.options(
         **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE
-    ).partitionBy(list(partition_by)).csv(folder)
+    ).partitionBy(list(partition_by)).csv(folder, compression="gzip" if partition_by else None)
 
 
 def read_csv_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

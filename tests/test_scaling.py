@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
 from itertools import product
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apolaris.coverage.claim_matching import policy_timeline
+from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
+from apolaris.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, SAMPLED_ROWS_AT_THRESHOLD, HotKeys
+from apolaris.sources.extracts import Extracts
 from apolaris.sources.store import Increment, Table, TableStore
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, write_extracts
 
 
 def test_texts_that_share_a_signature_share_its_outline(spark):
@@ -38,3 +46,54 @@ def test_stored_tables_are_tightly_compressed(spark, tmp_path):
     stored = TableStore(spark, str(tmp_path)).apply(Increment("first"), lambda _: {table: spark.range(2)}).read(table)
     assert_rows(stored, [(0,), (1,)])
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
+@pytest.fixture(scope="module")
+def fleet_size(spark) -> int:
+    return spark.sparkContext.defaultParallelism + 3
+
+
+@pytest.fixture(scope="module")
+def fleet_dir(tmp_path_factory, fleet_size) -> str:
+    """Cars that were each insured once, over a new year, and had one claim in that time."""
+    cars, arrived = range(fleet_size), datetime(2019, 12, 1)
+    return write_extracts(
+        tmp_path_factory.mktemp("fleet"),
+        cars=[(car, car, "A", "B", None, None, None, arrived) for car in cars],
+        policies=[(car, "20/12/2019", "10/01/2020", car, car, arrived) for car in cars],
+        claims=[(car, car, "05/01/2020", "C", car, arrived) for car in cars],
+    )
+
+
+@pytest.fixture(scope="module")
+def fleet(spark, fleet_dir) -> Extracts:
+    """The fleet in a session whose samples take every row, and whose tasks take one row each."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_KEY_SETTING, str(SAMPLED_ROWS_AT_THRESHOLD))
+    session.conf.set(ROWS_PER_TASK_SETTING, "1")
+    return Extracts.read(session, fleet_dir)
+
+
+def fixed_task_counts(rows: DataFrame) -> list[int]:
+    """The partitions of each shuffle that Spark may not merge."""
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(rows))]
+
+
+def test_a_policy_timeline_takes_one_shuffle(fleet, fleet_size):
+    timeline = policy_timeline(fleet.policies)
+    assert physical_plan(timeline).count("hashpartitioning") == 1
+    assert fixed_task_counts(timeline) == [4 * fleet_size]
+
+
+def test_work_per_key_covers_hot_and_ordinary_keys_once(crowded_spark):
+    rows = crowded_spark.createDataFrame([(None,)] * 90 + [(1,)] * 80 + [(2,), (2,), (3,)], "key int")
+    hot = HotKeys.of(rows, "key")
+    assert hot and hot.table_rows == 173
+    assert_rows(hot.per_key(rows, lambda part: part.groupBy("key").count()), [(None, 90), (1, 80), (2, 2), (3, 1)])
+
+
+def test_monthly_cover_crosses_a_new_year_and_is_stored_compressed(spark, fleet_dir, fleet_size):
+    fact = load_monthly_cover_fact(spark, fleet_dir)
+    months = [(201912, 12, True, 0), (202001, 9, False, 1)]
+    assert_rows(fact, [(month, car, car, *rest) for month, *rest in months for car in range(fleet_size)])
+    assert all(file.endswith(".csv.gz") for file in fact.inputFiles())
