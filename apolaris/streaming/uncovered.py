@@ -53,7 +53,7 @@ def start_uncovered_claims(job: StreamJob, claims: DataFrame, policies: DataFram
         new_claims = batch.where(all_present("linha")).select(*ALERTS.columns, F.lit(False).alias("alerted"))
         new_cover = batch.where(F.col("linha").isNull()).select(*COVER.columns)
         open_alerts = saved.read(ALERTS, new_cover.select(CAR).distinct()).withColumn("alerted", F.lit(True))
-        cover = saved.read(COVER, new_claims.select(CAR).distinct()).unionByName(new_cover)
+        cover = materialise(saved.read(COVER, new_claims.select(CAR).distinct())).unionByName(new_cover)
         judged = confirm_claims(materialise(open_alerts.unionByName(new_claims)), cover)
         raised_or_withdrawn = judged.where(F.col("alerted") == F.col("confirmed"))
         return {COVER: new_cover, ALERTS: raised_or_withdrawn.withColumnRenamed("confirmed", DELETED)}

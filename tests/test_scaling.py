@@ -15,8 +15,10 @@ from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
 from apolaris.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, SAMPLED_ROWS_AT_THRESHOLD, HotKeys
+from apolaris.plans.staging import dated_claims, policy_cover
 from apolaris.sources.extracts import Extracts
 from apolaris.sources.store import Increment, Table, TableStore
+from apolaris.streaming.uncovered import COVER, confirm_claims
 from tests.support import assert_rows, physical_plan, write_extracts
 
 
@@ -97,3 +99,9 @@ def test_monthly_cover_crosses_a_new_year_and_is_stored_compressed(spark, fleet_
     months = [(201912, 12, True, 0), (202001, 9, False, 1)]
     assert_rows(fact, [(month, car, car, *rest) for month, *rest in months for car in range(fleet_size)])
     assert all(file.endswith(".csv.gz") for file in fact.inputFiles())
+
+
+def test_confirming_claims_takes_more_tasks_for_more_rows(fleet, fleet_size):
+    judged = confirm_claims(dated_claims(fleet.claims), policy_cover(fleet.policies).select(*COVER.columns))
+    assert fixed_task_counts(judged) == [8 * fleet_size]
+    assert_rows(judged.select("linha", "confirmed"), [(car, True) for car in range(fleet_size)])
