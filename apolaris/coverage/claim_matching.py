@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ def match_policies(claims: DataFrame, policies: DataFrame) -> DataFrame:
         .when(all_present("since"), "out_of_cover")
         .otherwise("never_insured")
     )
-    return as_of_join(rows, policy_timeline(policies), [CAR], "claim_date", "since", HotKeys.of(claims, CAR)).select(
+    timeline = policy_timeline(policies).withColumn("policy", F.col("policy").dropFields("recebido_em"))
+    return as_of_join(rows, timeline, [CAR], "claim_date", "since", HotKeys.of(claims, CAR)).select(
         "linha",
         "cod_sinistro",
         CAR,
@@ -53,14 +55,14 @@ def match_policies(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def match_car_records(claims: DataFrame, cars: DataFrame) -> DataFrame:
-    """Each dated claim row with its car's last record received by the end of the claim's day."""
+def match_car_records(claims: DataFrame, cars: DataFrame, details: Sequence[str] = CAR_DETAILS) -> DataFrame:
+    """Each dated claim row with the ``details`` of its car's last record received by the end of the claim's day."""
     records = clean_cars(cars.where(all_present("id"))).select(
         F.col("id").alias(CAR),
         F.col("recebido_em").cast("date").alias("known_since"),
         "recebido_em",
         F.col("linha").alias("car_linha"),
-        *CAR_DETAILS,
+        *details,
     )
     daily = last_per_key(records, [CAR, "known_since"], ["recebido_em", "car_linha"]).drop("recebido_em")
     rows = dated_claims(claims).select("linha", "cod_sinistro", CAR, "claim_date")

@@ -87,7 +87,8 @@ def publish_curated_claims(warehouse: Warehouse, extracts: Extracts) -> Release:
 
 def _describe(claims: DataFrame, extracts: Extracts, cities: DataFrame, people: DataFrame) -> DataFrame:
     """The fact's rows, with members in place of their keys."""
-    cars = match_car_records(claims, extracts.cars).select("linha", "claim_date", "marca", "modelo")
+    details = ["marca", "modelo"]
+    cars = match_car_records(claims, extracts.cars, details).select("linha", "claim_date", *details)
     policies = materialise(match_policies(claims, extracts.policies).select("linha", "cod_apolice", CLIENT))
     insured = spread_join(policies, people.toDF(CLIENT, "person_id"), [CLIENT], "left")
     located = lookup_join(claims, cities, ["local_sinistro"])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apolaris.coverage.claim_matching import policy_timeline
+from apolaris.coverage.claim_matching import match_car_records, policy_timeline
 from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
@@ -105,3 +105,9 @@ def test_confirming_claims_takes_more_tasks_for_more_rows(fleet, fleet_size):
     judged = confirm_claims(dated_claims(fleet.claims), policy_cover(fleet.policies).select(*COVER.columns))
     assert fixed_task_counts(judged) == [8 * fleet_size]
     assert_rows(judged.select("linha", "confirmed"), [(car, True) for car in range(fleet_size)])
+
+
+def test_matching_car_records_reads_only_the_details_asked_for(fleet, fleet_size):
+    matched = match_car_records(fleet.claims, fleet.cars, ["marca"])
+    assert "placa" not in physical_plan(matched)
+    assert_rows(matched.select("linha", "marca"), [(car, "A") for car in range(fleet_size)])
