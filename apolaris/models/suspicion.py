@@ -19,7 +19,7 @@ from apolaris.identity.duplicate_claims import current_claims
 from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import as_of_join, equi_join, lookup_join, spread_join
 from apolaris.operators.ordering import number_rows
-from apolaris.operators.rows import all_present
+from apolaris.operators.rows import all_present, union_all
 from apolaris.operators.skew import HotKeys
 from apolaris.plans.staging import stage_claims
 from apolaris.quality.validation import with_cpf_status
@@ -55,15 +55,57 @@ SIGNALS = [
     Signal("unverified_client", "client"),
 ]
 ASPECTS = list(dict.fromkeys(signal.aspect for signal in SIGNALS))
+CAR_HISTORY = ["frequent_claims", "unusual_city_for_car", "registered"]
 
 
 def claims_with_policy(extracts: Extracts) -> DataFrame:
-    """The current row of each claim id, and each row without an id, with the client and start of its policy."""
+    """The current row of each claim id, and each row without an id, with the client and start of its policy.
+
+    Matching brings an ordinary car's claims together, so its ``CAR_HISTORY`` is added there. A hot car's is left null.
+    """
     current = current_claims(extracts.claims)
     anonymous = stage_claims(extracts.claims.where(F.col("cod_sinistro").isNull())).select(*current.columns)
-    timeline, hot = policy_timeline(extracts.policies), HotKeys.of(extracts.claims, CAR)
-    matched = as_of_join(current.union(anonymous), timeline, [CAR], "claim_date", "since", hot)
-    return matched.select(*current.columns, f"policy.{CLIENT}", "policy.start_date")
+    timeline = policy_timeline(extracts.policies).select(CAR, "since", f"policy.{CLIENT}", "policy.start_date")
+    claims, hot = current.union(anonymous), HotKeys.of(extracts.claims, CAR)
+
+    def matched(cars: Column, salted: HotKeys, tasks: int | None = None) -> DataFrame:
+        rows = as_of_join(claims.where(cars), timeline.where(cars), [CAR], "claim_date", "since", salted, tasks)
+        return rows.drop("since")
+
+    ordinary = _with_car_history(matched(hot.ways() == 1, HotKeys(), hot.tasks(claims.sparkSession)), extracts.cars)
+    return union_all([ordinary, matched(hot.ways() > 1, hot)]) if hot else ordinary
+
+
+def _registered(cars: DataFrame) -> DataFrame:
+    return cars.where(all_present("id")).select(F.col("id").alias(CAR), F.lit(True).alias("registered")).distinct()
+
+
+def _with_car_history(claims: DataFrame, cars: DataFrame) -> DataFrame:
+    """Add the ``CAR_HISTORY`` by windows over each car's claims. A year's claims are the gap between two totals."""
+    car, count = Window.partitionBy(CAR), F.count("*")
+    by_day = car.orderBy("_day")
+    last_year = count.over(by_day) - count.over(by_day.rangeBetween(Window.unboundedPreceding, -365))
+    one_in = count.over(car) / count.over(car.orderBy("claims_here"))
+    return (
+        equi_join(claims, _registered(cars), [CAR], "left")
+        .withColumns({"_day": F.unix_date("claim_date"), "claims_here": count.over(Window.partitionBy(CAR, "cidade"))})
+        .withColumn("frequent_claims", F.when(all_present(CAR, "claim_date"), last_year))
+        .withColumn("unusual_city_for_car", F.when(all_present(CAR), one_in))
+        .drop("_day", "claims_here")
+    )
+
+
+def _with_hot_car_history(claims: DataFrame, cars: DataFrame) -> DataFrame:
+    """Add the ``CAR_HISTORY`` by aggregates and salted joins, for cars with too many claims for one task."""
+    descriptions = {
+        (CAR,): _registered(cars),
+        (CAR, "claim_date"): _describe_car_days(claims),
+        (CAR, "cidade"): _describe_car_cities(claims),
+    }
+    rows = claims
+    for keys, described in descriptions.items():
+        rows = spread_join(rows, described, keys, "left", hot=HotKeys.of(claims, *keys), null_safe=True)
+    return rows
 
 
 def _describe_clients(claims: DataFrame, extracts: Extracts) -> DataFrame:
@@ -100,21 +142,17 @@ def _describe_car_cities(claims: DataFrame) -> DataFrame:
 
 def measure_claims(extracts: Extracts) -> DataFrame:
     """Each claim with one column per signal, null where it cannot be measured."""
-    claims = materialise(claims_with_policy(extracts))
-    registered = extracts.cars.where(all_present("id")).select(F.col("id").alias(CAR), F.lit(True).alias("registered"))
-    descriptions = {
-        (CLIENT,): _describe_clients(claims, extracts),
-        (CAR,): registered.distinct(),
-        (CAR, "claim_date"): _describe_car_days(claims),
-        (CAR, "cidade"): _describe_car_cities(claims),
-    }
-    rows = lookup_join(claims, claims.groupBy("cidade").agg(F.count("*").alias("city_claims")), ["cidade"])
-    for keys, described in descriptions.items():
-        rows = spread_join(rows, described, keys, "left", hot=HotKeys.of(claims, *keys), null_safe=True)
+    rows = claims = materialise(claims_with_policy(extracts))
+    if hot := HotKeys.of(extracts.claims, CAR):
+        of_hot_cars = _with_hot_car_history(claims.where(hot.ways() > 1).drop(*CAR_HISTORY), extracts.cars)
+        rows = claims.where(hot.ways() == 1).unionByName(of_hot_cars)
+    rows = lookup_join(rows, claims.groupBy("cidade").agg(F.count("*").alias("city_claims")), ["cidade"])
+    clients = _describe_clients(claims, extracts)
+    rows = spread_join(rows, clients, [CLIENT], "left", hot=HotKeys.of(claims, CLIENT), null_safe=True)
 
     delay = F.datediff(F.col("recebido_em").cast("date"), "claim_date")
     return rows.select(
-        *claims.columns,
+        *claims.drop(*CAR_HISTORY).columns,
         F.when(delay < 0, 0).otherwise(delay).alias("late_report"),
         F.when(delay > 0, 0).otherwise(-delay).alias("future_date"),
         F.datediff("claim_date", "start_date").alias("new_policy"),

@@ -97,12 +97,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    since: str,
+    hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each row the version of its key with the greatest ``since`` not after its ``at``, or nulls.
 
     ``versions`` has one row per key and ``since``. Both sides are sorted into one timeline and the last version
-    is carried forward, so the cost is one shuffle and no row is paired with more than one version.
+    is carried forward, so the cost is one shuffle and no row is paired with more than one version. Spark chooses
+    the number of ``tasks`` unless it is given.
     """
     hot = HotKeys.of(rows, *keys) if hot is None else hot
     version = F.struct(*[name for name in versions.columns if name not in keys])
@@ -112,8 +119,9 @@ def as_of_join(
 
     is_row = F.col("_version").isNull()
     so_far = Window.partitionBy(*keys, *salt).orderBy("_time", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    timeline = dated_rows.unionByName(dated_versions, allowMissingColumns=True)
     return (
-        dated_rows.unionByName(dated_versions, allowMissingColumns=True)
+        (timeline.repartition(tasks, *keys, *salt) if tasks else timeline)
         .withColumn("_match", F.last("_version", ignorenulls=True).over(so_far))
         .where(is_row)
         .select(*rows.columns, "_match.*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -14,12 +14,13 @@ from apolaris.coverage.claim_matching import match_car_records, policy_timeline
 from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
+from apolaris.models.suspicion import measure_claims
 from apolaris.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, SAMPLED_ROWS_AT_THRESHOLD, HotKeys
 from apolaris.plans.staging import dated_claims, policy_cover
 from apolaris.sources.extracts import Extracts
 from apolaris.sources.store import Increment, Table, TableStore
 from apolaris.streaming.uncovered import COVER, confirm_claims
-from tests.support import assert_rows, physical_plan, write_extracts
+from tests.support import as_tuples, assert_rows, physical_plan, write_extracts
 
 
 def test_texts_that_share_a_signature_share_its_outline(spark):
@@ -111,3 +112,14 @@ def test_matching_car_records_reads_only_the_details_asked_for(fleet, fleet_size
     matched = match_car_records(fleet.claims, fleet.cars, ["marca"])
     assert "placa" not in physical_plan(matched)
     assert_rows(matched.select("linha", "marca"), [(car, "A") for car in range(fleet_size)])
+
+
+def test_car_history_needs_no_join_per_measure_and_equals_that_of_hot_cars(spark, crowded_spark, tmp_path):
+    days = [f"{date(2018, 1, 1) + timedelta(days=offset):%d/%m/%Y}" for offset in (0, 0, 1, 364, 365, 366)] + [None]
+    cities, arrived = ["A", "A", "A", "B", None], datetime(2020, 1, 1)
+    claims = [(no, no, days[no % 7], cities[no % 5], [1, 2, None][no % 3], arrived) for no in range(120)]
+    data_dir = write_extracts(tmp_path, claims=claims, cars=[(1, 1, "A", "B", None, None, None, arrived)])
+    measured = measure_claims(Extracts.read(spark, data_dir))
+    # One join adds the city, two describe the clients, and one adds those.
+    assert physical_plan(measured).count("Join type") == 4
+    assert_rows(measured, as_tuples(measure_claims(Extracts.read(crowded_spark, data_dir))))
