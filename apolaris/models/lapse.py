@@ -44,7 +44,7 @@ def describe_terms(extracts: Extracts) -> DataFrame:
     )
     known = spread_join(term_outcomes(terms), history, [CAR, "start_date"], hot=hot)
     known = known.withColumn("last_day", F.date_sub("end_date", 1))
-    known = as_of_join(known, claims, [CAR], "last_day", "claim_date", hot)
+    known = as_of_join(known, claims, [CAR], "last_day", "claim_date", hot, hot.tasks(terms.sparkSession))
 
     years_insured = F.datediff("end_date", "insured_since") / DAYS_PER_YEAR
     features = {

@@ -14,6 +14,7 @@ from apolaris.coverage.claim_matching import match_car_records, policy_timeline
 from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
+from apolaris.models.lapse import describe_terms
 from apolaris.models.suspicion import measure_claims
 from apolaris.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, SAMPLED_ROWS_AT_THRESHOLD, HotKeys
 from apolaris.plans.staging import dated_claims, policy_cover
@@ -123,3 +124,10 @@ def test_car_history_needs_no_join_per_measure_and_equals_that_of_hot_cars(spark
     # One join adds the city, two describe the clients, and one adds those.
     assert physical_plan(measured).count("Join type") == 4
     assert_rows(measured, as_tuples(measure_claims(Extracts.read(crowded_spark, data_dir))))
+
+
+def test_describing_terms_takes_more_tasks_for_more_terms(fleet, fleet_size):
+    terms = describe_terms(fleet)
+    counts = fixed_task_counts(terms)
+    assert len(counts) == 3 and min(counts) == fleet_size
+    assert_rows(terms.select("lapsed", "had_claim"), [(True, 1.0)] * fleet_size)
