@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from apolaris.operators.evaluation import materialise
 from apolaris.operators.joins import equi_join, lookup_join
-from apolaris.operators.rows import compare_states, union_all
+from apolaris.operators.rows import union_all
 from apolaris.periods import YEAR_START
 from apolaris.plans.claims_fact import (
     car_variants,
@@ -103,9 +103,9 @@ def merge_claims_fact(spark: SparkSession, data_dir: str, cutoff: datetime = YEA
     """Save the fact of the rows received before ``cutoff``, merge the rest, and compare the two saved states."""
     store = TableStore(spark, scratch_folder(spark, "claims-fact"))
     earlier, later = Extracts.read(spark, data_dir).split_at(cutoff)
-    before = merge_claims(store, "first load", earlier).read(SAVED_CLAIMS_FACT)
-    after = merge_claims(store, "increment", later).read(SAVED_CLAIMS_FACT)
-    return compare_states(before, after, SAVED_CLAIMS_FACT.keys).select(
+    before = merge_claims(store, "first load", earlier)
+    after = merge_claims(store, "increment", later)
+    return after.compared_with(before, SAVED_CLAIMS_FACT).select(
         *SAVED_CLAIMS_FACT.keys,
         F.col("old.qtde_sinistros").alias("old_qtde"),
         F.col("new.qtde_sinistros").alias("new_qtde"),

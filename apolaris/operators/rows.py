@@ -53,10 +53,13 @@ def compare_states(old: DataFrame, new: DataFrame, keys: Sequence[str], watched:
     def packed(state: DataFrame, name: str) -> DataFrame:
         return state.select(F.struct(*keys).alias("_key"), F.struct(*values).alias(name))
 
-    before, after = F.col("old"), F.col("new")
-    same = reduce(operator.and_, [before[name].eqNullSafe(after[name]) for name in watched or values])
-    action = (
-        F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(same, "unchanged").otherwise("update")
-    )
     both = packed(old, "old").join(packed(new, "new"), "_key", "full")
-    return both.select("_key.*", "old", "new", action.alias("action"))
+    return both.select("_key.*", "old", "new", change_action(watched or values))
+
+
+def change_action(watched: Sequence[str]) -> Column:
+    """The ``action`` that turns the struct ``old`` into ``new``, judged by their ``watched`` fields."""
+    before, after = F.col("old"), F.col("new")
+    same = reduce(operator.and_, [before[name].eqNullSafe(after[name]) for name in watched])
+    action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(same, "unchanged")
+    return action.otherwise("update").alias("action")

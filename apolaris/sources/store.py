@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from apolaris.operators.evaluation import PARQUET_CODEC, materialise
 from apolaris.operators.joins import equi_join, lookup_join
-from apolaris.operators.rows import compare_states, last_per_key, union_all
+from apolaris.operators.rows import change_action, compare_states, last_per_key, union_all
+from apolaris.operators.skew import HotKeys
 from apolaris.session import scratch_scope, side_by_side
 from apolaris.sources.filesystem import Journal, Record, child_names, stored_bytes
 
@@ -132,6 +133,27 @@ class Snapshot:
             rows = matching(self.store.scan(table, *folders, buckets=buckets))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def compared_with(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """``compare_states`` of a keyed table in an earlier snapshot of the same store and in this one.
+
+        The two share most of their rows, so each folder is read and shuffled once for both.
+        """
+        states = {"old": earlier.folders(table), "new": self.folders(table)}
+        if not states["old"]:
+            return compare_states(earlier.read(table), self.read(table), table.keys)
+        folders = list(dict.fromkeys(states["old"] + states["new"]))
+        values = [name for name in table.columns if name not in table.keys]
+
+        def state(name: str) -> Column:
+            belongs = F.col(FOLDER_NO).isin([folders.index(folder) for folder in states[name]])
+            last = F.max(F.when(belongs, F.struct(FOLDER_NO, *values, DELETED)))
+            return F.when(~last[DELETED], F.struct(*[last[value].alias(value) for value in values])).alias(name)
+
+        stored = self.store.scan_in_order(table, folders)
+        hot = HotKeys.of(stored, *([table.bucket_by] if table.bucket_by in table.keys else table.keys))
+        both = hot.per_key(stored, lambda rows: rows.groupBy(*table.keys).agg(*map(state, states)))
+        return both.where(F.coalesce(*states).isNotNull()).select("*", change_action(values))
+
 
 class TableStore:
     """A folder of tables that change together."""

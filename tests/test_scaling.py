@@ -16,10 +16,11 @@ from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outl
 from apolaris.identity.linkage import near_doubtful
 from apolaris.models.lapse import describe_terms
 from apolaris.models.suspicion import measure_claims
+from apolaris.operators.rows import compare_states
 from apolaris.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, SAMPLED_ROWS_AT_THRESHOLD, HotKeys
 from apolaris.plans.staging import dated_claims, policy_cover
 from apolaris.sources.extracts import Extracts
-from apolaris.sources.store import Increment, Table, TableStore
+from apolaris.sources.store import DELETED, Increment, Table, TableStore
 from apolaris.streaming.uncovered import COVER, confirm_claims
 from tests.support import as_tuples, assert_rows, physical_plan, write_extracts
 
@@ -131,3 +132,21 @@ def test_describing_terms_takes_more_tasks_for_more_terms(fleet, fleet_size):
     counts = fixed_task_counts(terms)
     assert len(counts) == 3 and min(counts) == fleet_size
     assert_rows(terms.select("lapsed", "had_claim"), [(True, 1.0)] * fleet_size)
+
+
+def test_two_snapshots_are_compared_in_one_shuffle(spark, tmp_path):
+    table = Table("values", "id bigint, value int", keys=("id",), bucket_by="id")
+    store = TableStore(spark, str(tmp_path))
+    first, second = (
+        spark.createDataFrame(rows, f"{table.schema}, {DELETED} boolean")
+        for rows in (
+            [(None, 1, False), (2, None, False), (3, 3, False)],
+            [(None, 9, False), (3, None, True), (4, 4, False), (5, None, True)],
+        )
+    )
+    before = store.apply(Increment("first"), lambda _: {table: first})
+    after = store.apply(Increment("second"), lambda _: {table: second})
+    compared = after.compared_with(before, table)
+    assert physical_plan(compared).count("hashpartitioning") == 1
+    assert_rows(compared.select("id", "action"), [(None, "update"), (2, "unchanged"), (3, "delete"), (4, "insert")])
+    assert set(compared.collect()) == set(compare_states(before.read(table), after.read(table), table.keys).collect())
