@@ -42,7 +42,8 @@ def term_outcomes(terms: DataFrame) -> DataFrame:
             {name: F.col("start_date"), "start_date": F.date_sub("start_date", GRACE_DAYS)}
         )
         ends = terms.select(*keys, F.col("end_date").alias("day"))
-        return best_covering(ends, in_time, keys, "day", name).withColumnRenamed("day", "end_date")
+        latest = best_covering(ends, in_time, keys, "day", name, hot=HotKeys.of(terms, *keys))
+        return latest.withColumnRenamed("day", "end_date")
 
     judged = spread_join(terms, latest_start([CAR], "by_anyone"), [CAR, "end_date"], "left")
     judged = equi_join(judged, latest_start([CAR, CLIENT], "by_client"), [CAR, CLIENT, "end_date"], "left")

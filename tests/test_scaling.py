@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from apolaris.coverage.claim_matching import match_car_records, policy_timeline
 from apolaris.coverage.monthly_cover import load_monthly_cover_fact
+from apolaris.coverage.renewals import renewal_rates
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
 from apolaris.models.lapse import describe_terms
@@ -150,3 +151,9 @@ def test_two_snapshots_are_compared_in_one_shuffle(spark, tmp_path):
     assert physical_plan(compared).count("hashpartitioning") == 1
     assert_rows(compared.select("id", "action"), [(None, "update"), (2, "unchanged"), (3, "delete"), (4, "insert")])
     assert set(compared.collect()) == set(compare_states(before.read(table), after.read(table), table.keys).collect())
+
+
+def test_judging_renewals_takes_more_tasks_for_more_terms(fleet, fleet_size):
+    rates = renewal_rates(fleet.policies, date(2021, 1, 1))
+    assert fixed_task_counts(rates) == [4 * fleet_size] * 2
+    assert_rows(rates, [(202001, fleet_size, 0, 0, fleet_size, 0.0)])
