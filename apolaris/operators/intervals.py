@@ -66,11 +66,15 @@ def longest_per_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's spells, its longest unbroken runs of days: the keys, spell_no, start_date and end_date."""
-    return (
-        number_spells(longest_per_start(intervals, keys), keys)
-        .groupBy(*keys, "spell_no")
-        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
-    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return (
+            number_spells(longest_per_start(rows, keys), keys)
+            .groupBy(*keys, "spell_no")
+            .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+        )
+
+    return HotKeys.of(intervals, *keys).per_key(intervals, merge)
 
 
 def best_covering(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apolaris.coverage.claim_matching import match_car_records, policy_timeline
+from apolaris.coverage.in_force import count_in_force
 from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.coverage.renewals import renewal_rates
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
@@ -157,3 +158,9 @@ def test_judging_renewals_takes_more_tasks_for_more_terms(fleet, fleet_size):
     rates = renewal_rates(fleet.policies, date(2021, 1, 1))
     assert fixed_task_counts(rates) == [4 * fleet_size] * 2
     assert_rows(rates, [(202001, fleet_size, 0, 0, fleet_size, 0.0)])
+
+
+def test_counting_cover_takes_more_tasks_for_more_policies(fleet, fleet_size):
+    daily = count_in_force(fleet.policies, date(2020, 1, 9), date(2020, 1, 10))
+    assert fixed_task_counts(daily) == [3 * fleet_size]
+    assert_rows(daily, [(date(2020, 1, 9), *[fleet_size] * 3, 0, 0), (date(2020, 1, 10), 0, 0, 0, 0, fleet_size)])
