@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apolaris.functions.dates import day_literal, parse_date
@@ -39,6 +39,23 @@ def inactive_clients(clients: DataFrame, policies: DataFrame, cutoff: date) -> D
     return judged.where(F.col("client").isNotNull() & ~F.col("is_active")).select("client")
 
 
+def pack_ids(ids: DataFrame, column: str) -> DataFrame:
+    """The ids as ``_bits`` in each ``_word`` of 64 neighbours: exact, never more rows, and few where ids are close."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_word(column))
+    return ids.groupBy(F.shiftright(column, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def mark_erased(rows: DataFrame, column: str, erased: DataFrame) -> DataFrame:
+    """Add ``is_erased``: true where the column holds one of the packed ids, and null elsewhere."""
+    found = lookup_join(rows.withColumn("_word", F.shiftright(column, 6)), erased, ["_word"], "left")
+    is_erased = F.when(F.bit_get("_bits", _place_in_word(column)) == 1, True)
+    return found.withColumn("is_erased", is_erased).drop("_word", "_bits")
+
+
+def _place_in_word(column: str) -> Column:
+    return F.col(column).bitwiseAND(63).cast("int")
+
+
 def erase_clients(warehouse: Warehouse, clients: DataFrame, policies: DataFrame, cutoff: date) -> Release:
     """Publish the warehouse without the ``inactive_clients``: their members go, and facts lose their key to them.
 
@@ -46,10 +63,8 @@ def erase_clients(warehouse: Warehouse, clients: DataFrame, policies: DataFrame,
     table and the folders ``to_purge``. If no row would change, the current release stays.
     """
     spark, current = warehouse.spark, warehouse.current()
-    erased = materialise(inactive_clients(clients, policies, cutoff).withColumn("is_erased", F.lit(True)))
-
-    def marked(rows: DataFrame, column: str) -> DataFrame:
-        return lookup_join(rows.withColumn("client", F.col(column)), erased, ["client"], "left").drop("client")
+    erased = materialise(pack_ids(inactive_clients(clients, policies, cutoff), "client"))
+    marked = partial(mark_erased, erased=erased)
 
     tables = {name: current[name] for name in current.tables}
     facts = {name: marked(rows, "sk_cliente") for name, rows in tables.items() if "sk_cliente" in rows.columns}

@@ -16,6 +16,7 @@ from apolaris.coverage.monthly_cover import load_monthly_cover_fact
 from apolaris.coverage.renewals import renewal_rates
 from apolaris.functions.text import one_edit_outlines, one_edit_signatures, outline_of_signature
 from apolaris.identity.linkage import near_doubtful
+from apolaris.incremental.retention import mark_erased, pack_ids
 from apolaris.models.lapse import describe_terms
 from apolaris.models.suspicion import measure_claims
 from apolaris.operators.rows import compare_states
@@ -164,3 +165,12 @@ def test_counting_cover_takes_more_tasks_for_more_policies(fleet, fleet_size):
     daily = count_in_force(fleet.policies, date(2020, 1, 9), date(2020, 1, 10))
     assert fixed_task_counts(daily) == [3 * fleet_size]
     assert_rows(daily, [(date(2020, 1, 9), *[fleet_size] * 3, 0, 0), (date(2020, 1, 10), 0, 0, 0, 0, fleet_size)])
+
+
+def test_packed_ids_mark_exactly_the_erased_clients(spark):
+    ids = [-(2**63), -1, *range(0, 64, 3), 2**63 - 1]
+    packed = pack_ids(spark.createDataFrame([(each,) for each in ids], "client bigint"), "client")
+    asked = [None, *ids, *range(-70, 140)]
+    marked = mark_erased(spark.createDataFrame([(each,) for each in asked], "id bigint"), "id", packed)
+    assert packed.count() == 4
+    assert_rows(marked, [(each, each in ids or None) for each in asked])
