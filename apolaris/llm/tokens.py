@@ -84,6 +84,8 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = IS_GAP[data[:-1]] & OPENS_WORD[data[1:]]
+    # A gap that ends a text does not belong to the first word of the next.
+    is_cut[offsets[1:] - 1] = False
     is_cut[1:-1] |= IS_LETTER[data[:-1]] & IS_STOP[data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
