@@ -39,9 +39,7 @@ def materialise(rows: DataFrame) -> DataFrame:
         return rows
     folder, written = scratch_space(rows.sparkSession, "rows"), Observation()
     table = f"{folder.location}/table"
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
-    width = sum((_bytes_of(column, field.dataType) for column, field in zip(columns, rows.schema)), F.lit(0))
-    observed = rows.observe(written, F.count("*").alias("rows"), F.sum(width).alias("bytes"))
+    observed = rows.observe(written, F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("bytes"))
     observed.write.parquet(table, compression=PARQUET_CODEC)
     stored, measures = rows.sparkSession.read.schema(rows.schema).parquet(table), written.get
     _SIZES[stored], _FOLDERS[stored] = Size(measures["rows"], measures["bytes"] or 0), folder
@@ -53,6 +51,12 @@ def discard(stored: DataFrame) -> None:
     _FOLDERS.pop(stored).remove()
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The bytes that each row takes uncompressed."""
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return sum((_bytes_of(column, field.dataType) for column, field in zip(columns, rows.schema)), F.lit(0))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)

@@ -8,13 +8,17 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apolaris.operators.evaluation import materialise, measured_size
+from apolaris.operators.evaluation import materialise, measured_size, row_bytes
 from apolaris.operators.skew import HotKeys
 
+# A lookup's entries are graded by their uses per byte, with this many grades to a doubling.
+GRADES_PER_DOUBLING = 4
+
 
 def equi_join(
     rows: DataFrame,
@@ -96,6 +100,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread_join(rows, lookup.hint("merge"), keys, how, null_safe=True)
 
 
+def weighted_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``lookup_join`` whose column ``uses`` counts the rows of each key, and is not returned.
+
+    Of a lookup too large to broadcast, the entries with the most uses per byte still are, as many as fit, so only
+    the rows with other keys are shuffled. The counts, which are positive, decide how work is divided, never its
+    result. Only one size per grade is collected.
+    """
+    lookup, room = materialise(lookup), rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    width, fitting = row_bytes(lookup), []
+    grade = F.floor(F.log2(F.col(uses) / width) * GRADES_PER_DOUBLING)
+    if 0 < room < measured_size(lookup).bytes:
+        sizes = dict(sorted(lookup.groupBy(grade).agg(F.sum(width)).collect(), reverse=True))
+        fitting = [each for each, total in zip(sizes, accumulate(sizes.values())) if total <= room]
+    if not fitting:
+        return lookup_join(rows, lookup, keys, how).drop(uses)
+
+    common = F.broadcast(lookup.where(grade >= min(fitting)))
+    others = equi_join(rows, common.select(*keys), keys, "left_anti", null_safe=True)
+    return equi_join(rows, common, keys, null_safe=True).unionByName(lookup_join(others, lookup, keys, how)).drop(uses)
+
+
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,

@@ -96,20 +96,34 @@ def credit_claims(counts: DataFrame, pairings: DataFrame, hot: HotKeys | None =
     return measured.drop("claims", "copies").withColumnsRenamed(SOURCE_KEYS)
 
 
+def count_and_credit(located: DataFrame, pairings: DataFrame, hot: HotKeys) -> DataFrame:
+    """Count the claims that have their city key and credit them, with a single shuffle by car for both steps.
+
+    Hot cars skip that shuffle, so that counting shrinks their claims first.
+    """
+    is_hot = hot.ways() > 1
+    by_car = located.where(~is_hot).repartition(hot.tasks(located.sparkSession), CAR)
+    ordinary = credit_claims(count_per_car_day(by_car, CITIES.fact_key), pairings, HotKeys())
+    if not hot:
+        return ordinary
+    hot_counts = count_per_car_day(located.where(is_hot), CITIES.fact_key)
+    return ordinary.unionByName(credit_claims(hot_counts, pairings.where(is_hot), hot))
+
+
 def count_claims(extracts: Extracts, saved: Tables | None = None) -> DataFrame:
     """The fact without its row ids, under the keys of the ``saved`` dimensions or else of the extracts' own.
 
-    Cities become keys before the first shuffle, so no text is shuffled.
+    Common cities become keys before the first shuffle. Claim ids are only counted, so just their presence is shuffled.
     """
-    claims = countable_claims(extracts.claims).select("sk_data", "local_sinistro", CAR, "cod_sinistro")
+    has_id = F.when(all_present("cod_sinistro"), True).alias("cod_sinistro")
+    claims = countable_claims(extracts.claims).select("sk_data", "local_sinistro", CAR, has_id)
     located, pairings, hot = side_by_side(
         claims.sparkSession,
         lambda: CITIES.add_key_by_spelling(claims, extracts.claims, saved and saved[CITIES.name]),
         partial(keyed_pairings, extracts, saved or fresh_value_dimensions(extracts)),
         partial(HotKeys.of, extracts.claims, CAR),
     )
-    credited = credit_claims(count_per_car_day(located, CITIES.fact_key), pairings, hot)
-    return credited.select(*CLAIMS_GRAIN, "qtde_sinistros")
+    return count_and_credit(located, pairings, hot).select(*CLAIMS_GRAIN, "qtde_sinistros")
 
 
 def build_claims_fact(extracts: Extracts, saved: Tables | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from apolaris.errors import EmptyExtractError, SavedTableError
 from apolaris.functions.dates import date_key, day_literal, month_name, weekday_name
 from apolaris.functions.text import clean, normalise_name
-from apolaris.operators.evaluation import has_rows
-from apolaris.operators.joins import lookup_join
+from apolaris.operators.evaluation import has_rows, materialise
+from apolaris.operators.joins import lookup_join, weighted_lookup_join
 from apolaris.periods import AS_OF_DAY, CALENDAR_END, CALENDAR_START
 from apolaris.sources.extracts import CARS, CLAIMS, CLIENTS, Extract, Extracts
 
@@ -34,8 +34,8 @@ class ValueDimension:
     fact_key: str
 
     def spellings(self, source: DataFrame) -> DataFrame:
-        """Each raw value with its first position and its member. Cleaning these costs far less than cleaning rows."""
-        distinct = source.groupBy(self.source_column).agg(F.min("linha").alias("linha"))
+        """Each raw value with its first position, ``uses`` and member. These cost far less to clean than the rows."""
+        distinct = source.groupBy(self.source_column).agg(F.min("linha").alias("linha"), F.count("*").alias("uses"))
         return distinct.withColumn(self.member, clean(self.source_column))
 
     def build(self, source: DataFrame, load_date: date) -> DataFrame:
@@ -66,8 +66,9 @@ class ValueDimension:
             first_place = F.min("linha").over(Window.partitionBy(self.member))
             keys = self.spellings(source).withColumn(self.fact_key, first_place)
         else:
-            keys = self.add_key(self.spellings(source), dimension)
-        return lookup_join(rows, keys.select(self.source_column, self.fact_key), [self.source_column], how)
+            keys = self.add_key(materialise(self.spellings(source)), dimension)
+        lookup = keys.select(self.source_column, self.fact_key, "uses")
+        return weighted_lookup_join(rows, lookup, [self.source_column], "uses", how)
 
     def add_member(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Look up the member that each row's key, if it has one, points to."""

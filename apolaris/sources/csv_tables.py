@@ -19,6 +19,10 @@ DIALECT = {
 # A file whose values may hold line breaks cannot be split, so no file grows beyond what one task reads well.
 ROWS_PER_FILE = 5_000_000
 
+# Spark reads "" as null unless the null marker is something else, so the marker is one that no value can be.
+# All reads use the same, because Spark shares the work on a table only between reads with equal options.
+NULL_MARKER = uuid.uuid4().hex
+
 
 def write_csv_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write a table into a new folder. Null is an empty field, and empty text is ``""``.
@@ -32,10 +36,9 @@ def write_csv_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
 
 def read_csv_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv_table`` wrote. A wrong header or a malformed value is an error."""
-    # Spark reads "" as null unless the null marker is something else, so the marker is one that no value can be.
     return (
         spark.read.schema(schema)
-        .options(**DIALECT, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
+        .options(**DIALECT, nullValue=NULL_MARKER, enforceSchema=False, mode="FAILFAST")
         .option("multiLine", any(isinstance(field.dataType, StringType) for field in schema))
         .csv(folder)
         .select(*schema.names)

@@ -21,7 +21,10 @@ from apolaris.models.lapse import describe_terms
 from apolaris.models.suspicion import measure_claims
 from apolaris.operators.rows import compare_states
 from apolaris.operators.skew import ROWS_PER_KEY_SETTING, ROWS_PER_TASK_SETTING, SAMPLED_ROWS_AT_THRESHOLD, HotKeys
+from apolaris.plans.claims_fact import count_claims
+from apolaris.plans.dimensions import CITIES
 from apolaris.plans.staging import dated_claims, policy_cover
+from apolaris.sources.csv_tables import read_csv_table, write_csv_table
 from apolaris.sources.extracts import Extracts
 from apolaris.sources.store import DELETED, Increment, Table, TableStore
 from apolaris.streaming.uncovered import COVER, confirm_claims
@@ -174,3 +177,46 @@ def test_packed_ids_mark_exactly_the_erased_clients(spark):
     marked = mark_erased(spark.createDataFrame([(each,) for each in asked], "id bigint"), "id", packed)
     assert packed.count() == 4
     assert_rows(marked, [(each, each in ids or None) for each in asked])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("common", [("Natal", None), ("Natal", "")])
+def test_common_spellings_are_broadcast_when_not_all_fit(spark, how, common):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    cities = [*common * 50, None, "", " natal", "Olinda", *(f"Vila {no}" for no in range(20))]
+    claims = session.createDataFrame(list(enumerate(cities)), "linha bigint, local_sinistro string")
+    dimension = CITIES.build(claims.where(F.col("linha") != cities.index("Olinda")), date(2020, 1, 1))
+    located = CITIES.add_key_by_spelling(claims, claims, dimension, how)
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(located)
+    keys = {city: cities.index(city) for city in cities} | {" natal": 0, "Olinda": None}
+    expected = [(no, city, keys[city]) for no, city in enumerate(cities) if how == "left" or city != "Olinda"]
+    assert_rows(located, expected)
+
+
+def test_claims_are_counted_and_credited_in_one_shuffle(fleet, fleet_size):
+    fact = count_claims(fleet)
+    assert physical_plan(fact).count("hashpartitioning") == 1
+    assert fixed_task_counts(fact) == [fleet_size]
+    assert_rows(fact, [(20200105, 0, 0, 0, car, car, 1) for car in range(fleet_size)])
+
+
+def test_claims_on_hot_and_ordinary_cars_are_each_credited_once(crowded_spark, tmp_path):
+    cars, arrived = [1] * 90 + [3] * 80 + [None] * 70 + [2] * 3, datetime(2020, 1, 1)
+    data_dir = write_extracts(
+        tmp_path,
+        cars=[(no, car, "A", "B", None, None, None, arrived) for no, car in enumerate([1, 2, 2, 3])],
+        policies=[(1, None, None, client, car, arrived) for client, car in [(10, 1), (20, 1), (10, 2)]],
+        claims=[(no, no or None, "05/01/2020", "C", car, arrived) for no, car in enumerate(cars)],
+    )
+    fact = count_claims(Extracts.read(crowded_spark, data_dir))
+    assert_rows(fact.select("sk_cliente", "sk_carro", "qtde_sinistros"), [(10, 1, 89), (20, 1, 89), (10, 2, 6)])
+
+
+def test_two_reads_of_a_saved_table_share_their_shuffle(spark, tmp_path):
+    table, folder = spark.range(2), str(tmp_path / "table")
+    write_csv_table(table, folder)
+    first, second = (read_csv_table(spark, folder, table.schema).groupBy("id").count() for _ in range(2))
+    both = first.union(second)
+    assert sorted(both.collect()) == [(0, 1), (0, 1), (1, 1), (1, 1)]
+    assert "ReusedExchange" in physical_plan(both)
